@@ -6,14 +6,16 @@ never have an attribute has 0 distinct values of it, and ``MISSING`` for how wid
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.concurrency import in_parallel
-from riskweave.features.matrix import MISSING, FeatureMatrix, distinguish_names
+from riskweave.features.matrix import FeatureMatrix, distinguish_names
+from riskweave.functions.clock import PART_POSITIONS
+from riskweave.functions.literals import array_literal
 from riskweave.operators import usage as aggregates
-from riskweave.operators.reshape import quoted
 from riskweave.operators.sharing import VALUE_STATISTICS, sharing_features
 from riskweave.operators.usage import ANY_EVENT, BURST_ATTRIBUTES, SUMMARIES, value_usage
 from riskweave.sources.schemas import LOG_NAMES, attributes
@@ -31,6 +33,10 @@ class ExtraFeature:
     attribute: str
     value: int | float | str | None = None
 
+    def __post_init__(self) -> None:
+        if self.log_name not in LOG_NAMES or self.attribute not in attributes(self.log_name, *PART_POSITIONS):
+            raise ValueError(f"there is no attribute {self.log_name}.{self.attribute}")
+
     @property
     def name(self) -> str:
         """The feature's column name."""
@@ -73,26 +79,19 @@ class BehaviourFeatures:
         extra = [extra.attribute for extra in self.extras[log_name]]
         return value_usage(events, list(dict.fromkeys([*self.attributes[log_name], *extra, *BURST_ATTRIBUTES, ANY_EVENT])))
 
-    def table(self, logs: Mapping[str, DataFrame], accounts: DataFrame) -> DataFrame:
-        """``accounts`` with one column per feature, from the cleaned logs of one split.
+    def matrix(self, logs: Mapping[str, DataFrame], accounts: DataFrame) -> FeatureMatrix:
+        """The features of the listed accounts, from the cleaned logs of one split.
 
         Values count as shared with every account of the log, listed or not.
         """
         usages = in_parallel(accounts.sparkSession, lambda log: materialize(self.usage(log, logs[log])), LOG_NAMES)
-        return self.table_from_usage(usages, accounts)
+        return self.matrix_from_usage(usages, accounts)
 
-    def table_from_usage(self, usages: Mapping[str, DataFrame], accounts: DataFrame) -> DataFrame:
-        """``table`` from each log's stored ``usage``."""
-        blocks = in_parallel(accounts.sparkSession, lambda log: self._log_features(log, usages[log]), LOG_NAMES)
-        table = accounts
-        for block in blocks.values():
-            table = table.join(block, "uid", "left")
-        filled = [f"coalesce({quoted(name)}, {MISSING}) AS {quoted(name)}" for name in self.names]
-        return table.selectExpr(*accounts.columns, *filled)
-
-    def matrix(self, logs: Mapping[str, DataFrame], accounts: DataFrame) -> FeatureMatrix:
-        """``table`` packed for the learners."""
-        return FeatureMatrix.from_columns(self.table(logs, accounts), self.names)
+    def matrix_from_usage(self, usages: Mapping[str, DataFrame], accounts: DataFrame) -> FeatureMatrix:
+        """``matrix`` from each log's stored ``usage``. All blocks end up partitioned by account, so joining them is local."""
+        sharing = in_parallel(accounts.sparkSession, lambda log: self._sharing_block(log, usages[log]), LOG_NAMES)
+        first, *others = [*[self._activity_block(log, usages[log]) for log in LOG_NAMES], *sharing.values()]
+        return reduce(FeatureMatrix.extended, others, first.for_accounts(accounts)).select(self.names)
 
     def _own_names(self, log_name: str) -> list[str]:
         return _standard_names(self.attributes[log_name]) + [extra.name for extra in self.extras[log_name]]
@@ -105,17 +104,23 @@ class BehaviourFeatures:
             if any(final[f"{attribute}_{column}"] in wanted for column in ["nunique", *_SHARING_COLUMNS])
         ]
 
-    def _log_features(self, log_name: str, usage: DataFrame) -> DataFrame:
-        own = self.attributes[log_name]
-        features = usage.groupBy("uid").agg(
-            *map(aggregates.distinct_count, own),
+    def _activity_block(self, log_name: str, usage: DataFrame) -> FeatureMatrix:
+        """The features that an account's own events decide."""
+        table = usage.groupBy("uid").agg(
+            *map(aggregates.distinct_count, self.attributes[log_name]),
             *aggregates.burst_frequencies(),
             *[extra.aggregate() for extra in self.extras[log_name]],
         )
-        if own:
-            sharing = sharing_features(usage.where(F.col("attribute").isin(own))).groupBy("uid").pivot("attribute", own)
-            features = features.join(sharing.agg(*[F.first(name).alias(name) for name in _SHARING_COLUMNS]), "uid", "left")
-        return features.toDF(*[self._final_names[log_name].get(name, name) for name in features.columns])
+        names = [self.name_of(log_name, name) for name in table.columns[1:]]
+        return FeatureMatrix.from_columns(table.toDF("uid", *names), names)
+
+    def _sharing_block(self, log_name: str, usage: DataFrame) -> FeatureMatrix:
+        """The features that other accounts' events change too."""
+        own = self.attributes[log_name]
+        summaries = sharing_features(usage.where(F.col("attribute").isin(own)))
+        position = (F.array_position(array_literal(own, "string"), F.col("attribute")) - 1) * len(_SHARING_COLUMNS)
+        names = [self.name_of(log_name, f"{attribute}_{column}") for attribute in own for column in _SHARING_COLUMNS]
+        return FeatureMatrix.from_cells(summaries, position, _SHARING_COLUMNS, names)
 
 
 def _standard_names(own_attributes: list[str]) -> list[str]:

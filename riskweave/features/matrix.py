@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.literals import array_literal
-from riskweave.operators.reshape import quoted
+from riskweave.operators.reshape import evaluated_once, quoted
 from riskweave.sources.files import read_document, write_document, write_table
 from riskweave.workspace import materialize
 
@@ -48,14 +48,17 @@ class FeatureMatrix:
         return cls(table.selectExpr(*others, f"CAST(array({values}) AS ARRAY<DOUBLE>) AS features"), list(names))
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, names: Sequence[str]) -> Self:
-        """Build rows from sparse ``uid, position, value`` cells; absent ones become ``MISSING``."""
-        present = F.sort_array(F.collect_list(F.struct("position", F.col("value").cast("double").alias("value"))))
+    def from_cells(cls, cells: DataFrame, position: Column, columns: Sequence[str], names: Sequence[str]) -> Self:
+        """Gather a long table: each row puts its ``columns`` into its account's features from ``position`` on.
+
+        Positions that no row fills become ``MISSING``. An account has at most one row per feature.
+        """
+        cell = F.struct(position.cast("int").alias("start"), F.array(*columns).cast("array<double>").alias("values"))
+        rows = cells.groupBy("uid").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         # Each cell is preceded by the gap since the one before it, so a row is built in linear time.
-        filled = f"""flatten(transform(present, (cell, i) -> array_append(
-            array_repeat({MISSING}D, cell.position - coalesce(get(present, i - 1).position, -1) - 1), cell.value)))"""
-        tail = f"array_repeat({MISSING}D, {len(names) - 1} - element_at(present, -1).position)"
-        rows = cells.groupBy("uid").agg(present.alias("present"))
+        gap = f"cell.start - coalesce(get(cells, i - 1).start + {len(columns)}, 0)"
+        filled = f"flatten(transform(cells, (cell, i) -> concat(array_repeat({MISSING}D, {gap}), cell.values)))"
+        tail = f"array_repeat({MISSING}D, {len(names) - len(columns)} - element_at(cells, -1).start)"
         return cls(rows.selectExpr("uid", f"concat({filled}, {tail}) AS features"), list(names))
 
     @classmethod
@@ -94,7 +97,16 @@ class FeatureMatrix:
         positions = {name: index for index, name in enumerate(self.names)}
         wanted = array_literal([positions.get(name, -1) for name in names], "int")
         features = F.transform(wanted, lambda index: F.coalesce(F.get("features", index), F.lit(float(MISSING))))
-        return replace(self, rows=self.rows.withColumn("features", features), names=list(names))
+        return replace(self, rows=self._evaluated().withColumn("features", features), names=list(names))
+
+    def to_columns(self) -> DataFrame:
+        """The rows with one column per feature."""
+        others = [quoted(name) for name in self.rows.columns if name != "features"]
+        features = [f"features[{position}] AS {quoted(name)}" for position, name in enumerate(self.names)]
+        return self._evaluated().selectExpr(*others, *features)
+
+    def _evaluated(self) -> DataFrame:
+        return self.rows.withColumn("features", evaluated_once(F.col("features")))
 
     def _or_missing(self, column: str) -> Column:
         return F.coalesce(column, F.array_repeat(F.lit(float(MISSING)), len(self.names)))

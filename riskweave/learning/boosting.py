@@ -1,9 +1,9 @@
 """Training boosted trees as a series of Spark aggregations.
 
 MLlib's boosting has no second-order gain, leaf penalties, minimum child weight or minimum split
-size, and it reads the data once per level of every tree of every model. Here one pass serves all
-models: each partition sums gradient histograms over its rows, a shuffle adds them up by model and
-slab of features, and the reducers return only the best split of each leaf.
+size, and it runs one job per level of every tree of every model. Here one job serves all models
+and folds: each partition sums gradient histograms over its rows, a shuffle adds them up by model
+and slab of features, and the reducers return only the best split of each leaf.
 
 Rows stay cached as one byte per feature. That needs the RDD API, since a DataFrame would convert
 them anew in every pass. They are checkpointed as training goes, so a lost executor costs only a
@@ -11,7 +11,8 @@ reread of its partitions.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from itertools import batched
 from operator import add
@@ -21,66 +22,93 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from riskweave.learning.histograms import best_splits, leaf_histograms, sum_leaves, summarise_values
+from riskweave.learning.histograms import best_splits, leaf_histograms, quantised, sum_leaves, summarise_values
 from riskweave.learning.training_set import TrainingSet
 from riskweave.learning.trees import BoostedModel, BoostedTrees, TreeGrower, with_real_thresholds
 from riskweave.workspace import shared_dir
 
 PASSES_PER_CHECKPOINT = 25
-FEATURES_PER_SLAB = 64
+MIN_SLAB_FEATURES = 8
+MAX_SLAB_FEATURES = 64
 VALUES_PER_CHUNK = 2**21
 # Values kept per feature while the summaries of all chunks are merged.
 SUMMARY_SIZE = 1024
+# TCP holds back a task's input for 40 ms if it is less than one local packet, so small blocks are padded.
+MIN_BLOCK_BYTES = 2**17
 
+# A training set's number and a model's number.
+type Fit = tuple[int, int]
 
-def fit_boosted(training: TrainingSet, learners: Sequence[BoostedTrees]) -> dict[BoostedTrees, BoostedModel]:
-    """Fit learners with the same ``bins`` in shared passes. Those that differ only in ``trees`` share their trees."""
+
+def fit_boosted(
+    sets: Mapping[int, TrainingSet], learners: Sequence[BoostedTrees]
+) -> dict[tuple[int, BoostedTrees], BoostedModel]:
+    """Fit learners with the same ``bins`` to training sets of the same width, in shared passes.
+
+    Learners that differ only in ``trees`` share the trees of the longest among them.
+    """
+    first = next(iter(sets.values()))
+    context, width = first.rows.sparkSession.sparkContext, first.width
+    shared_dir(first.rows.sparkSession)
     longest = {_family(learner): learner for learner in sorted(learners, key=lambda learner: learner.trees)}
-    growers = {family: TreeGrower(learner, training.width) for family, learner in longest.items()}
-    base_margin = math.log(training.class_sizes[1] / training.class_sizes[0])
+    growers = {(index, model): TreeGrower(each, width) for index in sets for model, each in enumerate(longest.values())}
+    base_margins = {index: _prior_log_odds(training) for index, training in sets.items()}
+    # With fewer partitions than cores, several tasks ("lanes") share the features of each partition.
+    cores_per_partition = context.defaultParallelism // sum(each.partitions for each in sets.values())
+    lanes = max(1, min(cores_per_partition, width // MIN_SLAB_FEATURES))
 
-    shared_dir(training.rows.sparkSession)
-    chunks = _chunks(training).persist(StorageLevel.MEMORY_AND_DISK)
+    chunks = context.union([_chunks(*numbered) for numbered in sets.items()]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cuts = _find_cuts(chunks, learners[0].bins)
-        blocks = _checkpointed(_binned_blocks(chunks, cuts, len(growers), base_margin))
+        copies = [_binned_blocks(chunks, cuts, base_margins, len(longest), lane) for lane in range(lanes)]
+        blocks = _checkpointed(context.union(copies))
     finally:
         chunks.unpersist()
-    _grow(blocks, list(growers.values()), np.array([len(feature_cuts) + 1 for feature_cuts in cuts]))
+    slabs = {index: _slabs(cuts[index], lanes) for index in sets}
+    _grow(blocks, growers, _SplitSearch(slabs, lanes, max(each.partitions for each in sets.values())))
 
-    trees = {family: [with_real_thresholds(tree, cuts) for tree in grower.finished] for family, grower in growers.items()}
-    return {
-        learner: BoostedModel(base_margin, learner.depth, trees[_family(learner)][: learner.trees]) for learner in learners
-    }
+    fitted = {}
+    for (index, model), grower in growers.items():
+        trees = [with_real_thresholds(tree, cuts[index]) for tree in grower.finished]
+        for learner in learners:
+            if _family(learner) == list(longest)[model]:
+                fitted[index, learner] = BoostedModel(base_margins[index], learner.depth, trees[: learner.trees])
+    return fitted
 
 
 def _family(learner: BoostedTrees) -> BoostedTrees:
     return replace(learner, trees=1)
 
 
+def _prior_log_odds(training: TrainingSet) -> float:
+    return float(quantised(math.log(training.class_sizes[1] / training.class_sizes[0])))
+
+
 def _checkpointed(blocks: RDD) -> RDD:
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     blocks.count()
     return blocks
 
 
-def _chunks(training: TrainingSet) -> RDD:
-    """The training rows as arrays of a bounded size."""
+def _chunks(index: int, training: TrainingSet) -> RDD:
+    """A training set's number with its rows, as arrays of a bounded size."""
     rows_per_chunk = VALUES_PER_CHUNK // training.width + 1
 
-    def to_arrays(rows: Iterable[Row]) -> Iterator[dict]:
+    def to_arrays(rows: Iterable[Row]) -> Iterator[tuple[int, dict]]:
         for chunk in batched(rows, rows_per_chunk):
             keys, tags, copies, features = map(np.array, zip(*chunk, strict=True))
-            yield {"key": keys.view(np.uint64), "tag": tags, "copies": copies.astype(float), "values": features.T}
+            yield index, {"key": keys.view(np.uint64), "tag": tags, "copies": copies.astype(float), "values": features.T}
 
     return training.rows.select(F.xxhash64("uid", "features"), "tag", "copies", "features").rdd.mapPartitions(to_arrays)
 
 
-def _find_cuts(chunks: RDD, bins: int) -> list[np.ndarray]:
-    """Per feature, the values that cut all rows into at most ``bins`` bins of about equal weight."""
+def _find_cuts(chunks: RDD, bins: int) -> dict[int, list[np.ndarray]]:
+    """Per training set and feature, the values that cut all rows into at most ``bins`` bins of about equal weight."""
 
-    def summarise(chunk: dict) -> Iterator[tuple]:
-        return enumerate(summarise_values(values, chunk["copies"], SUMMARY_SIZE) for values in chunk["values"])
+    def summarise(numbered: tuple[int, dict]) -> Iterator[tuple]:
+        index, chunk = numbered
+        for feature, values in enumerate(chunk["values"]):
+            yield (index, feature), summarise_values(values, chunk["copies"], SUMMARY_SIZE)
 
     def merge(one: tuple, other: tuple) -> tuple:
         return summarise_values(*np.hstack([one, other]), SUMMARY_SIZE)
@@ -90,68 +118,97 @@ def _find_cuts(chunks: RDD, bins: int) -> list[np.ndarray]:
         next_values = summary[0][np.searchsorted(summary[0], bin_tops) + 1]
         return (bin_tops + next_values) / 2
 
-    cuts = chunks.flatMap(summarise).reduceByKey(merge, chunks.getNumPartitions()).mapValues(to_cuts).collectAsMap()
-    return [cuts[feature] for feature in range(len(cuts))]
+    found = chunks.flatMap(summarise).reduceByKey(merge, chunks.getNumPartitions()).mapValues(to_cuts).collectAsMap()
+    cuts = defaultdict(list)
+    for index, feature in sorted(found):
+        cuts[index].append(found[index, feature])
+    return dict(cuts)
 
 
-def _binned_blocks(chunks: RDD, cuts: list[np.ndarray], n_models: int, base_margin: float) -> RDD:
+def _binned_blocks(chunks: RDD, cuts: dict, base_margins: dict[int, float], n_models: int, lane: int) -> RDD:
     """One block per partition, with bin numbers for values and a margin per model and row."""
 
-    def to_bins(chunk: dict) -> dict:
-        bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, chunk.pop("values"), strict=True)], np.uint8)
-        return chunk | {"bins": bins, "margins": np.full((n_models, bins.shape[1]), base_margin)}
-
-    def to_block(partition: Iterable[dict]) -> Iterator[dict]:
-        if parts := list(map(to_bins, partition)):
-            yield {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
+    def to_block(partition: Iterable[tuple[int, dict]]) -> Iterator[dict]:
+        parts = []
+        for index, chunk in partition:
+            columns = zip(cuts[index], chunk.pop("values"), strict=True)
+            parts.append(chunk | {"bins": np.array([np.searchsorted(*column) for column in columns], np.uint8)})
+        if parts:
+            block = {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
+            margins = np.full((n_models, len(block["tag"])), base_margins[index])
+            padding = bytes(max(0, MIN_BLOCK_BYTES - block["bins"].nbytes))
+            yield block | {"set": index, "lane": lane, "margins": margins, "padding": padding}
 
     return chunks.mapPartitions(to_block)
 
 
-def _grow(blocks: RDD, growers: list[TreeGrower], bin_counts: np.ndarray) -> None:
-    slabs = [(first, bin_counts[first : first + FEATURES_PER_SLAB]) for first in range(0, len(bin_counts), FEATURES_PER_SLAB)]
+def _slabs(cuts: list[np.ndarray], lanes: int) -> dict[int, np.ndarray]:
+    bin_counts = np.array([len(feature_cuts) + 1 for feature_cuts in cuts])
+    runs = np.array_split(np.arange(len(cuts)), lanes * math.ceil(len(cuts) / lanes / MAX_SLAB_FEATURES))
+    return {int(run[0]): bin_counts[run] for run in runs}
+
+
+class _SplitSearch:
+    """One pass over all rows, which finds the best split of every open leaf of every model."""
+
+    def __init__(self, slabs: dict[int, dict], lanes: int, partitions_per_set: int):
+        self.slabs = slabs
+        self.lanes = lanes
+        self.partitions_per_set = partitions_per_set
+
+    def run(self, blocks: RDD, requests: dict) -> dict[Fit, np.ndarray]:
+        """``best_splits`` over all features, for each requested fit."""
+        slabs, lanes = self.slabs, self.lanes
+
+        def measure(block: dict) -> Iterator[tuple]:
+            own_slabs = dict(list(slabs[block["set"]].items())[block["lane"] :: lanes])
+            for fit, request in requests.items():
+                if fit[0] == block["set"]:
+                    yield from (((fit, slab), sums) for slab, sums in leaf_histograms(block, request, own_slabs))
+
+        def choose(keyed: tuple) -> tuple:
+            (fit, slab), histogram = keyed
+            return (fit, slab), best_splits(histogram, requests[fit], slab, slabs[fit[0]][slab])
+
+        histograms = blocks.flatMap(measure)
+        if self.partitions_per_set > 1:
+            n_keys = sum(len(slabs[index]) for index, _ in requests)
+            histograms = histograms.reduceByKey(add, min(blocks.getNumPartitions(), n_keys))
+        found = histograms.map(choose).collectAsMap()
+
+        best = {}
+        for fit in requests:
+            per_slab = np.stack([found[fit, slab] for slab in slabs[fit[0]]])
+            best[fit] = np.take_along_axis(per_slab, per_slab[:, :1].argmax(axis=0, keepdims=True), axis=0)[0]
+        return best
+
+
+def _grow(blocks: RDD, growers: dict[Fit, TreeGrower], search: _SplitSearch) -> None:
     passes = 0
     try:
-        while active := {model: grower for model, grower in enumerate(growers) if grower.active}:
+        while active := {fit: grower for fit, grower in growers.items() if grower.active}:
             if passes and passes % PASSES_PER_CHECKPOINT == 0:
                 outdated, blocks = blocks, _checkpointed(_with_new_trees(blocks, active))
                 outdated.unpersist()
-            found = _find_splits(blocks, {model: grower.request(model) for model, grower in active.items()}, slabs)
-            for model, grower in active.items():
-                per_slab = np.stack([found[model, slab] for slab in range(len(slabs))])
-                grower.grow(np.take_along_axis(per_slab, per_slab[:, :1].argmax(axis=0, keepdims=True), axis=0)[0])
+            splits = search.run(blocks, {fit: grower.request(model=fit[1]) for fit, grower in active.items()})
+            for fit, grower in active.items():
+                grower.grow(splits[fit])
             passes += 1
     finally:
         blocks.unpersist()
 
 
-def _find_splits(blocks: RDD, requests: dict, slabs: list) -> dict[tuple[int, int], np.ndarray]:
-    """One pass over all rows: the best split of every open leaf, by model and slab."""
-
-    def measure(block: dict) -> Iterator[tuple]:
-        for model, request in requests.items():
-            yield from (((model, slab), histogram) for slab, histogram in leaf_histograms(block, request, slabs))
-
-    def choose(keyed: tuple) -> tuple:
-        (model, slab), histogram = keyed
-        return (model, slab), best_splits(histogram, requests[model], slabs[slab])
-
-    histograms = blocks.flatMap(measure)
-    if (partitions := blocks.getNumPartitions()) > 1:
-        histograms = histograms.reduceByKey(add, min(partitions, len(requests) * len(slabs)))
-    return histograms.map(choose).collectAsMap()
-
-
-def _with_new_trees(blocks: RDD, growers: dict[int, TreeGrower]) -> RDD:
+def _with_new_trees(blocks: RDD, growers: dict[Fit, TreeGrower]) -> RDD:
     """Add the trees finished since the last checkpoint to the stored margins."""
-    additions = {model: (grower.unapplied(), grower.settings.depth) for model, grower in growers.items()}
+    additions = {fit: (grower.unapplied(), grower.settings.depth) for fit, grower in growers.items()}
     for grower in growers.values():
         grower.applied = len(grower.finished)
 
     def advance(block: dict) -> dict:
         margins = block["margins"].copy()
-        for model, (trees, depth) in additions.items():
-            margins[model] += sum_leaves(trees, block["bins"], depth)
+        for (index, model), (trees, depth) in additions.items():
+            if index == block["set"]:
+                margins[model] += sum_leaves(trees, block["bins"], depth)
         return block | {"margins": margins}
 
     return blocks.map(advance)

@@ -1,0 +1,45 @@
+"""The weights of a logistic regression on a few features, to full precision."""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from riskweave.learning.mllib import Logistic
+from riskweave.learning.training_set import TrainingSet
+from riskweave.operators.folds import balanced_weight
+
+MAX_ITERATIONS = 10_000
+# Each step doubles the correct digits.
+NEWTON_STEPS = 2
+
+
+def balanced_logistic_weights(training: TrainingSet, c: float) -> list[float]:
+    """The feature weights, then the intercept, at the minimum of the class-balanced L2 objective.
+
+    MLlib stops when the loss no longer changes in double precision, which leaves about seven correct
+    digits. Newton steps look at the gradient instead, and supply the rest in one aggregation each.
+    """
+    fitted = Logistic(c, class_weight="balanced", iterations=MAX_ITERATIONS, tolerance=0.0).fit(training).fitted
+    weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
+    for _ in range(NEWTON_STEPS):
+        gradient, curvature = _loss_derivatives(training, weights)
+        penalty = np.diag([1 / c] * training.width + [0.0])
+        weights -= np.linalg.solve(curvature + penalty, gradient + penalty @ weights)
+    return weights.tolist()
+
+
+def _loss_derivatives(training: TrainingSet, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    terms = [*[F.col("features")[index] for index in range(training.width)], F.lit(1.0)]
+    predicted = 1 / (1 + F.exp(-sum(term * weight for term, weight in zip(terms, weights.tolist(), strict=True))))
+    row_weight = F.col("copies") * balanced_weight(training.class_sizes)
+    rows = training.rows.withColumns(
+        {"slope": row_weight * (predicted - F.col("tag")), "bend": row_weight * predicted * (1 - predicted)}
+    )
+    sums = rows.agg(
+        *[F.sum(F.col("slope") * term) for term in terms],
+        *[F.sum(F.col("bend") * one * other) for one, other in combinations_with_replacement(terms, 2)],
+    ).first()
+    upper = np.zeros((len(terms), len(terms)))
+    upper[np.triu_indices(len(terms))] = sums[len(terms) :]
+    return np.array(sums[: len(terms)]), upper + np.triu(upper, 1).T

@@ -2,6 +2,7 @@
 
 A *block* is a dict of arrays with one column per row. *Trees* are a pair of a node array and the
 positions of the roots in it. A node's right child follows its left one; a leaf is its own left child.
+*Slabs* are runs of features, given as the bins of each feature by the number of the run's first one.
 """
 
 import sys
@@ -16,8 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NODE = np.dtype([("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("value", "f8"), ("gain", "f8")])
 
-# Gradients are multiples of this. Their sums are then exact, whatever order Spark adds them in.
-GRADIENT_STEP = 2.0**-26
+# Gradients and leaf values are multiples of this. Their sums are then exact, in whatever order they are added.
+PRECISION = 2.0**-26
 
 # What a histogram sums per bin.
 GRADIENT, CURVATURE, ROWS = range(3)
@@ -25,6 +26,11 @@ GRADIENT, CURVATURE, ROWS = range(3)
 _ROUTED_CELLS = 2**16
 
 
+def quantised(numbers: np.ndarray | float) -> np.ndarray:
+    """The nearest multiples of ``PRECISION``."""
+    return np.rint(numbers / PRECISION) * PRECISION
+
+
 def summarise_values(values: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``size`` of the sorted distinct values, each with the weight since the one before it."""
     values, positions = np.unique(values, return_inverse=True)
@@ -63,27 +69,47 @@ def probability(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
-def leaf_histograms(block: dict, request: SimpleNamespace, slabs: list) -> Iterator[tuple[int, np.ndarray]]:
+def leaf_histograms(block: dict, request: SimpleNamespace, slabs: dict) -> Iterator[tuple[int, np.ndarray]]:
     """Per slab of features, the block's three sums for every bin and every leaf of the growing trees."""
-    settings = request.settings
-    predicted = probability(block["margins"][request.model] + sum_leaves(request.unapplied, block["bins"], settings.depth))
-    amounts = np.rint(np.stack([block["tag"] - predicted, predicted * (1 - predicted)]) / GRADIENT_STEP) * GRADIENT_STEP
-    amounts = np.tile(np.vstack([amounts * block["copies"], block["copies"]]), len(request.tree_numbers))
-    leaves = request.leaf_numbers[route(request.growing, block["bins"], settings.depth - 1)].ravel()
-    n_leaves = request.leaf_numbers[-1] + 1
+    slots, n_older, membership = _row_slots(block, request)
+    amounts, n_slots = np.tile(_row_amounts(block, request), len(slots)), n_older + 1 + len(membership)
+    for first_feature, bin_counts in slabs.items():
+        ends = np.cumsum(bin_counts) * n_slots
+        sums = np.empty((3, ends[-1]))
+        for bins, start, end in zip(block["bins"][first_feature:], [0, *ends.tolist()], ends.tolist(), strict=False):
+            cells = (bins * np.intp(n_slots) + slots).ravel()
+            sums[:, start:end] = [np.bincount(cells, amount, end - start) for amount in amounts]
+        sums = sums.reshape(3, -1, n_slots)
+        yield first_feature, np.dstack([sums[:, :, :n_older], sums[:, :, n_older + 1 :] @ membership])
+
+
+def _row_amounts(block: dict, request: SimpleNamespace) -> np.ndarray:
+    """Each row's gradient, curvature and count under the trees finished so far."""
+    recent = sum_leaves(request.unapplied, block["bins"], request.settings.depth)
+    predicted = probability(block["margins"][request.model] + recent)
+    amounts = np.stack([block["tag"] - predicted, predicted * (1 - predicted), np.ones_like(predicted)])
+    return quantised(amounts) * block["copies"]
+
+
+def _row_slots(block: dict, request: SimpleNamespace) -> tuple[np.ndarray, int, np.ndarray]:
+    """Where each row is counted, how many slots are plain leaves, and which leaves the shared slots add to.
+
+    A row counts in its leaf of each older tree, or in a spare slot if that tree did not sample it.
+    The three youngest trees have so few leaves that one slot per combination of them serves all three.
+    """
+    (nodes, roots), settings = request.growing, request.settings
+    leaves_before = np.cumsum(np.append(False, nodes["left"] == np.arange(len(nodes))))
+    n_older, n_leaves = leaves_before[roots[-3:][0]], leaves_before[-1]
+    leaves = leaves_before[route(request.growing, block["bins"], settings.depth - 1)]
     if settings.row_share < 1:
-        # Rows outside a tree's sample go to a spare leaf, which is cut off below.
-        leaves[_uniform(block["key"], request.tree_numbers, settings.seed).ravel() >= settings.row_share] = n_leaves
-    leaves = leaves.reshape(len(request.tree_numbers), -1)
+        leaves[_uniform(block["key"], request.tree_numbers, settings.seed) >= settings.row_share] = n_leaves
 
-    for slab, (first_feature, bin_counts) in enumerate(slabs):
-        ends = np.cumsum(bin_counts) * (n_leaves + 1)
-        histogram = np.empty((3, ends[-1]))
-        for bins, start, end in zip(block["bins"][first_feature:], [0, *ends], ends, strict=False):
-            cells = (bins * np.intp(n_leaves + 1) + leaves).ravel()
-            for channel, amount in enumerate(amounts):
-                histogram[channel, start:end] = np.bincount(cells, amount, end - start)
-        yield slab, histogram.reshape(3, -1, n_leaves + 1)[:, :, :n_leaves]
+    young, shape = leaves[-3:] - n_older, [n_leaves - n_older + 1] * len(roots[-3:])
+    combination = np.ravel_multi_index(young, shape)
+    occurs = np.bincount(combination) > 0
+    members = np.array(np.unravel_index(np.flatnonzero(occurs), shape))
+    membership = (members[:, :, None] == np.arange(n_leaves - n_older)).any(axis=0).astype(float)
+    return np.vstack([np.minimum(leaves[:-3], n_older), n_older + occurs.cumsum()[combination]]), n_older, membership
 
 
 def _uniform(keys: np.ndarray, tree_numbers: np.ndarray, seed: int) -> np.ndarray:
@@ -98,7 +124,7 @@ def _shrunk(gradient: np.ndarray, l1: float) -> np.ndarray:
 
 def leaf_step(sums: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
     """The Newton step of the penalised log loss."""
-    return _shrunk(sums[GRADIENT], settings.l1) / np.maximum(sums[CURVATURE] + settings.l2, GRADIENT_STEP)
+    return _shrunk(sums[GRADIENT], settings.l1) / np.maximum(sums[CURVATURE] + settings.l2, PRECISION)
 
 
 def split_gain(left: np.ndarray, whole: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
@@ -106,7 +132,7 @@ def split_gain(left: np.ndarray, whole: np.ndarray, settings: SimpleNamespace) -
 
     def fit(sums: np.ndarray) -> np.ndarray:
         mass = sums[CURVATURE if settings.second_order else ROWS] + settings.l2
-        return _shrunk(sums[GRADIENT], settings.l1) ** 2 / np.maximum(mass, GRADIENT_STEP)
+        return _shrunk(sums[GRADIENT], settings.l1) ** 2 / np.maximum(mass, PRECISION)
 
     right, before = whole - left, fit(whole)
     gain = fit(left) + fit(right) - before
@@ -117,9 +143,8 @@ def split_gain(left: np.ndarray, whole: np.ndarray, settings: SimpleNamespace) -
     return gain * allowed
 
 
-def best_splits(histogram: np.ndarray, request: SimpleNamespace, slab: tuple[int, np.ndarray]) -> np.ndarray:
+def best_splits(histogram: np.ndarray, request: SimpleNamespace, first_feature: int, bin_counts: np.ndarray) -> np.ndarray:
     """Per leaf, a column of: gain, feature and bin of its best split in a slab, the left sums, and its own sums."""
-    first_feature, bin_counts = slab
     features = np.repeat(np.arange(len(bin_counts)), bin_counts)
     starts = np.cumsum(bin_counts) - bin_counts
     whole = histogram[:, : bin_counts[0]].sum(axis=1, keepdims=True)

@@ -1,14 +1,14 @@
 """Fitting any mix of learners, and saving a model together with its feature list."""
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.concurrency import in_parallel
+from riskweave.concurrency import in_parallel, run_together
 from riskweave.features.matrix import FeatureMatrix
 from riskweave.learning.boosting import fit_boosted
 from riskweave.learning.mllib import Forest, Logistic, MllibClassifier, MllibModel
@@ -22,27 +22,41 @@ type Model = BoostedModel | MllibModel
 _MODEL_KINDS = {kind.__name__: kind for kind in (BoostedModel, MllibModel)}
 
 
-def fit_models(labelled: FeatureMatrix, learners: Mapping[str, Learner]) -> dict[str, Model]:
-    """Fit each named learner to a stored matrix with a ``tag``; equal learners are fitted once.
+def fit_models(matrices: Sequence[FeatureMatrix], learners: Mapping[str, Learner]) -> list[dict[str, Model]]:
+    """Fit each named learner to each stored matrix with a ``tag``, all at the same time.
 
-    Rows that lack a class can teach nothing, so every model then predicts the one class it saw,
-    or one half if there are no rows.
+    Equal learners are fitted once. Rows that lack a class can teach nothing, so their models
+    predict the one class that is there, or one half if there are no rows.
     """
-    training = TrainingSet.of(labelled)
-    if len(training.class_sizes) < 2:
-        margin = sum(math.inf if tag else -math.inf for tag in training.class_sizes)
-        return dict.fromkeys(learners, BoostedModel(float(margin), depth=0, trees=[]))
+    spark = matrices[0].rows.sparkSession
+    sets = in_parallel(spark, lambda index: TrainingSet.of(matrices[index]), range(len(matrices)))
+    teachable = {index: training for index, training in sets.items() if len(training.class_sizes) == 2}
+    distinct = list(dict.fromkeys(learners.values())) if teachable else []
+    boosted = [learner for learner in distinct if isinstance(learner, BoostedTrees)]
 
-    teams = defaultdict(list)
-    for learner in dict.fromkeys(learners.values()):
-        teams[learner.bins if isinstance(learner, BoostedTrees) else learner].append(learner)
+    def fit_boosted_together() -> dict[tuple[int, Learner], Model]:
+        teams = [[learner for learner in boosted if learner.bins == bins] for bins in {each.bins for each in boosted}]
+        return {fit: model for team in teams for fit, model in fit_boosted(teachable, team).items()}
 
-    def fit_team(team: tuple[Learner, ...]) -> dict[Learner, Model]:
-        return fit_boosted(training, team) if isinstance(team[0], BoostedTrees) else {team[0]: team[0].fit(training)}
+    def fit_others() -> dict[tuple[int, Learner], Model]:
+        fits = [(index, learner) for learner in distinct if learner not in boosted for index in teachable]
+        return in_parallel(spark, lambda fit: fit[1].fit(teachable[fit[0]]), fits)
 
-    results = in_parallel(labelled.rows.sparkSession, fit_team, map(tuple, teams.values()))
-    fitted = {learner: model for models in results.values() for learner, model in models.items()}
-    return {name: fitted[learner] for name, learner in learners.items()}
+    fitted = ChainMap(*run_together(spark, fit_boosted_together, fit_others))
+    return [
+        {name: fitted[index, learner] if index in teachable else _constant(training) for name, learner in learners.items()}
+        for index, training in sets.items()
+    ]
+
+
+def fit_model(labelled: FeatureMatrix, learner: Learner) -> Model:
+    """``fit_models`` for one matrix and one learner."""
+    return fit_models([labelled], {"only": learner})[0]["only"]
+
+
+def _constant(training: TrainingSet) -> Model:
+    margin = sum(math.inf if tag else -math.inf for tag in training.class_sizes)
+    return BoostedModel(float(margin), depth=0, trees=[])
 
 
 def add_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:

@@ -20,6 +20,7 @@ class TrainingSet:
 
     rows: DataFrame
     width: int
+    partitions: int
     class_sizes: dict[int, int]
 
     @classmethod
@@ -35,4 +36,5 @@ class TrainingSet:
         partitions = max(1, math.ceil(values / MAX_PARTITION_VALUES), min(cores, values // MIN_PARTITION_VALUES))
         row_hash = F.xxhash64("uid", "features")
         spread = rows.select("uid", "tag", "copies", "features").repartition(partitions, row_hash)
-        return cls(spread.sortWithinPartitions(row_hash), len(matrix.names), {row.tag: row.size for row in classes})
+        class_sizes = {row.tag: row.size for row in classes}
+        return cls(spread.sortWithinPartitions(row_hash), len(matrix.names), partitions, class_sizes)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.learning.histograms import CURVATURE, NODE, leaf_step, probability, split_gain, sum_leaves
+from riskweave.learning.histograms import NODE, leaf_step, probability, quantised, split_gain, sum_leaves
 from riskweave.sources.files import read_document, write_document
 
 # How many of n features one split may choose from.
@@ -106,14 +106,13 @@ class TreeGrower:
         self.width = width
         self.finished: list[np.ndarray] = []
         self.applied = 0
-        self.converged = False
         self._growing: list[np.ndarray] = []
         self._levels: list[int] = []
 
     @property
     def active(self) -> bool:
-        """Whether another pass can still change the model."""
-        return len(self.finished) < self.settings.trees and not self.converged
+        """Whether trees are still missing."""
+        return len(self.finished) < self.settings.trees
 
     def unapplied(self) -> tuple[np.ndarray, np.ndarray]:
         """The finished trees that the rows' stored margins do not include yet."""
@@ -125,14 +124,12 @@ class TreeGrower:
         if started < self.settings.trees and (self.settings.overlap or not self._growing):
             self._growing.append(_leaves(0, 1))
             self._levels.append(0)
-        growing = _concatenated(self._growing)
         return SimpleNamespace(
             model=model,
             settings=self.settings,
             unapplied=self.unapplied(),
-            growing=growing,
+            growing=_concatenated(self._growing),
             tree_numbers=len(self.finished) + np.arange(len(self._growing)),
-            leaf_numbers=np.cumsum(_is_leaf(growing[0])) - 1,
             open_features=self._open_features(),
         )
 
@@ -154,14 +151,13 @@ class TreeGrower:
         for _ in range(self.settings.depth):
             sums[:, inner] = sums[:, left] + sums[:, left + 1]
         tree["gain"][inner] = split_gain(sums[:, left], sums[:, inner], self.settings)
-        tree["value"] = self.settings.rate * np.clip(leaf_step(sums, self.settings), -MAX_LEAF_STEP, MAX_LEAF_STEP)
+        steps = np.clip(leaf_step(sums, self.settings), -MAX_LEAF_STEP, MAX_LEAF_STEP)
+        tree["value"] = quantised(self.settings.rate * steps)
 
         useful = tree["gain"] > 0
         for _ in range(self.settings.depth):
             useful[inner] |= useful[left] | useful[left + 1]
         tree["left"][~useful], tree["threshold"][~useful] = np.flatnonzero(~useful), np.inf
-        # Once every row is fitted to within the gradients' precision, all later trees would be empty.
-        self.converged = self.settings.row_share == 1 and not sums[: CURVATURE + 1].any()
         return tree
 
     def _open_features(self) -> np.ndarray | None:

@@ -16,8 +16,6 @@ from riskweave.operators.ordering import running_totals
 # The weighted true-positive rate: target false-positive rates and their weights.
 TPR_WEIGHTS = {0.001: 0.4, 0.005: 0.3, 0.01: 0.3}
 
-_HAS_BOTH_CLASSES = "total_positives > 0 AND total_negatives > 0"
-
 
 def _ranked_runs(scored: DataFrame, by: Sequence[str], tie_break: Sequence[str] = ("uid",)) -> DataFrame:
     """Collapse rows that are equal in the order into one run, with running counts of both classes."""
@@ -39,29 +37,28 @@ def _auc_aggregates() -> list[Column]:
     ]
 
 
-def _nearest_point(target: float) -> Column:
-    """A run's first point whose false-positive rate is nearest the target; the least over all runs wins.
+def _nearest_point(target: float) -> dict[str, Column]:
+    """The first row whose false-positive rate is nearest the target; null in every run but the one that holds it.
 
-    The rate is flat along a run of positives, so only its first row can win. Along a run of
-    negatives, only the rows on either side of the target can.
+    That row is the negative that brings the count to the nearest whole number, or the very first
+    row if that number is 0.
     """
-    negatives, last = F.col("total_negatives"), F.col("running_negatives")
-    first = last - F.greatest(F.col("negatives") - 1, F.lit(0))
-    true_positives = F.col("running_positives") - F.greatest(F.col("positives") - 1, F.lit(0))
-
-    def point(wanted: Column) -> Column:
-        false_positives = F.greatest(first, F.least(last, wanted))
-        fpr = F.try_divide(false_positives, negatives)
-        return F.struct(
-            F.abs(fpr - target).alias("distance"),
-            (true_positives + false_positives).alias("place"),
-            F.col("score"),
-            F.try_divide(true_positives, "total_positives").alias("tpr"),
-            fpr.alias("fpr"),
-        )
-
-    below = F.floor(negatives * target)
-    return F.when(F.expr(_HAS_BOTH_CLASSES), F.least(point(below), point(below + 1)))
+    below = f"floor(total_negatives * {target!r}D)"
+    distance = f"abs(try_divide({{}}, total_negatives) - {target!r}D)".format
+    wanted = f"least({below} + int({distance(f'{below} + 1')} < {distance(below)}), total_negatives)"
+    holds_it = f"""total_positives > 0 AND total_negatives > 0 AND if(
+        {wanted} = 0,
+        running_positives + running_negatives = positives + negatives,
+        {wanted} - running_negatives BETWEEN 1 - negatives AND 0)"""
+    true_positives = "(running_positives - greatest(positives - 1, 0))"
+    false_positives = f"greatest({wanted}, least(negatives, 1))"
+    point = {
+        "place": f"{true_positives} + {false_positives}",
+        "score": "score",
+        "tpr": f"try_divide({true_positives}, total_positives)",
+        "fpr": f"try_divide({false_positives}, total_negatives)",
+    }
+    return {name: F.expr(f"CASE WHEN {holds_it} THEN {value} END") for name, value in point.items()}
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -86,9 +83,13 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def tpr_at_fpr(scored: DataFrame, by: Sequence[str], targets: Sequence[float] = tuple(TPR_WEIGHTS)) -> DataFrame:
     """Per ``target``, the ``place, score, tpr, fpr`` of the first row nearest that false-positive rate."""
-    points = [F.struct(F.lit(target).alias("target"), F.min(_nearest_point(target)).alias("at")) for target in targets]
-    nearest = _ranked_runs(scored, by).groupBy(*by).agg(F.array(*points).alias("points"))
-    return nearest.select(*by, F.inline("points")).select(*by, "target", "at.place", "at.score", "at.tpr", "at.fpr")
+
+    def point(target: float) -> Column:
+        found = [F.max(value).alias(name) for name, value in _nearest_point(target).items()]
+        return F.struct(F.lit(target).alias("target"), *found)
+
+    points = _ranked_runs(scored, by).groupBy(*by).agg(F.array(*map(point, targets)).alias("points"))
+    return points.select(*by, F.inline("points"))
 
 
 def ranking_metrics(scored: DataFrame, by: Sequence[str], weights: Mapping[float, float] = TPR_WEIGHTS) -> DataFrame:
@@ -99,10 +100,10 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str], weights: Mapping[float
         .agg(
             *[F.sum(name).alias(name) for name in ("positives", "negatives")],
             *[F.max(name).alias(name) for name in ("running_negatives", "total_negatives")],
-            *[F.min(_nearest_point(target)).alias(f"point_{index}") for index, target in enumerate(weights)],
+            *[F.max(_nearest_point(target)["tpr"]).alias(f"tpr_{index}") for index, target in enumerate(weights)],
         )
     )
-    weighted = sum(weight * F.min(f"point_{index}")["tpr"] for index, weight in enumerate(weights.values()))
+    weighted = sum(weight * F.max(f"tpr_{index}") for index, weight in enumerate(weights.values()))
     return per_score.groupBy(*by).agg(*_auc_aggregates(), weighted.alias("weighted_tpr"))
 
 

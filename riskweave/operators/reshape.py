@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def evaluated_once(column: Column) -> Column:
+    """A costly column that Spark must compute once per row, instead of inlining it wherever it is used."""
+    return F.explode(F.array(column))
+
+
 def melt(events: DataFrame, attributes: Sequence[str], keep: Sequence[str] = (), keep_nulls: bool = False) -> DataFrame:
     """One row of ``keep..., attribute, value`` per non-null attribute of each event; values are exact text.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.concurrency import in_parallel
 from riskweave.features.behaviour import BehaviourFeatures
-from riskweave.features.matrix import MISSING
+from riskweave.features.matrix import MISSING, FeatureMatrix
 from riskweave.operators import sharing
 from riskweave.operators.reshape import stack
 from riskweave.operators.sketches import estimate_sharing
@@ -94,8 +94,11 @@ def device_sharing_summary(spark: SparkSession, data_dir: str, device: str = "de
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all behaviour features for the listed accounts of both splits, each split from its own logs."""
     inputs, features = Inputs(spark, data_dir), BehaviourFeatures(EXTRA_FEATURES)
-    tables = in_parallel(spark, lambda split: features.table(cleaned_logs(inputs, split), inputs.accounts(split)), SPLITS)
-    return stack(tables, "split")
+
+    def rows_of(split: str) -> DataFrame:
+        return features.matrix(cleaned_logs(inputs, split), inputs.accounts(split)).rows
+
+    return FeatureMatrix(stack(in_parallel(spark, rows_of, SPLITS), "split"), features.names).to_columns()
 
 
 def selected_feature_vectors(spark: SparkSession, data_dir: str, names: Sequence[str] = SELECTED_FEATURES) -> DataFrame:

@@ -6,7 +6,7 @@ A delivery is the ``export_lines`` table of the input folder, or the files in ``
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.operators.reshape import union_all
-from riskweave.sources.deliveries import LoadedLog, audit_files, parse_lines, read_lines
+from riskweave.sources.deliveries import LoadedLog, audit_files, list_files, parse_lines, read_lines
 from riskweave.sources.files import write_table
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import LOG_NAMES
@@ -17,30 +17,26 @@ def ingest_operation_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load raw operation files into a typed table, setting bad lines aside."""
-    return _ingest("operation", _delivery(spark, data_dir, csv_dir), out_dir)
+    return _ingest(Inputs(spark, data_dir), "operation", out_dir, csv_dir)
 
 
 def ingest_transaction_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load raw payment files into a typed table, setting bad lines aside."""
-    return _ingest("transaction", _delivery(spark, data_dir, csv_dir), out_dir)
+    return _ingest(Inputs(spark, data_dir), "transaction", out_dir, csv_dir)
 
 
 def ingest_file_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Count each delivered file's lines by what happened to them."""
-    lines = _delivery(spark, data_dir, csv_dir)
+    lines = read_lines(list_files(spark, csv_dir)) if csv_dir else Inputs(spark, data_dir).table("export_lines")
     judged = union_all(parse_lines(lines, log_name).select("file_name", "status") for log_name in LOG_NAMES)
     return write_table(audit_files(judged), output_folder(spark, out_dir), "file_audit")
 
 
-def _delivery(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    return read_lines(spark, csv_dir) if csv_dir else Inputs(spark, data_dir).table("export_lines")
-
-
-def _ingest(log_name: str, lines: DataFrame, out_dir: str | None) -> DataFrame:
-    loaded = LoadedLog(lines.sparkSession, output_folder(lines.sparkSession, out_dir), log_name)
-    loaded.load(lines)
-    return loaded.accepted.read()
+def _ingest(inputs: Inputs, log_name: str, out_dir: str | None, csv_dir: str | None) -> DataFrame:
+    log = LoadedLog(inputs.spark, output_folder(inputs.spark, out_dir), log_name)
+    log.load(log.unloaded_lines(csv_dir) if csv_dir else inputs.table("export_lines"))
+    return log.accepted.read()

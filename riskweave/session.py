@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Boosting checkpoints its rows many times and only needs the newest copy.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting runs many short Python tasks, which start faster without TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site per expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every distinct event, which outgrows the executors' heap.

@@ -14,6 +14,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from riskweave.concurrency import in_parallel
 from riskweave.functions.clock import is_clock_time
 from riskweave.functions.csv_fields import split_record, strict_cast, unquote, without_null_words
+from riskweave.operators.joins import lookup
+from riskweave.operators.ordering import running_totals
+from riskweave.operators.reshape import evaluated_once
+from riskweave.sources.files import escape_glob
 from riskweave.sources.schemas import LOG_SCHEMAS
 from riskweave.sources.versioned import AppendTable
 from riskweave.workspace import disposable_stages, materialize
@@ -24,28 +28,44 @@ STATUSES = ("skipped", *REJECTIONS, "accepted")
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files as a delivery. Large files are read in splits, which are numbered afterwards."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, file_name`` of the files in a folder, without opening them."""
+    listing = spark.read.format("binaryFile").load(escape_glob(folder))
+    return listing.select("path", F.substring_index("path", "/", -1).alias("file_name"))
+
+
+def read_lines(files: DataFrame, last_line_id: int = 0) -> DataFrame:
+    """The listed CSV files as a delivery whose ids follow ``last_line_id``.
+
+    Large files are read in splits by many tasks, and the splits are numbered afterwards.
+    """
+    spark = files.sparkSession
+    text = spark.read.text([escape_glob(row.path) for row in files.select("path").collect()])
     lines = materialize(
-        spark.read.text(folder).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
+        text.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy("file_name", "split_start").agg(F.max("line_id").alias("last_id"), F.count("*").alias("n"))
-    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select("file_name", "split_start", (last_line_no - F.col("last_id")).alias("shift"))
-    numbered = lines.join(shifts, ["file_name", "split_start"]).withColumn("line_no", F.expr("line_id + shift"))
-    return numbered.select(*LINE_COLUMNS)
+    split_key = ["file_name", "split_start"]
+    splits = lines.groupBy(*split_key).agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
+    ends = running_totals(splits, split_key, ["lines"]).withColumn(
+        "last_line_no", F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    )
+    from_end = F.col("last_row") - F.col("row")
+    numbers = {"line_id": last_line_id + F.col("running_lines") - from_end, "line_no": F.col("last_line_no") - from_end}
+    return lines.join(ends, split_key).withColumns(numbers).select(*LINE_COLUMNS)
 
 
 def parse_lines(lines: DataFrame, log_name: str) -> DataFrame:
-    """One log's lines with their typed fields and a ``status``: the first of ``STATUSES`` that applies."""
+    """One log's lines with their typed fields and a ``status``: the first of ``STATUSES`` that applies.
+
+    Accepted lines lose their raw text, which would only double their size.
+    """
     schema = LOG_SCHEMAS[log_name]
-    # Exploding a one-element array keeps later filters from splitting the line again per field.
-    fields = F.explode(F.array(split_record(F.col("line_text"), len(schema))))
+    fields = evaluated_once(split_record(F.col("line_text"), len(schema)))
     split = lines.where(F.col("file_name").startswith(f"{log_name}_")).select(*LINE_COLUMNS, fields.alias("fields"))
     texts = split.withColumns({name: unquote(F.get("fields", index)) for index, name in enumerate(schema.names)})
     texts = texts.withColumns({name: without_null_words(F.col(name)) for name in schema.names})
@@ -64,7 +84,8 @@ def parse_lines(lines: DataFrame, log_name: str) -> DataFrame:
         .when(has_bad_number, "bad_number")
         .otherwise("accepted")
     )
-    return texts.withColumns({"status": status, **numbers}).drop("fields")
+    parsed = texts.withColumns({"status": status, **numbers}).drop("fields")
+    return parsed.withColumn("line_text", F.when(F.col("status") != "accepted", F.col("line_text")))
 
 
 def audit_files(parsed: DataFrame) -> DataFrame:
@@ -82,7 +103,7 @@ class LoadedLog:
         schema = StructType([StructField("line_id", LongType()), *LOG_SCHEMAS[log_name]])
         self.accepted = AppendTable(spark, f"{out_dir}/{log_name}", schema, partition_by=["day"])
         self.quarantine = AppendTable(spark, f"{out_dir}/{log_name}_quarantine", QUARANTINE_SCHEMA)
-        self.files = AppendTable(spark, f"{out_dir}/{log_name}_files", "file_name string")
+        self.files = AppendTable(spark, f"{out_dir}/{log_name}_files", "file_name string, last_line_id bigint")
 
     def store(self, batch: int, parsed: DataFrame) -> None:
         """Write a batch of parsed lines: accepted ones to the table, rejected ones to the quarantine."""
@@ -92,6 +113,12 @@ class LoadedLog:
         }
         in_parallel(self.spark, lambda table: table.write(batch, rows[table]), rows)
 
+    def unloaded_lines(self, folder: str) -> DataFrame:
+        """The lines of this log's new files in a folder; files that are already loaded are not opened."""
+        own = list_files(self.spark, folder).where(F.col("file_name").startswith(f"{self.log_name}_"))
+        last_line_id = self.files.read().agg(F.max("last_line_id")).first()[0]
+        return read_lines(own.join(self.files.read(), "file_name", "left_anti"), last_line_id or 0)
+
     def load(self, lines: DataFrame) -> None:
         """Load the files that are not loaded yet.
 
@@ -99,6 +126,6 @@ class LoadedLog:
         """
         batch = self.files.next_batch()
         with disposable_stages(self.spark):
-            parsed = materialize(parse_lines(lines.join(self.files.read(), "file_name", "left_anti"), self.log_name))
+            parsed = materialize(parse_lines(lookup(lines, self.files.read(), ["file_name"], "left_anti"), self.log_name))
             self.store(batch, parsed)
-            self.files.write(batch, parsed.select("file_name").distinct())
+            self.files.write(batch, parsed.groupBy("file_name").agg(F.max("line_id").alias("last_line_id")))

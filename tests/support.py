@@ -4,15 +4,18 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweave.catalog import Job, sql_statement
 from riskweave.sources.schemas import TABLE_SCHEMAS
+from riskweave.sources.versioned import AppendTable
 
 
 def add_rows(folder: Path, table: str, rows: Sequence[Mapping]) -> None:
@@ -87,3 +90,32 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: str, batch: int, finished: bool = False) -> Iterator[None]:
+    """Make the job inside stop while it writes a batch of a table or, with ``finished``, right after."""
+    write = AppendTable.write
+
+    def write_and_stop(self: AppendTable, number: int, rows: DataFrame) -> DataFrame:
+        written = write(self, number, rows)
+        if self.path.endswith(f"/{table}") and number == batch:
+            if not finished:
+                Path(self.path, f"batch={batch}", "_SUCCESS").unlink()
+            raise Stop("stopped by the test")
+        return written
+
+    with mock.patch.object(AppendTable, "write", write_and_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def write_csv_inputs(data_dir: str, folder: Path, names: Mapping[str, str]) -> str:
+    """Export tables as pandas would, with capitalised key headers and the columns reversed."""
+    for table, file_name in names.items():
+        frame = pq.read_table(f"{data_dir}/{table}.parquet").to_pandas().rename(columns={"uid": "UID", "tag": "Tag"})
+        frame[frame.columns[::-1]].to_csv(folder / file_name, index=False, na_rep="NA")
+    return str(folder)
