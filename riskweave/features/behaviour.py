@@ -17,7 +17,7 @@ from riskweave.functions.clock import PART_POSITIONS
 from riskweave.functions.literals import array_literal
 from riskweave.operators import usage as aggregates
 from riskweave.operators.sharing import VALUE_STATISTICS, sharing_features
-from riskweave.operators.usage import ANY_EVENT, BURST_ATTRIBUTES, SUMMARIES, value_usage
+from riskweave.operators.usage import ANY_EVENT, BURST_ATTRIBUTES, SUMMARIES, distinct_event_usage
 from riskweave.sources.schemas import LOG_NAMES, attributes
 from riskweave.workspace import materialize
 
@@ -75,12 +75,12 @@ class BehaviourFeatures:
         return self._final_names[log_name][own_name]
 
     def usage(self, log_name: str, events: DataFrame) -> DataFrame:
-        """The usage table that holds all that these features need from a cleaned log."""
-        extra = [extra.attribute for extra in self.extras[log_name]]
-        return value_usage(events, list(dict.fromkeys([*self.attributes[log_name], *extra, *BURST_ATTRIBUTES, ANY_EVENT])))
+        """The usage table that holds all that these features need from a log. Exact repeats count once."""
+        needed = [*self.attributes[log_name], *[extra.attribute for extra in self.extras[log_name]]]
+        return distinct_event_usage(events, list(dict.fromkeys([*needed, *BURST_ATTRIBUTES, ANY_EVENT])))
 
     def matrix(self, logs: Mapping[str, DataFrame], accounts: DataFrame) -> FeatureMatrix:
-        """The features of the listed accounts, from the cleaned logs of one split.
+        """The features of the listed accounts, from the logs of one split.
 
         Values count as shared with every account of the log, listed or not.
         """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.clock import time_part
 from riskweave.operators.joins import lookup
+from riskweave.operators.partitioning import per_account
 from riskweave.operators.reshape import union_all
 
 UNLABELLED = -1
@@ -26,6 +27,11 @@ def clean(events: DataFrame, excluded: Accounts = ()) -> DataFrame:
     return exclude_accounts(events, excluded).distinct()
 
 
+def distinct_by_account(events: DataFrame) -> DataFrame:
+    """The distinct events, with each account's side by side, so that their repeated values merge before a shuffle."""
+    return per_account(events, lambda own: own.distinct().sortWithinPartitions("uid"))
+
+
 def count_copies(events: DataFrame) -> DataFrame:
     """One row per distinct event, with the number of its ``copies``."""
     return events.groupBy(*events.columns).agg(F.count("*").alias("copies"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskweave.functions.clock import seconds_of_day
-from riskweave.operators.joins import lookup
+from riskweave.operators.joins import lookup_values
 from riskweave.operators.ordering import rank_rows
 from riskweave.operators.reshape import melt
 from riskweave.sources.files import read_document, write_document, write_table
@@ -87,7 +87,7 @@ class EventEncoder:
         """
         # Stored, so that both readers and any retried task see the same row numbers.
         numbered = materialize(fill_nulls(events, self.fills).withColumn("_row", F.monotonically_increasing_id()))
-        cells = lookup(melt(numbered, self.categories, keep=["_row"]), self.codes, ["attribute", "value"], "inner")
+        cells = lookup_values(melt(numbered, self.categories, keep=["_row"]), self.codes)
         coded = cells.groupBy("_row").agg(*map(_code_of, self.categories))
         encoded = numbered.drop(*self.categories).join(coded, "_row", "left").fillna(UNSEEN, self.categories)
         return encoded.withColumn("time", seconds_of_day()).select(*events.columns)

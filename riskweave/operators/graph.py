@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.operators.joins import lookup
+from riskweave.operators.joins import lookup, lookup_each
 from riskweave.operators.reshape import melt, union_all
 from riskweave.operators.sharing import VALUE_KEY
 from riskweave.workspace import materialize, materialize_counted
@@ -39,8 +39,7 @@ def connected_accounts(links: DataFrame) -> DataFrame:
     while n_edges:
         merged = materialize(_first_neighbours(edges, seed=len(merges)))
         merges.append(merged)
-        renamed = lookup(edges, merged.toDF("low", "new_low"), ["low"], "inner")
-        renamed = lookup(renamed, merged.toDF("high", "new_high"), ["high"], "inner")
+        renamed = lookup_each(edges, [(merged.toDF(end, f"new_{end}"), end) for end in edges.columns], "inner")
         edges, n_edges = materialize_counted(_simple_edges(renamed, "new_low", "new_high"))
     if not merges:
         return edges.toDF("uid", "component")

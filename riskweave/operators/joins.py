@@ -1,8 +1,9 @@
 """Joins that stay balanced when one account or value holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
@@ -13,35 +14,70 @@ ROWS_PER_SHARD = 500_000
 MAX_HOT_KEYS = 100_000
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast table."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether a stored table's files are within the broadcast threshold."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_threshold(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a stored ``table`` that has few rows per key.
 
-    The table is broadcast if its files are small enough; beyond that, hot keys are salted.
+    The table is broadcast if its files are small enough; beyond that, it is a ``salted_join``.
     Pass a computed table through ``materialize`` first, so that its size is measured.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, keys_from)
+
+
+def lookup_each(rows: DataFrame, tables: Sequence[tuple[DataFrame, str]], how: str = "left") -> DataFrame:
+    """One ``lookup`` per table and key column; the tables' other columns are appended in order."""
+    joined, columns = rows, rows.columns
+    for table, key in tables:
+        joined = lookup(joined, table, [key], how, keys_from=rows)
+        columns = columns + [name for name in table.columns if name != key]
+    return joined.select(*columns)
+
+
+def lookup_values(cells: DataFrame, table: DataFrame) -> DataFrame:
+    """An inner ``lookup`` on ``attribute, value`` in a stored table whose other columns are numbers.
+
+    Most cells belong to attributes with few values, such as days and codes. If the whole table is
+    too large, the attributes that are measured to fit are still broadcast, and only the rest is shuffled.
+    """
+    on = ["attribute", "value"]
+    if fits_broadcast(table):
+        return cells.join(F.broadcast(table), on)
+    row_bytes = F.octet_length(F.col("value").cast("string")) + 8 * len(table.columns)
+    sizes = dict(table.groupBy("attribute").agg(F.sum(row_bytes)).collect())
+    names, budget = sorted(sizes, key=sizes.get), broadcast_threshold(table.sparkSession)
+    small = [name for name, used in zip(names, accumulate(map(sizes.get, names)), strict=True) if used <= budget]
+    is_small = F.col("attribute").isin(small)
+    nearby = cells.where(is_small).join(F.broadcast(table.where(is_small)), on)
+    return nearby.unionByName(salted_join(cells.where(~is_small), table.where(~is_small), on, "inner"))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join that splits each hot key of ``rows`` into shards.
 
     Only the table rows of hot keys are copied, once per shard. The shard of a row depends on its
     content and its input partition: exact copies spread out too, and a retried task repeats its choices.
+    Keys are counted in ``keys_from`` if that is cheaper to read than ``rows``; this never changes the result.
     """
     key_hash = F.xxhash64(*on).alias("_key_hash")
     hot_keys = (
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+        (rows if keys_from is None else keys_from)
+        .groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"), "_key_hash")
         .limit(MAX_HOT_KEYS)

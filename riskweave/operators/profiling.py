@@ -163,13 +163,12 @@ def label_counts_by_value(tagged_usage: DataFrame) -> DataFrame:
 def measure_drift(train: DataFrame, test: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Per attribute: distinct and unseen values, and the total variation distance between two logs."""
     both = stack({"train": train, "test": test}, "split")
-    cells = melt(both, attributes, keep=["split"])
     per_split = [F.count_if(F.col("split") == split).alias(split) for split in ("train", "test")]
-    counts = cells.groupBy("attribute", "value").agg(*per_split)
-    filled = cells.groupBy("attribute").agg(*per_split).toDF("attribute", "all_train", "all_test")
+    counts = melt(both, attributes, keep=["split"]).groupBy("attribute", "value").agg(*per_split)
+    filled = counts.groupBy("attribute").agg(F.sum("train").alias("all_train"), F.sum("test").alias("all_test"))
     gap = F.abs(F.try_divide("train", "all_train") - F.try_divide("test", "all_test"))
     drift = (
-        counts.join(F.broadcast(filled), "attribute")
+        counts.join(F.broadcast(filled), "attribute", "left")
         .groupBy("attribute")
         .agg(
             F.count_if(F.col("train") > 0).alias("train_values"),

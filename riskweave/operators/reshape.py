@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.literals import array_literal
+
 
 def quoted(name: str) -> str:
     """A column name that is safe in SQL text, whatever characters it holds."""
@@ -17,15 +19,23 @@ def evaluated_once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
-def melt(events: DataFrame, attributes: Sequence[str], keep: Sequence[str] = (), keep_nulls: bool = False) -> DataFrame:
+def melt(
+    events: DataFrame,
+    attributes: Sequence[str],
+    keep: Sequence[str] = (),
+    keep_nulls: bool = False,
+    value_type: str = "string",
+) -> DataFrame:
     """One row of ``keep..., attribute, value`` per non-null attribute of each event; values are exact text.
 
-    In this form one shuffle serves all attributes, however many there are.
+    In this form one shuffle serves all attributes, however many there are. Unlike ``unpivot``,
+    it keeps the partitioning of the kept columns.
     """
-    kept = [f"{quoted(name)} AS _kept_{index}" for index, name in enumerate(keep)]
-    texts = events.selectExpr(*kept, *[f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" for name in attributes])
-    cells = texts.unpivot(texts.columns[: len(keep)], None, "attribute", "value").toDF(*keep, "attribute", "value")
-    return cells if keep_nulls else cells.where(F.col("value").isNotNull())
+    values = ", ".join(f"CAST({quoted(name)} AS {value_type})" for name in attributes)
+    cells = events.selectExpr(*map(quoted, keep), f"posexplode(array({values})) AS (_position, value)")
+    if not keep_nulls:
+        cells = cells.where("value IS NOT NULL")
+    return cells.select(*keep, array_literal(attributes, "string")[F.col("_position")].alias("attribute"), "value")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.statistics import weighted_summary
-from riskweave.operators.joins import lookup
+from riskweave.operators.joins import lookup_each, lookup_values
 from riskweave.workspace import materialize
 
 VALUE_KEY = ("attribute", "value")
@@ -22,7 +22,7 @@ def summarise_values(usage: DataFrame, stats: DataFrame) -> DataFrame:
     """Per ``uid, attribute``: its events, and the max, min and mean over them of every statistic of their values."""
     statistics = [name for name in stats.columns if name not in VALUE_KEY]
     summaries = [column for name in statistics for column in weighted_summary(name, "n_events")]
-    described = lookup(usage, materialize(stats), VALUE_KEY, "inner")
+    described = lookup_values(usage, materialize(stats))
     return described.groupBy("uid", "attribute").agg(F.sum("n_events").alias("n_events"), *summaries)
 
 
@@ -33,14 +33,11 @@ def sharing_features(usage: DataFrame) -> DataFrame:
 
 def frequency_encode(events: DataFrame, stats: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Give each event the stored ``value_stats`` of its own values: 0 for an unknown value, null for none."""
-    columns = events.columns
+    tables, encoded = [], {}
     for attribute in attributes:
-        known = stats.where(F.col("attribute") == attribute).drop("attribute")
-        joined = lookup(events.withColumn("value", F.col(attribute).cast("string")), known, ["value"])
-        added = {
-            f"{attribute}_{name}": F.when(F.col("value").isNotNull(), F.coalesce(name, F.lit(0)))
-            for name in VALUE_STATISTICS
-        }
-        columns = [*columns, *added]
-        events = joined.withColumns(added).select(*columns)
-    return events
+        names = [f"{attribute}_{name}" for name in VALUE_STATISTICS]
+        key = F.col("value").try_cast(events.schema[attribute].dataType)
+        own = stats.where(F.col("attribute") == attribute).select(key, *VALUE_STATISTICS)
+        tables.append((own.toDF(attribute, *names), attribute))
+        encoded |= {name: F.when(F.col(attribute).isNotNull(), F.coalesce(name, F.lit(0))) for name in names}
+    return lookup_each(events, tables).withColumns(encoded)

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.joins import lookup
+from riskweave.operators.partitioning import per_account
 from riskweave.operators.reshape import melt
-from riskweave.operators.sharing import VALUE_KEY, summarise_values
+from riskweave.operators.sharing import VALUE_KEY, summarise_values, value_stats
+from riskweave.operators.usage import USAGE_KEY
 from riskweave.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, and small sets are counted exactly.
@@ -21,10 +23,13 @@ QUANTILE_ACCURACY = 20_000
 AUC_QUANTILES = 1000
 
 
+def _fingerprint(column: str) -> Column:
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
 def estimate_distinct(column: str, log2_registers: int = LOG2_REGISTERS) -> Column:
     """A HyperLogLog estimate of the distinct non-null values; hashing first makes empty text count."""
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log2_registers))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_fingerprint(column), log2_registers))
 
 
 def estimate_cardinalities(table: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -40,10 +45,20 @@ def estimate_cardinalities(table: DataFrame, attributes: Sequence[str], by: Sequ
     return table.groupBy(*by).agg(F.array(*summaries).alias("summaries")).select(*by, F.inline("summaries"))
 
 
-def estimate_sharing(cells: DataFrame) -> DataFrame:
-    """The account counts of ``sharing_features``, straight from event cells: they are never shuffled by account and value."""
-    accounts = cells.groupBy(*VALUE_KEY).agg(estimate_distinct("uid").alias("nunique_uid"))
-    return summarise_values(cells, accounts)
+def estimate_sharing(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The account counts of ``sharing_features``, with a 64-bit fingerprint standing in for every value.
+
+    No text is shuffled, stored or compared. A count is too high only where two values of one
+    attribute share a fingerprint. Events that are equal in all ``attributes`` count once.
+    """
+
+    def usage_of(own: DataFrame) -> DataFrame:
+        cells = melt(own.distinct(), attributes, keep=["uid"], value_type="bigint")
+        return cells.groupBy(*USAGE_KEY).agg(F.count("*").alias("n_events"))
+
+    fingerprints = events.select("uid", *[_fingerprint(name).alias(name) for name in attributes])
+    usage = materialize(per_account(fingerprints, usage_of))
+    return summarise_values(usage, value_stats(usage).drop("count_uid"))
 
 
 def frequent_values(table: DataFrame, min_share: float) -> DataFrame:

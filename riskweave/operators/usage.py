@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.clock import PART_POSITIONS, time_part
+from riskweave.operators.partitioning import per_account
 from riskweave.operators.reshape import melt
 
 USAGE_KEY = ("uid", "attribute", "value")
@@ -46,6 +47,11 @@ def value_usage(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return event_cells(events, attributes).groupBy(*USAGE_KEY).agg(F.count("*").alias("n_events"))
 
 
+def distinct_event_usage(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """``value_usage`` with exact repeats counted once. Most events are shuffled once, and their cells not at all."""
+    return per_account(events, lambda own: value_usage(own.distinct(), attributes))
+
+
 def _events_of(attribute: str) -> Column:
     return F.when(F.col("attribute") == attribute, F.col("n_events"))
 

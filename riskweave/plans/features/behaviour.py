@@ -9,6 +9,7 @@ from riskweave.concurrency import in_parallel
 from riskweave.features.behaviour import BehaviourFeatures
 from riskweave.features.matrix import MISSING, FeatureMatrix
 from riskweave.operators import sharing
+from riskweave.operators.cleaning import with_time_parts
 from riskweave.operators.reshape import stack
 from riskweave.operators.sketches import estimate_sharing
 from riskweave.operators.usage import (
@@ -16,10 +17,11 @@ from riskweave.operators.usage import (
     BURST_ATTRIBUTES,
     burst_frequencies,
     distinct_count,
+    distinct_event_usage,
     event_cells,
     value_usage,
 )
-from riskweave.plans.logs import cleaned_log, cleaned_logs, log_without_excluded
+from riskweave.plans.logs import cleaned_log, cleaned_logs, log_without_excluded, logs_without_excluded
 from riskweave.presets import EXTRA_FEATURES, SELECTED_FEATURES
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SPLITS, attributes
@@ -38,20 +40,20 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accounts and events of every value in the training operations."""
-    events = cleaned_log(spark, data_dir, "operation_train")
-    return sharing.value_stats(value_usage(events, attributes("operation", "hour")))
+    events = log_without_excluded(spark, data_dir, "operation_train")
+    return sharing.value_stats(distinct_event_usage(events, attributes("operation", "hour")))
 
 
 def sharing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise, per account and payment attribute, how widely the account's values are shared."""
-    events = cleaned_log(spark, data_dir, "transaction_train")
-    return sharing.sharing_features(materialize(value_usage(events, attributes("transaction", "hour"))))
+    events = log_without_excluded(spark, data_dir, "transaction_train")
+    return sharing.sharing_features(materialize(distinct_event_usage(events, attributes("transaction", "hour"))))
 
 
 def approx_sharing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how widely each account's operation values are shared, from estimated account counts."""
-    events = materialize(cleaned_log(spark, data_dir, "operation_train"))
-    return estimate_sharing(event_cells(events, attributes("operation", "hour")))
+    events = with_time_parts(log_without_excluded(spark, data_dir, "operation_train"), "hour")
+    return estimate_sharing(events, attributes("operation", "hour"))
 
 
 def frequency_encode(spark: SparkSession, data_dir: str, encoded: Sequence[str] = ENCODED_ATTRIBUTES) -> DataFrame:
@@ -96,7 +98,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, features = Inputs(spark, data_dir), BehaviourFeatures(EXTRA_FEATURES)
 
     def rows_of(split: str) -> DataFrame:
-        return features.matrix(cleaned_logs(inputs, split), inputs.accounts(split)).rows
+        return features.matrix(logs_without_excluded(inputs, split), inputs.accounts(split)).rows
 
     return FeatureMatrix(stack(in_parallel(spark, rows_of, SPLITS), "split"), features.names).to_columns()
 
@@ -104,4 +106,4 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def selected_feature_vectors(spark: SparkSession, data_dir: str, names: Sequence[str] = SELECTED_FEATURES) -> DataFrame:
     """Build the scoring accounts' vectors for a saved feature list; a feature that the logs lack is -1."""
     inputs, features = Inputs(spark, data_dir), BehaviourFeatures(EXTRA_FEATURES, only=names)
-    return features.matrix(cleaned_logs(inputs, "test"), inputs.accounts("test")).select(names).rows
+    return features.matrix(logs_without_excluded(inputs, "test"), inputs.accounts("test")).select(names).rows

@@ -45,7 +45,7 @@ def value_count_pivot(spark: SparkSession, data_dir: str, values: Mapping[str, S
 def count_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the count matrices of both splits with features fitted on training, and return their filled cells."""
     inputs, out_dir = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    usage = in_parallel(spark, lambda split: CountFeatures.usage(cleaned_logs(inputs, split, excluded=())), SPLITS)
+    usage = in_parallel(spark, lambda split: CountFeatures.usage(inputs.logs(split)), SPLITS)
     features = CountFeatures.fit(usage["train"])
     write_document(spark, asdict(features), out_dir, "count_features")
 

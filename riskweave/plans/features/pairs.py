@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.features.pairs import PAIR_COLUMNS, all_pairs, complete_pair_features
 from riskweave.operators import pairs as pair_operators
+from riskweave.operators.cleaning import distinct_by_account
 from riskweave.operators.pairs import PAIR_STATISTICS, Pair, pair_features, pair_names
 from riskweave.operators.sketches import estimate_cardinalities
 from riskweave.plans.logs import cleaned_log, log_without_excluded
@@ -32,8 +33,10 @@ PAYMENT_PAIRS = (("merchant", "device_code1"), ("device_code1", "ip1"), ("ip1",
 def pair_stats(spark: SparkSession, data_dir: str, paired: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """Count, for each identifier value in the operations, the values of every other identifier seen with it."""
     pairs = list(permutations(paired, 2))
-    stats = pair_operators.pair_stats(cleaned_log(spark, data_dir, "operation_train"), pairs)
-    return stats.select(*pair_names(pairs), "value_a", *[stats[name].alias(f"{name}_b") for name in PAIR_STATISTICS])
+    events = distinct_by_account(log_without_excluded(spark, data_dir, "operation_train"))
+    stats = pair_operators.pair_stats(events, pairs)
+    named = stats.select(*pair_names(pairs), "value", *PAIR_STATISTICS)
+    return named.withColumnsRenamed({"value": "value_a", "nunique": "nunique_b", "count": "count_b"})
 
 
 def approx_pair_stats(spark: SparkSession, data_dir: str, by: str = "merchant") -> DataFrame:
@@ -46,15 +49,16 @@ def approx_pair_stats(spark: SparkSession, data_dir: str, by: str = "merchant")
 def pair_features_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every pair of operation attributes per account, over its events that lack no attribute."""
     pairs = all_pairs("operation")
-    events = materialize(cleaned_log(spark, data_dir, "operation_train"))
+    events = log_without_excluded(spark, data_dir, "operation_train")
     return complete_pair_features("operation", events, pairs).select("uid", *pair_names(pairs), *PAIR_COLUMNS)
 
 
 def pair_features_all(spark: SparkSession, data_dir: str, paired: Sequence[str] = PAYMENT_ATTRIBUTES) -> DataFrame:
     """Summarise chosen pairs of payment attributes per account over all its events, which suits sparse logs."""
     pairs = list(combinations(paired, 2))
-    events = materialize(cleaned_log(spark, data_dir, "transaction_train").select("uid", *paired))
-    return pair_features(events, pairs).select("uid", *pair_names(pairs), *PAIR_COLUMNS)
+    events = distinct_by_account(log_without_excluded(spark, data_dir, "transaction_train"))
+    summaries = pair_features(materialize(events.select("uid", *paired)), pairs)
+    return summaries.select("uid", *pair_names(pairs), *PAIR_COLUMNS)
 
 
 def pair_encode(spark: SparkSession, data_dir: str, pairs: Sequence[Pair] = PAYMENT_PAIRS) -> DataFrame:

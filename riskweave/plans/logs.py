@@ -18,5 +18,10 @@ def cleaned_logs(inputs: Inputs, split: str, excluded: Accounts = EXCLUDED_ACCOU
 
 
 def log_without_excluded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One log with its repeats left in, which saves a shuffle where only distinct values count."""
+    """One log with its repeats left in, for operators that ignore or drop them on their own."""
     return exclude_accounts(Inputs(spark, data_dir).table(table), EXCLUDED_ACCOUNTS)
+
+
+def logs_without_excluded(inputs: Inputs, split: str, excluded: Accounts = EXCLUDED_ACCOUNTS) -> dict[str, DataFrame]:
+    """Both logs of a split with their repeats left in, by log name."""
+    return {log_name: exclude_accounts(events, excluded) for log_name, events in inputs.logs(split).items()}

@@ -5,17 +5,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from riskweave.concurrency import in_parallel, run_together
+from riskweave.concurrency import run_together
 from riskweave.features.behaviour import BehaviourFeatures
 from riskweave.features.counts import CountFeatures
 from riskweave.features.matrix import FeatureMatrix
 from riskweave.features.pairs import pair_blocks
 from riskweave.operators.folds import assign_folds
-from riskweave.plans.logs import cleaned_logs
+from riskweave.plans.logs import logs_without_excluded
 from riskweave.plans.modelling.settings import DEFAULT_SETTINGS, JobSettings
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import LOG_TABLES
-from riskweave.workspace import materialize
 
 
 class BehaviourMatrices:
@@ -30,11 +29,11 @@ class BehaviourMatrices:
     def training(self) -> FeatureMatrix:
         """All features of the labelled accounts."""
         accounts = assign_folds(self.inputs.labels(), self.settings.folds)
-        return self._build(cleaned_logs(self.inputs, "train", self.settings.excluded), accounts).stored()
+        return self._build(logs_without_excluded(self.inputs, "train", self.settings.excluded), accounts).stored()
 
     def scoring(self, names: Sequence[str]) -> FeatureMatrix:
         """The named features of the accounts to score; others are not computed."""
-        logs = cleaned_logs(self.inputs, "test", self.settings.excluded)
+        logs = logs_without_excluded(self.inputs, "test", self.settings.excluded)
         return self._build(logs, self.inputs.accounts("test"), names).select(names).stored()
 
     def _build(self, logs: Mapping[str, DataFrame], accounts: DataFrame, only: Sequence[str] | None = None) -> FeatureMatrix:
@@ -46,8 +45,7 @@ class PairMatrices(BehaviourMatrices):
 
     def _build(self, logs: Mapping[str, DataFrame], accounts: DataFrame, only: Sequence[str] | None = None) -> FeatureMatrix:
         spark, behaviour = self.inputs.spark, super()._build
-        stored = in_parallel(spark, lambda log_name: materialize(logs[log_name]), logs)
-        matrix, blocks = run_together(spark, lambda: behaviour(stored, accounts, only), lambda: pair_blocks(stored, only))
+        matrix, blocks = run_together(spark, lambda: behaviour(logs, accounts, only), lambda: pair_blocks(logs, only))
         return reduce(FeatureMatrix.extended, blocks, matrix)
 
 
@@ -62,7 +60,7 @@ class CountMatrices:
     def __init__(self, inputs: Inputs, settings: JobSettings = DEFAULT_SETTINGS):
         self.inputs = inputs
         self.settings = settings
-        self._training_usage = CountFeatures.usage(cleaned_logs(inputs, "train", excluded=()))
+        self._training_usage = CountFeatures.usage(inputs.logs("train"))
         self.features = CountFeatures.fit(self._training_usage)
 
     def training(self) -> FeatureMatrix:
@@ -73,7 +71,7 @@ class CountMatrices:
 
     def scoring(self, names: Sequence[str]) -> FeatureMatrix:
         """The named features of every account in the test logs."""
-        usage = CountFeatures.usage(cleaned_logs(self.inputs, "test", excluded=()))
+        usage = CountFeatures.usage(self.inputs.logs("test"))
         return self.features.matrix(self.features.cells(usage)).select(names).stored()
 
 

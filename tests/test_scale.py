@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.joins import lookup, salted_join
+from riskweave.operators import partitioning
+from riskweave.operators.joins import lookup, lookup_values, salted_join
 from riskweave.operators.ordering import rank_rows, top_per_group
 from riskweave.operators.sharing import value_stats
-from riskweave.operators.usage import value_usage
+from riskweave.operators.usage import distinct_event_usage, value_usage
 from riskweave.plans.evaluation.metrics import event_score_metrics, roc_points
 from riskweave.plans.features.behaviour import feature_matrix
 from riskweave.plans.preparation.cleaning import scoring_universe
@@ -32,11 +33,11 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_large, skewed, how):
     rows, table = skewed
-    assert_same_rows(salted_join(rows, table, ["key"], how, rows_per_shard=20), rows.join(table, "key", how))
+    assert_same_rows(salted_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
 def test_salting_spreads_a_group_of_copies(spark, as_if_large, skewed):
-    joined = salted_join(*skewed, ["key"], rows_per_shard=20).select("key", F.spark_partition_id().alias("task"))
+    joined = salted_join(*skewed, ["key"]).select("key", F.spark_partition_id().alias("task"))
     tasks = joined.toPandas().query("key == 0").task.value_counts(normalize=True)
     assert len(tasks) >= 6 and tasks.max() < 0.35
 
@@ -49,6 +50,24 @@ def test_lookup_broadcasts_only_a_table_of_checked_size(spark, small_dir):
         assert re.search(r"SortMergeJoin \[uid#\d+L, _shard", physical_plan(lookup(events, labels, ["uid"])))
 
 
+def test_small_attributes_are_broadcast_when_the_whole_table_is_too_large(spark, small_dir):
+    usage = materialize(value_usage(Inputs(spark, small_dir).table("operation_train"), ["os", "day", "time"]))
+    stats = materialize(value_stats(usage))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        joined = lookup_values(usage, stats)
+        assert "In(attribute, [day,os])" in physical_plan(joined) and "_shard" in physical_plan(joined)
+        assert_same_rows(joined, usage.join(stats, ["attribute", "value"]))
+
+
+def test_heavy_accounts_are_spread_and_all_others_stay_together(spark, as_if_large, awkward_dir):
+    events, names = Inputs(spark, awkward_dir).table("operation_train"), attributes("operation")
+    usage = distinct_event_usage(events, names)
+    assert_same_rows(usage, value_usage(events.distinct(), names))
+    tasks = usage.select("uid", F.spark_partition_id().alias("task")).toPandas().groupby("uid").task.nunique()
+    is_heavy = events.select("uid").toPandas().groupby("uid").size() > partitioning.HEAVY_ACCOUNT_EVENTS
+    assert set(tasks[is_heavy]) == {8} and set(tasks[~is_heavy]) == {1}
+
+
 def test_shuffles_do_not_grow_with_the_attributes(spark, small_dir):
     events = Inputs(spark, small_dir).table("transaction_train")
     plans = [physical_plan(value_stats(value_usage(events, names))) for names in (["ip1"], attributes("transaction"))]
