@@ -1,4 +1,4 @@
-"""The command line: every job is a subcommand, and its parameters are options."""
+"""The command line: every job is a subcommand, and its parameters and settings are options."""
 
 import inspect
 import json
@@ -6,35 +6,38 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from riskweave.catalog import Job, all_jobs
 from riskweave.features.behaviour import ExtraFeature
-from riskweave.plans.modelling.settings import DEFAULT_SETTINGS, JobSettings
+from riskweave.plans.modelling.settings import JobSettings
 from riskweave.session import build_session
+from riskweave.workspace import disposable_stages
 
-SHOWN_ROWS = 20
+PREVIEW_ROWS = 20
 
 logger = logging.getLogger("riskweave")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if its inputs or settings are refused."""
+    """Run one job and remove its intermediate tables. The exit status is 1 if inputs or settings are refused."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(f"riskweave {options.job.__name__}")
-    try:
-        result = options.job(spark, options.input, **job_arguments(spark, options))
-    except ValueError as refusal:
-        logger.error("%s", refusal)
-        return 1
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(SHOWN_ROWS)
+    with disposable_stages(spark):
+        try:
+            result = options.job(spark, options.input, **job_arguments(spark, options))
+        except ValueError as refusal:
+            logger.error("%s", refusal)
+            return 1
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show(PREVIEW_ROWS)
     return 0
 
 
@@ -47,68 +50,58 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, metavar="FOLDER", help="the folder of input tables")
-        command.add_argument("--result", metavar="PATH", help="a new Parquet table for the result, instead of a preview")
-        for parameter, default in _optional_parameters(job).items():
-            _add_option(command, parameter, default)
+        command.add_argument("--result", metavar="PATH", help="write the result as a new Parquet table")
+        _add_options(command, _defaults(job))
     return parser
 
 
 def job_arguments(spark: SparkSession, options: Namespace) -> dict[str, Any]:
     """The keyword arguments of the chosen job."""
-    arguments = {}
-    for name, default in _optional_parameters(options.job).items():
-        value = _job_settings(spark, options) if isinstance(default, JobSettings) else getattr(options, name)
-        arguments[name] = dict(value) if isinstance(default, Mapping) else value
-    return arguments
+
+    def chosen(name: str, default: Any) -> Any:
+        if isinstance(default, JobSettings):
+            return replace(default, **{setting: chosen(setting, value) for setting, value in vars(default).items()})
+        if name == "model_settings":
+            return _model_settings(spark, options)
+        return dict(getattr(options, name)) if isinstance(default, Mapping) else getattr(options, name)
+
+    return {name: chosen(name, default) for name, default in _defaults(options.job).items()}
 
 
-def _optional_parameters(job: Job) -> dict[str, Any]:
+def _defaults(job: Job) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
 
 
-def _add_option(command: ArgumentParser, name: str, default: Any) -> None:
-    flag, shown = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
-    match default:
-        case None if name == "out_dir":
-            command.add_argument("--output", dest=name, required=True, metavar="FOLDER", help="where the job writes")
-        case None:
-            command.add_argument(flag)
-        case JobSettings():
-            _add_job_settings(command)
-        case bool():
-            command.add_argument(flag, action="store_true")
-        case Mapping():
-            command.add_argument(flag, nargs="+", type=_assignment, metavar="KEY=VALUE", **shown)
-        case (tuple(), *_):
-            command.add_argument(flag, nargs="+", type=lambda text: tuple(text.split(",")), metavar="A,B", **shown)
-        case (first, *_):
-            command.add_argument(flag, nargs="*", type=type(first), **shown)
-        case _:
-            command.add_argument(flag, type=type(default), **shown)
-
-
-def _add_job_settings(command: ArgumentParser) -> None:
-    add, repeatable = command.add_argument, {"nargs": "+", "action": "extend", "default": [], "type": _assignment}
-    add("--excluded", nargs="*", type=int, default=DEFAULT_SETTINGS.excluded, metavar="UID", help="accounts to leave out")
-    add(
-        "--extra-features",
-        nargs="*",
-        type=_extra_feature,
-        default=DEFAULT_SETTINGS.extra_features,
-        metavar="LOG.ATTRIBUTE[=VALUE]",
-        help="flags for a value, or means of an attribute, in place of the standard ones",
-    )
-    add("--set", metavar="MODEL.SETTING=VALUE", help="change a model, as in boosted.depth=5", **repeatable)
-    add("--settings-from", nargs="+", default=[], metavar="PATH", help="JSON model settings, as the tuning jobs save them")
-    add("--folds", type=int, default=DEFAULT_SETTINGS.folds, help="validation folds (default: %(default)s)")
-    add("--search", action="store_true", help="also search each model setting and report the winners")
-    add("--single-file", action="store_true", help="write each submission as one file")
-    add("--file-names", metavar="TABLE=FILE", help="tables that have another name in the input folder", **repeatable)
-    add("--run-id", help="the run's name in the run log")
-
-
-def _job_settings(spark: SparkSession, options: Namespace) -> JobSettings:
+def _add_options(command: ArgumentParser, defaults: Mapping[str, Any]) -> None:
+    add = command.add_argument
+    for name, default in defaults.items():
+        flag, shown = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
+        match default:
+            case JobSettings():
+                _add_options(command, vars(default))
+            case None if name == "out_dir":
+                add("--output", dest=name, required=True, metavar="FOLDER", help="the folder that the job writes to")
+            case None:
+                add(flag)
+            case bool():
+                add(flag, action="store_true")
+            case Mapping() if name == "model_settings":
+                add("--settings-from", nargs="+", default=[], metavar="PATH", help="winners that a tuning job saved")
+                add("--set", nargs="+", action="extend", default=[], type=_assignment, metavar="MODEL.SETTING=VALUE")
+            case Mapping():
+                add(flag, nargs="+", type=_assignment, metavar="KEY=VALUE", **shown)
+            case (ExtraFeature(), *_):
+                add(flag, nargs="*", type=_extra_feature, metavar="LOG.ATTRIBUTE[=VALUE]", **shown)
+            case (tuple(), *_):
+                add(flag, nargs="+", type=lambda text: tuple(text.split(",")), metavar="A,B", **shown)
+            case (first, *_):
+                add(flag, nargs="*", type=type(first), **shown)
+            case _:
+                add(flag, type=type(default), **shown)
+
+
+def _model_settings(spark: SparkSession, options: Namespace) -> dict[str, dict[str, Any]]:
     model_settings = defaultdict(dict)
     for path in options.settings_from:
         for model, settings in json.loads(spark.read.text(path, wholetext=True).first().value).items():
@@ -116,16 +109,7 @@ def _job_settings(spark: SparkSession, options: Namespace) -> JobSettings:
     for target, value in options.set:
         model, _, setting = target.partition(".")
         model_settings[model][setting] = value
-    return JobSettings(
-        excluded=tuple(options.excluded),
-        extra_features=tuple(options.extra_features),
-        model_settings=dict(model_settings),
-        folds=options.folds,
-        search=options.search,
-        single_file=options.single_file,
-        file_names=dict(options.file_names),
-        run_id=options.run_id,
-    )
+    return dict(model_settings)
 
 
 def _value(text: str) -> Any:

@@ -88,7 +88,7 @@ class BehaviourFeatures:
         return self.matrix_from_usage(usages, accounts)
 
     def matrix_from_usage(self, usages: Mapping[str, DataFrame], accounts: DataFrame) -> FeatureMatrix:
-        """``matrix`` from each log's stored ``usage``. All blocks end up partitioned by account, so joining them is local."""
+        """``matrix`` from each log's stored ``usage``. Every block is grouped by account, so they join in place."""
         sharing = in_parallel(accounts.sparkSession, lambda log: self._sharing_block(log, usages[log]), LOG_NAMES)
         first, *others = [*[self._activity_block(log, usages[log]) for log in LOG_NAMES], *sharing.values()]
         return reduce(FeatureMatrix.extended, others, first.for_accounts(accounts)).select(self.names)

@@ -21,18 +21,22 @@ def wilson_interval(successes: Column, trials: Column, z: float = Z_95_PERCENT)
     return F.when(trials > 0, low), F.when(trials > 0, high)
 
 
-def weighted_summary(column: str, weight: str) -> list[Column]:
-    """Aggregates ``<column>_max``, ``_min`` and ``_mean`` of a count, each row standing for ``weight`` rows.
+def weighted_mean(column: str, weight: Column) -> Column:
+    """The mean of a column in which each row stands for ``weight`` rows.
 
     Products are summed as doubles so that they cannot overflow, and the mean is kept between
     the extremes where that costs its last digit.
     """
-    highest, lowest = F.max(column), F.min(column)
-    mean = F.sum(F.col(column).cast("double") * F.col(weight)) / F.sum(weight)
+    mean = F.sum(F.col(column).cast("double") * weight) / F.sum(weight)
+    return F.greatest(F.min(column), F.least(F.max(column), mean))
+
+
+def weighted_summary(column: str, weight: str) -> list[Column]:
+    """The aggregates ``<column>_max``, ``<column>_min`` and the weighted ``<column>_mean``."""
     return [
-        highest.alias(f"{column}_max"),
-        lowest.alias(f"{column}_min"),
-        F.greatest(lowest, F.least(highest, mean)).alias(f"{column}_mean"),
+        F.max(column).alias(f"{column}_max"),
+        F.min(column).alias(f"{column}_min"),
+        weighted_mean(column, F.col(weight)).alias(f"{column}_mean"),
     ]
 
 

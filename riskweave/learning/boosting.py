@@ -97,7 +97,7 @@ def _chunks(index: int, training: TrainingSet) -> RDD:
     def to_arrays(rows: Iterable[Row]) -> Iterator[tuple[int, dict]]:
         for chunk in batched(rows, rows_per_chunk):
             keys, tags, copies, features = map(np.array, zip(*chunk, strict=True))
-            yield index, {"key": keys.view(np.uint64), "tag": tags, "copies": copies.astype(float), "values": features.T}
+            yield index, {"key": keys.view(np.uint64), "tag": tags, "copies": copies, "values": features.T}
 
     return training.rows.select(F.xxhash64("uid", "features"), "tag", "copies", "features").rdd.mapPartitions(to_arrays)
 

@@ -143,7 +143,9 @@ def split_gain(left: np.ndarray, whole: np.ndarray, settings: SimpleNamespace) -
     return gain * allowed
 
 
-def best_splits(histogram: np.ndarray, request: SimpleNamespace, first_feature: int, bin_counts: np.ndarray) -> np.ndarray:
+def best_splits(
+    histogram: np.ndarray, request: SimpleNamespace, first_feature: int, bin_counts: np.ndarray
+) -> np.ndarray:
     """Per leaf, a column of: gain, feature and bin of its best split in a slab, the left sums, and its own sums."""
     features = np.repeat(np.arange(len(bin_counts)), bin_counts)
     starts = np.cumsum(bin_counts) - bin_counts
@@ -156,5 +158,5 @@ def best_splits(histogram: np.ndarray, request: SimpleNamespace, first_feature:
     if request.open_features is not None:
         gains *= request.open_features[first_feature + features]
     best, leaves = gains.argmax(axis=0), np.arange(gains.shape[1])
-    winner = features[best]
-    return np.vstack([gains[best, leaves], first_feature + winner, best - starts[winner], left[:, best, leaves], whole[:, 0]])
+    split = [gains[best, leaves], first_feature + features[best], best - starts[features[best]]]
+    return np.vstack([*split, left[:, best, leaves], whole[:, 0]])

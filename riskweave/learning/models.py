@@ -44,7 +44,7 @@ def fit_models(matrices: Sequence[FeatureMatrix], learners: Mapping[str, Learner
 
     fitted = ChainMap(*run_together(spark, fit_boosted_together, fit_others))
     return [
-        {name: fitted[index, learner] if index in teachable else _constant(training) for name, learner in learners.items()}
+        {name: fitted[index, each] if index in teachable else _constant(training) for name, each in learners.items()}
         for index, training in sets.items()
     ]
 

@@ -27,7 +27,7 @@ class TrainingSet:
     def of(cls, matrix: FeatureMatrix) -> Self:
         """Spread a stored matrix evenly, in an order that does not depend on how it was stored."""
         rows = matrix.rows if "copies" in matrix.rows.columns else matrix.rows.withColumn("copies", F.lit(1))
-        classes = rows.groupBy("tag").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("size")).limit(3).collect()
+        classes = rows.groupBy("tag").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("size")).take(3)
         if unknown := {row.tag for row in classes} - {0, 1}:
             raise ValueError(f"a training tag must be 0 or 1, not {unknown.pop()}")
 

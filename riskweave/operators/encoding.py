@@ -25,10 +25,10 @@ _VALUE_ORDER = ("number", "whole_number", "value")
 def value_counts(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """``n_events`` per ``attribute, value``, with the columns that sort values in their own type's order."""
     numeric = [name for name in attributes if isinstance(events.schema[name].dataType, NumericType)]
-    number_text = F.when(F.col("attribute").isin(numeric), F.col("value"))
+    digits = F.when(F.col("attribute").isin(numeric), F.col("value"))
     counts = melt(events, attributes).groupBy("attribute", "value").agg(F.count("*").alias("n_events"))
     # A double cannot tell neighbouring 64-bit integers apart, hence the second column.
-    return counts.withColumns({"number": number_text.try_cast("double"), "whole_number": number_text.try_cast("bigint")})
+    return counts.withColumns({"number": digits.try_cast("double"), "whole_number": digits.try_cast("bigint")})
 
 
 def most_frequent(counts: DataFrame) -> dict[str, str]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskweave.operators.joins import lookup, lookup_each
 from riskweave.operators.reshape import melt, union_all
 from riskweave.operators.sharing import VALUE_KEY
-from riskweave.workspace import materialize, materialize_counted
+from riskweave.workspace import materialize
 
 
 def shared_value_links(logs: Iterable[DataFrame], attributes: Sequence[str]) -> DataFrame:
@@ -34,13 +34,13 @@ def connected_accounts(links: DataFrame) -> DataFrame:
     contraction). That shrinks any graph by a constant factor, so a chain of n accounts takes about
     log n steps instead of n.
     """
-    edges, n_edges = materialize_counted(_simple_edges(links, "uid", "first_uid"))
+    edges = materialize(_simple_edges(links, "uid", "first_uid"))
     merges = []
-    while n_edges:
+    while not edges.isEmpty():
         merged = materialize(_first_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         renamed = lookup_each(edges, [(merged.toDF(end, f"new_{end}"), end) for end in edges.columns], "inner")
-        edges, n_edges = materialize_counted(_simple_edges(renamed, "new_low", "new_high"))
+        edges = materialize(_simple_edges(renamed, "new_low", "new_high"))
     if not merges:
         return edges.toDF("uid", "component")
 
@@ -79,7 +79,7 @@ def distances_from(links: DataFrame, sources: DataFrame) -> DataFrame:
         values = lookup(links, levels[-1], ["uid"], "inner").groupBy("value_id").agg(nearest)
         neighbours = lookup(links, materialize(values), ["value_id"], "inner").groupBy("uid").agg(nearest)
         unseen = neighbours.join(union_all(levels[-2:]), "uid", "left_anti")
-        level, size = materialize_counted(unseen.select("uid", F.lit(hops).alias("hops"), "nearest_uid"))
-        if not size:
+        level = materialize(unseen.select("uid", F.lit(hops).alias("hops"), "nearest_uid"))
+        if level.isEmpty():
             return union_all(levels)
         levels.append(level)

@@ -79,21 +79,23 @@ def events_per_account(events: DataFrame) -> DataFrame:
     return events.groupBy("uid").agg(F.count("*").alias("n_events"))
 
 
-def fit_activity_trend(activity: DataFrame, by: str) -> DataFrame:
-    """Add each group's least-squares line of ``n_events`` against ``uid``, and every account's residual.
+def fit_activity_trend(activity: DataFrame) -> DataFrame:
+    """Add to ``table_name, uid, n_events`` each log's least-squares line of events against id, and the residuals.
 
     Ids are shifted to start at 0 in exact arithmetic first, so that large ones lose no precision.
+    What is broadcast has one row per log.
     """
-    origins = activity.groupBy(by).agg(F.min("uid").alias("origin"))
-    shifted = activity.join(origins, by).withColumn("x", F.expr("CAST(CAST(uid AS DECIMAL(20)) - origin AS DOUBLE)"))
-    lines = shifted.groupBy(by).agg(
+    origins = activity.groupBy("table_name").agg(F.min("uid").alias("origin"))
+    offset = (F.col("uid").cast("decimal(20)") - F.col("origin")).cast("double")
+    shifted = activity.join(F.broadcast(origins), "table_name").withColumn("x", offset)
+    lines = shifted.groupBy("table_name").agg(
         F.regr_slope("n_events", "x").alias("slope"), F.avg("x").alias("mean_x"), F.avg("n_events").alias("mean_y")
     )
 
     def line_at(x: Column) -> Column:
         return F.col("mean_y") + F.col("slope") * (x - F.col("mean_x"))
 
-    return shifted.join(lines, by).select(
+    return shifted.join(F.broadcast(lines), "table_name").select(
         *activity.columns,
         "slope",
         line_at(-F.col("origin").cast("double")).alias("intercept"),
@@ -102,17 +104,17 @@ def fit_activity_trend(activity: DataFrame, by: str) -> DataFrame:
     )
 
 
-def most_active_accounts(activity: DataFrame, by: str, limit: int) -> DataFrame:
-    """Each group's busiest accounts, with their share of its events and their multiple of its median account."""
+def most_active_accounts(activity: DataFrame, limit: int) -> DataFrame:
+    """Each log's busiest accounts, with their share of its events and their multiple of its median account."""
     # The exact median keeps one counter per distinct count, and n events allow under sqrt(2n) of those.
-    norms = activity.groupBy(by).agg(F.sum("n_events").alias("all_events"), F.median("n_events").alias("median"))
-    busiest = top_per_group(activity, [F.desc("n_events"), "uid"], limit, [by])
-    return busiest.join(norms, by).select(
-        by,
+    norms = activity.groupBy("table_name").agg(F.sum("n_events").alias("total"), F.median("n_events").alias("median"))
+    busiest = top_per_group(activity, [F.desc("n_events"), "uid"], limit, ["table_name"])
+    return busiest.join(norms, "table_name").select(
+        "table_name",
         "place",
         "uid",
         "n_events",
-        (F.col("n_events") / F.col("all_events")).alias("event_share"),
+        (F.col("n_events") / F.col("total")).alias("event_share"),
         (F.col("n_events") / F.col("median")).alias("times_median"),
     )
 

@@ -1 +1 @@
-"""Jobs that judge and blend scores which are already there."""
+"""Jobs that evaluate and blend scores which are already there."""

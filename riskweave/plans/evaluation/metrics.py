@@ -1,4 +1,4 @@
-"""Judging the delivered scores of accounts and events against the labels."""
+"""Evaluating the delivered scores of accounts and events against the labels."""
 
 from collections.abc import Mapping, Sequence
 

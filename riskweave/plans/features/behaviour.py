@@ -86,9 +86,9 @@ def device_sharing_summary(spark: SparkSession, data_dir: str, device: str = "de
     """Tell for each labelled account how many devices it used, and how many accounts share them."""
     usage = materialize(value_usage(cleaned_log(spark, data_dir, "operation_train"), [device, ANY_EVENT]))
     devices = usage.groupBy("uid").agg(distinct_count(device))
-    shared = sharing.sharing_features(usage.where(F.col("attribute") == device)).select(
-        "uid", *[F.col(name).alias(f"{device}_{name}") for name in ("nunique_uid_max", "nunique_uid_mean", "count_uid_max")]
-    )
+    summaries = sharing.sharing_features(usage.where(F.col("attribute") == device))
+    reported = ("nunique_uid_max", "nunique_uid_mean", "count_uid_max")
+    shared = summaries.select("uid", *[F.col(name).alias(f"{device}_{name}") for name in reported])
     accounts = Inputs(spark, data_dir).accounts("train")
     return accounts.join(devices, "uid", "left").join(shared, "uid", "left").fillna(MISSING)
 

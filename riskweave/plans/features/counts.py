@@ -39,7 +39,7 @@ def user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_count_pivot(spark: SparkSession, data_dir: str, values: Mapping[str, Sequence] = PIVOT_VALUES) -> DataFrame:
     """Spread each account's training operations over one column per listed value."""
     cells = event_cells(cleaned_log(spark, data_dir, "operation_train", excluded=()), [*values, ANY_EVENT])
-    return cells.groupBy("uid").agg(*[value_count(attribute, value) for attribute in values for value in values[attribute]])
+    return cells.groupBy("uid").agg(*[value_count(name, value) for name in values for value in values[name]])
 
 
 def count_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ stats AS (
 ),
 summaries AS (
     SELECT suffix, attribute, uid, count(DISTINCT value) AS nunique,
-           max(nunique_uid) AS nunique_uid_max, min(nunique_uid) AS nunique_uid_min, avg(nunique_uid) AS nunique_uid_mean,
+           max(nunique_uid) AS nunique_uid_max, min(nunique_uid) AS nunique_uid_min,
+           avg(nunique_uid) AS nunique_uid_mean,
            max(count_uid) AS count_uid_max, min(count_uid) AS count_uid_min, avg(count_uid) AS count_uid_mean,
            max((value IS NOT DISTINCT FROM '118')::INT) AS has_118
     FROM cells LEFT JOIN stats USING (suffix, attribute, value) GROUP BY ALL

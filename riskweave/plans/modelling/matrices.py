@@ -1,78 +1,90 @@
 """The three feature sets as stored matrices. A training matrix carries each account's tag and folds."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from riskweave.concurrency import run_together
-from riskweave.features.behaviour import BehaviourFeatures
+from riskweave.features.behaviour import BehaviourFeatures, ExtraFeature
 from riskweave.features.counts import CountFeatures
 from riskweave.features.matrix import FeatureMatrix
 from riskweave.features.pairs import pair_blocks
-from riskweave.operators.folds import assign_folds
+from riskweave.operators.cleaning import Accounts
+from riskweave.operators.folds import FOLDS, assign_folds
 from riskweave.plans.logs import logs_without_excluded
-from riskweave.plans.modelling.settings import DEFAULT_SETTINGS, JobSettings
+from riskweave.presets import EXCLUDED_ACCOUNTS, EXTRA_FEATURES
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import LOG_TABLES
 
 
+@dataclass
 class BehaviourMatrices:
     """Behaviour features for the labelled accounts and for the listed accounts to score."""
 
-    tables = (*LOG_TABLES, "tag_train", "scoring_users")
+    tables: ClassVar = (*LOG_TABLES, "tag_train", "scoring_users")
 
-    def __init__(self, inputs: Inputs, settings: JobSettings = DEFAULT_SETTINGS):
-        self.inputs = inputs
-        self.settings = settings
+    inputs: Inputs
+    excluded: Accounts = EXCLUDED_ACCOUNTS
+    extras: Sequence[ExtraFeature] = EXTRA_FEATURES
 
-    def training(self) -> FeatureMatrix:
+    def training(self, folds: int = FOLDS) -> FeatureMatrix:
         """All features of the labelled accounts."""
-        accounts = assign_folds(self.inputs.labels(), self.settings.folds)
-        return self._build(logs_without_excluded(self.inputs, "train", self.settings.excluded), accounts).stored()
+        logs = logs_without_excluded(self.inputs, "train", self.excluded)
+        return self._build(logs, assign_folds(self.inputs.labels(), folds), only=None).stored()
 
     def scoring(self, names: Sequence[str]) -> FeatureMatrix:
         """The named features of the accounts to score; others are not computed."""
-        logs = logs_without_excluded(self.inputs, "test", self.settings.excluded)
-        return self._build(logs, self.inputs.accounts("test"), names).select(names).stored()
+        logs = logs_without_excluded(self.inputs, "test", self.excluded)
+        return self._build(logs, self.inputs.accounts("test"), only=names).select(names).stored()
 
-    def _build(self, logs: Mapping[str, DataFrame], accounts: DataFrame, only: Sequence[str] | None = None) -> FeatureMatrix:
-        return BehaviourFeatures(self.settings.extra_features, only).matrix(logs, accounts)
+    def _build(self, logs: Mapping[str, DataFrame], accounts: DataFrame, only: Sequence[str] | None) -> FeatureMatrix:
+        return BehaviourFeatures(self.extras, only).matrix(logs, accounts)
 
 
 class PairMatrices(BehaviourMatrices):
     """The behaviour features followed by those of every attribute pair."""
 
-    def _build(self, logs: Mapping[str, DataFrame], accounts: DataFrame, only: Sequence[str] | None = None) -> FeatureMatrix:
-        spark, behaviour = self.inputs.spark, super()._build
-        matrix, blocks = run_together(spark, lambda: behaviour(logs, accounts, only), lambda: pair_blocks(logs, only))
+    def _build(self, logs: Mapping[str, DataFrame], accounts: DataFrame, only: Sequence[str] | None) -> FeatureMatrix:
+        behaviour = super()._build
+        matrix, blocks = run_together(
+            self.inputs.spark, lambda: behaviour(logs, accounts, only), lambda: pair_blocks(logs, only)
+        )
         return reduce(FeatureMatrix.extended, blocks, matrix)
 
 
+@dataclass
 class CountMatrices:
     """Count features, fitted on the training logs, for the labelled accounts and for all in the test logs.
 
     Counts describe each account on its own, so an outlier harms no other account and nobody is excluded.
     """
 
-    tables = (*LOG_TABLES, "tag_train")
+    tables: ClassVar = (*LOG_TABLES, "tag_train")
 
-    def __init__(self, inputs: Inputs, settings: JobSettings = DEFAULT_SETTINGS):
-        self.inputs = inputs
-        self.settings = settings
-        self._training_usage = CountFeatures.usage(inputs.logs("train"))
-        self.features = CountFeatures.fit(self._training_usage)
+    inputs: Inputs
 
-    def training(self) -> FeatureMatrix:
+    @cached_property
+    def features(self) -> CountFeatures:
+        """The features that the training logs give."""
+        return CountFeatures.fit(self._training_usage)
+
+    def training(self, folds: int = FOLDS) -> FeatureMatrix:
         """All features of the labelled accounts."""
         labels = self.inputs.labels()
         matrix = self.features.matrix(self.features.cells(self._training_usage, labels))
-        return matrix.for_accounts(assign_folds(labels, self.settings.folds)).stored()
+        return matrix.for_accounts(assign_folds(labels, folds)).stored()
 
     def scoring(self, names: Sequence[str]) -> FeatureMatrix:
         """The named features of every account in the test logs."""
         usage = CountFeatures.usage(self.inputs.logs("test"))
         return self.features.matrix(self.features.cells(usage)).select(names).stored()
 
+    @cached_property
+    def _training_usage(self) -> DataFrame:
+        return CountFeatures.usage(self.inputs.logs("train"))
+
 
 type Matrices = BehaviourMatrices | CountMatrices

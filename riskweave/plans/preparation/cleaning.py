@@ -59,6 +59,8 @@ def first_events(spark: SparkSession, data_dir: str, size: int = 10_000) -> Data
     return head_rows(events, [F.asc_nulls_last(name) for name in order], size)
 
 
-def _write_cleaned(spark: SparkSession, data_dir: str, log_name: str, out_dir: str | None, excluded: Accounts) -> DataFrame:
+def _write_cleaned(
+    spark: SparkSession, data_dir: str, log_name: str, out_dir: str | None, excluded: Accounts
+) -> DataFrame:
     cleaned = stack({split: cleaned_log(spark, data_dir, f"{log_name}_{split}", excluded) for split in SPLITS}, "split")
     return write_table(cleaned, output_folder(spark, out_dir), f"clean_{log_name}", partition_by=["split", "day"])

@@ -18,13 +18,16 @@ codes AS (
     SELECT attribute, NULL AS seen, value, code FROM ranked WHERE is_fill
 )
 SELECT uid,
-       coalesce(day, (SELECT value::INT FROM codes WHERE attribute = 'day' AND seen IS NULL)) AS day,
+       coalesce(day, (SELECT value::INT FROM codes WHERE attribute = 'day'
+                 AND seen IS NULL)) AS day,
        CASE WHEN regexp_full_match(time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
             THEN time[1:2]::INT * 3600 + time[4:5]::INT * 60 + time[7:8]::INT END AS time,
        coalesce((SELECT code FROM codes WHERE attribute = 'channel'
                  AND seen IS NOT DISTINCT FROM channel::VARCHAR), -1) AS channel,
-       coalesce(trans_amt, (SELECT value::BIGINT FROM codes WHERE attribute = 'trans_amt' AND seen IS NULL)) AS trans_amt,
-       coalesce(bal, (SELECT value::BIGINT FROM codes WHERE attribute = 'bal' AND seen IS NULL)) AS bal,
+       coalesce(trans_amt, (SELECT value::BIGINT FROM codes WHERE attribute = 'trans_amt'
+                 AND seen IS NULL)) AS trans_amt,
+       coalesce(bal, (SELECT value::BIGINT FROM codes WHERE attribute = 'bal'
+                 AND seen IS NULL)) AS bal,
        coalesce((SELECT code FROM codes WHERE attribute = 'amt_src1'
                  AND seen IS NOT DISTINCT FROM amt_src1), -1) AS amt_src1,
        coalesce((SELECT code FROM codes WHERE attribute = 'amt_src2'

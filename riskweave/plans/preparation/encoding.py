@@ -22,8 +22,8 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hour, minute, second and second of the day from the time of every training event."""
-    times = {name: events.select("uid", "day", "time") for name, events in Inputs(spark, data_dir).logs("train").items()}
-    return with_time_parts(stack(times, "log_name"), *PART_POSITIONS).withColumn("second_of_day", seconds_of_day())
+    times = stack(Inputs(spark, data_dir).logs("train"), "log_name").select("log_name", "uid", "day", "time")
+    return with_time_parts(times, *PART_POSITIONS).withColumn("second_of_day", seconds_of_day())
 
 
 def fill_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ def activity_by_log(inputs: Inputs) -> DataFrame:
 
 def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit events per account against account id in each log; large residuals point to outliers."""
-    return fit_activity_trend(materialize(activity_by_log(Inputs(spark, data_dir))), "table_name")
+    return fit_activity_trend(materialize(activity_by_log(Inputs(spark, data_dir))))
 
 
 def outlier_users(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """List each log's busiest accounts, as candidates for exclusion."""
-    return most_active_accounts(materialize(activity_by_log(Inputs(spark, data_dir))), "table_name", limit)
+    return most_active_accounts(materialize(activity_by_log(Inputs(spark, data_dir))), limit)
 
 
 def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = _logs(spark, data_dir, [f"{log_name}_train" for log_name in LOG_NAMES])
     components = connected_accounts(shared_value_links(logs, DEVICE_CODES))
     accounts = with_labels(account_universe(logs).drop("tag"), Inputs(spark, data_dir).labels())
-    members = materialize(accounts.join(components, "uid", "left").withColumn("component", F.coalesce("component", "uid")))
+    linked = accounts.join(components, "uid", "left")
+    members = materialize(linked.withColumn("component", F.coalesce("component", "uid")))
     rings = members.groupBy("component").agg(
         F.min("uid").alias("ring_id"),
         F.count("*").alias("ring_size"),

@@ -1,4 +1,4 @@
-"""Raw CSV deliveries of the logs: judging each line, and loading every file exactly once.
+"""Raw CSV deliveries of the logs: checking each line, and loading every file exactly once.
 
 A delivery is a table of ``line_id, file_name, line_no, line_text``. A file belongs to the log
 whose name it starts with, and its first line is the header.
@@ -124,8 +124,8 @@ class LoadedLog:
 
         Their names are written last, so a load that stops is redone under the same batch number.
         """
-        batch = self.files.next_batch()
+        batch, new_lines = self.files.next_batch(), lookup(lines, self.files.read(), ["file_name"], "left_anti")
         with disposable_stages(self.spark):
-            parsed = materialize(parse_lines(lookup(lines, self.files.read(), ["file_name"], "left_anti"), self.log_name))
+            parsed = materialize(parse_lines(new_lines, self.log_name))
             self.store(batch, parsed)
             self.files.write(batch, parsed.groupBy("file_name").agg(F.max("line_id").alias("last_line_id")))

@@ -40,7 +40,8 @@ def stream_hourly_activity(
         table.accumulate(batch, materialize(counts, spark))
 
     operations = with_time_parts(arriving_events(Inputs(spark, data_dir), "operation_test"), "hour").dropna(subset=keys)
-    run_stream(first_arrivals(narrowed(operations, ["day", "hour", "success"])), store, out_dir, "hourly_activity", every)
+    distinct = first_arrivals(narrowed(operations, ["day", "hour", "success"]))
+    run_stream(distinct, store, out_dir, "hourly_activity", every)
     return table.read()
 
 

@@ -58,12 +58,6 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows."""
-    stored = materialize(rows)
-    return stored, stored.count()
-
-
 @contextmanager
 def disposable_stages(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the tables that ``materialize`` wrote inside it."""

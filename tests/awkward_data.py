@@ -54,13 +54,15 @@ def _values(column: str, uid: int, seed: int) -> list:
 def awkward_lines(log_name: str) -> list[str]:
     """A header, then valid records and one record for each way in which a line can be bad."""
     schema = LOG_SCHEMAS[log_name]
-    valid = {field.name: "x" if isinstance(field.dataType, StringType) else "1" for field in schema} | {"time": "10:00:00"}
+    valid = {field.name: "x" if isinstance(field.dataType, StringType) else "1" for field in schema}
+    valid["time"] = "10:00:00"
 
     def record(**fields: str) -> str:
         return ",".join(fields.get(name, text) for name, text in valid.items())
 
     header = ",".join(schema.names)
-    texts = ['"a,b"', '"a""b"', '""', '""""', '"NA"', "N/A", " NA", "None", 'a"b', '"a"b', '"open', ' "a"', '"a" ', "a\\"]
+    texts = ['"a,b"', '"a""b"', '""', '""""', '"NA"', "N/A", " NA", "None"]
+    texts += ['a"b', '"a"b', '"open', ' "a"', '"a" ', "a\\"]
     numbers = ["", "nan", "-0", "007", '"5"', "+5", " 5", "5 ", "1.0", "1.", ".5", "1e3", "-", "５", "2147483648"]
     return [
         header,
@@ -79,7 +81,8 @@ def awkward_lines(log_name: str) -> list[str]:
         *[record(uid=text) for text in [*numbers, "9223372036854775807", "9223372036854775808"]],
         *[record(day=text) for text in numbers],
         *[record(success=text, trans_amt=text) for text in numbers],
-        *[record(time=text) for text in ["null", '"23:59:59"', "23:60:00", " 10:00:00", *BAD_TIMES] if "\n" not in text],
+        *[record(time=text) for text in ["null", '"23:59:59"', "23:60:00", " 10:00:00"]],
+        *[record(time=text.strip()) for text in BAD_TIMES],
     ]
 
 

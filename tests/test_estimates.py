@@ -50,7 +50,7 @@ def test_values_per_merchant(spark, data_dir):
         for name in attributes("transaction")
         if name != "merchant"
     }
-    estimates = {(row.merchant, row.attribute_b): row.nunique_estimate for row in approx_pair_stats(spark, data_dir).collect()}
+    estimates = {(merchant, name): number for merchant, name, number in approx_pair_stats(spark, data_dir).collect()}
     assert estimates == pytest.approx(expected, rel=0.03)
 
 
@@ -97,7 +97,9 @@ def test_roc_auc_of_crowded_scores_and_of_one_class(spark):
     assert dict(estimates.select("name", "auc_estimate").collect()) == expected
 
 
-@pytest.mark.parametrize("data_dir", ["large_dir", "medium_dir", "small_dir", "awkward_dir", "empty_dir"], indirect=True)
+@pytest.mark.parametrize(
+    "data_dir", ["large_dir", "medium_dir", "small_dir", "awkward_dir", "empty_dir"], indirect=True
+)
 def test_alert_thresholds(spark, data_dir):
     logs = labelled_event_scores(data_dir)
     thresholds = approx_alert_thresholds(spark, data_dir).collect()

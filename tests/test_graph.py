@@ -46,7 +46,8 @@ def test_hops_match_brute_force(spark, request, folder):
     risky = {row["uid"] for row in read_rows(data_dir, "tag_train") if row["tag"]}
     expected = []
     for account in read_rows(data_dir, "scoring_users"):
-        reached = [(hops, uid) for uid, hops in brute_force.distances(neighbours, account["uid"]).items() if uid in risky]
+        distances = brute_force.distances(neighbours, account["uid"])
+        reached = [(hops, uid) for uid, hops in distances.items() if uid in risky]
         expected.append((account["uid"], *min(reached, default=(None, None))))
     assert_same_rows(hops_to_risky_user(spark, data_dir), expected)
 

@@ -166,7 +166,8 @@ def test_search_varies_one_setting_at_a_time(matrix):
 
     stratified = replace(matrix, rows=matrix.rows.withColumn("fold", F.col("stratified_fold")))
     folds = cross_fit(stratified, {"score": base}).held_out.toPandas().groupby("fold")
-    assert results["trees", "8"] == pytest.approx(np.mean([brute_force.roc_auc(own.tag, own.score) for _, own in folds]))
+    per_fold = [brute_force.roc_auc(own.tag, own.score) for _, own in folds]
+    assert results["trees", "8"] == pytest.approx(np.mean(per_fold))
 
 
 @pytest.mark.parametrize("settings", [{"features": "half"}, {"bins": 300}, {"row_share": 0}, {"trees": 0}])

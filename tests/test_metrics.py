@@ -29,9 +29,10 @@ def test_metrics_worked_out_by_hand(spark, as_if_large):
         *scored_rows("tied", [1, 1], [1, 1]),
         *scored_rows("one class", [], [1, 2]),
     ]
-    measured = ranking_metrics(spark.createDataFrame(rows, SCORED), ["model"]).select("model", "roc_auc", "weighted_tpr")
+    measured = ranking_metrics(spark.createDataFrame(rows, SCORED), ["model"])
     assert_same_rows(
-        measured, [("spread", 0.8477, 0.55), ("perfect but small", 1.0, 0.5), ("tied", 0.5, 0.5), ("one class", None, None)]
+        measured.select("model", "roc_auc", "weighted_tpr"),
+        [("spread", 0.8477, 0.55), ("perfect but small", 1.0, 0.5), ("tied", 0.5, 0.5), ("one class", None, None)],
     )
 
 
@@ -66,7 +67,8 @@ def test_folds_are_even_consecutive_runs(spark, as_if_large, tags, folds):
     labels = spark.createDataFrame(list(tags.items()), "uid bigint, tag int")
     plain = brute_force.contiguous_folds(tags, folds)
     strata = [brute_force.contiguous_folds([uid for uid in tags if tags[uid] == tag], folds) for tag in (0, 1)]
-    assert_same_rows(assign_folds(labels, folds), [(uid, tag, plain[uid], strata[tag][uid]) for uid, tag in tags.items()])
+    expected = [(uid, tag, plain[uid], strata[tag][uid]) for uid, tag in tags.items()]
+    assert_same_rows(assign_folds(labels, folds), expected)
 
 
 def test_folds_can_follow_another_column(spark):

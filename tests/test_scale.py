@@ -76,7 +76,8 @@ def test_shuffles_do_not_grow_with_the_attributes(spark, small_dir):
 
 @pytest.mark.parametrize("job", [feature_matrix, roc_points, event_score_metrics, most_shared_values])
 def test_no_python_no_cross_join_and_no_single_task(spark, as_if_large, small_dir, job):
-    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", physical_plan(job(spark, small_dir)))
+    plan = physical_plan(job(spark, small_dir))
+    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
 def test_ordering_never_gathers_a_group(spark):
@@ -86,7 +87,8 @@ def test_ordering_never_gathers_a_group(spark):
 
 
 def test_scans_read_only_what_is_needed(spark, small_dir):
-    assert set(re.findall("ReadSchema: (.*)", physical_plan(scoring_universe(spark, small_dir)))) == {"struct<uid:bigint>"}
+    schemas = re.findall("ReadSchema: (.*)", physical_plan(scoring_universe(spark, small_dir)))
+    assert set(schemas) == {"struct<uid:bigint>"}
     assert re.search(r"PushedFilters: .*EqualTo\(uid,17520\)", physical_plan(most_shared_values(spark, small_dir)))
 
 

@@ -1,4 +1,4 @@
-"""The modelling jobs at their full settings, judged by held-out accuracy and by what they write."""
+"""The modelling jobs at their full settings, checked by held-out accuracy and by what they write."""
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ def uids(data_dir, *tables):
 
 
 def held_out_auc(scores: pd.DataFrame, tags: dict[int, int], column: str = "score") -> float:
-    """Check the folds and the range of the scores, and judge the rows that have a fold."""
+    """Check the folds and the range of the scores, and measure the rows that have a fold."""
     held_out = scores.dropna(subset="fold")
     assert held_out.fold.tolist() == held_out.uid.map(brute_force.contiguous_folds(tags)).tolist()
     assert scores[column].between(0, 1).all()
@@ -87,7 +87,9 @@ def test_ensemble_jobs(spark, medium_dir, tags, out_dir, job, scored_tables, lea
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize(("job", "least"), [(logistic_scores, 0.65), (boosted_scores, 0.75), (subsampled_boosted_scores, 0.75)])
+@pytest.mark.parametrize(
+    ("job", "least"), [(logistic_scores, 0.65), (boosted_scores, 0.75), (subsampled_boosted_scores, 0.75)]
+)
 def test_single_models(spark, medium_dir, tags, job, least):
     scores = job(spark, medium_dir).toPandas()
     assert len(scores) == len(tags) + len(uids(medium_dir, "scoring_users"))
@@ -120,7 +122,9 @@ def test_forest_event_scores(spark, medium_dir, tags):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize(("job", "splits"), [(select_features, ["train"]), (count_feature_selection, ["train", "test"])])
+@pytest.mark.parametrize(
+    ("job", "splits"), [(select_features, ["train"]), (count_feature_selection, ["train", "test"])]
+)
 def test_selection_jobs(spark, medium_dir, tags, out_dir, job, splits):
     ranking = job(spark, medium_dir, out_dir).toPandas()
     assert ranking.importance.min() >= 0 and ranking.importance.sum() == pytest.approx(1)
@@ -128,7 +132,8 @@ def test_selection_jobs(spark, medium_dir, tags, out_dir, job, splits):
     assert 0 < ranking.selected.sum() < len(ranking)
     for split in splits:
         matrix = FeatureMatrix.load(spark, out_dir, f"{split}_matrix")
-        assert all(name.startswith(own) for name, own in zip(matrix.names, ranking.feature[ranking.selected], strict=True))
+        for name, own_name in zip(matrix.names, ranking.feature[ranking.selected], strict=True):
+            assert name in (own_name, f"{own_name}_x", f"{own_name}_y")
         assert {len(row.features) for row in matrix.rows.collect()} == {len(matrix.names)}
     assert_same_rows(FeatureMatrix.load(spark, out_dir, "train_matrix").rows.drop("features"), tags.items())
 

@@ -105,7 +105,8 @@ def test_each_delivered_file_is_loaded_once_even_after_a_stop(spark, empty_dir,
 
 def test_cleaning_again_replaces_the_table_and_takes_exclusions_as_a_table(spark, awkward_dir, out_dir):
     clean_operations(spark, awkward_dir, out_dir, excluded=[])
-    cleaned = clean_operations(spark, awkward_dir, out_dir, excluded=spark.createDataFrame([(17520,)] * 2, "uid bigint"))
+    excluded = spark.createDataFrame([(17520,)] * 2, "uid bigint")
+    cleaned = clean_operations(spark, awkward_dir, out_dir, excluded)
     assert_matches_sql(cleaned, clean_operations, awkward_dir)
     assert Path(out_dir, "clean_operation", "split=test", "day=7").is_dir()
 
@@ -113,13 +114,15 @@ def test_cleaning_again_replaces_the_table_and_takes_exclusions_as_a_table(spark
 def test_a_saved_encoder_encodes_alike(spark, awkward_dir, out_dir):
     encoded_events(spark, awkward_dir, out_dir)
     encoder = EventEncoder.load(spark, f"{out_dir}/transaction_encoder")
-    assert_matches_sql(encoder.transform(Inputs(spark, awkward_dir).table("transaction_test")), encoded_events, awkward_dir)
+    payments = Inputs(spark, awkward_dir).table("transaction_test")
+    assert_matches_sql(encoder.transform(payments), encoded_events, awkward_dir)
 
 
 def test_exploration_also_writes_the_events_per_account(spark, small_dir, out_dir):
     log_exploration(spark, small_dir, out_dir)
     activity = spark.read.parquet(f"{out_dir}/account_activity").where("table_name = 'operation_test'")
-    assert_same_rows(activity.drop("table_name"), run_sql(small_dir, "SELECT uid, count(*) FROM operation_test GROUP BY 1")[1])
+    _, expected = run_sql(small_dir, "SELECT uid, count(*) FROM operation_test GROUP BY uid")
+    assert_same_rows(activity.drop("table_name"), expected)
 
 
 def test_submissions_cover_exactly_the_accounts_to_score(spark, awkward_dir, out_dir):

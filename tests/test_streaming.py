@@ -51,7 +51,8 @@ def run_with_a_stop(spark, job, source_dir, folder, streamed, stored_table, fini
 def test_a_resumed_stream_loses_nothing_and_counts_nothing_twice(
     spark, awkward_dir, tmp_path, job, streamed, stored_table, finished
 ):
-    assert_matches_sql(run_with_a_stop(spark, job, awkward_dir, tmp_path, streamed, stored_table, finished), job, awkward_dir)
+    result = run_with_a_stop(spark, job, awkward_dir, tmp_path, streamed, stored_table, finished)
+    assert_matches_sql(result, job, awkward_dir)
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path, out_dir, monkeypatch):
