@@ -12,7 +12,7 @@ reread of its partitions.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from itertools import batched
 from operator import add
@@ -27,9 +27,10 @@ from riskweave.learning.training_set import TrainingSet
 from riskweave.learning.trees import BoostedModel, BoostedTrees, TreeGrower, with_real_thresholds
 from riskweave.workspace import shared_dir
 
-PASSES_PER_CHECKPOINT = 25
-MIN_SLAB_FEATURES = 8
+PASSES_PER_CHECKPOINT = 30
+HISTOGRAMS_PER_SUM = 64
 MAX_SLAB_FEATURES = 64
+MIN_LANE_VALUES = 2**19
 VALUES_PER_CHUNK = 2**21
 # Values kept per feature while the summaries of all chunks are merged.
 SUMMARY_SIZE = 1024
@@ -53,9 +54,7 @@ def fit_boosted(
     longest = {_family(learner): learner for learner in sorted(learners, key=lambda learner: learner.trees)}
     growers = {(index, model): TreeGrower(each, width) for index in sets for model, each in enumerate(longest.values())}
     base_margins = {index: _prior_log_odds(training) for index, training in sets.items()}
-    # With fewer partitions than cores, several tasks ("lanes") share the features of each partition.
-    cores_per_partition = context.defaultParallelism // sum(each.partitions for each in sets.values())
-    lanes = max(1, min(cores_per_partition, width // MIN_SLAB_FEATURES))
+    lanes = _lanes(sets.values(), len(longest), context.defaultParallelism)
 
     chunks = context.union([_chunks(*numbered) for numbered in sets.items()]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -80,6 +79,13 @@ def _family(learner: BoostedTrees) -> BoostedTrees:
     return replace(learner, trees=1)
 
 
+def _lanes(sets: Collection[TrainingSet], n_models: int, cores: int) -> int:
+    """How many tasks share the features of each partition: several, if cores are idle and there is work for them."""
+    partitions = sum(training.partitions for training in sets)
+    tasks = min(cores, n_models * sum(training.values for training in sets) // MIN_LANE_VALUES)
+    return max(1, min(tasks // partitions, *[training.width for training in sets]))
+
+
 def _prior_log_odds(training: TrainingSet) -> float:
     return float(quantised(math.log(training.class_sizes[1] / training.class_sizes[0])))
 
@@ -170,11 +176,8 @@ class _SplitSearch:
             (fit, slab), histogram = keyed
             return (fit, slab), best_splits(histogram, requests[fit], slab, slabs[fit[0]][slab])
 
-        histograms = blocks.flatMap(measure)
-        if self.partitions_per_set > 1:
-            n_keys = sum(len(slabs[index]) for index, _ in requests)
-            histograms = histograms.reduceByKey(add, min(blocks.getNumPartitions(), n_keys))
-        found = histograms.map(choose).collectAsMap()
+        n_keys = sum(len(slabs[index]) for index, _ in requests)
+        found = _add_up(blocks.flatMap(measure), n_keys, self.partitions_per_set).map(choose).collectAsMap()
 
         best = {}
         for fit in requests:
@@ -183,6 +186,20 @@ class _SplitSearch:
         return best
 
 
+def _add_up(histograms: RDD, n_keys: int, parts_per_key: int) -> RDD:
+    """Sum the histograms of each key, in as many levels as keep every reducer's input small."""
+    while parts_per_key > 1:
+        parts_per_key = math.ceil(parts_per_key / HISTOGRAMS_PER_SUM)
+
+        def salted(partition: int, pairs: Iterable[tuple], groups: int = parts_per_key) -> Iterator[tuple]:
+            return (((key, partition % groups), histogram) for key, histogram in pairs)
+
+        reducers = min(histograms.getNumPartitions(), n_keys * parts_per_key)
+        sums = histograms.mapPartitionsWithIndex(salted).reduceByKey(add, reducers)
+        histograms = sums.map(lambda pair: (pair[0][0], pair[1]))
+    return histograms
+
+
 def _grow(blocks: RDD, growers: dict[Fit, TreeGrower], search: _SplitSearch) -> None:
     passes = 0
     try:

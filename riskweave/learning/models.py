@@ -3,7 +3,7 @@
 import math
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +66,26 @@ def add_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return rows.drop("features")
 
 
+def settings_of(learner: Learner) -> dict[str, object]:
+    """A learner's settings by name."""
+    if isinstance(learner, MllibClassifier):
+        return {parameter.name: value for parameter, value in learner.estimator.extractParamMap().items()}
+    return dict(vars(learner))
+
+
+def with_settings(learner: Learner, changes: Mapping[str, object]) -> Learner:
+    """A copy of a learner with some settings changed; one that it does not have is an error."""
+    if unknown := set(changes) - set(settings_of(learner)):
+        raise ValueError(f"{type(learner).__name__} has no setting {', '.join(sorted(unknown))}")
+    if isinstance(learner, MllibClassifier):
+        estimator = learner.estimator
+        return MllibClassifier(estimator.copy({estimator.getParam(name): value for name, value in changes.items()}))
+    return replace(learner, **changes)
+
+
 def describe(learner: Learner) -> dict[str, str]:
     """A learner's kind and settings as text, for the run log."""
-    return {"learner": type(learner).__name__} | {name: str(value) for name, value in vars(learner).items()}
+    return {"learner": type(learner).__name__} | {name: str(value) for name, value in settings_of(learner).items()}
 
 
 @dataclass(frozen=True)

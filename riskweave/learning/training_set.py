@@ -16,10 +16,14 @@ MAX_PARTITION_VALUES = 2**25
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has ``uid, tag, features`` and ``copies``, the number of equal rows that each stands for."""
+    """``rows`` has ``uid, tag, features`` and ``copies``, the number of equal rows that each stands for.
+
+    ``width`` counts the features, ``values`` the numbers in all rows, and ``class_sizes`` the copies under each tag.
+    """
 
     rows: DataFrame
     width: int
+    values: int
     partitions: int
     class_sizes: dict[int, int]
 
@@ -37,4 +41,4 @@ class TrainingSet:
         row_hash = F.xxhash64("uid", "features")
         spread = rows.select("uid", "tag", "copies", "features").repartition(partitions, row_hash)
         class_sizes = {row.tag: row.size for row in classes}
-        return cls(spread.sortWithinPartitions(row_hash), len(matrix.names), partitions, class_sizes)
+        return cls(spread.sortWithinPartitions(row_hash), len(matrix.names), values, partitions, class_sizes)

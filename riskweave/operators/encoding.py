@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from riskweave.concurrency import run_together
 from riskweave.functions.clock import seconds_of_day
 from riskweave.operators.joins import lookup_values
 from riskweave.operators.ordering import rank_rows
@@ -65,8 +66,12 @@ class EventEncoder:
     def fit(cls, events: DataFrame, attributes: Sequence[str], categories: Sequence[str]) -> Self:
         """Learn the fill value of every attribute and the codes of those that are ``categories``."""
         counts = materialize(value_counts(events, attributes))
-        codes = materialize(code_book(counts.where(F.col("attribute").isin(*categories))))
-        return cls(list(attributes), list(categories), most_frequent(counts), codes)
+        fills, codes = run_together(
+            events.sparkSession,
+            lambda: most_frequent(counts),
+            lambda: materialize(code_book(counts.where(F.col("attribute").isin(*categories)))),
+        )
+        return cls(list(attributes), list(categories), fills, codes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A scoring job compiles far more than the default 100 classes, and most recur for each log and fold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every distinct event, which outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     """The bytes in a file or folder, and when it was last changed."""
     file_system, hadoop_path = resolve(spark, path)

@@ -41,11 +41,16 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream; files added to it arrive as later batches."""
-        # The file source refuses a path to a single file, but takes a pattern that matches it.
-        pattern = f"{files.escape_glob(self.folder)}/{{{self.file_names.get(name, f'{name}.parquet')}}}"
+        path = self._path(name)
+        if path.endswith(".csv"):
+            raise InputError(f"{name}: a streamed table must be Parquet")
+        if not files.is_folder(self.spark, path):
+            # The file source refuses a path to a single file, but takes a pattern that matches it.
+            parent, _, file_name = files.escape_glob(path).rpartition("/")
+            path = f"{parent}/{{{file_name}}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # By default files a week older than the newest are ignored; late ones must count.
-        return reader.option("maxFileAge", "36500d").parquet(pattern).select(*TABLE_SCHEMAS[name].names)
+        return reader.option("maxFileAge", "36500d").parquet(path).select(*TABLE_SCHEMAS[name].names)
 
     def logs(self, split: str) -> dict[str, DataFrame]:
         """The raw logs of one split, by log name."""

@@ -90,7 +90,7 @@ def test_scoring_jobs_accept_empty_tables(spark, empty_dir, out_dir, job):
     ("labels", "options", "complaint"),
     [
         ([{"uid": 1, "tag": 1}] * 2, [], "uid 1 is repeated"),
-        ([], ["--set", "boosted.solver=sag"], "model boosted has no setting solver"),
+        ([], ["--set", "boosted.solver=sag"], "BoostedTrees has no setting solver"),
         ([], ["--set", "forest.trees=5"], "no model named forest"),
     ],
 )

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.sql import functions as F
 
 from riskweave.features.matrix import FeatureMatrix
@@ -94,11 +94,19 @@ def test_boosting_is_the_same_on_many_partitions(matrix, monkeypatch):
     monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 4000)
     monkeypatch.setattr(boosting, "VALUES_PER_CHUNK", 1000)
     monkeypatch.setattr(boosting, "MAX_SLAB_FEATURES", 3)
+    monkeypatch.setattr(boosting, "HISTOGRAMS_PER_SUM", 3)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
     assert training_set.TrainingSet.of(matrix).partitions == 5
     assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
 
 
+def test_boosting_is_the_same_when_tasks_share_the_features(matrix, monkeypatch):
+    learner = replace(SAMPLING, trees=8)
+    expected = scores(fit_model(matrix, learner), matrix)
+    monkeypatch.setattr(boosting, "MIN_LANE_VALUES", 6000)
+    assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
+
+
 def test_boosting_survives_losing_its_cached_rows(matrix, monkeypatch):
     learner = BoostedTrees(trees=6)
     expected = scores(fit_model(matrix, learner), matrix)
@@ -170,6 +178,11 @@ def test_search_varies_one_setting_at_a_time(matrix):
     assert results["trees", "8"] == pytest.approx(np.mean(per_fold))
 
 
+def test_any_mllib_classifier_can_be_searched(matrix):
+    space = SearchSpace(MllibClassifier(DecisionTreeClassifier()), {"maxDepth": (0, 3)})
+    assert winners(search_each_setting(matrix, space)) == {"maxDepth": 3}
+
+
 @pytest.mark.parametrize("settings", [{"features": "half"}, {"bins": 300}, {"row_share": 0}, {"trees": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
