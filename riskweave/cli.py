@@ -7,6 +7,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,20 @@ from riskweave.workspace import disposable_stages
 
 PREVIEW_ROWS = 20
 
+OPTION_HELP = {
+    "csv_dir": "a folder of raw CSV files to read in place of export_lines",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+    "excluded": "accounts whose events are left out",
+    "extra_features": "a flag for a value, or the mean of an attribute",
+    "file_names": "tables that have another name in the input folder, as TABLE=FILE",
+    "folds": "the number of validation folds",
+    "learner": "boosted or forest",
+    "run_id": "the run's name in the run log; by default derived from the inputs and settings",
+    "search": "also search each model setting and report the winners",
+    "single_file": "write each submission as one file",
+    "weights": "target false-positive rates with their weights, as RATE=WEIGHT",
+}
+
 logger = logging.getLogger("riskweave")
 
 
@@ -74,31 +89,38 @@ def _defaults(job: Job) -> dict[str, Any]:
 
 
 def _add_options(command: ArgumentParser, defaults: Mapping[str, Any]) -> None:
-    add = command.add_argument
     for name, default in defaults.items():
-        flag, shown = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
-        match default:
-            case JobSettings():
-                _add_options(command, vars(default))
-            case None if name == "out_dir":
-                add("--output", dest=name, required=True, metavar="FOLDER", help="the folder that the job writes to")
-            case None:
-                add(flag)
-            case bool():
-                add(flag, action="store_true")
-            case Mapping() if name == "model_settings":
-                add("--settings-from", nargs="+", default=[], metavar="PATH", help="winners that a tuning job saved")
-                add("--set", nargs="+", action="extend", default=[], type=_assignment, metavar="MODEL.SETTING=VALUE")
-            case Mapping():
-                add(flag, nargs="+", type=_assignment, metavar="KEY=VALUE", **shown)
-            case (ExtraFeature(), *_):
-                add(flag, nargs="*", type=_extra_feature, metavar="LOG.ATTRIBUTE[=VALUE]", **shown)
-            case (tuple(), *_):
-                add(flag, nargs="+", type=lambda text: tuple(text.split(",")), metavar="A,B", **shown)
-            case (first, *_):
-                add(flag, nargs="*", type=type(first), **shown)
-            case _:
-                add(flag, type=type(default), **shown)
+        if isinstance(default, JobSettings):
+            _add_options(command, vars(default))
+        elif name == "out_dir":
+            command.add_argument("--output", dest=name, required=True, metavar="FOLDER", help="the folder to write to")
+        elif name == "model_settings":
+            add_list = partial(command.add_argument, nargs="+", action="extend", default=[])
+            add_list("--settings-from", metavar="PATH", help="apply the winners that a tuning job saved")
+            add_list("--set", type=_assignment, metavar="MODEL.SETTING=VALUE", help="change a model's setting")
+        else:
+            shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+            description = OPTION_HELP.get(name, "") + (f" (default: {shown})" if shown else "")
+            command.add_argument(f"--{name.replace('_', '-')}", default=default, help=description, **_syntax(default))
+
+
+def _syntax(default: Any) -> dict[str, Any]:
+    """How an option is written, which follows from the kind of its default."""
+    match default:
+        case None:
+            return {}
+        case bool():
+            return {"action": "store_true"}
+        case Mapping():
+            return {"nargs": "+", "type": _assignment, "metavar": "KEY=VALUE"}
+        case (ExtraFeature(), *_):
+            return {"nargs": "*", "type": _extra_feature, "metavar": "LOG.ATTRIBUTE[=VALUE]"}
+        case (tuple(), *_):
+            return {"nargs": "+", "type": lambda text: tuple(text.split(",")), "metavar": "A,B"}
+        case (first, *_):
+            return {"nargs": "*", "type": type(first)}
+        case _:
+            return {"type": type(default)}
 
 
 def _model_settings(spark: SparkSession, options: Namespace) -> dict[str, dict[str, Any]]:

@@ -37,6 +37,9 @@ class ExtraFeature:
         if self.log_name not in LOG_NAMES or self.attribute not in attributes(self.log_name, *PART_POSITIONS):
             raise ValueError(f"there is no attribute {self.log_name}.{self.attribute}")
 
+    def __str__(self) -> str:
+        return f"{self.log_name}.{self.attribute}" + ("" if self.value is None else f"={self.value}")
+
     @property
     def name(self) -> str:
         """The feature's column name."""

@@ -27,10 +27,14 @@ from riskweave.learning.training_set import TrainingSet
 from riskweave.learning.trees import BoostedModel, BoostedTrees, TreeGrower, with_real_thresholds
 from riskweave.workspace import shared_dir
 
+# Between checkpoints, every pass applies the trees finished since the last one anew.
 PASSES_PER_CHECKPOINT = 30
-HISTOGRAMS_PER_SUM = 64
+# A histogram covers at most this many features, and a reducer adds up at most this many of them.
 MAX_SLAB_FEATURES = 64
+HISTOGRAMS_PER_SUM = 64
+# Below this many feature values times models, another task costs more than it saves.
 MIN_LANE_VALUES = 2**19
+# Feature values that a task holds as doubles at a time.
 VALUES_PER_CHUNK = 2**21
 # Values kept per feature while the summaries of all chunks are merged.
 SUMMARY_SIZE = 1024

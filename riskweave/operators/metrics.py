@@ -43,22 +43,30 @@ def _nearest_point(target: float) -> dict[str, Column]:
     That row is the negative that brings the count to the nearest whole number, or the very first
     row if that number is 0.
     """
-    below = f"floor(total_negatives * {target!r}D)"
-    distance = f"abs(try_divide({{}}, total_negatives) - {target!r}D)".format
-    wanted = f"least({below} + int({distance(f'{below} + 1')} < {distance(below)}), total_negatives)"
-    holds_it = f"""total_positives > 0 AND total_negatives > 0 AND if(
-        {wanted} = 0,
-        running_positives + running_negatives = positives + negatives,
-        {wanted} - running_negatives BETWEEN 1 - negatives AND 0)"""
-    true_positives = "(running_positives - greatest(positives - 1, 0))"
-    false_positives = f"greatest({wanted}, least(negatives, 1))"
+    if not 0 <= target <= 1:
+        raise ValueError(f"a false-positive rate must be from 0 to 1, not {target}")
+    positives, negatives, all_negatives = F.col("positives"), F.col("negatives"), F.col("total_negatives")
+    positives_before = F.col("running_positives") - positives
+    negatives_before = F.col("running_negatives") - negatives
+
+    def distance(count: Column) -> Column:
+        return F.abs(F.try_divide(count, all_negatives) - target)
+
+    below = F.floor(all_negatives * target)
+    wanted = below + (distance(below + 1) < distance(below)).cast("int")
+    is_first_run = positives_before + negatives_before == 0
+    holds_it = (wanted - negatives_before).between(1, negatives) | (is_first_run & (wanted == 0))
+
+    true_positives = positives_before + (positives > 0).cast("int")
+    false_positives = F.greatest(wanted, (negatives > 0).cast("int"))
     point = {
-        "place": f"{true_positives} + {false_positives}",
-        "score": "score",
-        "tpr": f"try_divide({true_positives}, total_positives)",
-        "fpr": f"try_divide({false_positives}, total_negatives)",
+        "place": true_positives + false_positives,
+        "score": F.col("score"),
+        "tpr": F.try_divide(true_positives, "total_positives"),
+        "fpr": F.try_divide(false_positives, all_negatives),
     }
-    return {name: F.expr(f"CASE WHEN {holds_it} THEN {value} END") for name, value in point.items()}
+    # Without negatives the distances are null, so no run holds the point.
+    return {name: F.when(holds_it & (F.col("total_positives") > 0), value) for name, value in point.items()}
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:

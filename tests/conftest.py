@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from riskweave.operators import joins, partitioning
 from riskweave.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import spark_settings, write_tables
+from tests.support import large_input_plans, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: hot keys, no broadcasts and no merged partitions."""
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
-    monkeypatch.setattr(partitioning, "HEAVY_ACCOUNT_EVENTS", 50)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with spark_settings(spark, settings):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_input_plans(spark):
         yield
 
 

@@ -1,7 +1,8 @@
 """Helpers for writing input folders and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweave.catalog import Job, sql_statement
+from riskweave.operators import joins, partitioning
 from riskweave.sources.schemas import TABLE_SCHEMAS
 from riskweave.sources.versioned import AppendTable
 
@@ -88,6 +90,25 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_input_plans(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: hot keys, no broadcasts and no merged partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with (
+        spark_settings(spark, settings),
+        mock.patch.object(joins, "ROWS_PER_SHARD", 20),
+        mock.patch.object(partitioning, "HEAVY_ACCOUNT_EVENTS", 50),
+    ):
+        yield
+
+
+def run_selected_jobs(request: pytest.FixtureRequest, run: Callable[[Job], object]) -> dict[Job, Future]:
+    """Run the ``job`` of every selected test that uses the calling fixture, several at a time."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in dict.fromkeys(item.callspec.params["job"] for item in tests)}
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

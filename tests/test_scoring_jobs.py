@@ -22,7 +22,7 @@ from riskweave.sources.run_log import read_run_log
 from riskweave.sources.schemas import LOG_NAMES
 from riskweave.sources.submissions import read_submission
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, run_selected_jobs
 
 MODELS = ["logistic", "boosted", "subsampled"]
 
@@ -32,6 +32,23 @@ def tags(medium_dir):
     return {row["uid"]: row["tag"] for row in read_rows(medium_dir, "tag_train")}
 
 
+@pytest.fixture(scope="module")
+def finished_runs(request, spark, medium_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("runs")
+
+    def run(job):
+        out_dir = str(folder / job.__name__)
+        return job(spark, medium_dir, out_dir).toPandas(), out_dir
+
+    return run_selected_jobs(request, run)
+
+
+@pytest.fixture
+def run(finished_runs, job):
+    """The result and the output folder of the test's job."""
+    return finished_runs[job].result()
+
+
 def uids(data_dir, *tables):
     return [row["uid"] for table in tables for row in read_rows(data_dir, table)]
 
@@ -68,8 +85,8 @@ def test_logistic_coefficients_are_null_without_both_classes(spark, empty_dir):
         (count_feature_scoring, ["operation_test", "transaction_test"], 0.7),
     ],
 )
-def test_ensemble_jobs(spark, medium_dir, tags, out_dir, job, scored_tables, least):
-    scores = job(spark, medium_dir, out_dir).toPandas()
+def test_ensemble_jobs(spark, medium_dir, tags, run, scored_tables, least):
+    scores, out_dir = run
     train, test = (scores[scores.split == split] for split in ("train", "test"))
     assert sorted(train.uid) == sorted(tags)
     assert sorted(test.uid) == sorted(set(uids(medium_dir, *scored_tables))) and test.fold.isna().all()
@@ -90,8 +107,8 @@ def test_ensemble_jobs(spark, medium_dir, tags, out_dir, job, scored_tables, lea
 @pytest.mark.parametrize(
     ("job", "least"), [(logistic_scores, 0.65), (boosted_scores, 0.75), (subsampled_boosted_scores, 0.75)]
 )
-def test_single_models(spark, medium_dir, tags, job, least):
-    scores = job(spark, medium_dir).toPandas()
+def test_single_models(medium_dir, tags, run, least):
+    scores, _ = run
     assert len(scores) == len(tags) + len(uids(medium_dir, "scoring_users"))
     assert held_out_auc(scores, tags) > least
     assert (scores.decision == (scores.score > 0.5)).all()
@@ -100,8 +117,9 @@ def test_single_models(spark, medium_dir, tags, job, least):
 
 
 @pytest.mark.slow
-def test_event_level_scoring(spark, medium_dir, tags, out_dir):
-    scores = event_level_scoring(spark, medium_dir, out_dir).toPandas()
+@pytest.mark.parametrize("job", [event_level_scoring])
+def test_pooled_event_scores(spark, medium_dir, tags, run):
+    scores, out_dir = run
     assert held_out_auc(scores, tags) > 0.65
     for split, rows in scores.groupby("split"):
         events = pd.Series(uids(medium_dir, *[f"{log_name}_{split}" for log_name in LOG_NAMES]))
@@ -113,8 +131,9 @@ def test_event_level_scoring(spark, medium_dir, tags, out_dir):
 
 
 @pytest.mark.slow
-def test_forest_event_scores(spark, medium_dir, tags):
-    scores = forest_event_scores(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("job", [forest_event_scores])
+def test_event_scores_per_log(medium_dir, tags, run):
+    scores, _ = run
     for log_name in LOG_NAMES:
         own = scores[scores.log_name == log_name]
         assert held_out_auc(own, tags) > 0.6
@@ -125,8 +144,8 @@ def test_forest_event_scores(spark, medium_dir, tags):
 @pytest.mark.parametrize(
     ("job", "splits"), [(select_features, ["train"]), (count_feature_selection, ["train", "test"])]
 )
-def test_selection_jobs(spark, medium_dir, tags, out_dir, job, splits):
-    ranking = job(spark, medium_dir, out_dir).toPandas()
+def test_selection_jobs(spark, tags, run, splits):
+    ranking, out_dir = run
     assert ranking.importance.min() >= 0 and ranking.importance.sum() == pytest.approx(1)
     assert (ranking.selected == (ranking.importance >= 1 / len(ranking))).all()
     assert 0 < ranking.selected.sum() < len(ranking)
@@ -147,8 +166,8 @@ def test_selection_jobs(spark, medium_dir, tags, out_dir, job, splits):
         (tune_subsampled_boosted, "subsampled", 36, {"depth": "3", "min_child_weight": "1", "min_gain": "0"}, 0.75),
     ],
 )
-def test_tuning_jobs(spark, medium_dir, out_dir, job, model, n_candidates, base, least):
-    trials = job(spark, medium_dir, out_dir).toPandas()
+def test_tuning_jobs(spark, run, model, n_candidates, base, least):
+    trials, out_dir = run
     assert len(trials) == n_candidates
     assert trials.set_index(["parameter", "candidate"]).roc_auc[list(base.items())].nunique() == 1
     best = trials[trials.is_best]
@@ -158,8 +177,9 @@ def test_tuning_jobs(spark, medium_dir, out_dir, job, model, n_candidates, base,
 
 
 @pytest.mark.slow
-def test_validation_metrics_follow_from_the_written_scores(spark, medium_dir, out_dir):
-    metrics = cross_validate_models(spark, medium_dir, out_dir)
+@pytest.mark.parametrize("job", [cross_validate_models])
+def test_validation_metrics_follow_from_the_written_scores(spark, run):
+    metrics, out_dir = run
     held_out, expected = pd.read_parquet(f"{out_dir}/held_out_scores"), []
     for model in [*MODELS, "ensemble"]:
         folds = [
@@ -170,13 +190,14 @@ def test_validation_metrics_follow_from_the_written_scores(spark, medium_dir, ou
         mean = np.sum(folds, axis=0) / [1, 1, 3, 3]
         assert mean[2] > (0.75 if model == "ensemble" else 0.65)
         expected += [(model, name, *row) for name, row in zip(["0", "1", "2", "mean"], [*folds, mean], strict=True)]
-    assert_same_rows(metrics, expected)
+    assert_same_rows(metrics.itertuples(index=False), expected)
     assert read_run_log(spark, out_dir).count() == 4
 
 
 @pytest.mark.slow
-def test_feature_set_comparison(spark, medium_dir, out_dir):
-    results = feature_set_comparison(spark, medium_dir, out_dir).toPandas()
+@pytest.mark.parametrize("job", [feature_set_comparison])
+def test_every_feature_set_separates_the_classes(spark, run):
+    results, out_dir = run
     sizes = results.pivot(index="feature_set", columns="selection", values="n_features")
     assert sizes[False][["behaviour", "pairs"]].tolist() == [346, 3592]
     assert sizes[True].between(1, sizes[False]).all()

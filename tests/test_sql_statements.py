@@ -1,25 +1,37 @@
 """Every job that has an SQL statement returns what DuckDB computes from that statement."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from riskweave.catalog import all_jobs, sql_statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_input_plans, run_selected_jobs, write_tables
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if sql_statement(job)}
 
-each_job = pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
-
 
-@each_job
-def test_on_realistic_tables(spark, medium_dir, job):
-    assert_matches_sql(job(spark, medium_dir), job, medium_dir)
+@pytest.fixture(scope="module")
+def one_account_dir(tmp_path_factory):
+    """One risky account, with one bare event in two of the logs."""
+    events = [{"uid": 2**63 - 1, "time": "10:00:00"}]
+    return write_tables(
+        tmp_path_factory.mktemp("one_account"),
+        operation_train=events,
+        transaction_test=events,
+        tag_train=[events[0] | {"tag": 1}],
+        scoring_users=events,
+        prior_scores=[events[0] | {"model": "", "score": 0.5}],
+        prior_event_scores=[events[0] | {"log_name": "operation", "score": 1.0}],
+    )
 
 
-@each_job
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, as_if_large, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "one_account_dir", "empty_dir"])
+def comparisons(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    with large_input_plans(spark) if request.param == "awkward_dir" else nullcontext():
+        return run_selected_jobs(request, lambda job: assert_matches_sql(job(spark, data_dir), job, data_dir))
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
