@@ -11,15 +11,15 @@ reread of its partitions.
 """
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
-from itertools import batched
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from riskweave.learning.histograms import best_splits, leaf_histograms, quantised, sum_leaves, summarise_values
@@ -27,15 +27,16 @@ from riskweave.learning.training_set import TrainingSet
 from riskweave.learning.trees import BoostedModel, BoostedTrees, TreeGrower, with_real_thresholds
 from riskweave.workspace import shared_dir
 
-# Between checkpoints, every pass applies the trees finished since the last one anew.
+# The rows' margins are updated at each checkpoint, and passes in between apply the newer trees anew.
+# For long blocks that costs more than caching them again, so these are updated more often.
 PASSES_PER_CHECKPOINT = 30
+PASSES_PER_LONG_UPDATE = 6
+LONG_BLOCK_ROWS = 30_000
 # A histogram covers at most this many features, and a reducer adds up at most this many of them.
 MAX_SLAB_FEATURES = 64
 HISTOGRAMS_PER_SUM = 64
 # Below this many feature values times models, another task costs more than it saves.
 MIN_LANE_VALUES = 2**19
-# Feature values that a task holds as doubles at a time.
-VALUES_PER_CHUNK = 2**21
 # Values kept per feature while the summaries of all chunks are merged.
 SUMMARY_SIZE = 1024
 # TCP holds back a task's input for 40 ms if it is less than one local packet, so small blocks are padded.
@@ -64,11 +65,13 @@ def fit_boosted(
     try:
         cuts = _find_cuts(chunks, learners[0].bins)
         copies = [_binned_blocks(chunks, cuts, base_margins, len(longest), lane) for lane in range(lanes)]
-        blocks = _checkpointed(context.union(copies))
+        blocks = _cached(context.union(copies), checkpoint=True)
     finally:
         chunks.unpersist()
     slabs = {index: _slabs(cuts[index], lanes) for index in sets}
-    _grow(blocks, growers, _SplitSearch(slabs, lanes, max(each.partitions for each in sets.values())))
+    search = _SplitSearch(slabs, lanes, max(each.partitions for each in sets.values()))
+    has_long_blocks = first.values // width // first.partitions >= LONG_BLOCK_ROWS
+    _grow(blocks, growers, search, PASSES_PER_LONG_UPDATE if has_long_blocks else PASSES_PER_CHECKPOINT)
 
     fitted = {}
     for (index, model), grower in growers.items():
@@ -94,22 +97,26 @@ def _prior_log_odds(training: TrainingSet) -> float:
     return float(quantised(math.log(training.class_sizes[1] / training.class_sizes[0])))
 
 
-def _checkpointed(blocks: RDD) -> RDD:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+def _cached(blocks: RDD, checkpoint: bool) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint:
+        blocks.checkpoint()
     blocks.count()
     return blocks
 
 
 def _chunks(index: int, training: TrainingSet) -> RDD:
-    """A training set's number with its rows, as arrays of a bounded size."""
-    rows_per_chunk = VALUES_PER_CHUNK // training.width + 1
+    """A training set's number with the arrays of each Arrow batch of its rows."""
 
-    def to_arrays(rows: Iterable[Row]) -> Iterator[tuple[int, dict]]:
-        for chunk in batched(rows, rows_per_chunk):
-            keys, tags, copies, features = map(np.array, zip(*chunk, strict=True))
-            yield index, {"key": keys.view(np.uint64), "tag": tags, "copies": copies, "values": features.T}
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, tags, copies = (column.to_numpy() for column in batch.columns[:3])
+            values = batch["features"].flatten().to_numpy().reshape(len(batch), -1).T
+            chunk = {"key": keys.view(np.uint64), "tag": tags, "copies": copies, "values": values}
+            yield pa.record_batch({"chunk": [pickle.dumps(chunk)]})
 
-    return training.rows.select(F.xxhash64("uid", "features"), "tag", "copies", "features").rdd.mapPartitions(to_arrays)
+    rows = training.rows.select(F.xxhash64("uid", "features").alias("key"), "tag", "copies", "features")
+    return rows.mapInArrow(pack, "chunk binary").rdd.map(lambda row: (index, pickle.loads(row.chunk)))
 
 
 def _find_cuts(chunks: RDD, bins: int) -> dict[int, list[np.ndarray]]:
@@ -204,12 +211,13 @@ def _add_up(histograms: RDD, n_keys: int, parts_per_key: int) -> RDD:
     return histograms
 
 
-def _grow(blocks: RDD, growers: dict[Fit, TreeGrower], search: _SplitSearch) -> None:
+def _grow(blocks: RDD, growers: dict[Fit, TreeGrower], search: _SplitSearch, passes_per_update: int) -> None:
     passes = 0
     try:
         while active := {fit: grower for fit, grower in growers.items() if grower.active}:
-            if passes and passes % PASSES_PER_CHECKPOINT == 0:
-                outdated, blocks = blocks, _checkpointed(_with_new_trees(blocks, active))
+            if passes and passes % passes_per_update == 0:
+                outdated = blocks
+                blocks = _cached(_with_new_trees(blocks, active), checkpoint=passes % PASSES_PER_CHECKPOINT == 0)
                 outdated.unpersist()
             splits = search.run(blocks, {fit: grower.request(model=fit[1]) for fit, grower in active.items()})
             for fit, grower in active.items():
@@ -220,7 +228,7 @@ def _grow(blocks: RDD, growers: dict[Fit, TreeGrower], search: _SplitSearch) ->
 
 
 def _with_new_trees(blocks: RDD, growers: dict[Fit, TreeGrower]) -> RDD:
-    """Add the trees finished since the last checkpoint to the stored margins."""
+    """Add the trees finished since the last update to the stored margins."""
     additions = {fit: (grower.unapplied(), grower.settings.depth) for fit, grower in growers.items()}
     for grower in growers.values():
         grower.applied = len(grower.finished)

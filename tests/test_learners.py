@@ -17,6 +17,7 @@ from riskweave.learning.tuning import SearchSpace, search_each_setting, winners
 from riskweave.learning.validation import cross_fit
 from riskweave.operators.folds import assign_folds
 from tests import brute_force
+from tests.support import spark_settings
 
 SAMPLING = BoostedTrees(trees=30, rate=0.3, depth=5, second_order=True, l2=1, row_share=0.7, feature_share=0.7)
 LEARNERS = {
@@ -88,16 +89,16 @@ def test_overlapping_trees_keep_their_limits_and_take_exact_steps(spark):
         margins += tree["value"][reached]
 
 
-def test_boosting_is_the_same_on_many_partitions(matrix, monkeypatch):
+def test_boosting_is_the_same_on_many_partitions(spark, matrix, monkeypatch):
     learner = replace(SAMPLING, trees=8, features="sqrt")
     expected = scores(fit_model(matrix, learner), matrix)
     monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 4000)
-    monkeypatch.setattr(boosting, "VALUES_PER_CHUNK", 1000)
     monkeypatch.setattr(boosting, "MAX_SLAB_FEATURES", 3)
     monkeypatch.setattr(boosting, "HISTOGRAMS_PER_SUM", 3)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
     assert training_set.TrainingSet.of(matrix).partitions == 5
-    assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
 
 
 def test_boosting_is_the_same_when_tasks_share_the_features(matrix, monkeypatch):
@@ -110,9 +111,11 @@ def test_boosting_is_the_same_when_tasks_share_the_features(matrix, monkeypatch)
 def test_boosting_survives_losing_its_cached_rows(matrix, monkeypatch):
     learner = BoostedTrees(trees=6)
     expected = scores(fit_model(matrix, learner), matrix)
-    checkpointed = boosting._checkpointed
-    monkeypatch.setattr(boosting, "_checkpointed", lambda blocks: checkpointed(blocks).unpersist(blocking=True))
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    cached = boosting._cached
+    monkeypatch.setattr(boosting, "_cached", lambda blocks, checkpoint: cached(blocks, checkpoint).unpersist(True))
+    monkeypatch.setattr(boosting, "LONG_BLOCK_ROWS", 100)
+    monkeypatch.setattr(boosting, "PASSES_PER_LONG_UPDATE", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
     assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
 
 
