@@ -1,18 +1,17 @@
-"""Learners that MLlib trains: logistic regression, random forests, and any classifier of the caller's."""
+"""Random forests, and any other MLlib classifier that a caller brings."""
 
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.learning.training_set import TrainingSet
-from riskweave.operators.folds import balanced_weight
 
-_COLUMNS = {"featuresCol": "_vector", "labelCol": "tag", "probabilityCol": "_probability"}
+_COLUMNS = {"featuresCol": "_vector", "labelCol": "tag", "weightCol": "copies", "probabilityCol": "_probability"}
 
 
 @dataclass(frozen=True)
@@ -32,43 +31,20 @@ class MllibModel:
 
     def score(self, rows: DataFrame, output: str = "score") -> DataFrame:
         """Add the probability of tag 1 for each row's ``features``."""
-        predicted = self.fitted.transform(rows.withColumn("_vector", array_to_vector(F.col("features"))))
+        predicted = self.fitted.transform(_with_vectors(rows))
         return predicted.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias(output))
 
 
-def _fit(estimator: Estimator, training: TrainingSet, weight: Column) -> MllibModel:
-    columns = _COLUMNS | ({"weightCol": "_weight"} if estimator.hasParam("weightCol") else {})
-    rows = training.rows.select("tag", array_to_vector(F.col("features")).alias("_vector"), weight.alias("_weight"))
-    return MllibModel(estimator.fit(rows, {estimator.getParam(name): column for name, column in columns.items()}))
-
-
 @dataclass(frozen=True)
-class Logistic:
-    """Logistic regression on unscaled features that minimises ``penalty + c * sum of weighted losses``."""
-
-    c: float = 1.0
-    penalty: str = "l2"
-    class_weight: str = "none"
-    iterations: int = 100
-    tolerance: float = 1e-6
+class MllibClassifier:
+    """Any ``pyspark.ml`` classifier that gives probabilities, such as ``GBTClassifier``."""
 
-    def __post_init__(self) -> None:
-        if self.penalty not in ("l1", "l2") or self.class_weight not in ("none", "balanced") or self.c <= 0:
-            raise ValueError("penalty must be l1 or l2, class_weight none or balanced, and c positive")
+    estimator: Estimator
 
     def fit(self, training: TrainingSet) -> MllibModel:
-        """Train on rows of both classes."""
-        estimator = LogisticRegression(
-            family="binomial",
-            # MLlib averages the loss, and balanced weights keep the total weight unchanged.
-            regParam=1 / (self.c * sum(training.class_sizes.values())),
-            elasticNetParam=float(self.penalty == "l1"),
-            standardization=False,
-            maxIter=self.iterations,
-            tol=self.tolerance,
-        )
-        class_weight = balanced_weight(training.class_sizes) if self.class_weight == "balanced" else 1.0
-        return _fit(estimator, training, F.col("copies") * class_weight)
+        """Train on rows of both classes. A classifier without row weights sees each distinct row once."""
+        columns = {param: _COLUMNS[param.name] for param in self.estimator.params if param.name in _COLUMNS}
+        return MllibModel(self.estimator.fit(_with_vectors(training.rows), columns))
 
 
 @dataclass(frozen=True)
@@ -82,16 +58,10 @@ class Forest:
 
     def fit(self, training: TrainingSet) -> MllibModel:
         """Train on rows of both classes."""
-        estimator = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, seed=self.seed)
-        return _fit(estimator, training, F.col("copies"))
+        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, seed=self.seed)
+        # Every pass sends each row down all trees, so the rows are worth spreading that much wider.
+        return MllibClassifier(forest).fit(training.spread(work_per_value=self.trees))
 
 
-@dataclass(frozen=True)
-class MllibClassifier:
-    """Any ``pyspark.ml`` classifier that gives probabilities, such as ``GBTClassifier``."""
-
-    estimator: Estimator
-
-    def fit(self, training: TrainingSet) -> MllibModel:
-        """Train on rows of both classes."""
-        return _fit(self.estimator, training, F.col("copies"))
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_vector", array_to_vector(F.col("features")))

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.concurrency import in_parallel, run_together
 from riskweave.features.matrix import FeatureMatrix
 from riskweave.learning.boosting import fit_boosted
-from riskweave.learning.mllib import Forest, Logistic, MllibClassifier, MllibModel
+from riskweave.learning.logistic import LinearModel, Logistic
+from riskweave.learning.mllib import Forest, MllibClassifier, MllibModel
 from riskweave.learning.training_set import TrainingSet
 from riskweave.learning.trees import BoostedModel, BoostedTrees
 from riskweave.sources.files import finished_folders, read_document, write_document
 
 type Learner = BoostedTrees | Logistic | Forest | MllibClassifier
-type Model = BoostedModel | MllibModel
+type Model = BoostedModel | LinearModel | MllibModel
 
-_MODEL_KINDS = {kind.__name__: kind for kind in (BoostedModel, MllibModel)}
+_MODEL_KINDS = {kind.__name__: kind for kind in (BoostedModel, LinearModel, MllibModel)}
 
 
 def fit_models(matrices: Sequence[FeatureMatrix], learners: Mapping[str, Learner]) -> list[dict[str, Model]]:

@@ -1,7 +1,7 @@
 """Labelled rows laid out for learners that read them many times."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -29,16 +29,21 @@ class TrainingSet:
 
     @classmethod
     def of(cls, matrix: FeatureMatrix) -> Self:
-        """Spread a stored matrix evenly, in an order that does not depend on how it was stored."""
+        """Measure a stored matrix and spread its rows."""
         rows = matrix.rows if "copies" in matrix.rows.columns else matrix.rows.withColumn("copies", F.lit(1))
         classes = rows.groupBy("tag").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("size")).take(3)
         if unknown := {row.tag for row in classes} - {0, 1}:
             raise ValueError(f"a training tag must be 0 or 1, not {unknown.pop()}")
 
         values = sum(row.n_rows for row in classes) * len(matrix.names)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, math.ceil(values / MAX_PARTITION_VALUES), min(cores, values // MIN_PARTITION_VALUES))
-        row_hash = F.xxhash64("uid", "features")
-        spread = rows.select("uid", "tag", "copies", "features").repartition(partitions, row_hash)
         class_sizes = {row.tag: row.size for row in classes}
-        return cls(spread.sortWithinPartitions(row_hash), len(matrix.names), values, partitions, class_sizes)
+        return cls(rows.select("uid", "tag", "copies", "features"), len(matrix.names), values, 1, class_sizes).spread()
+
+    def spread(self, work_per_value: int = 1) -> Self:
+        """The rows in even partitions, in an order that does not depend on how they were stored."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, self.values * work_per_value // MIN_PARTITION_VALUES)
+        partitions = max(1, busy_cores, math.ceil(self.values / MAX_PARTITION_VALUES))
+        row_hash = F.xxhash64("uid", "features")
+        rows = self.rows.repartition(partitions, row_hash).sortWithinPartitions(row_hash)
+        return replace(self, rows=rows, partitions=partitions)

@@ -3,7 +3,8 @@
 from dataclasses import replace
 
 from riskweave.features.behaviour import ExtraFeature
-from riskweave.learning.mllib import Forest, Logistic
+from riskweave.learning.logistic import Logistic
+from riskweave.learning.mllib import Forest
 from riskweave.learning.trees import BoostedTrees
 from riskweave.learning.tuning import SearchSpace
 

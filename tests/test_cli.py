@@ -7,7 +7,7 @@ import pytest
 from riskweave import presets
 from riskweave.catalog import all_jobs
 from riskweave.cli import build_parser, job_arguments, main
-from riskweave.learning.mllib import Logistic
+from riskweave.learning.logistic import Logistic
 from riskweave.learning.trees import BoostedTrees
 from riskweave.learning.tuning import SearchSpace
 from riskweave.sources.files import write_document

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from riskweave.features.matrix import FeatureMatrix
 from riskweave.learning import boosting, training_set
-from riskweave.learning.mllib import Forest, Logistic, MllibClassifier
+from riskweave.learning.logistic import Logistic
+from riskweave.learning.mllib import Forest, MllibClassifier
 from riskweave.learning.models import Scorer, fit_model, fit_models
 from riskweave.learning.selection import feature_importances, important_features
 from riskweave.learning.trees import BoostedTrees
 from riskweave.learning.tuning import SearchSpace, search_each_setting, winners
-from riskweave.learning.validation import cross_fit
+from riskweave.learning.validation import cross_fit, validation_metrics
 from riskweave.operators.folds import assign_folds
 from tests import brute_force
-from tests.support import spark_settings
+from tests.support import assert_same_rows, spark_settings
 
 SAMPLING = BoostedTrees(trees=30, rate=0.3, depth=5, second_order=True, l2=1, row_share=0.7, feature_share=0.7)
 LEARNERS = {
@@ -141,6 +142,20 @@ def test_every_learner_finds_a_planted_signal_and_reloads_unchanged(spark, matri
         assert reloaded.score.tolist() == scores(model, matrix).tolist()
 
 
+@pytest.mark.parametrize("n_rows", [50, 600])
+def test_logistic_regression_reaches_the_minimum_on_correlated_features(spark, n_rows):
+    values, tags = planted(n_rows, width=5)
+    values = np.column_stack([values, values[:, 0], 1000 * values[:, 2] + values[:, 1]])
+    model = fit_model(as_matrix(spark, values, tags), Logistic(3, class_weight="balanced", tolerance=0))
+    assert [*model.weights, model.intercept] == pytest.approx(brute_force.logistic_minimum(values, tags, 3), abs=1e-4)
+
+
+@pytest.mark.parametrize("name", ["logistic", "lasso", "boosted", "forest"])
+def test_constant_features_predict_the_class_ratio(spark, name):
+    constant = as_matrix(spark, np.full((100, 3), -1.0), np.arange(100) % 2)
+    assert scores(fit_model(constant, LEARNERS[name]), constant) == pytest.approx(0.5, abs=0.05)
+
+
 def test_held_out_scores_know_nothing_of_their_own_labels(spark):
     values, tags = planted(900)
     noise = as_matrix(spark, values, np.random.default_rng(1).permutation(tags))
@@ -181,6 +196,15 @@ def test_search_varies_one_setting_at_a_time(matrix):
     assert results["trees", "8"] == pytest.approx(np.mean(per_fold))
 
 
+def test_validation_can_measure_decisions_and_reports_empty_folds(spark):
+    rows = [(1, 1, 0, 0.4), (2, 0, 0, 0.1), (3, 1, 1, 0.9), (4, 0, 1, 0.5)]
+    held_out = spark.createDataFrame(rows, "uid bigint, tag int, fold int, only double")
+    soft = validation_metrics(held_out, ["only"], folds=3).select("fold", "n_users", "roc_auc")
+    assert_same_rows(soft, [("0", 2, 1.0), ("1", 2, 1.0), ("2", 0, None), ("mean", 4, None)])
+    hard = validation_metrics(held_out, ["only"], folds=2, hard_labels=True).select("fold", "roc_auc")
+    assert_same_rows(hard, [("0", 0.5), ("1", 1.0), ("mean", 0.75)])
+
+
 def test_any_mllib_classifier_can_be_searched(matrix):
     space = SearchSpace(MllibClassifier(DecisionTreeClassifier()), {"maxDepth": (0, 3)})
     assert winners(search_each_setting(matrix, space)) == {"maxDepth": 3}
