@@ -1,7 +1,7 @@
 """Exact ranking metrics for rows of ``uid, tag, score``, per group.
 
 Rows are ordered by descending score, then ascending account. A metric is null for a group that
-lacks one of the two classes. A row with a ``copies`` column counts that many times.
+lacks one of the two classes. In an ordering, a row with ``copies`` counts that many times.
 """
 
 from collections.abc import Mapping, Sequence
@@ -144,3 +144,11 @@ def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             for name, (decision, tag) in cells.items()
         ]
     )
+
+
+def calibration(scored: DataFrame, by: Sequence[str], bands: int) -> DataFrame:
+    """Per ``band`` of equal width, counted from 0: its rows, their mean score, and the share that is risky."""
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int").alias("band")
+    return scored.groupBy(*by, band).agg(
+        F.count("*").alias("n_users"), F.avg("score").alias("mean_score"), F.avg("tag").alias("tag_rate")
+    )

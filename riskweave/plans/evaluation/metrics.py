@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.statistics import hard_label
 from riskweave.operators import metrics
-from riskweave.operators.metrics import TPR_WEIGHTS, confusion_counts, ranking_metrics
+from riskweave.operators.metrics import TPR_WEIGHTS, calibration, confusion_counts, ranking_metrics
 from riskweave.operators.sketches import estimate_roc_auc, estimate_thresholds
 from riskweave.plans.evaluation.scores import labelled_account_scores, labelled_event_scores, target_per_mille
 from riskweave.sources.inputs import Inputs
@@ -49,6 +49,11 @@ def hard_label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(labelled_account_scores(Inputs(spark, data_dir)), ["model"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Compare each model's scores with the observed risk, to see whether their plain mean is a fair blend."""
+    return calibration(labelled_account_scores(Inputs(spark, data_dir)), ["model"], bands)
+
+
 def event_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact ROC AUC and weighted detection rate of each log's event scores."""
     measured = ranking_metrics(labelled_event_scores(Inputs(spark, data_dir)), ["log_name"])

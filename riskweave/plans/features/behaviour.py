@@ -95,12 +95,17 @@ def device_sharing_summary(spark: SparkSession, data_dir: str, device: str = "de
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all behaviour features for the listed accounts of both splits, each split from its own logs."""
-    inputs, features = Inputs(spark, data_dir), BehaviourFeatures(EXTRA_FEATURES)
+    features = BehaviourFeatures(EXTRA_FEATURES)
+    return FeatureMatrix(behaviour_rows_of_both_splits(Inputs(spark, data_dir), features), features.names).to_columns()
+
+
+def behaviour_rows_of_both_splits(inputs: Inputs, features: BehaviourFeatures) -> DataFrame:
+    """``split, uid, features`` for the listed accounts."""
 
     def rows_of(split: str) -> DataFrame:
         return features.matrix(logs_without_excluded(inputs, split), inputs.accounts(split)).rows
 
-    return FeatureMatrix(stack(in_parallel(spark, rows_of, SPLITS), "split"), features.names).to_columns()
+    return stack(in_parallel(inputs.spark, rows_of, SPLITS), "split")
 
 
 def selected_feature_vectors(spark: SparkSession, data_dir: str, names: Sequence[str] = SELECTED_FEATURES) -> DataFrame:

@@ -10,6 +10,7 @@ from riskweave.operators.pairs import pair_encode, pair_features
 from riskweave.plans.features.behaviour import feature_matrix, selected_feature_vectors
 from riskweave.plans.features.counts import count_feature_matrix
 from riskweave.plans.modelling.matrices import PairMatrices
+from riskweave.plans.modelling.selection import feature_drift
 from riskweave.presets import EXTRA_FEATURES
 from riskweave.sources.inputs import Inputs
 from tests import brute_force
@@ -80,6 +81,13 @@ def test_feature_matrix_matches_brute_force(spark, request, folder):
     assert_same_rows(matrix, rows)
 
 
+def test_feature_drift_matches_brute_force(spark, awkward_dir):
+    train, test = (list(brute_force.behaviour_features(awkward_dir, split).values()) for split in ("train", "test"))
+    is_test = [0] * len(train) + [1] * len(test)
+    expected = [(name, brute_force.roc_auc(is_test, [row[name] for row in train + test])) for name in train[0]]
+    assert_same_rows(feature_drift(spark, awkward_dir), expected)
+
+
 def test_pair_matrices_match_brute_force(spark, as_if_large, awkward_dir):
     matrices = PairMatrices(Inputs(spark, awkward_dir))
     training = matrices.training()
