@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskweave import plans, streaming
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:

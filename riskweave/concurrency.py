@@ -3,17 +3,18 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def in_parallel[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Call ``work`` for each item in a thread of its own, under the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {

@@ -43,7 +43,7 @@ SUMMARY_SIZE = 1024
 MIN_BLOCK_BYTES = 2**17
 
 # A training set's number and a model's number.
-type Fit = tuple[int, int]
+Fit = tuple[int, int]
 
 
 def fit_boosted(

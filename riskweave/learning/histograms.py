@@ -39,7 +39,7 @@ def summarise_values(values: np.ndarray, weights: np.ndarray, size: int) -> tupl
         return values, weights
     # A dominant value, such as the one for "missing", must not use up the places of the others.
     spacing = np.minimum(weights, weights.sum() / size).cumsum()
-    kept = np.unique(np.searchsorted(spacing, np.linspace(0, spacing[-1], size)))
+    kept = np.unique(np.searchsorted(spacing, np.linspace(0, spacing[-1], size + 1)[1:]))
     return values[kept], np.diff(weights.cumsum()[kept], prepend=0)
 
 

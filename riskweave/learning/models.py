@@ -17,8 +17,8 @@ from riskweave.learning.training_set import TrainingSet
 from riskweave.learning.trees import BoostedModel, BoostedTrees
 from riskweave.sources.files import finished_folders, read_document, write_document
 
-type Learner = BoostedTrees | Logistic | Forest | MllibClassifier
-type Model = BoostedModel | LinearModel | MllibModel
+Learner = BoostedTrees | Logistic | Forest | MllibClassifier
+Model = BoostedModel | LinearModel | MllibModel
 
 _MODEL_KINDS = {kind.__name__: kind for kind in (BoostedModel, LinearModel, MllibModel)}
 

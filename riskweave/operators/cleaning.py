@@ -12,7 +12,7 @@ from riskweave.operators.reshape import union_all
 
 UNLABELLED = -1
 
-type Accounts = Collection[int] | DataFrame
+Accounts = Collection[int] | DataFrame
 
 
 def exclude_accounts(events: DataFrame, excluded: Accounts) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.workspace import materialize
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 
 def running_totals(rows: DataFrame, order: Order, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -43,6 +43,8 @@ def _ticket(columns: list[str], seed: int) -> Column:
 def _numbered_copies(rows: DataFrame) -> DataFrame:
     """The rows with a ``_copy`` number; a very large group of copies is numbered in chunks, by many tasks."""
     starts = F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_CHUNK)))
-    chunks = count_copies(rows).withColumn("_start", starts).repartition("_start", *rows.columns)
+    chunks, is_split = count_copies(rows).withColumn("_start", starts), F.col("copies") > COPIES_PER_CHUNK
+    # A fixed number of partitions, because a chunk is too small in bytes for Spark to give it a task of its own.
+    spread = chunks.where(is_split).repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", "copies")
     numbers = F.sequence("_start", F.least("copies", F.col("_start") + (COPIES_PER_CHUNK - 1)))
-    return chunks.select(*rows.columns, F.explode(numbers).alias("_copy"))
+    return chunks.where(~is_split).union(spread).select(*rows.columns, F.explode(numbers).alias("_copy"))

@@ -75,8 +75,10 @@ def success_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled account its success rate, and flags for telling systems and channels."""
     inputs = Inputs(spark, data_dir)
     table = inputs.accounts("train")
-    for log_name, events in cleaned_logs(inputs, "train").items():
+    for log_name, log in logs_without_excluded(inputs, "train").items():
         extras = [extra for extra in EXTRA_FEATURES if extra.log_name == log_name]
+        # Repeats change a mean, but never a flag.
+        events = log.distinct() if any(extra.value is None for extra in extras) else log
         cells = event_cells(events, [*dict.fromkeys(extra.attribute for extra in extras), ANY_EVENT])
         table = table.join(cells.groupBy("uid").agg(*[extra.aggregate() for extra in extras]), "uid", "left")
     return table.fillna(MISSING)

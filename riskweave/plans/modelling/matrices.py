@@ -87,4 +87,4 @@ class CountMatrices:
         return CountFeatures.usage(self.inputs.logs("train"))
 
 
-type Matrices = BehaviourMatrices | CountMatrices
+Matrices = BehaviourMatrices | CountMatrices

@@ -89,8 +89,8 @@ COUNT_LEARNERS = {
     ),
 }
 
-# Learners for single events. Their predictors are mostly category codes, which need fine bins.
-EVENT_LEARNERS = {"boosted": replace(REGULARISED_TREES, bins=256), "forest": Forest()}
+# Learners for single events.
+EVENT_LEARNERS = {"boosted": REGULARISED_TREES, "forest": Forest()}
 
 # The candidates that tuning tries for each setting.
 _TREES = (100, 300, 500, 1000)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,12 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table and marks it as finished, whatever the session's defaults are."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write or replace the Parquet table ``name`` in ``folder``, and return a scan of it.
 
@@ -53,15 +59,14 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     """
     path = f"{folder}/{name}"
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing(balanced).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_document(spark: SparkSession, content: Any, folder: str, name: str) -> None:
     """Write or replace a small JSON document, such as settings or a feature list."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(content)))
-    line.write.mode("overwrite").text(f"{folder}/{name}.json")
+    replacing(line).text(f"{folder}/{name}.json")
 
 
 def read_document(spark: SparkSession, folder: str, name: str) -> Any:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.features.matrix import FeatureMatrix
 from riskweave.learning import boosting, training_set
+from riskweave.learning.histograms import summarise_values
 from riskweave.learning.logistic import Logistic
 from riskweave.learning.mllib import Forest, MllibClassifier
 from riskweave.learning.models import Scorer, fit_model, fit_models
@@ -90,6 +91,16 @@ def test_overlapping_trees_keep_their_limits_and_take_exact_steps(spark):
         margins += tree["value"][reached]
 
 
+def test_merged_summaries_give_even_bins_beside_a_dominant_value():
+    draw = np.random.default_rng(0)
+    values = np.where(draw.random(200_000) < 0.8, -1, draw.lognormal(size=200_000))
+    summaries = [summarise_values(part, np.ones(len(part)), 1024) for part in np.split(values, 20)]
+    bin_tops, weights = summarise_values(*np.hstack(summaries), 64)
+    sizes = np.bincount(np.searchsorted(bin_tops, values))
+    assert weights.sum() == len(values) and sizes[0] == (values == -1).sum()
+    assert 55 <= len(sizes) <= 64 and sizes[1:].max() < 1.1 * sizes[1:].mean()
+
+
 def test_boosting_is_the_same_on_many_partitions(spark, matrix, monkeypatch):
     learner = replace(SAMPLING, trees=8, features="sqrt")
     expected = scores(fit_model(matrix, learner), matrix)
