@@ -1,6 +1,8 @@
 """Streams give the batch result, however their input is batched, delayed or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -64,6 +66,30 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path
     assert Path(out_dir, "live_value_stats", "batch=2").is_dir()
 
 
+def test_a_running_stream_picks_up_new_files(spark, small_dir, tmp_path, out_dir):
+    operations = read_rows(small_dir, "operation_test")
+    add_rows(tmp_path, "operation_test", operations[:600])
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 120
+        while not Path(out_dir, "hourly_activity", f"batch={batch}", "_SUCCESS").exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_hourly_activity, spark, str(tmp_path), out_dir, every="1 second")
+        try:
+            wait_for(0)
+            late = spark.createDataFrame(operations[400:], TABLE_SCHEMAS["operation_test"])
+            late.coalesce(1).write.mode("append").parquet(str(tmp_path / "operation_test.parquet"))
+            wait_for(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), stream_hourly_activity, small_dir)
+
+
 def test_streamed_lines_are_quarantined_with_their_reason(spark, awkward_dir, out_dir):
     stream_ingest_csv(spark, awkward_dir, out_dir)
     quarantine = LoadedLog(spark, f"{out_dir}/streamed_logs", "transaction").quarantine.read()
