@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(f"riskweave {options.job.__name__}")
-    with disposable_stages(spark):
+    with disposable_stages():
         try:
             result = options.job(spark, options.input, **job_arguments(spark, options))
         except ValueError as refusal:

@@ -38,7 +38,7 @@ class ValueStatsStore:
         """Add a batch of cleaned events, unless it is already in."""
         if self.stats.has_batch(batch):
             return
-        with disposable_stages(events.sparkSession):
+        with disposable_stages():
             known = self.uses.read(before=batch).withColumn("known", F.lit(True))
             usage = materialize(value_usage(events, self.attributes).join(known, _USE_KEY, "left"))
             self.uses.write(batch, usage.where(F.col("known").isNull()))
@@ -73,7 +73,7 @@ class SharingStore:
         """Upsert the accounts that a batch changes, directly or by joining one of their values."""
         if self.features.has_batch(batch):
             return
-        with disposable_stages(events.sparkSession):
+        with disposable_stages():
             old_uses = self.uses.read(before=batch)
             uses = melt(events, self.attributes, keep=["uid"]).distinct()
             new_uses = self.uses.write(batch, uses.join(old_uses, _USE_KEY, "left_anti"))

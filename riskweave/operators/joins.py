@@ -65,19 +65,29 @@ def lookup_values(cells: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+    rows_per_key: str | None = None,
+    spread_by: Sequence[str] = ("*",),
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join that splits each hot key of ``rows`` into shards.
 
-    Only the table rows of hot keys are copied, once per shard. The shard of a row depends on its
-    content and its input partition: exact copies spread out too, and a retried task repeats its choices.
-    Keys are counted in ``keys_from`` if that is cheaper to read than ``rows``; this never changes the result.
+    Only the table rows of hot keys are copied, once per shard. The shard of a row depends on its columns
+    ``spread_by`` and its input partition: exact copies spread out too, and a retried task repeats its choices.
+    Keys are counted in ``keys_from`` if that is cheaper to read than ``rows``, and not at all if the table
+    has their counts in the column ``rows_per_key``. Neither changes the result.
     """
     key_hash = F.xxhash64(*on).alias("_key_hash")
+    if rows_per_key:
+        counts = table.select(key_hash, F.col(rows_per_key).alias("count")).where(F.col("count") > ROWS_PER_SHARD)
+        counts = counts.groupBy("_key_hash").agg(F.max("count").alias("count"))
+    else:
+        counts = (rows if keys_from is None else keys_from).groupBy(key_hash).count()
     hot_keys = (
-        (rows if keys_from is None else keys_from)
-        .groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
+        counts.select("_key_hash", F.ceil(F.col("count") / ROWS_PER_SHARD).alias("_shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"), "_key_hash")
         .limit(MAX_HOT_KEYS)
@@ -87,7 +97,7 @@ def salted_join(
         counted = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return counted.drop("_key_hash").fillna({"_shards": 1})
 
-    own_shard = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), "_shards")
+    own_shard = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     salted = with_shard_count(rows).withColumn("_shard", own_shard).drop("_shards")
     copied = with_shard_count(table).withColumn("_shard", every_shard).drop("_shards")

@@ -125,7 +125,7 @@ class LoadedLog:
         Their names are written last, so a load that stops is redone under the same batch number.
         """
         batch, new_lines = self.files.next_batch(), lookup(lines, self.files.read(), ["file_name"], "left_anti")
-        with disposable_stages(self.spark):
+        with disposable_stages():
             parsed = materialize(parse_lines(new_lines, self.log_name))
             self.store(batch, parsed)
             self.files.write(batch, parsed.groupBy("file_name").agg(F.max("line_id").alias("last_line_id")))

@@ -1,11 +1,14 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,22 +17,24 @@ from riskweave.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
-_disposable: ContextVar[list[str] | None] = ContextVar("disposable_stages", default=None)
+_stage_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_disposable: ContextVar[list[DataFrame] | None] = ContextVar("disposable_stages", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and enable checkpoints in it.
 
     A cluster must name the folder in ``spark.checkpoint.dir``. Only a single-machine session
-    without that setting gets a temporary folder.
+    without that setting gets a temporary folder, which lasts as long as the program.
     """
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="riskweave-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,20 +58,40 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    if (made := _disposable.get()) is not None:
-        made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = spark.read.schema(rows.schema).parquet(path)
+    _stage_paths[stage] = path
+    return _track(stage)
+
+
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it wrote on the way."""
+    with disposable_stages():
+        outcome = materialize(compute())
+        _disposable.get().remove(outcome)
+    return _track(outcome)
+
+
+def discard(*stages: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again; others are left alone."""
+    for stage in stages:
+        if made := _stage_paths.pop(stage, None):
+            file_system, path = files.resolve(stage.sparkSession, made)
+            file_system.delete(path, True)
 
 
 @contextmanager
-def disposable_stages(spark: SparkSession) -> Iterator[None]:
+def disposable_stages() -> Iterator[None]:
     """Remove, on leaving the block, the tables that ``materialize`` wrote inside it."""
-    made: list[str] = []
+    made: list[DataFrame] = []
     token = _disposable.set(made)
     try:
         yield
     finally:
         _disposable.reset(token)
-        for stage in made:
-            file_system, path = files.resolve(spark, stage)
-            file_system.delete(path, True)
+        discard(*made)
+
+
+def _track(stage: DataFrame) -> DataFrame:
+    if (made := _disposable.get()) is not None:
+        made.append(stage)
+    return stage

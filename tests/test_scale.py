@@ -94,7 +94,7 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
 
 def test_stages_lie_in_the_shared_folder_and_only_disposable_ones_are_removed(spark):
     kept = materialize(spark.range(3))
-    with disposable_stages(spark):
+    with disposable_stages():
         removed = materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in [*kept.inputFiles(), *removed])
     assert kept.count() == 3
