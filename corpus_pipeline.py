@@ -21,8 +21,9 @@ from riskweave.workspace import discard, materialize_outcome
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the model rejects."""
-    return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    """Learn toxicity from the folder's labelled documents, and drop all docs that the model rejects."""
+    model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
