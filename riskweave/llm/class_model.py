@@ -37,7 +37,7 @@ PARTIAL_SCORE = (
 
 @dataclass(frozen=True)
 class ClassModelSettings:
-    """The ``single_words`` commonest words move alone if they have ``min_count``; the rest fall into ``endings`` groups.
+    """The ``single_words`` commonest words move alone if they have ``min_count``, the rest in ``endings`` groups.
 
     Tasks know the counts of at most ``lexicon_words`` words and look the others up by a join; once
     it exceeds ``single_words``, that number has no effect on the scores.

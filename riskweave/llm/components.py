@@ -27,9 +27,9 @@ def components(links: DataFrame) -> DataFrame:
         shares = remaining.repartition(max(math.ceil(n_links / LINKS_PER_TASK), 1))
         local = materialize(shares.mapInArrow(partial(_merge_locally, len(merges)), "node long, root long, rank long"))
         merges.append(materialize(local.groupBy("node").agg(F.min_by("root", "rank").alias("component"))))
-        overlaps = local.join(merges[-1], "node").where("root != component")
+        overlaps = local.join(merges[-1], "node").where("root != component").select("root", "component")
         finished = [local] if remaining is links else [local, remaining]
-        remaining = materialize(overlaps.select(F.col("root").alias("one"), F.col("component").alias("other")).distinct())
+        remaining = materialize(overlaps.toDF("one", "other").distinct())
         n_links = remaining.count()
         discard(*finished)
 

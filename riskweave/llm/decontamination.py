@@ -123,7 +123,8 @@ def _candidates(documents: DataFrame, items: DataFrame, settings: ContainmentSet
 
     def sketch(hashes: Column) -> Column:
         bound = _size_bound(F.size(hashes))
-        return F.struct(bound.alias("bound"), F.slice(hashes, 1, F.ceil(bound * deepest).cast("int")).alias("signature"))
+        signature = F.slice(hashes, 1, F.ceil(bound * deepest).cast("int"))
+        return F.struct(bound.alias("bound"), signature.alias("signature"))
 
     sketched = let(_sorted_hashes(F.col("text"), settings), sketch)
     signatures = documents.select(document_key().alias("document"), F.inline(F.array(sketched)))

@@ -115,7 +115,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", reasons)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ class MinHashSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0.5 <= self.threshold < 1 and 0 < self.miss_probability < 1 and min(self.shingle_words, self.batch) > 0):
+        if not (0.5 <= self.threshold < 1 and 0 < self.miss_probability < 1) or min(self.shingle_words, self.batch) < 1:
             raise ValueError(f"settings out of range: {self}")
 
     @property

@@ -28,8 +28,10 @@ from riskweave.workspace import discard, materialize, materialize_outcome
 PAIR = "one long, other long"
 TILE = ["bucket", "low_block", "high_block"]
 
-# A bucket is cut into blocks of about this many sets, and a tile compares two blocks.
-BLOCK_SETS = 256
+# A bucket is cut into blocks, and a tile compares two blocks. Fewer blocks mean fewer copies of each sketch.
+TARGET_BLOCKS = 6
+MIN_BLOCK_SETS = 256
+MAX_BLOCK_SETS = 8192
 PAIRS_AT_ONCE = 100_000
 
 
@@ -56,7 +58,8 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
     if doubtful.where("kept").isEmpty():
         return unpack(certain)
     repeated = with_findings(documents, doubtful.where("kept").select("document"), "left_semi")
-    return unpack(certain).union(unpack(repeated.groupBy("document").agg(F.min_by("row", F.to_json("row")).alias("row"))))
+    one_of_each = repeated.groupBy("document").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return unpack(certain).union(unpack(one_of_each))
 
 
 def _groups(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -84,9 +87,10 @@ def _distinct_sets(texts: DataFrame, hasher: MinHasher) -> tuple[DataFrame, Data
         .groupBy("digest", "n_shingles")
         .agg(F.min("document").alias("document"), F.count("*").alias("n_rows"), F.first("sketch").alias("sketch"))
     )
-    tables = materialize(sketched.drop("sketch")), materialize(merged.withColumn("node", F.monotonically_increasing_id()))
+    sets = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
+    rows = materialize(sketched.drop("sketch"))
     discard(sketched)
-    return tables
+    return rows, sets
 
 
 def _bucket_members(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -107,7 +111,8 @@ def _bucket_members(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _hub_survivors(members: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
     pairs = materialize(members.where("node != hub").select("node", "hub").distinct().toDF("one", "other"))
     one, other = (_as_end(sets, end, "n_shingles", "sketch") for end in pairs.columns)
-    return salted_join(pairs, other, ["other"], "inner").join(one, "one").mapInArrow(partial(_prune_pairs, hasher), PAIR)
+    sketched = salted_join(pairs, other, ["other"], "inner").join(one, "one")
+    return sketched.mapInArrow(partial(_prune_pairs, hasher), PAIR)
 
 
 def _prune_pairs(hasher: MinHasher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +130,13 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     Strays, the sets outside a bucket's largest group, fill the first blocks. Every open pair includes a
     stray, so the later blocks need not meet each other.
     """
-    labelled = materialize(_with_component(members.drop("hub"), groups))
+    labelled = members.drop("hub").join(groups, "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     parts = labelled.groupBy("bucket", "component").count()
     main, size = F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size")
     mixed = materialize(parts.groupBy("bucket").agg(main, size).where("main.count < size"))
-    blocks, stray_blocks = F.ceil(F.col("size") / BLOCK_SETS), F.ceil((F.col("size") - F.col("main.count")) / BLOCK_SETS)
+    per_block = F.least(F.greatest(F.col("size") / TARGET_BLOCKS, F.lit(MIN_BLOCK_SETS)), F.lit(MAX_BLOCK_SETS))
+    blocks, stray_blocks = F.ceil(F.col("size") / per_block), F.ceil((F.col("size") - F.col("main.count")) / per_block)
     choice = F.when(F.col("component") == F.col("main.component"), blocks).otherwise(stray_blocks)
     block = F.pmod(F.xxhash64("node"), choice)
     meets = F.when(block < stray_blocks, blocks).otherwise(stray_blocks)
@@ -176,7 +183,8 @@ def _confirmed(survivors: DataFrame, sets: DataFrame, texts: DataFrame, hasher:
         whole = materialize(fetched.select("node", "row.text").distinct().select("node", shingles))
         joined = pairs
         for end in pairs.columns:
-            joined = salted_join(joined, _as_end(whole, end, "shingles"), [end], "inner", pairs, spread_by=pairs.columns)
+            table = _as_end(whole, end, "shingles")
+            joined = salted_join(joined, table, [end], "inner", keys_from=pairs, spread_by=pairs.columns)
         return joined.where(_is_similar(hasher.settings)).select("one", "other")
 
     return materialize_outcome(verify)
@@ -206,9 +214,5 @@ def _with_leaders(rows: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFr
     )
 
 
-def _with_component(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    return nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
 def _as_end(nodes: DataFrame, end: str, *columns: str) -> DataFrame:
     return nodes.select(F.col("node").alias(end), *[F.col(name).alias(f"{end}_{name}") for name in columns])

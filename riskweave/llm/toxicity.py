@@ -66,9 +66,9 @@ class SubwordBags:
         """Renumber subwords by their place in ``buckets``. The others count as zero vectors."""
         places = np.full(1 << BUCKET_BITS, -1, np.int32)
         places[buckets] = np.arange(len(buckets))
-        subwords = places[self.subwords]
+        subwords = places[self.subwords].astype(np.intp)
         known = subwords >= 0
-        return replace(self, subwords=subwords[known].astype(np.intp), word_offsets=offsets_of(known)[self.word_offsets])
+        return replace(self, subwords=subwords[known], word_offsets=offsets_of(known)[self.word_offsets])
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """Each text's mean of a value per subword."""

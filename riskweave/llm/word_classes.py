@@ -91,7 +91,9 @@ def contexts_under(neighbours: DataFrame, n_classes: int, classes: np.ndarray) -
     return Contexts(classes, table[:, 0:-1:2], table[:, 1:-1:2], table[:, -1])
 
 
-def exchange(measure: Callable[[np.ndarray], Contexts], n_units: int, n_classes: int, steps: int, seed: int) -> Contexts:
+def exchange(
+    measure: Callable[[np.ndarray], Contexts], n_units: int, n_classes: int, steps: int, seed: int
+) -> Contexts:
     """Start from classes dealt in turn, and return the contexts under the best classes found.
 
     In each step a random share of the units move to their best class. They move at once, and so may

@@ -27,11 +27,12 @@ def test_only_maximal_conversations_are_rendered(spark, as_if_large):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "b"), (1, 1, "tool", "c")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), *[(1, 1, "user", "b")] * 2, (1, 1, "tool", "c")]
     rows += [(None, 0, "user", "nobody's"), (None, 1, "user", "x" * 100_000), (2, 7, "unknown", "")]
     log = with_clashing_columns(table(spark, rows, SCHEMAS["conversations"]), "part", "message")
     found = format_chats(log, ChatTemplate("", ": ", "|")).select("conv_id", "text")
-    assert_same_rows(found, [(1, "unknown: |tool: c|user: b|user: last|"), (None, f"user: nobody's|user: {'x' * 100_000}|")])
+    expected = [(1, "unknown: |tool: c|user: b|user: last|"), (None, f"user: nobody's|user: {'x' * 100_000}|")]
+    assert_same_rows(found, expected)
 
 
 def test_an_outsized_conversation_is_rendered_in_parts_and_still_absorbs_its_snapshots(spark):

@@ -25,7 +25,8 @@ def story(seed, n_clauses=12):
     return " ".join(draw.choice(part) for _ in range(n_clauses) for part in PARTS)
 
 
-TRAINING = [(at, f"{story(at)} {prose(at % 50, 2)}") for at in range(80)] + [(80, None), (81, "THE the"), (81, "THE the")]
+TRAINING = [(at, f"{story(at)} {prose(at % 50, 2)}") for at in range(80)]
+TRAINING += [(80, None), (81, "THE the"), (81, "THE the")]
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,8 @@ def test_scores_equal_counting_by_hand(spark, model):
 
     rows = TRAINING + ODD_ROWS
     assert (model.n_tokens, model.n_types) == (counts.total(), len(counts))
-    assert_same_rows(score_likelihood(with_clashing_columns(table(spark, rows)), model), [by_hand(*row) for row in rows])
+    found = score_likelihood(with_clashing_columns(table(spark, rows)), model)
+    assert_same_rows(found, [by_hand(*row) for row in rows])
 
 
 def test_word_order_matters_but_the_lexicon_size_and_the_partitions_do_not(spark, model, monkeypatch):

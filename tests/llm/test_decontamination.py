@@ -19,6 +19,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows
 
+ITEMS = SCHEMAS["benchmark"]
+
 
 def shingles(text):
     words = re.findall(r"[^\W_]+", text.lower())
@@ -33,10 +35,10 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, monkeypatch
     for at in range(140):
         words = edited(items[at % 14], at, at % 3).split()
         # Some passages end exactly at the threshold, and some one word before it.
-        passage = words[: [len(words), len(words) - (len(words) - 4) // 5, len(words) - (len(words) + 1) // 5][at % 5 % 3]]
+        passage = words[: len(words) - [0, (len(words) - 4) // 5, (len(words) + 1) // 5][at % 5 % 3]]
         rows.append((at, " ".join([prose(at, 20_000 if at % 45 == 0 else 3 * at), *passage, prose(-at, at % 7)])))
     with staying_in_the_jvm():
-        found = materialize(flag_contamination(table(spark, rows), table(spark, enumerate(items), SCHEMAS["benchmark"])))
+        found = materialize(flag_contamination(table(spark, rows), table(spark, enumerate(items), ITEMS)))
 
     wanted, expected = list(map(shingles, items)), {}
     for doc_id, own in [(doc_id, shingles(text)) for doc_id, text in rows]:
@@ -48,7 +50,7 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, monkeypatch
 
 def test_layout_does_not_hide_an_item_and_odd_rows_are_clean(spark, as_if_large):
     item = prose("question", 20)
-    benchmark = table(spark, [(1, item), (1, item), (None, item), (2, None), (3, "?!"), (4, "An ID")], SCHEMAS["benchmark"])
+    benchmark = table(spark, [(1, item), (1, item), (None, item), (2, None), (3, "?!"), (4, "An ID")], ITEMS)
     leaks = [*[(None, "Quiz: " + item.upper().replace(" ", ",\n"))] * 2, (7, "an id.")]
     documents = with_clashing_columns(table(spark, ODD_ROWS + leaks), "matches")
     flagged = flag_contamination(documents, benchmark).where("contaminated").collect()
@@ -59,7 +61,7 @@ def test_layout_does_not_hide_an_item_and_odd_rows_are_clean(spark, as_if_large)
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
-    assert_same_rows(drop_contaminated(table(spark, ODD_ROWS), table(spark, [], SCHEMAS["benchmark"])), ODD_ROWS)
+    assert_same_rows(drop_contaminated(table(spark, ODD_ROWS), table(spark, [], ITEMS)), ODD_ROWS)
 
 
 def test_impossible_settings_are_refused():

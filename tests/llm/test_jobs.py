@@ -71,7 +71,7 @@ def test_checksums_equal_those_of_the_tokenizers_library(spark, small_dir):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)))
     for row in with_inputs(spark, jobs.token_round_trip, small_dir).itertuples():
         ids = library.encode(row.text, add_special_tokens=False).ids
-        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest())
+        assert row.ids_sha256 == hashlib.sha256(struct.pack(f"<{row.n_tokens}I", *ids)).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
 
 

@@ -47,7 +47,7 @@ def test_groups_equal_those_of_all_pairs(spark, texts):
 def test_split_buckets_lose_no_link_even_if_the_first_sweep_finds_few(spark, as_if_large, texts, monkeypatch):
     first_sweep = near_dedup._hub_survivors
     monkeypatch.setattr(near_dedup, "_hub_survivors", lambda *given: first_sweep(*given).where("one % 3 = 0"))
-    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 6)
+    monkeypatch.setattr(near_dedup, "MAX_BLOCK_SETS", 6)
     monkeypatch.setattr(near_dedup, "PAIRS_AT_ONCE", 500)
     assert_same_rows(find_near_duplicates(table(spark, enumerate(texts))), by_all_pairs(texts, 80))
 

@@ -4,7 +4,15 @@ import pyarrow as pa
 
 import corpus_pipeline
 from riskweave.llm.jobs import standard_codec
-from tests.llm.corpus import ODD_ROWS, assert_keeps_own_columns, edited, prose, table, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_keeps_own_columns,
+    edited,
+    prose,
+    table,
+    with_clashing_columns,
+    write_corpus,
+)
 
 FOOTER = "home page\nabout us\nall rights reserved"
 

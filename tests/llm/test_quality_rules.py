@@ -30,7 +30,8 @@ def test_counts_equal_plain_python(spark):
     assert len(rows) == 121 + len(ODD_ROWS)
     assert_keeps_own_columns(rows)
     for row in rows:
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(row.text)
+        found = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        assert found == plain_counts(row.text)
 
 
 def test_each_kind_of_junk_breaks_its_rule(spark):
