@@ -1,243 +1,154 @@
 """Training boosted trees as a series of Spark aggregations.
 
 MLlib's boosting has no second-order gain, leaf penalties, minimum child weight or minimum split
-size, and it runs one job per level of every tree of every model. Here one job serves all models
-and folds: each partition sums gradient histograms over its rows, a shuffle adds them up by model
-and slab of features, and the reducers return only the best split of each leaf.
+size. Here each partition sums gradient histograms over its rows and a shuffle adds them up, in one
+job per tree level for all models and folds together. A training set that is a single partition has
+nothing to add up, so its task goes on from level to level by itself; the trees are the same.
 
-Rows stay cached as one byte per feature. That needs the RDD API, since a DataFrame would convert
-them anew in every pass. They are checkpointed as training goes, so a lost executor costs only a
-reread of its partitions.
+The binned rows are checkpointed once, and their margins as training goes, so a lost executor costs
+only a reread of its partitions.
 """
 
 import math
-import pickle
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import replace
-from operator import add
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, replace
+from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import functions as F
 
-from riskweave.learning.histograms import best_splits, leaf_histograms, quantised, sum_leaves, summarise_values
+from riskweave.concurrency import in_parallel
+from riskweave.learning.binning import find_cuts
+from riskweave.learning.growth import grow_on_block, grow_trees
+from riskweave.learning.histograms import concatenated, leaf_histogram, quantised, sum_leaves
+from riskweave.learning.passes import Fit, add_up, row_chunks, solve_together
 from riskweave.learning.training_set import TrainingSet
-from riskweave.learning.trees import BoostedModel, BoostedTrees, TreeGrower, with_real_thresholds
+from riskweave.learning.trees import BoostedModel, BoostedTrees, with_real_thresholds
 from riskweave.workspace import shared_dir
 
-# The rows' margins are updated at each checkpoint, and passes in between apply the newer trees anew.
-# For long blocks that costs more than caching them again, so these are updated more often.
-PASSES_PER_CHECKPOINT = 30
-PASSES_PER_LONG_UPDATE = 6
-LONG_BLOCK_ROWS = 30_000
-# A histogram covers at most this many features, and a reducer adds up at most this many of them.
-MAX_SLAB_FEATURES = 64
-HISTOGRAMS_PER_SUM = 64
-# Below this many feature values times models, another task costs more than it saves.
-MIN_LANE_VALUES = 2**19
-# Values kept per feature while the summaries of all chunks are merged.
-SUMMARY_SIZE = 1024
-# TCP holds back a task's input for 40 ms if it is less than one local packet, so small blocks are padded.
-MIN_BLOCK_BYTES = 2**17
-
-# A training set's number and a model's number.
-Fit = tuple[int, int]
+# Passes between two checkpoints of the margins apply the newer trees anew.
+PASSES_PER_CHECKPOINT = 24
 
 
 def fit_boosted(
     sets: Mapping[int, TrainingSet], learners: Sequence[BoostedTrees]
 ) -> dict[tuple[int, BoostedTrees], BoostedModel]:
-    """Fit learners with the same ``bins`` to training sets of the same width, in shared passes.
+    """Fit learners with the same ``bins`` to training sets that have both classes.
 
     Learners that differ only in ``trees`` share the trees of the longest among them.
     """
-    first = next(iter(sets.values()))
-    context, width = first.rows.sparkSession.sparkContext, first.width
-    shared_dir(first.rows.sparkSession)
-    longest = {_family(learner): learner for learner in sorted(learners, key=lambda learner: learner.trees)}
-    growers = {(index, model): TreeGrower(each, width) for index in sets for model, each in enumerate(longest.values())}
-    base_margins = {index: _prior_log_odds(training) for index, training in sets.items()}
-    lanes = _lanes(sets.values(), len(longest), context.defaultParallelism)
-
-    chunks = context.union([_chunks(*numbered) for numbered in sets.items()]).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = next(iter(sets.values())).stored_rows.sparkSession
+    shared_dir(spark)
+    longest = {replace(each, trees=1): each for each in sorted(learners, key=lambda learner: learner.trees)}
+    models = [SimpleNamespace(**asdict(learner)) for learner in longest.values()]
+    cuts = find_cuts(sets, learners[0].bins)
+    layouts = {index: _layout(training, cuts[index]) for index, training in sets.items()}
+
+    blocks = _checkpointed(_binned_blocks(row_chunks(sets), cuts, layouts))
     try:
-        cuts = _find_cuts(chunks, learners[0].bins)
-        copies = [_binned_blocks(chunks, cuts, base_margins, len(longest), lane) for lane in range(lanes)]
-        blocks = _cached(context.union(copies), checkpoint=True)
+        if all(training.partitions == 1 for training in sets.values()):
+            grown = in_parallel(spark, lambda model: _grow_in_place(blocks, models[model]), range(len(models)))
+            trees = {(index, model): grown[model][index] for index in sets for model in grown}
+        else:
+            trees = _SharedPasses(blocks, sets, models).grow(layouts)
     finally:
-        chunks.unpersist()
-    slabs = {index: _slabs(cuts[index], lanes) for index in sets}
-    search = _SplitSearch(slabs, lanes, max(each.partitions for each in sets.values()))
-    has_long_blocks = first.values // width // first.partitions >= LONG_BLOCK_ROWS
-    _grow(blocks, growers, search, PASSES_PER_LONG_UPDATE if has_long_blocks else PASSES_PER_CHECKPOINT)
-
-    fitted = {}
-    for (index, model), grower in growers.items():
-        trees = [with_real_thresholds(tree, cuts[index]) for tree in grower.finished]
+        blocks.unpersist()
+
+    fitted, families = {}, list(longest)
+    for (index, model), on_bins in trees.items():
+        own, base_margin = [with_real_thresholds(tree, cuts[index]) for tree in on_bins], layouts[index]["base_margin"]
         for learner in learners:
-            if _family(learner) == list(longest)[model]:
-                fitted[index, learner] = BoostedModel(base_margins[index], learner.depth, trees[: learner.trees])
+            if replace(learner, trees=1) == families[model]:
+                fitted[index, learner] = BoostedModel(base_margin, learner.depth, own[: learner.trees])
     return fitted
 
 
-def _family(learner: BoostedTrees) -> BoostedTrees:
-    return replace(learner, trees=1)
-
-
-def _lanes(sets: Collection[TrainingSet], n_models: int, cores: int) -> int:
-    """How many tasks share the features of each partition: several, if cores are idle and there is work for them."""
-    partitions = sum(training.partitions for training in sets)
-    tasks = min(cores, n_models * sum(training.values for training in sets) // MIN_LANE_VALUES)
-    return max(1, min(tasks // partitions, *[training.width for training in sets]))
-
-
-def _prior_log_odds(training: TrainingSet) -> float:
-    return float(quantised(math.log(training.class_sizes[1] / training.class_sizes[0])))
-
-
-def _cached(blocks: RDD, checkpoint: bool) -> RDD:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint:
-        blocks.checkpoint()
-    blocks.count()
-    return blocks
-
+def _layout(training: TrainingSet, cuts: Sequence[np.ndarray]) -> dict:
+    """What all blocks of a set have in common: the prior log odds, and where each feature's bins start."""
+    return {
+        "base_margin": float(quantised(math.log(training.class_sizes[1] / training.class_sizes[0]))),
+        "bin_offsets": np.cumsum([0, *[len(feature_cuts) + 1 for feature_cuts in cuts]]),
+    }
 
-def _chunks(index: int, training: TrainingSet) -> RDD:
-    """A training set's number with the arrays of each Arrow batch of its rows."""
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, tags, copies = (column.to_numpy() for column in batch.columns[:3])
-            values = batch["features"].flatten().to_numpy().reshape(len(batch), -1).T
-            chunk = {"key": keys.view(np.uint64), "tag": tags, "copies": copies, "values": values}
-            yield pa.record_batch({"chunk": [pickle.dumps(chunk)]})
+def _checkpointed(rows: RDD) -> RDD:
+    rows.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    rows.count()
+    return rows
 
-    rows = training.rows.select(F.xxhash64("uid", "features").alias("key"), "tag", "copies", "features")
-    return rows.mapInArrow(pack, "chunk binary").rdd.map(lambda row: (index, pickle.loads(row.chunk)))
 
+def _binned_blocks(chunks: RDD, cuts: Mapping[int, list], layouts: Mapping[int, dict]) -> RDD:
+    """One block per partition, with a byte per feature for its bin."""
 
-def _find_cuts(chunks: RDD, bins: int) -> dict[int, list[np.ndarray]]:
-    """Per training set and feature, the values that cut all rows into at most ``bins`` bins of about equal weight."""
-
-    def summarise(numbered: tuple[int, dict]) -> Iterator[tuple]:
-        index, chunk = numbered
-        for feature, values in enumerate(chunk["values"]):
-            yield (index, feature), summarise_values(values, chunk["copies"], SUMMARY_SIZE)
-
-    def merge(one: tuple, other: tuple) -> tuple:
-        return summarise_values(*np.hstack([one, other]), SUMMARY_SIZE)
-
-    def to_cuts(summary: tuple) -> np.ndarray:
-        bin_tops = summarise_values(*summary, bins)[0][:-1]
-        next_values = summary[0][np.searchsorted(summary[0], bin_tops) + 1]
-        return (bin_tops + next_values) / 2
-
-    found = chunks.flatMap(summarise).reduceByKey(merge, chunks.getNumPartitions()).mapValues(to_cuts).collectAsMap()
-    cuts = defaultdict(list)
-    for index, feature in sorted(found):
-        cuts[index].append(found[index, feature])
-    return dict(cuts)
-
-
-def _binned_blocks(chunks: RDD, cuts: dict, base_margins: dict[int, float], n_models: int, lane: int) -> RDD:
-    """One block per partition, with bin numbers for values and a margin per model and row."""
-
-    def to_block(partition: Iterable[tuple[int, dict]]) -> Iterator[dict]:
+    def to_block(partition: Iterable[dict]) -> Iterator[dict]:
         parts = []
-        for index, chunk in partition:
-            columns = zip(cuts[index], chunk.pop("values"), strict=True)
-            parts.append(chunk | {"bins": np.array([np.searchsorted(*column) for column in columns], np.uint8)})
+        for chunk in partition:
+            index = chunk.pop("set")
+            columns = zip(cuts[index], chunk.pop("values").T, strict=True)
+            parts.append(chunk | {"bins": np.stack([np.searchsorted(*each).astype(np.uint8) for each in columns], 1)})
         if parts:
-            block = {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
-            margins = np.full((n_models, len(block["tag"])), base_margins[index])
-            padding = bytes(max(0, MIN_BLOCK_BYTES - block["bins"].nbytes))
-            yield block | {"set": index, "lane": lane, "margins": margins, "padding": padding}
+            block = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+            yield block | layouts[index] | {"set": index}
 
     return chunks.mapPartitions(to_block)
 
 
-def _slabs(cuts: list[np.ndarray], lanes: int) -> dict[int, np.ndarray]:
-    bin_counts = np.array([len(feature_cuts) + 1 for feature_cuts in cuts])
-    runs = np.array_split(np.arange(len(cuts)), lanes * math.ceil(len(cuts) / lanes / MAX_SLAB_FEATURES))
-    return {int(run[0]): bin_counts[run] for run in runs}
+def _grow_in_place(blocks: RDD, settings: SimpleNamespace) -> dict[int, list[np.ndarray]]:
+    return blocks.map(lambda block: (block["set"], grow_on_block(block, settings))).collectAsMap()
+
 
+class _SharedPasses:
+    """Grows all models on sets of many blocks. Each block is cached beside its rows' margins under every model."""
 
-class _SplitSearch:
-    """One pass over all rows, which finds the best split of every open leaf of every model."""
+    def __init__(self, blocks: RDD, sets: Mapping[int, TrainingSet], models: Sequence[SimpleNamespace]):
+        self.blocks, self.sets, self.models, self.passes = blocks, sets, models, 0
+        self.trees: dict[Fit, list] = {(index, model): [] for index in sets for model in range(len(models))}
+        self.applied = dict.fromkeys(self.trees, 0)
+        self.state = blocks.map(lambda block: (block, np.full((len(models), len(block["tag"])), block["base_margin"])))
 
-    def __init__(self, slabs: dict[int, dict], lanes: int, partitions_per_set: int):
-        self.slabs = slabs
-        self.lanes = lanes
-        self.partitions_per_set = partitions_per_set
+    def grow(self, layouts: Mapping[int, dict]) -> dict[Fit, list[np.ndarray]]:
+        """The trees of every set and model."""
+        solvers = {
+            (index, model): grow_trees(trees, self.models[model], layouts[index]["bin_offsets"])
+            for (index, model), trees in self.trees.items()
+        }
+        try:
+            solve_together(solvers, self._histograms)
+        finally:
+            self.state.unpersist()
+        return self.trees
 
-    def run(self, blocks: RDD, requests: dict) -> dict[Fit, np.ndarray]:
-        """``best_splits`` over all features, for each requested fit."""
-        slabs, lanes = self.slabs, self.lanes
+    def _histograms(self, requests: dict[Fit, SimpleNamespace]) -> dict[Fit, np.ndarray]:
+        self.passes += 1
+        if self.passes % PASSES_PER_CHECKPOINT == 0:
+            self._checkpoint_margins()
+        recent = self._recent_trees()
 
-        def measure(block: dict) -> Iterator[tuple]:
-            own_slabs = dict(list(slabs[block["set"]].items())[block["lane"] :: lanes])
+        def measure(state: tuple[dict, np.ndarray]) -> Iterator[tuple[Fit, np.ndarray]]:
+            block, margins = state
             for fit, request in requests.items():
                 if fit[0] == block["set"]:
-                    yield from (((fit, slab), sums) for slab, sums in leaf_histograms(block, request, own_slabs))
-
-        def choose(keyed: tuple) -> tuple:
-            (fit, slab), histogram = keyed
-            return (fit, slab), best_splits(histogram, requests[fit], slab, slabs[fit[0]][slab])
-
-        n_keys = sum(len(slabs[index]) for index, _ in requests)
-        found = _add_up(blocks.flatMap(measure), n_keys, self.partitions_per_set).map(choose).collectAsMap()
-
-        best = {}
-        for fit in requests:
-            per_slab = np.stack([found[fit, slab] for slab in slabs[fit[0]]])
-            best[fit] = np.take_along_axis(per_slab, per_slab[:, :1].argmax(axis=0, keepdims=True), axis=0)[0]
-        return best
-
-
-def _add_up(histograms: RDD, n_keys: int, parts_per_key: int) -> RDD:
-    """Sum the histograms of each key, in as many levels as keep every reducer's input small."""
-    while parts_per_key > 1:
-        parts_per_key = math.ceil(parts_per_key / HISTOGRAMS_PER_SUM)
-
-        def salted(partition: int, pairs: Iterable[tuple], groups: int = parts_per_key) -> Iterator[tuple]:
-            return (((key, partition % groups), histogram) for key, histogram in pairs)
-
-        reducers = min(histograms.getNumPartitions(), n_keys * parts_per_key)
-        sums = histograms.mapPartitionsWithIndex(salted).reduceByKey(add, reducers)
-        histograms = sums.map(lambda pair: (pair[0][0], pair[1]))
-    return histograms
-
-
-def _grow(blocks: RDD, growers: dict[Fit, TreeGrower], search: _SplitSearch, passes_per_update: int) -> None:
-    passes = 0
-    try:
-        while active := {fit: grower for fit, grower in growers.items() if grower.active}:
-            if passes and passes % passes_per_update == 0:
-                outdated = blocks
-                blocks = _cached(_with_new_trees(blocks, active), checkpoint=passes % PASSES_PER_CHECKPOINT == 0)
-                outdated.unpersist()
-            splits = search.run(blocks, {fit: grower.request(model=fit[1]) for fit, grower in active.items()})
-            for fit, grower in active.items():
-                grower.grow(splits[fit])
-            passes += 1
-    finally:
-        blocks.unpersist()
-
-
-def _with_new_trees(blocks: RDD, growers: dict[Fit, TreeGrower]) -> RDD:
-    """Add the trees finished since the last update to the stored margins."""
-    additions = {fit: (grower.unapplied(), grower.settings.depth) for fit, grower in growers.items()}
-    for grower in growers.values():
-        grower.applied = len(grower.finished)
-
-    def advance(block: dict) -> dict:
-        margins = block["margins"].copy()
-        for (index, model), (trees, depth) in additions.items():
-            if index == block["set"]:
-                margins[model] += sum_leaves(trees, block["bins"], depth)
-        return block | {"margins": margins}
-
-    return blocks.map(advance)
+                    trees, depth = recent[fit]
+                    yield fit, leaf_histogram(block, margins[fit[1]] + sum_leaves(trees, block["bins"], depth), request)
+
+        return add_up(self.state.flatMap(measure), len(requests), self.sets)
+
+    def _recent_trees(self) -> dict[Fit, tuple]:
+        """Per fit, the trees that the stored margins do not include yet, and their depth."""
+        return {
+            fit: (concatenated(trees[self.applied[fit] :]), self.models[fit[1]].depth)
+            for fit, trees in self.trees.items()
+        }
+
+    def _checkpoint_margins(self) -> None:
+        recent = self._recent_trees()
+
+        def advance(state: tuple[dict, np.ndarray]) -> np.ndarray:
+            block, margins = state
+            own = [recent[block["set"], model] for model in range(len(margins))]
+            return margins + [sum_leaves(trees, block["bins"], depth) for trees, depth in own]
+
+        margins = _checkpointed(self.state.map(advance)).unpersist()
+        self.state.unpersist()
+        self.state = self.blocks.zip(margins).persist(StorageLevel.MEMORY_AND_DISK)
+        self.applied = {fit: len(trees) for fit, trees in self.trees.items()}

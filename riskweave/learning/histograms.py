@@ -1,12 +1,12 @@
 """The arithmetic that boosting tasks do on their own block of rows.
 
-A *block* is a dict of arrays with one column per row. *Trees* are a pair of a node array and the
+A *block* is a dict of arrays with one entry per row. *Trees* are a pair of a node array and the
 positions of the roots in it. A node's right child follows its left one; a leaf is its own left child.
-*Slabs* are runs of features, given as the bins of each feature by the number of the run's first one.
+A *histogram* has the shape (sum, leaf, bin), with the bins of all features one after another.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,13 +17,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NODE = np.dtype([("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("value", "f8"), ("gain", "f8")])
 
-# Gradients and leaf values are multiples of this. Their sums are then exact, in whatever order they are added.
+# Gradients and leaf values are multiples of this. Sums of up to 2^27 of them are exact, in whatever order.
 PRECISION = 2.0**-26
 
 # What a histogram sums per bin.
 GRADIENT, CURVATURE, ROWS = range(3)
 
-_ROUTED_CELLS = 2**16
+_CELLS_AT_ONCE = 2**16
 
 
 def quantised(numbers: np.ndarray | float) -> np.ndarray:
@@ -31,36 +31,32 @@ def quantised(numbers: np.ndarray | float) -> np.ndarray:
     return np.rint(numbers / PRECISION) * PRECISION
 
 
-def summarise_values(values: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` of the sorted distinct values, each with the weight since the one before it."""
-    values, positions = np.unique(values, return_inverse=True)
-    weights = np.bincount(positions, weights)
-    if len(values) <= size:
-        return values, weights
-    # A dominant value, such as the one for "missing", must not use up the places of the others.
-    spacing = np.minimum(weights, weights.sum() / size).cumsum()
-    kept = np.unique(np.searchsorted(spacing, np.linspace(0, spacing[-1], size + 1)[1:]))
-    return values[kept], np.diff(weights.cumsum()[kept], prepend=0)
+def concatenated(trees: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Separate node arrays as one, with the positions of their roots."""
+    sizes = np.array([len(tree) for tree in trees], np.intp)
+    roots = np.cumsum(sizes) - sizes
+    nodes = np.frombuffer(bytearray().join(trees), NODE)
+    nodes["left"] += np.repeat(roots, sizes)
+    return nodes, roots
 
 
-def route(trees: tuple[np.ndarray, np.ndarray], columns: np.ndarray, depth: int) -> np.ndarray:
-    """The node that each row reaches in each tree, as a trees by rows array."""
+def route(trees: tuple[np.ndarray, np.ndarray], rows: np.ndarray, depth: int) -> np.ndarray:
+    """The node that each row of features reaches in each tree, as a trees by rows array."""
     nodes, roots = trees
-    n_rows = columns.shape[1]
-    starts, left = nodes["feature"].astype(np.intp) * n_rows, nodes["left"].astype(np.intp)
-    thresholds, cells, rows = np.ascontiguousarray(nodes["threshold"]), columns.ravel(), np.arange(n_rows)
-    reached = np.repeat(roots[:, None], n_rows, axis=1)
+    features, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
+    thresholds, cells, starts = nodes["threshold"].copy(), rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+    reached = np.repeat(roots[:, None], len(rows), axis=1)
     for _ in range(depth):
-        reached = left[reached] + (cells[starts[reached] + rows] > thresholds[reached])
+        reached = left[reached] + (cells[starts + features[reached]] > thresholds[reached])
     return reached
 
 
-def sum_leaves(trees: tuple[np.ndarray, np.ndarray], columns: np.ndarray, depth: int) -> np.ndarray:
+def sum_leaves(trees: tuple[np.ndarray, np.ndarray], rows: np.ndarray, depth: int) -> np.ndarray:
     """Each row's leaf values, summed over the trees."""
-    values, step = np.ascontiguousarray(trees[0]["value"]), _ROUTED_CELLS // (len(trees[1]) + 1) + 1
-    sums = np.zeros(columns.shape[1])
+    values, step = trees[0]["value"].copy(), _CELLS_AT_ONCE // (len(trees[1]) + 1) + 1
+    sums = np.zeros(len(rows))
     for start in range(0, len(sums), step):
-        sums[start : start + step] = values[route(trees, columns[:, start : start + step], depth)].sum(axis=0)
+        sums[start : start + step] = values[route(trees, rows[start : start + step], depth)].sum(axis=0)
     return sums
 
 
@@ -69,94 +65,23 @@ def probability(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
-def leaf_histograms(block: dict, request: SimpleNamespace, slabs: dict) -> Iterator[tuple[int, np.ndarray]]:
-    """Per slab of features, the block's three sums for every bin and every leaf of the growing trees."""
-    slots, n_older, membership = _row_slots(block, request)
-    amounts, n_slots = np.tile(_row_amounts(block, request), len(slots)), n_older + 1 + len(membership)
-    for first_feature, bin_counts in slabs.items():
-        ends = np.cumsum(bin_counts) * n_slots
-        sums = np.empty((3, ends[-1]))
-        for bins, start, end in zip(block["bins"][first_feature:], [0, *ends.tolist()], ends.tolist(), strict=False):
-            cells = (bins * np.intp(n_slots) + slots).ravel()
-            sums[:, start:end] = [np.bincount(cells, amount, end - start) for amount in amounts]
-        sums = sums.reshape(3, -1, n_slots)
-        yield first_feature, np.dstack([sums[:, :, :n_older], sums[:, :, n_older + 1 :] @ membership])
-
-
-def _row_amounts(block: dict, request: SimpleNamespace) -> np.ndarray:
-    """Each row's gradient, curvature and count under the trees finished so far."""
-    recent = sum_leaves(request.unapplied, block["bins"], request.settings.depth)
-    predicted = probability(block["margins"][request.model] + recent)
-    amounts = np.stack([block["tag"] - predicted, predicted * (1 - predicted), np.ones_like(predicted)])
-    return quantised(amounts) * block["copies"]
-
-
-def _row_slots(block: dict, request: SimpleNamespace) -> tuple[np.ndarray, int, np.ndarray]:
-    """Where each row is counted, how many slots are plain leaves, and which leaves the shared slots add to.
-
-    A row counts in its leaf of each older tree, or in a spare slot if that tree did not sample it.
-    The three youngest trees have so few leaves that one slot per combination of them serves all three.
-    """
-    (nodes, roots), settings = request.growing, request.settings
-    leaves_before = np.cumsum(np.append(False, nodes["left"] == np.arange(len(nodes))))
-    n_older, n_leaves = leaves_before[roots[-3:][0]], leaves_before[-1]
-    leaves = leaves_before[route(request.growing, block["bins"], settings.depth - 1)]
-    if settings.row_share < 1:
-        leaves[_uniform(block["key"], request.tree_numbers, settings.seed) >= settings.row_share] = n_leaves
-
-    young, shape = leaves[-3:] - n_older, [n_leaves - n_older + 1] * len(roots[-3:])
-    combination = np.ravel_multi_index(young, shape)
-    occurs = np.bincount(combination) > 0
-    members = np.array(np.unravel_index(np.flatnonzero(occurs), shape))
-    membership = (members[:, :, None] == np.arange(n_leaves - n_older)).any(axis=0).astype(float)
-    return np.vstack([np.minimum(leaves[:-3], n_older), n_older + occurs.cumsum()[combination]]), n_older, membership
-
-
-def _uniform(keys: np.ndarray, tree_numbers: np.ndarray, seed: int) -> np.ndarray:
-    """A repeatable draw from [0, 1) per tree and row: multiply-shift hashing of the row's key."""
-    multipliers = [np.random.default_rng([seed, number]).integers(2**64, dtype=np.uint64) for number in tree_numbers]
-    return ((np.array(multipliers)[:, None] | np.uint64(1)) * keys) / 2.0**64
-
-
-def _shrunk(gradient: np.ndarray, l1: float) -> np.ndarray:
-    return gradient - np.clip(gradient, -l1, l1) if l1 else gradient
-
-
-def leaf_step(sums: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
-    """The Newton step of the penalised log loss."""
-    return _shrunk(sums[GRADIENT], settings.l1) / np.maximum(sums[CURVATURE] + settings.l2, PRECISION)
-
-
-def split_gain(left: np.ndarray, whole: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
-    """How much better two leaves fit than one; 0 for a split that the settings forbid."""
-
-    def fit(sums: np.ndarray) -> np.ndarray:
-        mass = sums[CURVATURE if settings.second_order else ROWS] + settings.l2
-        return _shrunk(sums[GRADIENT], settings.l1) ** 2 / np.maximum(mass, PRECISION)
-
-    right, before = whole - left, fit(whole)
-    gain = fit(left) + fit(right) - before
-    allowed = (gain > settings.min_gain + 1e-12 * before) & (whole[ROWS] >= settings.min_split)
-    allowed &= np.minimum(left[ROWS], right[ROWS]) >= settings.min_leaf
-    if settings.min_child_weight:
-        allowed &= np.minimum(left[CURVATURE], right[CURVATURE]) >= settings.min_child_weight
-    return gain * allowed
-
-
-def best_splits(
-    histogram: np.ndarray, request: SimpleNamespace, first_feature: int, bin_counts: np.ndarray
-) -> np.ndarray:
-    """Per leaf, a column of: gain, feature and bin of its best split in a slab, the left sums, and its own sums."""
-    features = np.repeat(np.arange(len(bin_counts)), bin_counts)
-    starts = np.cumsum(bin_counts) - bin_counts
-    whole = histogram[:, : bin_counts[0]].sum(axis=1, keepdims=True)
-    # Every feature's bins add up to the whole leaf, so taking that off restarts the running sum.
-    restarting = histogram.copy()
-    restarting[:, starts[1:]] -= whole
-    left = restarting.cumsum(axis=1)
-    gains = split_gain(left, whole, request.settings)
-    if request.open_features is not None:
-        gains *= request.open_features[first_feature + features]
-    best, leaves = gains.argmax(axis=0), np.arange(gains.shape[1])
-    split = [gains[best, leaves], first_feature + features[best], best - starts[features[best]]]
-    return np.vstack([*split, left[:, best, leaves], whole[:, 0]])
+def leaf_histogram(block: dict, margins: np.ndarray, request: SimpleNamespace) -> np.ndarray:
+    """The block's histogram for the requested leaves of a growing tree, over the rows that this tree samples."""
+    reached = route((request.tree, np.zeros(1, np.intp)), block["bins"], request.level)[0]
+    if request.row_share < 1:
+        # Multiply-shift hashing of the row's key is a repeatable draw for this tree.
+        reached[block["key"] * request.row_draw / 2.0**64 >= request.row_share] = -1
+    predicted = probability(margins)
+    amounts = quantised(np.stack([block["tag"] - predicted, predicted * (1 - predicted), np.ones_like(predicted)]))
+    amounts *= block["copies"]
+
+    first_bins, n_bins = block["bin_offsets"][:-1], block["bin_offsets"][-1]
+    histogram, step = np.zeros((3, len(request.leaves), n_bins)), max(_CELLS_AT_ONCE, 4 * n_bins) // len(first_bins)
+    for slot, leaf in enumerate(request.leaves):
+        members = np.flatnonzero(reached == leaf)
+        for start in range(0, len(members), step):
+            rows = members[start : start + step]
+            cells = (block["bins"][rows] + first_bins).ravel()
+            for sums, amount in zip(histogram[:, slot], amounts[:, rows], strict=True):
+                sums += np.bincount(cells, amount.repeat(len(first_bins)), n_bins)
+    return histogram

@@ -1,27 +1,21 @@
-"""Logistic regression on unscaled features, trained by MLlib."""
+"""Logistic regression on unscaled features: by Newton steps under an L2 penalty, and by MLlib under an L1 penalty."""
 
-from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.literals import array_literal
+from riskweave.learning.newton import Objective, newton_paths
 from riskweave.learning.training_set import TrainingSet
 from riskweave.operators.folds import balanced_weight
 from riskweave.sources.files import read_document, write_document
 
-# Rotating the features pays with at least this many rows for each, and needs a square matrix of them.
-MIN_ROWS_PER_ROTATED_FEATURE = 10
-MAX_ROTATED_FEATURES = 1024
-# The penalty pins the weight of an axis whose variance is below this share of the penalty's strength.
-NEGLIGIBLE_VARIANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -45,6 +39,10 @@ class LinearModel:
         log_odds = F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term)
         return rows.withColumn(output, 1 / (1 + F.exp(-log_odds)))
 
+    def strengths(self, width: int) -> np.ndarray:
+        """Each feature's absolute weight."""
+        return np.abs(self.weights[:width])
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -54,79 +52,54 @@ class Logistic:
     penalty: str = "l2"
     class_weight: str = "none"
     iterations: int = 100
-    tolerance: float = 1e-6
+    tolerance: float = 1e-10
 
     def __post_init__(self) -> None:
         if self.penalty not in ("l1", "l2") or self.class_weight not in ("none", "balanced") or self.c <= 0:
             raise ValueError("penalty must be l1 or l2, class_weight none or balanced, and c positive")
 
+    def objective(self, training: TrainingSet) -> Objective:
+        """What the L2 model minimises on rows of both classes."""
+        sizes = training.class_sizes
+        weights = [sum(sizes.values()) / (2 * sizes[tag]) if self.class_weight == "balanced" else 1 for tag in (0, 1)]
+        return Objective((self.c * weights[0], self.c * weights[1]), self.iterations, self.tolerance)
+
     def fit(self, training: TrainingSet) -> LinearModel:
         """Train on rows of both classes."""
-        n_rows = sum(training.class_sizes.values())
+        return fit_ridge({0: training}, [self])[0, self] if self.penalty == "l2" else self._fit_lasso(training)
+
+    def _fit_lasso(self, training: TrainingSet) -> LinearModel:
         estimator = LogisticRegression(
             labelCol="tag",
             weightCol="weight",
             family="binomial",
             # MLlib averages the loss, and balanced weights keep the total weight unchanged.
-            regParam=1 / (self.c * n_rows),
-            elasticNetParam=float(self.penalty == "l1"),
+            regParam=1 / (self.c * sum(training.class_sizes.values())),
+            elasticNetParam=1.0,
             standardization=False,
             maxIter=self.iterations,
             tol=self.tolerance,
         )
+        weight = F.col("copies") * (balanced_weight(training.class_sizes) if self.class_weight == "balanced" else 1.0)
         vectors = array_to_vector(F.col("features")).alias("features")
-        rows = training.rows.select("tag", vectors, self._row_weight(training).alias("weight"))
-        if self.penalty == "l2" and training.width <= min(MAX_ROTATED_FEATURES, n_rows / MIN_ROWS_PER_ROTATED_FEATURE):
-            return _fit_rotated(estimator, rows, training.width)
-        return _fit(estimator, rows)
-
-    def refine(self, training: TrainingSet, model: LinearModel, steps: int = 2) -> LinearModel:
-        """Take a converged L2 model of a few features to full precision.
-
-        MLlib stops when the loss no longer changes in double precision, which leaves about seven correct
-        digits. Each Newton step looks at the gradient instead and doubles them, in one aggregation.
-        """
-        penalty = np.diag([1 / self.c] * training.width + [0.0])
-        for _ in range(steps):
-            scored = model.score(training.rows).withColumn("weight", self._row_weight(training))
-            gradient, curvature = _loss_derivatives(scored, training.width)
-            terms = np.array([*model.weights, model.intercept])
-            *weights, intercept = (terms - np.linalg.solve(curvature + penalty, gradient + penalty @ terms)).tolist()
-            model = LinearModel(weights, intercept)
-        return model
-
-    def _row_weight(self, training: TrainingSet) -> Column:
-        return F.col("copies") * (balanced_weight(training.class_sizes) if self.class_weight == "balanced" else 1.0)
-
-
-def _fit(estimator: LogisticRegression, rows: DataFrame) -> LinearModel:
-    fitted = estimator.fit(rows)
-    return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
+        fitted = estimator.fit(training.rows.select("tag", vectors, weight.alias("weight")))
+        return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def _fit_rotated(estimator: LogisticRegression, rows: DataFrame, width: int) -> LinearModel:
-    """Fit along the principal axes, and turn the weights back.
+def fit_ridge(sets: Mapping[int, TrainingSet], learners: Sequence[Logistic]) -> dict[tuple[int, Logistic], LinearModel]:
+    """Fit L2 learners to training sets that have both classes, in shared passes.
 
-    A rotation does not change the L2 penalty, so the minimum is the same. But the features are
-    strongly correlated and the axes are not, so it is reached in tens of passes, not a thousand.
+    Learners that differ only in ``iterations`` share the steps of the most patient among them.
     """
-    rotation = PCA(k=width, inputCol="features", outputCol="axes").fit(rows)
-    rotated = rotation.transform(rows).drop("features")
-    threshold = NEGLIGIBLE_VARIANCE * estimator.getRegParam()
-    kept = VarianceThresholdSelector(featuresCol="axes", outputCol="features", varianceThreshold=threshold).fit(rotated)
-    if not kept.selectedFeatures:
-        return _fit(estimator, rows)
-    model = _fit(estimator, kept.transform(rotated))
-    return LinearModel((rotation.pc.toArray()[:, kept.selectedFeatures] @ model.weights).tolist(), model.intercept)
-
-
-def _loss_derivatives(scored: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    terms = [*[F.col("features")[index] for index in range(width)], F.lit(1.0)]
-    slope, bend = F.expr("weight * (score - tag)"), F.expr("weight * score * (1 - score)")
-    sums = scored.agg(
-        *[F.sum(slope * term) for term in terms],
-        *[F.sum(bend * one * other) for one, other in combinations_with_replacement(terms, 2)],
-    ).first()
-    upper = np.zeros((len(terms), len(terms)))
-    upper[np.triu_indices(len(terms))] = sums[len(terms) :]
-    return np.array(sums[: len(terms)]), upper + np.triu(upper, 1).T
+    longest = {replace(each, iterations=1): each for each in sorted(learners, key=lambda learner: learner.iterations)}
+    numbers = {family: number for number, family in enumerate(longest)}
+    paths = newton_paths(
+        sets, {(index, numbers[family]): longest[family].objective(sets[index]) for index in sets for family in longest}
+    )
+
+    def model(index: int, learner: Logistic) -> LinearModel:
+        path = paths[index, numbers[replace(learner, iterations=1)]]
+        *weights, intercept = path[: learner.iterations + 1][-1].tolist()
+        return LinearModel(weights, intercept)
+
+    return {(index, learner): model(index, learner) for index in sets for learner in learners}

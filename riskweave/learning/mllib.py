@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.learning.training_set import TrainingSet
+from riskweave.operators.sampling import numbered_copies
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "tag", "weightCol": "copies", "probabilityCol": "_probability"}
 
@@ -34,6 +36,13 @@ class MllibModel:
         predicted = self.fitted.transform(_with_vectors(rows))
         return predicted.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias(output))
 
+    def strengths(self, width: int) -> np.ndarray:
+        """Each feature's decrease in impurity in a tree model, or its absolute weight in a linear one."""
+        for measure in ("featureImportances", "coefficients"):
+            if hasattr(self.fitted, measure):
+                return np.abs(getattr(self.fitted, measure).toArray()[:width])
+        raise ValueError(f"{type(self.fitted).__name__} does not rate its features")
+
 
 @dataclass(frozen=True)
 class MllibClassifier:
@@ -42,9 +51,10 @@ class MllibClassifier:
     estimator: Estimator
 
     def fit(self, training: TrainingSet) -> MllibModel:
-        """Train on rows of both classes. A classifier without row weights sees each distinct row once."""
+        """Train on rows of both classes. A classifier without row weights is given every copy of a row."""
         columns = {param: _COLUMNS[param.name] for param in self.estimator.params if param.name in _COLUMNS}
-        return MllibModel(self.estimator.fit(_with_vectors(training.rows), columns))
+        rows = training.rows if hasattr(self.estimator, "setWeightCol") else numbered_copies(training.rows)
+        return MllibModel(self.estimator.fit(_with_vectors(rows), columns))
 
 
 @dataclass(frozen=True)

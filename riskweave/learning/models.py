@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.concurrency import in_parallel, run_together
 from riskweave.features.matrix import FeatureMatrix
 from riskweave.learning.boosting import fit_boosted
-from riskweave.learning.logistic import LinearModel, Logistic
+from riskweave.learning.logistic import LinearModel, Logistic, fit_ridge
 from riskweave.learning.mllib import Forest, MllibClassifier, MllibModel
 from riskweave.learning.training_set import TrainingSet
 from riskweave.learning.trees import BoostedModel, BoostedTrees
@@ -34,16 +34,20 @@ def fit_models(matrices: Sequence[FeatureMatrix], learners: Mapping[str, Learner
     teachable = {index: training for index, training in sets.items() if len(training.class_sizes) == 2}
     distinct = list(dict.fromkeys(learners.values())) if teachable else []
     boosted = [learner for learner in distinct if isinstance(learner, BoostedTrees)]
+    ridge = [learner for learner in distinct if isinstance(learner, Logistic) and learner.penalty == "l2"]
 
     def fit_boosted_together() -> dict[tuple[int, Learner], Model]:
         teams = [[learner for learner in boosted if learner.bins == bins] for bins in {each.bins for each in boosted}]
         return {fit: model for team in teams for fit, model in fit_boosted(teachable, team).items()}
 
+    def fit_ridge_together() -> dict[tuple[int, Learner], Model]:
+        return fit_ridge(teachable, ridge) if ridge else {}
+
     def fit_others() -> dict[tuple[int, Learner], Model]:
-        fits = [(index, learner) for learner in distinct if learner not in boosted for index in teachable]
+        fits = [(index, learner) for learner in distinct if learner not in boosted + ridge for index in teachable]
         return in_parallel(spark, lambda fit: fit[1].fit(teachable[fit[0]]), fits)
 
-    fitted = ChainMap(*run_together(spark, fit_boosted_together, fit_others))
+    fitted = ChainMap(*run_together(spark, fit_boosted_together, fit_ridge_together, fit_others))
     return [
         {name: fitted[index, each] if index in teachable else _constant(training) for name, each in learners.items()}
         for index, training in sets.items()

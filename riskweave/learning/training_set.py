@@ -16,12 +16,12 @@ MAX_PARTITION_VALUES = 2**25
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` has ``uid, tag, features`` and ``copies``, the number of equal rows that each stands for.
+    """``stored_rows`` has ``uid, tag, features`` and ``copies``, the number of equal rows that each stands for.
 
     ``width`` counts the features, ``values`` the numbers in all rows, and ``class_sizes`` the copies under each tag.
     """
 
-    rows: DataFrame
+    stored_rows: DataFrame
     width: int
     values: int
     partitions: int
@@ -39,11 +39,14 @@ class TrainingSet:
         class_sizes = {row.tag: row.size for row in classes}
         return cls(rows.select("uid", "tag", "copies", "features"), len(matrix.names), values, 1, class_sizes).spread()
 
-    def spread(self, work_per_value: int = 1) -> Self:
+    @property
+    def rows(self) -> DataFrame:
         """The rows in even partitions, in an order that does not depend on how they were stored."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, self.values * work_per_value // MIN_PARTITION_VALUES)
-        partitions = max(1, busy_cores, math.ceil(self.values / MAX_PARTITION_VALUES))
         row_hash = F.xxhash64("uid", "features")
-        rows = self.rows.repartition(partitions, row_hash).sortWithinPartitions(row_hash)
-        return replace(self, rows=rows, partitions=partitions)
+        return self.stored_rows.repartition(self.partitions, row_hash).sortWithinPartitions(row_hash)
+
+    def spread(self, work_per_value: int = 1) -> Self:
+        """The same set with as many partitions as its size and the work in a pass call for."""
+        cores = self.stored_rows.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, self.values * work_per_value // MIN_PARTITION_VALUES)
+        return replace(self, partitions=max(1, busy_cores, math.ceil(self.values / MAX_PARTITION_VALUES)))

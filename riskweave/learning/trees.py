@@ -1,9 +1,7 @@
-"""Boosted trees: their settings, how they grow from the splits that Spark finds, and the fitted model."""
+"""Boosted trees: their settings and the fitted model."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from types import SimpleNamespace
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -11,28 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.learning.histograms import NODE, leaf_step, probability, quantised, split_gain, sum_leaves
+from riskweave.learning.growth import FEATURES_PER_SPLIT
+from riskweave.learning.histograms import NODE, concatenated, probability, sum_leaves
 from riskweave.sources.files import read_document, write_document
 
-# How many of n features one split may choose from.
-FEATURES_PER_SPLIT = {"all": lambda n: n, "sqrt": math.sqrt, "log2": math.log2}
-
-# A leaf of a few confidently wrong rows has almost no curvature; this keeps its step sane.
-MAX_LEAF_STEP = 10.0
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with log loss.
+    """Gradient-boosted trees with log loss. Each tree fits the gradients under all trees before it.
 
     Splits reduce the squared error of the gradients or, with ``second_order``, the penalised
     second-order estimate of the loss. ``min_split`` and ``min_leaf`` count rows, and
     ``min_child_weight`` sums curvature. ``row_share`` and ``feature_share`` are drawn per tree,
     ``features`` per split. ``l1`` and ``l2`` penalise leaf values.
-
-    With ``overlap``, a tree is started before those ahead of it are finished, which takes one pass
-    over the data per tree instead of one per level. Its upper splits are then chosen on gradients
-    a few trees old; its leaf values, gains and pruning always use current ones.
     """
 
     trees: int = 100
@@ -49,7 +38,6 @@ class BoostedTrees:
     l1: float = 0.0
     l2: float = 0.0
     bins: int = 64
-    overlap: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -83,136 +71,24 @@ class BoostedModel:
 
     def score(self, rows: DataFrame, output: str = "score") -> DataFrame:
         """Add the probability of tag 1 for each row's ``features``."""
-        trees, depth, base_margin = _concatenated(self.trees), self.depth, self.base_margin
+        trees, depth, base_margin = concatenated(self.trees), self.depth, self.base_margin
 
         @F.arrow_udf("double")
         def boosted_probability(features: pa.Array) -> pa.Array:
-            columns = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1).T
-            return pa.array(probability(base_margin + sum_leaves(trees, columns, depth)))
+            values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+            return pa.array(probability(base_margin + sum_leaves(trees, values, depth)))
 
         return rows.withColumn(output, boosted_probability("features"))
 
-    def split_gains(self, width: int) -> np.ndarray:
+    def strengths(self, width: int) -> np.ndarray:
         """The total gain of each feature's splits."""
-        nodes, _ = _concatenated(self.trees)
+        nodes, _ = concatenated(self.trees)
         return np.bincount(nodes["feature"], nodes["gain"], width)
 
 
-class TreeGrower:
-    """One model in training: it asks for the best splits of its open leaves, and grows by the answers."""
-
-    def __init__(self, settings: BoostedTrees, width: int):
-        self.settings = SimpleNamespace(**asdict(settings))
-        self.width = width
-        self.finished: list[np.ndarray] = []
-        self.applied = 0
-        self._growing: list[np.ndarray] = []
-        self._levels: list[int] = []
-
-    @property
-    def active(self) -> bool:
-        """Whether trees are still missing."""
-        return len(self.finished) < self.settings.trees
-
-    def unapplied(self) -> tuple[np.ndarray, np.ndarray]:
-        """The finished trees that the rows' stored margins do not include yet."""
-        return _concatenated(self.finished[self.applied :])
-
-    def request(self, model: int) -> SimpleNamespace:
-        """Start a tree if one is due, and describe what the next pass has to measure."""
-        started = len(self.finished) + len(self._growing)
-        if started < self.settings.trees and (self.settings.overlap or not self._growing):
-            self._growing.append(_leaves(0, 1))
-            self._levels.append(0)
-        return SimpleNamespace(
-            model=model,
-            settings=self.settings,
-            unapplied=self.unapplied(),
-            growing=_concatenated(self._growing),
-            tree_numbers=len(self.finished) + np.arange(len(self._growing)),
-            open_features=self._open_features(),
-        )
-
-    def grow(self, splits: np.ndarray) -> None:
-        """Split the leaves by their columns of ``best_splits``, and finish the oldest tree once it is deep enough."""
-        leaf_counts = [_is_leaf(tree).sum() for tree in self._growing]
-        answers = np.split(splits, np.cumsum(leaf_counts)[:-1], axis=1)
-        grown = [_split_leaves(tree, answer) for tree, answer in zip(self._growing, answers, strict=True)]
-        self._growing = [tree for tree, _ in grown]
-        self._levels = [level + 1 for level in self._levels]
-        if self._levels[0] == self.settings.depth:
-            del self._growing[0], self._levels[0]
-            self.finished.append(self._finish(*grown[0]))
-
-    def _finish(self, tree: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Set gains and values from the leaves' current sums, and prune the splits that no longer pay."""
-        inner = np.flatnonzero(~_is_leaf(tree))
-        left = tree["left"][inner]
-        for _ in range(self.settings.depth):
-            sums[:, inner] = sums[:, left] + sums[:, left + 1]
-        tree["gain"][inner] = split_gain(sums[:, left], sums[:, inner], self.settings)
-        steps = np.clip(leaf_step(sums, self.settings), -MAX_LEAF_STEP, MAX_LEAF_STEP)
-        tree["value"] = quantised(self.settings.rate * steps)
-
-        useful = tree["gain"] > 0
-        for _ in range(self.settings.depth):
-            useful[inner] |= useful[left] | useful[left + 1]
-        tree["left"][~useful], tree["threshold"][~useful] = np.flatnonzero(~useful), np.inf
-        return tree
-
-    def _open_features(self) -> np.ndarray | None:
-        """Which features each open leaf may split on, as a features by leaves array; ``None`` for all."""
-        settings = self.settings
-        if settings.features == "all" and settings.feature_share == 1:
-            return None
-        per_tree = max(1, int(settings.feature_share * self.width))
-        per_split = max(1, int(FEATURES_PER_SPLIT[settings.features](per_tree)))
-        masks = []
-        for number, (tree, level) in enumerate(zip(self._growing, self._levels, strict=True), len(self.finished)):
-            drawn = np.random.default_rng([settings.seed, number, 1]).permutation(self.width)[:per_tree]
-            choice = np.tile(np.arange(per_tree)[:, None] < per_split, _is_leaf(tree).sum())
-            if per_split < per_tree:
-                choice = np.random.default_rng([settings.seed, number, 2, level]).permuted(choice, axis=0)
-            masks.append(np.zeros((self.width, choice.shape[1]), bool))
-            masks[-1][drawn] = choice
-        return np.hstack(masks)
-
-
 def with_real_thresholds(tree: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     """A tree that was grown on bin numbers, rewritten to test feature values."""
     rewritten = tree.copy()
-    for index in np.flatnonzero(~_is_leaf(tree)):
+    for index in np.flatnonzero(tree["left"] != np.arange(len(tree))):
         rewritten["threshold"][index] = cuts[tree["feature"][index]][int(tree["threshold"][index])]
     return rewritten
-
-
-def _leaves(first: int, number: int) -> np.ndarray:
-    nodes = np.zeros(number, NODE)
-    nodes["left"], nodes["threshold"] = first + np.arange(number), np.inf
-    return nodes
-
-
-def _is_leaf(nodes: np.ndarray) -> np.ndarray:
-    return nodes["left"] == np.arange(len(nodes))
-
-
-def _split_leaves(tree: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tree with every gainful split made, and the sums of each of its leaves."""
-    (gain, feature, bin_number), left_sums, leaf_sums = splits[:3], splits[3:6], splits[6:]
-    leaves, chosen = np.flatnonzero(_is_leaf(tree)), gain > 0
-    parents, children = leaves[chosen], len(tree) + 2 * np.arange(chosen.sum())
-    grown = np.concatenate([tree, _leaves(len(tree), 2 * len(parents))])
-    grown["feature"][parents], grown["threshold"][parents] = feature[chosen], bin_number[chosen]
-    grown["left"][parents] = children
-    sums = np.zeros((3, len(grown)))
-    sums[:, leaves] = leaf_sums
-    sums[:, children], sums[:, children + 1] = left_sums[:, chosen], (leaf_sums - left_sums)[:, chosen]
-    return grown, sums
-
-
-def _concatenated(trees: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.array([len(tree) for tree in trees], np.intp)
-    roots = np.cumsum(sizes) - sizes
-    nodes = np.frombuffer(bytearray().join(trees), NODE)
-    nodes["left"] += np.repeat(roots, sizes)
-    return nodes, roots

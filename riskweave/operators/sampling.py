@@ -22,7 +22,7 @@ def sample_rows(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     population = rows.count()
     if population <= size:
         return rows
-    tickets = _numbered_copies(rows).withColumn("_ticket", _ticket(rows.columns, seed))
+    tickets = numbered_copies(count_copies(rows)).withColumn("_ticket", _ticket(rows.columns, seed))
     # Only tickets that can plausibly win are ordered; the margin widens if it proves too small.
     margin = 6 * math.sqrt(size) + 20
     while True:
@@ -40,11 +40,12 @@ def _ticket(columns: list[str], seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.to_json(F.struct(*columns)), "_copy"), F.lit(_TICKET_RANGE))
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The rows with a ``_copy`` number; a very large group of copies is numbered in chunks, by many tasks."""
+def numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, with a ``_copy`` number; a very large group is numbered in chunks, by many tasks."""
     starts = F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_CHUNK)))
-    chunks, is_split = count_copies(rows).withColumn("_start", starts), F.col("copies") > COPIES_PER_CHUNK
+    chunks, is_split = counted.withColumn("_start", starts), F.col("copies") > COPIES_PER_CHUNK
     # A fixed number of partitions, because a chunk is too small in bytes for Spark to give it a task of its own.
-    spread = chunks.where(is_split).repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", "copies")
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.where(is_split).repartition(tasks, "_start", "copies")
     numbers = F.sequence("_start", F.least("copies", F.col("_start") + (COPIES_PER_CHUNK - 1)))
-    return chunks.where(~is_split).union(spread).select(*rows.columns, F.explode(numbers).alias("_copy"))
+    return chunks.where(~is_split).union(spread).withColumn("_copy", F.explode(numbers)).drop("_start", "copies")

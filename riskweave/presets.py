@@ -74,7 +74,7 @@ BEHAVIOUR_LEARNERS = {
 
 # Tuned settings for the count features.
 COUNT_LEARNERS = {
-    "logistic": Logistic(c=3, class_weight="balanced", iterations=100),
+    "logistic": Logistic(c=3, class_weight="balanced", iterations=1000),
     "boosted": replace(PLAIN_TREES, trees=1000, rate=0.3, depth=5, min_split=6),
     "subsampled": replace(
         REGULARISED_TREES,
@@ -89,6 +89,9 @@ COUNT_LEARNERS = {
     ),
 }
 
+# The classifiers that can choose among the count features.
+SELECTORS = {"boosted": PLAIN_TREES, "forest": Forest(trees=100), "logistic": COUNT_LEARNERS["logistic"]}
+
 # Learners for single events.
 EVENT_LEARNERS = {"boosted": REGULARISED_TREES, "forest": Forest()}
 

@@ -1,23 +1,26 @@
 """The learners, on matrices that the tests build."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, FMClassifier, GBTClassifier
 from pyspark.sql import functions as F
 
 from riskweave.features.matrix import FeatureMatrix
-from riskweave.learning import boosting, training_set
-from riskweave.learning.histograms import summarise_values
+from riskweave.learning import boosting, newton, passes, training_set
+from riskweave.learning.binning import find_cuts
+from riskweave.learning.histograms import concatenated, probability, sum_leaves
 from riskweave.learning.logistic import Logistic
 from riskweave.learning.mllib import Forest, MllibClassifier
-from riskweave.learning.models import Scorer, fit_model, fit_models
+from riskweave.learning.models import Scorer, fit_model, fit_models, with_settings
 from riskweave.learning.selection import feature_importances, important_features
 from riskweave.learning.trees import BoostedTrees
 from riskweave.learning.tuning import SearchSpace, search_each_setting, winners
 from riskweave.learning.validation import cross_fit, validation_metrics
 from riskweave.operators.folds import assign_folds
+from riskweave.presets import BEHAVIOUR_LEARNERS, SEARCH_SPACES
 from tests import brute_force
 from tests.support import assert_same_rows, spark_settings
 
@@ -54,9 +57,9 @@ def matrix(spark):
     return as_matrix(spark, *planted(900))
 
 
-def test_boosting_without_overlap_equals_exhaustive_search(spark):
+def test_boosting_equals_exhaustive_search(spark):
     values, tags = planted(400, width=5)
-    plain = BoostedTrees(trees=10, rate=0.3, overlap=False, min_leaf=12)
+    plain = BoostedTrees(trees=10, rate=0.3, min_leaf=12)
     learners = {
         "plain": plain,
         "shorter": replace(plain, trees=4),
@@ -70,7 +73,26 @@ def test_boosting_without_overlap_equals_exhaustive_search(spark):
         assert scores(model, labelled) == pytest.approx(expected, abs=1e-6), name
 
 
-def test_overlapping_trees_keep_their_limits_and_take_exact_steps(spark):
+@pytest.mark.slow
+def test_the_standard_trees_and_every_searched_candidate_equal_exhaustive_search(spark):
+    draw = np.random.default_rng(3)
+    values = draw.integers(0, 3, (1500, 3)).astype(float)
+    tags = (values[:, 0] * values[:, 1] - values[:, 2] + draw.normal(0, 4, 1500) > 0).astype(int)
+    learners = {"standard": BEHAVIOUR_LEARNERS["boosted"]} | {
+        f"{model} {setting} {candidate}": with_settings(SEARCH_SPACES[model].base, {setting: candidate})
+        for model in ("boosted", "subsampled")
+        for setting, candidates in SEARCH_SPACES[model].candidates.items()
+        for candidate in candidates
+        if setting not in ("features", "row_share", "feature_share")
+    }
+    expected = {learner: brute_force.boosted_probabilities(values, tags, learner) for learner in set(learners.values())}
+    for name, model in fit_models([as_matrix(spark, values, tags)], learners)[0].items():
+        found = probability(model.base_margin + sum_leaves(concatenated(model.trees), values, model.depth))
+        assert len(model.trees) == learners[name].trees
+        assert found == pytest.approx(expected[learners[name]], abs=1e-4), name
+
+
+def test_trees_keep_their_limits_and_take_exact_steps(spark):
     values, tags = planted(400, width=5)
     learner = BoostedTrees(trees=30, rate=0.2, depth=5, min_leaf=7)
     model = fit_model(as_matrix(spark, values, tags), learner)
@@ -91,46 +113,54 @@ def test_overlapping_trees_keep_their_limits_and_take_exact_steps(spark):
         margins += tree["value"][reached]
 
 
-def test_merged_summaries_give_even_bins_beside_a_dominant_value():
+def test_bins_are_even_beside_a_dominant_value_and_few_values_get_one_each(spark):
     draw = np.random.default_rng(0)
-    values = np.where(draw.random(200_000) < 0.8, -1, draw.lognormal(size=200_000))
-    summaries = [summarise_values(part, np.ones(len(part)), 1024) for part in np.split(values, 20)]
-    bin_tops, weights = summarise_values(*np.hstack(summaries), 64)
-    sizes = np.bincount(np.searchsorted(bin_tops, values))
-    assert weights.sum() == len(values) and sizes[0] == (values == -1).sum()
+    spread = np.where(draw.random(20_000) < 0.8, -1, draw.lognormal(size=20_000))
+    values = np.column_stack([spread, np.minimum(np.arange(20_000), 3)])
+    cuts, few = find_cuts({0: training_set.TrainingSet.of(as_matrix(spark, values, np.arange(20_000) % 2))}, 64)[0]
+    sizes = np.bincount(np.searchsorted(cuts, spread))
     assert 55 <= len(sizes) <= 64 and sizes[1:].max() < 1.1 * sizes[1:].mean()
+    assert sizes[0] == (spread == -1).sum() and few.tolist() == [0.5, 1.5, 2.5]
 
 
-def test_boosting_is_the_same_on_many_partitions(spark, matrix, monkeypatch):
-    learner = replace(SAMPLING, trees=8, features="sqrt")
-    expected = scores(fit_model(matrix, learner), matrix)
-    monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 4000)
-    monkeypatch.setattr(boosting, "MAX_SLAB_FEATURES", 3)
-    monkeypatch.setattr(boosting, "HISTOGRAMS_PER_SUM", 3)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
-    assert training_set.TrainingSet.of(matrix).partitions == 5
-    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
+def test_boosting_on_continuous_features_is_the_same_on_any_partitions_and_batches(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    values = draw.normal(size=(12_000, 4))
+    continuous = as_matrix(spark, values, (values[:, 0] * values[:, 1] + draw.normal(size=12_000) > 0.5).astype(int))
+    learners = {"sampled": replace(SAMPLING, trees=4, depth=3, features="sqrt"), "plain": BoostedTrees(trees=3)}
+    expected = fit_models([continuous], learners)[0]
+    monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 10_000)
+    monkeypatch.setattr(passes, "PARTS_PER_SUM", 3)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    assert training_set.TrainingSet.of(continuous).partitions == 5
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
+        for name, model in fit_models([continuous], learners)[0].items():
+            assert scores(model, continuous).tolist() == scores(expected[name], continuous).tolist()
 
 
-def test_boosting_is_the_same_when_tasks_share_the_features(matrix, monkeypatch):
-    learner = replace(SAMPLING, trees=8)
+def test_boosting_survives_losing_its_cached_rows(matrix, monkeypatch):
+    learner = BoostedTrees(trees=4)
     expected = scores(fit_model(matrix, learner), matrix)
-    monkeypatch.setattr(boosting, "MIN_LANE_VALUES", 6000)
-    assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
+    measure = boosting._SharedPasses._histograms
 
+    def forget_and_measure(self, requests):
+        self.blocks.unpersist(True)
+        self.state.unpersist(True)
+        return measure(self, requests)
 
-def test_boosting_survives_losing_its_cached_rows(matrix, monkeypatch):
-    learner = BoostedTrees(trees=6)
-    expected = scores(fit_model(matrix, learner), matrix)
-    cached = boosting._cached
-    monkeypatch.setattr(boosting, "_cached", lambda blocks, checkpoint: cached(blocks, checkpoint).unpersist(True))
-    monkeypatch.setattr(boosting, "LONG_BLOCK_ROWS", 100)
-    monkeypatch.setattr(boosting, "PASSES_PER_LONG_UPDATE", 2)
+    monkeypatch.setattr(boosting._SharedPasses, "_histograms", forget_and_measure)
+    monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 9000)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
     assert scores(fit_model(matrix, learner), matrix).tolist() == expected.tolist()
 
 
+def test_a_classifier_without_weights_sees_every_copy(spark):
+    rows, schema = [(1, 1, 9, [0.0]), (2, 0, 1, [0.0])], "uid bigint, tag int, copies int, features array<double>"
+    weighted = FeatureMatrix(spark.createDataFrame(rows, schema), ["f"])
+    model = fit_model(weighted, MllibClassifier(FMClassifier(solver="gd", stepSize=6, maxIter=25)))
+    assert scores(model, weighted) == pytest.approx(0.9, abs=0.02)
+
+
 @pytest.mark.parametrize("learner", [BoostedTrees(trees=5, min_leaf=9), Logistic(class_weight="balanced", tolerance=0)])
 def test_copies_weigh_like_repeated_rows(matrix, learner):
     weighted = matrix.rows.withColumn("copies", F.col("uid") % 3 + 1)
@@ -161,6 +191,19 @@ def test_logistic_regression_reaches_the_minimum_on_correlated_features(spark, n
     assert [*model.weights, model.intercept] == pytest.approx(brute_force.logistic_minimum(values, tags, 3), abs=1e-4)
 
 
+def test_logistic_fits_share_their_passes_and_do_not_depend_on_partitions(matrix, monkeypatch):
+    learners = {f"{c} {limit}": Logistic(c, iterations=limit) for c in (0.01, 1, 10) for limit in (2, 100, 1000)}
+    folds = [matrix.where(f"fold <> {fold}") for fold in range(3)]
+    alone = fit_model(folds[1], learners["10 2"]), fit_model(folds[1], learners["10 100"])
+    monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 5000)
+    monkeypatch.setattr(newton, "add_up", counted := mock.Mock(wraps=newton.add_up))
+    together = fit_models(folds, learners)[1]
+    assert counted.call_count < 15
+    assert together["10 100"] == together["10 1000"] != together["10 2"]
+    for model, expected in zip((together["10 2"], together["10 100"]), alone, strict=True):
+        assert model.weights == pytest.approx(expected.weights, abs=1e-9)
+
+
 @pytest.mark.parametrize("name", ["logistic", "lasso", "boosted", "forest"])
 def test_constant_features_predict_the_class_ratio(spark, name):
     constant = as_matrix(spark, np.full((100, 3), -1.0), np.arange(100) % 2)
@@ -182,8 +225,9 @@ def test_rows_without_both_classes_give_a_constant(spark, matrix, out_dir, condi
     assert set(scores(Scorer.load(spark, out_dir).model, matrix)) == {expected}
 
 
-def test_selection_keeps_the_planted_features(matrix):
-    importances = feature_importances(matrix, BoostedTrees(trees=30))
+@pytest.mark.parametrize("learner", [BoostedTrees(trees=30), LEARNERS["forest"], LEARNERS["lasso"], Logistic(c=0.01)])
+def test_selection_keeps_the_planted_features(matrix, learner):
+    importances = feature_importances(matrix, learner)
     assert important_features(importances) == ["f0", "f1"]
     assert sum(importances.values()) == pytest.approx(1) and importances["f19"] == 0
 
