@@ -28,8 +28,11 @@ OPTION_HELP = {
     "file_names": "tables that have another name in the input folder, as TABLE=FILE",
     "folds": "the number of validation folds",
     "learner": "boosted or forest",
+    "models": "any of logistic, boosted and subsampled",
+    "models_dir": "the models folder of an earlier run, to score without training",
     "run_id": "the run's name in the run log; by default derived from the inputs and settings",
     "search": "also search each model setting and report the winners",
+    "selectors": "any of boosted, forest and logistic",
     "single_file": "write each submission as one file",
     "weights": "target false-positive rates with their weights, as RATE=WEIGHT",
 }

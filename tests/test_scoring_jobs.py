@@ -1,14 +1,23 @@
 """The modelling jobs at their full settings, checked by held-out accuracy and by what they write."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from riskweave.features.matrix import FeatureMatrix
-from riskweave.learning.models import Scorer
+from riskweave.learning.models import Scorer, fit_model
 from riskweave.plans.modelling.accounts import account_risk_scoring, count_feature_scoring, pair_feature_scoring
 from riskweave.plans.modelling.events import event_level_scoring, forest_event_scores
-from riskweave.plans.modelling.selection import count_feature_selection, feature_set_comparison, select_features
+from riskweave.plans.modelling.matrices import BehaviourMatrices, CountMatrices
+from riskweave.plans.modelling.review import score_with_reasons
+from riskweave.plans.modelling.selection import (
+    count_feature_selection,
+    feature_set_comparison,
+    select_features,
+    select_features_any_model,
+)
 from riskweave.plans.modelling.single_models import (
     EXPLAINED_ATTRIBUTES,
     boosted_scores,
@@ -16,8 +25,16 @@ from riskweave.plans.modelling.single_models import (
     logistic_scores,
     subsampled_boosted_scores,
 )
-from riskweave.plans.modelling.tuning import cross_validate_models, tune_boosted, tune_logistic, tune_subsampled_boosted
+from riskweave.plans.modelling.tuning import (
+    cross_validate_models,
+    evaluate_trained_models,
+    tune_boosted,
+    tune_logistic,
+    tune_subsampled_boosted,
+)
+from riskweave.presets import BEHAVIOUR_LEARNERS, COUNT_LEARNERS
 from riskweave.sources.files import read_document
+from riskweave.sources.inputs import Inputs
 from riskweave.sources.run_log import read_run_log
 from riskweave.sources.schemas import LOG_NAMES
 from riskweave.sources.submissions import read_submission
@@ -72,6 +89,17 @@ def test_logistic_coefficients_are_the_minimum(spark, request, folder):
     assert found == pytest.approx(dict(zip([*terms, "intercept"], expected, strict=True)), abs=1e-11)
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    ("matrices", "learners"), [(BehaviourMatrices, BEHAVIOUR_LEARNERS), (CountMatrices, COUNT_LEARNERS)]
+)
+def test_wide_logistic_models_reach_the_minimum(spark, medium_dir, matrices, learners):
+    labelled = matrices(Inputs(spark, medium_dir)).training().where("fold > 0")
+    model, rows = fit_model(labelled, learners["logistic"]), labelled.rows.toPandas()
+    expected = brute_force.logistic_minimum(np.stack(rows.features), rows.tag.to_numpy(), learners["logistic"].c)
+    assert [*model.weights, model.intercept] == pytest.approx(expected, abs=1e-5)
+
+
 def test_logistic_coefficients_are_null_without_both_classes(spark, empty_dir):
     assert [row.coefficient for row in logistic_coefficients(spark, empty_dir).collect()] == [None] * 6
 
@@ -194,6 +222,58 @@ def test_validation_metrics_follow_from_the_written_scores(spark, run):
     assert read_run_log(spark, out_dir).count() == 4
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("job", [evaluate_trained_models])
+def test_one_record_has_the_auc_of_scores_and_the_weighted_tpr_of_decisions(spark, tags, run):
+    rows, out_dir = run
+    records = {row.model: row for row in read_run_log(spark, out_dir).collect()}
+    assert sorted(records) == sorted(MODELS)
+    for model, own in rows.groupby("model"):
+        assert sorted(own.uid) == sorted(tags) and (own.fold == own.uid.map(brute_force.contiguous_folds(tags))).all()
+        aucs = [brute_force.roc_auc(fold.tag, fold.score) for _, fold in own.groupby("stratified_fold")]
+        tprs = [brute_force.weighted_tpr(fold[["uid", "tag", "decision"]].values) for _, fold in own.groupby("fold")]
+        assert [*set(own.roc_auc), records[model].roc_auc] == pytest.approx([np.mean(aucs)] * 2)
+        assert [*set(own.weighted_tpr), records[model].weighted_tpr] == pytest.approx([np.mean(tprs)] * 2)
+        assert np.mean(aucs) > (0.65 if model == "logistic" else 0.75)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("job", [select_features_any_model])
+def test_any_classifier_can_select(spark, run):
+    ranking, out_dir = run
+    assert set(ranking.selector) == {"forest", "logistic"}
+    for selector, own in ranking.groupby("selector"):
+        assert own.importance.min() >= 0 and own.importance.sum() == pytest.approx(1)
+        assert (own.selected == (own.importance >= own.importance.mean())).all()
+        assert 0 < len(read_document(spark, out_dir, f"{selector}_features")) == own.selected.sum() < len(own)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("job", [score_with_reasons])
+def test_reasons_are_differences_of_scores_and_need_no_labels(spark, medium_dir, tmp_path, run):
+    reasons, out_dir = run
+    scorers = {name: Scorer.load(spark, f"{out_dir}/models/{name}") for name in MODELS}
+    names = scorers["boosted"].features
+    medians = pd.DataFrame(brute_force.behaviour_features(medium_dir, "train").values()).median()
+    assert reasons.typical.tolist() == pytest.approx(reasons.feature.map(medians).tolist())
+    assert len(reasons) == len(names) * len(uids(medium_dir, "scoring_users")) and not reasons.isna().any(axis=None)
+    ordered = reasons.sort_values(["effect", "feature"], ascending=[False, True])
+    assert (ordered.groupby("uid").cumcount() + 1 == ordered.place).all()
+    assert (reasons.query("score > 0.5 and place == 1").effect > 0.01).mean() > 0.5
+
+    own = reasons[reasons.uid == ordered.uid.iloc[0]].set_index("feature").loc[names]
+    variants = [own.value.tolist(), *np.where(np.eye(len(names)), own.typical, own.value).tolist()]
+    matrix = FeatureMatrix(spark.createDataFrame(enumerate(variants), "uid bigint, features array<double>"), names)
+    for name, scorer in scorers.items():
+        actual, *varied = scorer.score(matrix).toPandas().sort_values("uid").score
+        assert own[f"{name}_effect"].tolist() == pytest.approx(actual - np.array(varied))
+
+    for table in ("operation_test", "transaction_test", "scoring_users"):
+        (tmp_path / f"{table}.parquet").symlink_to(Path(medium_dir, f"{table}.parquet"))
+    again = score_with_reasons(spark, str(tmp_path), models_dir=f"{out_dir}/models")
+    assert_same_rows(again, reasons.itertuples(index=False))
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("job", [feature_set_comparison])
 def test_every_feature_set_separates_the_classes(spark, run):
