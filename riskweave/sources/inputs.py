@@ -1,9 +1,9 @@
 """The input folder of a job: one Parquet table or one CSV source per declared table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -30,14 +30,20 @@ class Inputs:
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
 
-    def table(self, name: str) -> DataFrame:
-        """A table with its declared columns and types."""
-        path = self._path(name)
+    def table(self, name: str, only_files: Sequence[str] = ()) -> DataFrame:
+        """A table with its declared columns and types; with ``only_files``, just those of its ``files``."""
+        path, reader = self._path(name), self.spark.read
+        if only_files and files.is_folder(self.spark, path):
+            reader = reader.option("basePath", path)
+        sources = [files.escape_glob(each) for each in only_files] or [path]
         if not path.endswith(".csv"):
-            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).select(*TABLE_SCHEMAS[name].names)
-        text = self.spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-        _require_columns(name, text.columns)
-        return text.select(*[_typed(column) for column in TABLE_SCHEMAS[name]])
+            return reader.schema(TABLE_SCHEMAS[name]).parquet(*sources).select(*TABLE_SCHEMAS[name].names)
+        return _csv_text(reader, name, sources).select(*[_typed(column) for column in TABLE_SCHEMAS[name]])
+
+    def files(self, name: str) -> DataFrame:
+        """``path, size, changed`` for each file of a table, without opening any."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path(name))
+        return listing.selectExpr("path", "length AS size", "unix_millis(modificationTime) AS changed")
 
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream; files added to it arrive as later batches."""
@@ -91,7 +97,10 @@ class Inputs:
 
     def _check_columns(self, name: str) -> None:
         path = self._path(name)
-        stored = self.table(name) if path.endswith(".csv") else self.spark.read.parquet(path)
+        if path.endswith(".csv"):
+            _check_casts(name, _csv_text(self.spark.read, name, [path]))
+            return
+        stored = self.spark.read.parquet(path)
         _require_columns(name, stored.columns)
         found = {column.lower(): data_type for column, data_type in stored.dtypes}
         for column in TABLE_SCHEMAS[name]:
@@ -105,15 +114,38 @@ def _require_columns(name: str, present: Iterable[str]) -> None:
         raise InputError(f"{name}: missing column {', '.join(missing)}")
 
 
-def _typed(column: StructField) -> Column:
-    """Cast CSV text to the declared type, failing the job on a value that does not fit."""
+def _csv_text(reader: DataFrameReader, name: str, sources: list[str]) -> DataFrame:
+    text = reader.csv(sources, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    _require_columns(name, text.columns)
+    return text
+
+
+def _cast(column: StructField) -> tuple[Column, Column]:
+    """CSV text as the declared type, and the text itself where it does not fit."""
     text = without_null_words(F.col(column.name))
     if isinstance(column.dataType, IntegralType):
         # Tools without nullable integers export 102 as 102.0.
         text = F.regexp_replace(text, r"\.0*\z", "")
     value = text.try_cast(column.dataType)
-    complaint = F.concat(F.lit(f"column {column.name} is not {column.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(complaint)).otherwise(value).alias(column.name)
+    return value, F.when(value.isNull(), text)
+
+
+def _typed(column: StructField) -> Column:
+    """Cast CSV text to the declared type, failing the job on a value that does not fit."""
+    value, misfit = _cast(column)
+    complaint = F.concat(F.lit(f"column {column.name} is not {column.dataType.simpleString()}: "), misfit)
+    return F.when(misfit.isNotNull(), F.raise_error(complaint)).otherwise(value).alias(column.name)
+
+
+def _check_casts(name: str, text: DataFrame) -> None:
+    misfits = text.agg(*[F.count(_cast(column)[1]) for column in TABLE_SCHEMAS[name]]).first()
+    complaints = [
+        f"column {column.name} is not {column.dataType.simpleString()} in {n_rows} rows"
+        for column, n_rows in zip(TABLE_SCHEMAS[name], misfits, strict=True)
+        if n_rows
+    ]
+    if complaints:
+        raise InputError(f"{name}: {'; '.join(complaints)}")
 
 
 def _check_account_list(name: str, accounts: DataFrame) -> None:

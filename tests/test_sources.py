@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from riskweave.plans.profiling.values import log_exploration
 from riskweave.sources.deliveries import LoadedLog, list_files, read_lines
 from riskweave.sources.inputs import InputError, Inputs
 from riskweave.sources.run_log import read_run_log
+from riskweave.sources.schemas import TABLE_SCHEMAS
 from riskweave.sources.submissions import read_submission, submission_path
 from tests.support import (
     assert_matches_sql,
@@ -71,6 +73,14 @@ def test_a_bad_column_stops_the_check(spark, tmp_path, schema, complaint):
         input_coverage_check(spark, data_dir)
 
 
+def test_a_mistyped_csv_column_stops_the_check_even_if_the_report_does_not_use_it(spark, small_dir, tmp_path):
+    data_dir = write_csv_inputs(small_dir, tmp_path, {name: f"{name}.csv" for name in TABLE_SCHEMAS})
+    payments = tmp_path / "transaction_test.csv"
+    pd.read_csv(payments, dtype=str).assign(trans_amt="abc").to_csv(payments, index=False)
+    with pytest.raises(InputError, match="transaction_test: column trans_amt is not bigint"):
+        input_coverage_check(spark, data_dir)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     texts = {"long.csv": [f"line {number}" * (number % 3) for number in range(500)], "short + [odd] 100%.csv": ["only"]}
     for name, lines in texts.items():
