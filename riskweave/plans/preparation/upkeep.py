@@ -7,6 +7,7 @@ from riskweave.operators.cleaning import clean, exclude_accounts
 from riskweave.operators.incremental import LabelStore, SharingStore, ValueStatsStore
 from riskweave.presets import DEVICE_CODES, EXCLUDED_ACCOUNTS
 from riskweave.sources.inputs import Inputs
+from riskweave.sources.manifest import Manifest
 from riskweave.sources.schemas import attributes
 from riskweave.workspace import output_folder
 
@@ -38,13 +39,16 @@ def incremental_value_stats(spark: SparkSession, data_dir: str, out_dir: str | N
 def incremental_sharing_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the newest day of operations to stored sharing features, and return the rows that it changed.
 
-    A store that already holds the earlier days is kept; any of their events that it lacks are added first.
+    Only the files that are new since the last run are read. Their late events, of days before their newest,
+    are added first. Without new files nothing changes, and the last run's rows are returned again.
     """
-    events = exclude_accounts(Inputs(spark, data_dir).table("operation_train"), EXCLUDED_ACCOUNTS)
-    newest_day = events.agg(F.max("day")).first()[0] or 0
-    is_new = F.col("day").eqNullSafe(newest_day)
-    catch_up, newest = 2 * max(newest_day, 0), 2 * max(newest_day, 0) + 1
-    store = SharingStore(spark, output_folder(spark, out_dir), REFRESHED_ATTRIBUTES)
-    store.refresh(catch_up, events.where(~is_new))
-    store.refresh(newest, events.where(is_new))
-    return store.changes(newest)
+    out_dir = output_folder(spark, out_dir)
+    store = SharingStore(spark, out_dir, REFRESHED_ATTRIBUTES)
+    manifest = Manifest(Inputs(spark, data_dir), "operation_train", f"{out_dir}/sharing_deliveries")
+    last = manifest.record_new_files()
+    for delivery in range(store.features.next_batch() // 2, last + 1):
+        events = exclude_accounts(manifest.rows(delivery), EXCLUDED_ACCOUNTS)
+        is_newest = F.col("day").eqNullSafe(events.agg(F.max("day")).first()[0] or 0)
+        store.refresh(2 * delivery, events.where(~is_newest))
+        store.refresh(2 * delivery + 1, events.where(is_newest))
+    return store.changes(2 * last + 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from riskweave.operators.joins import lookup
 from riskweave.sources import files
 
 # A keyed table is written out whole at every multiple of this batch number.
@@ -24,11 +25,27 @@ class AppendTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._finished: list[int] | None = None
 
     def batches(self) -> list[int]:
-        """The finished batches in ascending order."""
-        folders = files.finished_folders(self.spark, self.path)
-        return sorted(int(name.removeprefix("batch=")) for name in folders if name.startswith("batch="))
+        """The finished batches in ascending order.
+
+        The folder is listed once. After that only the end of the list is checked, so a stream pays the
+        same for every batch however long it has run.
+        """
+        if self._finished is None:
+            folders = files.finished_folders(self.spark, self.path)
+            self._finished = sorted(int(name.removeprefix("batch=")) for name in folders if name.startswith("batch="))
+        finished = list(self._finished)
+        while finished and not self._is_finished(finished[-1]):
+            finished.pop()
+        while self._is_finished(following := finished[-1] + 1 if finished else 0):
+            finished.append(following)
+        self._finished = finished
+        return finished
+
+    def _is_finished(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
 
     def next_batch(self) -> int:
         """The number after the last finished batch."""
@@ -36,7 +53,9 @@ class AppendTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return a scan of it."""
-        return files.write_table(rows.select(*self.schema.names), self.path, f"batch={batch}", self.partition_by)
+        written = files.write_table(rows.select(*self.schema.names), self.path, f"batch={batch}", self.partition_by)
+        self._finished = sorted({*self.batches(), batch})
+        return written
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
@@ -79,13 +98,20 @@ class KeyedTable:
         return self.history.scan([batch]).select(*self.columns)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key, optionally as of before a batch and only for the keys in ``matching``."""
+        """The newest row of each key, optionally as of before a batch and only for the keys in ``matching``.
+
+        ``matching`` may have only some of the key columns, and must then be a stored table with one row for each.
+        """
         batches = self.history.batches_before(before)
         snapshot = max((batch for batch in batches if batch % SNAPSHOT_INTERVAL == 0), default=0)
         needed = [batch for batch in batches if batch >= snapshot]
         rows = self.history.scan(needed)
         if matching is not None:
-            rows = rows.join(matching.select(*self.keys).distinct(), self.keys, "left_semi")
+            on = [key for key in self.keys if key in matching.columns]
+            if on == self.keys:
+                rows = rows.join(matching.select(on).distinct(), on, "left_semi")
+            else:
+                rows = lookup(rows, matching.select(on), on, "left_semi")
         if len(needed) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -1,5 +1,8 @@
 """Stored tables under repeated, reordered and interrupted batches."""
 
+import os
+from unittest import mock
+
 import pytest
 
 from riskweave.operators.cleaning import exclude_accounts
@@ -10,7 +13,7 @@ from riskweave.plans.preparation.upkeep import (
     incremental_value_stats,
     label_upsert,
 )
-from riskweave.sources import versioned
+from riskweave.sources import files, versioned
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.versioned import KeyedTable
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, read_rows, stopping_at, write_tables
@@ -58,6 +61,40 @@ def test_refreshed_sharing_features_equal_a_rebuild(spark, small_dir, tmp_path,
     assert rebuilt.changes(1).isEmpty()
 
 
+def test_late_rows_reach_the_sharing_features_and_old_files_are_not_read_again(spark, tmp_path, out_dir):
+    def deliver(uid, day):
+        add_rows(tmp_path, "operation_train", [{"uid": uid, "day": day, "ip1": "shared"}])
+
+    def refresh():
+        incremental_sharing_refresh(spark, str(tmp_path), out_dir)
+        return SharingStore(spark, out_dir, REFRESHED_ATTRIBUTES).features.read()
+
+    deliver(1, day=4)
+    deliver(2, day=5)
+    assert_same_rows(refresh(), [(1, "ip1", 1, 2), (2, "ip1", 1, 2)])
+    # The delivered files are made unreadable for the test, keeping their size and time.
+    for path in (tmp_path / "operation_train.parquet").iterdir():
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    deliver(3, day=5)
+    with stopping_at("sharing_features", 3):
+        refresh()
+    deliver(4, day=1)
+    refreshed = refresh()
+    assert_same_rows(refreshed, [(uid, "ip1", 1, 4) for uid in (1, 2, 3, 4)])
+    assert set(refresh().inputFiles()) == set(refreshed.inputFiles())
+
+
+def test_a_table_lists_its_batches_only_once(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(files, "finished_folders", listing := mock.Mock(wraps=files.finished_folders))
+    table = KeyedTable(spark, out_dir, "id bigint", ["id"])
+    for batch in range(3):
+        table.upsert(table.next_batch(), spark.range(batch + 1))
+    assert table.read().count() == 3 and listing.call_count == 1
+
+
 def test_label_changes_may_come_in_any_order_and_repeat(spark, awkward_dir, out_dir):
     inputs, store = Inputs(spark, awkward_dir), LabelStore(spark, out_dir)
     changes = inputs.table("tag_changes")
