@@ -4,9 +4,10 @@ An account without events in a log has ``MISSING`` for all of that log's feature
 never have an attribute has 0 distinct values of it, and ``MISSING`` for how widely they are shared.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from riskweave.operators.usage import ANY_EVENT, BURST_ATTRIBUTES, SUMMARIES, di
 from riskweave.sources.schemas import LOG_NAMES, attributes
 from riskweave.workspace import materialize
 
-_SHARING_COLUMNS = [f"{statistic}_{summary}" for statistic in VALUE_STATISTICS for summary in SUMMARIES]
+SHARING_COLUMNS = [f"{statistic}_{summary}" for statistic in VALUE_STATISTICS for summary in SUMMARIES]
 _BURST_COLUMNS = [f"{unit}_frequency_{summary}" for unit in ("day", "hour") for summary in SUMMARIES]
 
 
@@ -87,27 +88,19 @@ class BehaviourFeatures:
 
         Values count as shared with every account of the log, listed or not.
         """
-        usages = in_parallel(accounts.sparkSession, lambda log: materialize(self.usage(log, logs[log])), LOG_NAMES)
-        return self.matrix_from_usage(usages, accounts)
 
-    def matrix_from_usage(self, usages: Mapping[str, DataFrame], accounts: DataFrame) -> FeatureMatrix:
-        """``matrix`` from each log's stored ``usage``. Every block is grouped by account, so they join in place."""
-        sharing = in_parallel(accounts.sparkSession, lambda log: self._sharing_block(log, usages[log]), LOG_NAMES)
-        first, *others = [*[self._activity_block(log, usages[log]) for log in LOG_NAMES], *sharing.values()]
-        return reduce(FeatureMatrix.extended, others, first.for_accounts(accounts)).select(self.names)
+        def blocks(log_name: str) -> list[FeatureMatrix]:
+            usage = materialize(self.usage(log_name, logs[log_name]))
+            summaries = sharing_features(usage.where(F.col("attribute").isin(self.attributes[log_name])))
+            return [self.activity_block(log_name, usage), self.sharing_block(log_name, summaries)]
 
-    def _own_names(self, log_name: str) -> list[str]:
-        return _standard_names(self.attributes[log_name]) + [extra.name for extra in self.extras[log_name]]
+        return self.assemble(list(chain(*in_parallel(accounts.sparkSession, blocks, LOG_NAMES).values())), accounts)
 
-    def _needed(self, log_name: str, wanted: set[str]) -> list[str]:
-        final = self._final_names[log_name]
-        return [
-            attribute
-            for attribute in self.attributes[log_name]
-            if any(final[f"{attribute}_{column}"] in wanted for column in ["nunique", *_SHARING_COLUMNS])
-        ]
+    def assemble(self, blocks: Sequence[FeatureMatrix], accounts: DataFrame) -> FeatureMatrix:
+        """The matrix from both blocks of each log. Every block is grouped by account, so they join in place."""
+        return reduce(FeatureMatrix.extended, blocks[1:], blocks[0].for_accounts(accounts)).select(self.names)
 
-    def _activity_block(self, log_name: str, usage: DataFrame) -> FeatureMatrix:
+    def activity_block(self, log_name: str, usage: DataFrame) -> FeatureMatrix:
         """The features that an account's own events decide."""
         table = usage.groupBy("uid").agg(
             *map(aggregates.distinct_count, self.attributes[log_name]),
@@ -117,13 +110,23 @@ class BehaviourFeatures:
         names = [self.name_of(log_name, name) for name in table.columns[1:]]
         return FeatureMatrix.from_columns(table.toDF("uid", *names), names)
 
-    def _sharing_block(self, log_name: str, usage: DataFrame) -> FeatureMatrix:
-        """The features that other accounts' events change too."""
+    def sharing_block(self, log_name: str, summaries: DataFrame) -> FeatureMatrix:
+        """The features that other accounts' events change too, from the log's ``sharing_features``."""
         own = self.attributes[log_name]
-        summaries = sharing_features(usage.where(F.col("attribute").isin(own)))
-        position = (F.array_position(array_literal(own, "string"), F.col("attribute")) - 1) * len(_SHARING_COLUMNS)
-        names = [self.name_of(log_name, f"{attribute}_{column}") for attribute in own for column in _SHARING_COLUMNS]
-        return FeatureMatrix.from_cells(summaries, position, _SHARING_COLUMNS, names)
+        position = (F.array_position(array_literal(own, "string"), F.col("attribute")) - 1) * len(SHARING_COLUMNS)
+        names = [self.name_of(log_name, f"{attribute}_{column}") for attribute in own for column in SHARING_COLUMNS]
+        return FeatureMatrix.from_cells(summaries, position, SHARING_COLUMNS, names)
+
+    def _own_names(self, log_name: str) -> list[str]:
+        return _standard_names(self.attributes[log_name]) + [extra.name for extra in self.extras[log_name]]
+
+    def _needed(self, log_name: str, wanted: set[str]) -> list[str]:
+        final = self._final_names[log_name]
+        return [
+            attribute
+            for attribute in self.attributes[log_name]
+            if any(final[f"{attribute}_{column}"] in wanted for column in ["nunique", *SHARING_COLUMNS])
+        ]
 
 
 def _standard_names(own_attributes: list[str]) -> list[str]:
