@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from riskweave.operators.joins import lookup, lookup_each
 from riskweave.operators.reshape import melt, union_all
 from riskweave.operators.sharing import VALUE_KEY
-from riskweave.workspace import materialize
+from riskweave.workspace import discard, materialize
+
+# A search merges this many levels into one table, which keeps its plan small however many hops it takes.
+LEVELS_PER_TABLE = 32
 
 
 def shared_value_links(logs: Iterable[DataFrame], attributes: Sequence[str]) -> DataFrame:
@@ -40,14 +43,16 @@ def connected_accounts(links: DataFrame) -> DataFrame:
         merged = materialize(_first_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         renamed = lookup_each(edges, [(merged.toDF(end, f"new_{end}"), end) for end in edges.columns], "inner")
-        edges = materialize(_simple_edges(renamed, "new_low", "new_high"))
+        finished, edges = edges, materialize(_simple_edges(renamed, "new_low", "new_high"))
+        discard(finished)
     if not merges:
         return edges.toDF("uid", "component")
 
     final = merges.pop()
     for merged in reversed(merges):
         followed = lookup(merged, final.toDF("target", "component"), ["target"])
-        final = materialize(followed.select("node", F.coalesce("component", "target").alias("target")))
+        finished, final = final, materialize(followed.select("node", F.coalesce("component", "target").alias("target")))
+        discard(finished, merged)
     return final.toDF("uid", "component")
 
 
@@ -69,17 +74,25 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def distances_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``uid, hops, nearest_uid`` for every account that a source reaches; the lowest of the nearest sources wins.
 
-    The search is breadth-first. Links run both ways, so an account next to the frontier can only
-    have been reached in the last two levels, and earlier ones are never read again.
+    The search is breadth-first. A value that the frontier reaches settles all its accounts, so its links
+    are dropped, and each hop works on fewer links than the one before.
     """
     links = materialize(links.select("uid", "value_id"))
-    levels = [materialize(sources.select("uid", F.lit(0).alias("hops"), F.col("uid").alias("nearest_uid")))]
-    nearest = F.min("nearest_uid").alias("nearest_uid")
+    frontier = materialize(sources.select("uid", F.lit(0).alias("hops"), F.col("uid").alias("nearest_uid")))
+    settled, nearest = [], F.min("nearest_uid").alias("nearest_uid")
+    stored, open_links = links, links
     for hops in count(1):
-        values = lookup(links, levels[-1], ["uid"], "inner").groupBy("value_id").agg(nearest)
-        neighbours = lookup(links, materialize(values), ["value_id"], "inner").groupBy("uid").agg(nearest)
-        unseen = neighbours.join(union_all(levels[-2:]), "uid", "left_anti")
-        level = materialize(unseen.select("uid", F.lit(hops).alias("hops"), "nearest_uid"))
-        if level.isEmpty():
-            return union_all(levels)
-        levels.append(level)
+        values = materialize(lookup(open_links, frontier, ["uid"], "inner").groupBy("value_id").agg(nearest))
+        finished, stored = stored, materialize(lookup(open_links, values, ["value_id"]))
+        discard(finished, values)
+        open_links = stored.where("nearest_uid IS NULL").drop("nearest_uid")
+        reached = stored.where("nearest_uid IS NOT NULL").groupBy("uid").agg(nearest).join(frontier, "uid", "left_anti")
+        settled.append(frontier)
+        frontier = materialize(reached.select("uid", F.lit(hops).alias("hops"), "nearest_uid"))
+        is_done = frontier.isEmpty()
+        if is_done or len(settled) >= LEVELS_PER_TABLE:
+            levels, settled = settled, [materialize(union_all(settled))]
+            discard(*levels)
+        if is_done:
+            discard(stored, frontier)
+            return settled[0]

@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.concurrency import run_together
-from riskweave.functions.literals import array_literal
-from riskweave.operators.blending import blend_for_ranking, pool_scores
+from riskweave.operators.blending import blend_for_ranking, pool_scores, score_sheets
 from riskweave.operators.ordering import rank_rows
 from riskweave.plans.evaluation.scores import account_scores
-from riskweave.sources.inputs import InputError, Inputs
+from riskweave.sources.inputs import Inputs
 from riskweave.sources.reports import write_report
 from riskweave.sources.submissions import write_model_submissions, write_submission
 from riskweave.workspace import materialize, output_folder
 
-# Every model gets a submission with all accounts, so a runaway list of names is an input error.
-MAX_MODELS = 10_000
-
 
 def blend_and_submit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
@@ -23,13 +19,8 @@ def blend_and_submit(
     """Average the models' scores, and submit each model and the blend for exactly the accounts to score."""
     accounts, out_dir = Inputs(spark, data_dir).accounts("test"), output_folder(spark, out_dir)
     scores = account_scores(Inputs(spark, data_dir))
-    models = [row.model for row in scores.select("model").distinct().take(MAX_MODELS + 1)]
-    if len(models) > MAX_MODELS:
-        raise InputError(f"prior_scores names more than {MAX_MODELS} models")
-    expected = accounts.withColumn("model", F.explode_outer(array_literal(models, "string")))
-    delivered = materialize(expected.join(scores, ["uid", "model"], "left"))
-
-    by_model, blend = delivered.dropna(subset="model"), pool_scores(delivered)
+    by_model = materialize(score_sheets(accounts, scores))
+    blend = materialize(pool_scores(accounts.join(scores, "uid", "left")))
     missed = by_model.groupBy("model").agg(F.count_if(F.col("score").isNull()).alias("n_missed"))
     run_together(
         spark,
