@@ -1,11 +1,15 @@
 """Joins that stay balanced when one account or value holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.sources import files
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SHARD = 500_000
 
@@ -15,13 +19,17 @@ MAX_HOT_KEYS = 100_000
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
-    """The most bytes that the session allows a broadcast table."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The most bytes that the session allows a broadcast table; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's files are within the broadcast threshold."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_threshold(table.sparkSession)
+    """Whether a stored table's files are within the broadcast threshold. Other tables fit only if they are empty."""
+    spark, paths = table.sparkSession, table.inputFiles()
+    threshold, sizes = broadcast_threshold(spark), (files.size_and_time(spark, unquote(path))[0] for path in paths)
+    return all(size <= threshold for size in accumulate(sizes, initial=0)) and (bool(paths) or table.isEmpty())
 
 
 def lookup(

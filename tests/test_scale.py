@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators import partitioning
-from riskweave.operators.joins import lookup, lookup_values, salted_join
+from riskweave.operators.joins import broadcast_threshold, fits_broadcast, lookup, lookup_values, salted_join
 from riskweave.operators.ordering import rank_rows, top_per_group
 from riskweave.operators.sharing import value_stats
 from riskweave.operators.usage import distinct_event_usage, value_usage
@@ -18,7 +18,7 @@ from riskweave.plans.profiling.values import most_shared_values
 from riskweave.sources.files import exists
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import attributes
-from riskweave.workspace import disposable_stages, materialize, shared_dir
+from riskweave.workspace import discard, disposable_stages, materialize, materialize_outcome, shared_dir
 from tests.support import assert_same_rows, physical_plan, spark_settings
 
 
@@ -101,6 +101,28 @@ def test_stages_lie_in_the_shared_folder_and_only_disposable_ones_are_removed(sp
     assert not any(exists(spark, path) for path in removed)
 
 
+def test_only_the_outcome_of_a_computation_stays_and_inputs_are_never_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(path := str(tmp_path / "given"))
+    given, stages = spark.read.parquet(path), []
+
+    def compute():
+        stage = materialize(given)
+        stages.extend(stage.inputFiles())
+        return stage
+
+    outcome = materialize_outcome(compute)
+    discard(given)
+    assert outcome.count() == given.count() == 3 and not any(exists(spark, stage) for stage in stages)
+
+
+@pytest.mark.parametrize(("setting", "n_bytes"), [("-1", -1), ("100b", 100), ("256k", 2**18), ("10MB", 10 * 2**20)])
+def test_broadcast_sizes_come_from_the_setting_and_the_files(spark, tmp_path, setting, n_bytes):
+    spark.range(3).write.parquet(path := str(tmp_path / "odd + name 100%"))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_threshold(spark) == n_bytes
+        assert fits_broadcast(spark.read.parquet(path)) == (n_bytes > 100) and not fits_broadcast(spark.range(3))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
