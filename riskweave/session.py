@@ -11,7 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Boosting checkpoints its rows many times and only needs the newest copy.
+    # Boosting checkpoints its margins many times and only needs the newest copy.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
