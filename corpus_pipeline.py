@@ -1,7 +1,12 @@
 """From raw documents to token ids for training.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the folder
-with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the documents' columns.
+with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the documents' columns,
+whatever they are, and an empty table stays empty.
+
+Texts of any length are read whole. Null and empty texts pass every stage and have no tokens. Null ids
+are allowed, and rank last wherever the first of several documents stays. Repeated rows with words are
+reduced to one by the near-duplicate stage.
 """
 
 from functools import partial
