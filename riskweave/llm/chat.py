@@ -46,6 +46,7 @@ def format_chats(
 
     A null text is empty, a null role is ``unknown``, and the rows without an id form one conversation.
     Repeated rows count once. Turns are ordered by number, nulls last, then by role and the text's MD5.
+    No turn is ever shortened, and an empty table gives an empty result.
     """
     turns = _turns(conversations)
     prefixes = materialize_outcome(lambda: _prefixes(turns, part_bytes))

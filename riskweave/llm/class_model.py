@@ -154,7 +154,8 @@ def score_likelihood(documents: DataFrame, model: ClassModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text, and ``base_score`` that under add-one unigrams,
     for comparison. ``n_known`` counts the tokens seen in training. A null or empty text is just the end
-    token. Ids are only passed through, so they may be null or repeated.
+    token. Ids are only passed through, so they may be null or repeated. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def score() -> DataFrame:

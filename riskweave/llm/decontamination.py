@@ -48,7 +48,9 @@ def flag_contamination(
     ``benchmark`` has the columns ``item_id, text``. Words are runs of letters and digits in lower case,
     so changes of punctuation and layout do not hide an item. A text with too few words for a shingle is
     one shingle, and matches only the same words. Null and wordless texts match nothing. Repeated items
-    count once, a null id is reported as such, and rows with equal id and text get the same result.
+    count once, a null id is reported as such, and rows with equal id and text get the same result. A
+    containment exactly at the threshold counts, and texts of any length are searched whole.
+    An empty table gives an empty result. Other columns stay, except those that a result replaces.
     """
     findings = _matches(documents, benchmark, settings)
     matches = F.coalesce("matches", F.array().cast(findings.schema["matches"].dataType))

@@ -110,6 +110,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read, all of it however long, and nothing is shuffled. A text that is null or has no
     letter gets ``und``, the score 0 and no map. Of languages that tie, the first in the alphabet wins.
+    Repeated rows each get their result, and ids play no part.
+    An empty table gives an empty result. Other columns stay, except those that a result replaces.
     """
     packed = pack(documents, pooled=apply_to_texts(model.pooled, "array<double>"), readable=_readable(model))
     languages, best, readable = F.lit(model.languages), F.array_max("pooled"), F.col("readable")

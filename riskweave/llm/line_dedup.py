@@ -23,7 +23,9 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     A span gives the ``first`` and ``last`` removed line, counted from 0. Lines compare without the white
     space at their ends. Blank lines belong to no window, and go only if they lie inside a removed one.
     Null texts, and texts with too few lines for a window, stay as they are. Documents without an id
-    come last, and rows with equal id and text are one document, so each gets the same result.
+    come last, and rows with equal id and text are one document, so each gets the same result. Different
+    texts with one id are ordered by their hash. Texts of any length are read whole.
+    An empty table gives an empty result. Other columns stay, except those that a result replaces.
     """
     if window_lines < 1:
         raise ValueError(f"window_lines must be at least 1, not {window_lines}")

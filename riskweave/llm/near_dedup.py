@@ -42,7 +42,9 @@ def find_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
     Links are confirmed on the whole sets, as 64-bit hashes. A group is all that links connect, its
     ``component_id`` is its lowest id, and that document is ``kept``. A null or wordless text is linked with
     nothing. A document without an id leads a group only if no member has one. Rows with equal id and text
-    get the same result, and of different texts with the lowest id, only one is kept.
+    get the same result, and of different texts with the lowest id, only one is kept. A similarity exactly
+    at the threshold links. Texts of any length are read whole, other columns are ignored, and an empty
+    table gives an empty result.
     """
     groups, leader = _groups(documents, settings), F.col("leader.doc_id").alias("component_id")
     return groups.select("document.doc_id", "n_shingles", leader, "group_size", "kept")

@@ -142,7 +142,11 @@ def bradley_terry_weights(differences: np.ndarray, penalty: float) -> np.ndarray
 
 
 def rank_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``strength``, from the whole text alone and without a shuffle. It is null for a text without words."""
+    """Add ``strength``, from the whole text alone, however long, and without a shuffle.
+
+    It is null for a null or wordless text. Repeated rows each get their result, and ids play no part.
+    An empty table gives an empty result. Other columns stay, except those that a result replaces.
+    """
     return documents.withColumn("strength", apply_to_texts(model.strengths, "double"))
 
 

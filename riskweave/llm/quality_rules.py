@@ -80,7 +80,8 @@ def apply_quality_rules(
     Words are the pieces between ASCII white space, and only lines with a word count. A duplicate line
     equals an earlier one. A repeated word lies in a window of eight words that occurs twice or more in
     the text. For a null or empty text every measure is 0. There is no shuffle and no user function, and
-    the work per text is near linear in its length.
+    the work per text is near linear in its length. Repeated rows each get their result, and ids play no part.
+    An empty table gives an empty result. Other columns stay, except those that a result replaces.
     """
     return with_fields(documents, compile_rules(F.col("text"), rules, stop_words))
 

@@ -127,6 +127,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a bounded sample of the documents that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
 
+    Null and other labels are ignored, repeated ones count once, and a text with both counts for both.
     Unless the sample has words of both classes, nothing is learnt and every text with words scores 0.5.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
@@ -164,7 +165,9 @@ def train_on(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``predicted``: 1 from the threshold on.
 
-    Only the text is read and nothing is shuffled. A text that is null or has no word scores 0.
+    Only the text is read, all of it however long, and nothing is shuffled. A text that is null or has no
+    word scores 0. Repeated rows each get their result, and ids play no part.
+    An empty table gives an empty result. Other columns stay, except those that a result replaces.
     """
     scored = documents.withColumn("score", apply_to_texts(model.score, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

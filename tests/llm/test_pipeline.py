@@ -4,6 +4,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from riskweave.llm.jobs import standard_codec
+from riskweave.workspace import materialize
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_keeps_own_columns,
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_corpus,
 )
+from tests.support import assert_same_rows
 
 FOOTER = "home page\nabout us\nall rights reserved"
 
@@ -51,5 +53,15 @@ def test_the_line_stage_keeps_all_columns_and_updates_the_length(spark):
     assert [row[:3] for row in kept] == [rows[0], (2, "é", 1), *rows[3:]]
 
 
+def test_odd_rows_and_clashing_columns_pass_every_stage(spark, tmp_path):
+    data_dir, docs = write_corpus(tmp_path), with_clashing_columns(table(spark, ODD_ROWS), "score", "kept", "matches")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        given, docs = docs, materialize(stage(spark, docs, data_dir))
+        assert docs.dtypes == given.dtypes
+    assert_keeps_own_columns(docs.collect())
+    assert_same_rows(docs.select("doc_id", "text"), set(ODD_ROWS))
+    assert corpus_pipeline.tokenize(spark, docs, data_dir).where("round_trip").count() == len(set(ODD_ROWS))
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
