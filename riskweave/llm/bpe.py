@@ -4,7 +4,7 @@ import json
 import re
 import sys
 from array import array
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -18,11 +18,15 @@ from tokenizers import Regex, normalizers
 
 from riskweave.llm.batches import binary_array, flat_bytes, group_offsets, offsets_of
 from riskweave.llm.documents import apply_to_texts
+from riskweave.operators.reshape import evaluated_once
 
-# A task remembers the tokens of this many words, each of at most this many characters.
-CACHED_WORDS = 500_000
+# A worker remembers the tokens of this many words, each of at most this many characters.
+CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD = 48
 
+# A queue entry is one integer, which compares faster than a pair: a merge's rank above its position.
+POSITION_BITS = 32
+
 NO_SYMBOL = -1
 LAST_BASIC_CHARACTER = 0xFFFF
 
@@ -33,16 +37,18 @@ UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """The bytes of each token, the token of each byte, and for each merge its rank and result."""
+    """The bytes of each token, the token of each byte, ``ranks[left][right]`` of each merge, and each rank's result.
+
+    ``ranks`` ends with an empty entry for ``NO_SYMBOL``.
+    """
 
     pieces: pa.Array
     byte_tokens: list[int]
-    ranks: dict[tuple[int, int], int]
+    ranks: list[dict[int, int]]
     merged_tokens: list[int]
     added_tokens: dict[str, int]
     word_pattern: str
     basic_word_pattern: str
-    cache: dict[str, bytes] = field(default_factory=dict, repr=False, compare=False)
 
     def merge(self, word: bytes) -> list[int]:
         """Apply the merges to one word, lowest rank first and leftmost among equals, in O(n log n).
@@ -50,29 +56,34 @@ class BytePairCodec:
         The symbols form a doubly linked list, and a priority queue holds the possible merges. A merge
         leaves the entries of its neighbours in the queue; they are skipped when they no longer apply.
         """
-        rank_of, merged_tokens = self.ranks.get, self.merged_tokens
+        ranks, merged_tokens, position_mask = self.ranks, self.merged_tokens, (1 << POSITION_BITS) - 1
         # The closing marker also serves as the symbol before the first, at index -1.
         symbols = [*map(self.byte_tokens.__getitem__, word), NO_SYMBOL]
-        preceding, following = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        preceding, following = [*range(-1, len(word))], [*range(1, len(word) + 1)]
+        current = [ranks[left].get(right) for left, right in pairwise(symbols)] + [None]
+        queue = [rank << POSITION_BITS | left for left, rank in enumerate(current) if rank is not None]
         heapify(queue)
         while queue:
-            rank, left = heappop(queue)
-            right = following[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            entry = heappop(queue)
+            rank, left = entry >> POSITION_BITS, entry & position_mask
+            if current[left] != rank:
                 continue
-            before, after, token = preceding[left], following[right], merged_tokens[rank]
-            symbols[left], symbols[right] = token, NO_SYMBOL
-            following[left], preceding[after] = after, left
-            if (rank := rank_of((symbols[before], token))) is not None:
-                heappush(queue, (rank, before))
-            if (rank := rank_of((token, symbols[after]))) is not None:
-                heappush(queue, (rank, left))
+            before, right = preceding[left], following[left]
+            after = following[left] = following[right]
+            token = symbols[left] = merged_tokens[rank]
+            preceding[after], symbols[right], current[right] = left, NO_SYMBOL, None
+            rank = current[before] = ranks[symbols[before]].get(token)
+            if rank is not None:
+                heappush(queue, rank << POSITION_BITS | before)
+            rank = current[left] = ranks[token].get(symbols[after])
+            if rank is not None:
+                heappush(queue, rank << POSITION_BITS | left)
         return [symbol for symbol in symbols if symbol != NO_SYMBOL]
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of a batch of UTF-8 texts."""
-        packed = [self._packed_tokens(text.decode(errors="replace")) for text in texts.to_pylist()]
+    def encode(self, texts: pa.Array, cache: dict[str, bytes] | None = None) -> pa.Array:
+        """The token ids of a batch of UTF-8 texts. Calls that share a ``cache`` merge a repeated word only once."""
+        cache = {} if cache is None else cache
+        packed = [self._packed_tokens(text.decode(errors="replace"), cache) for text in texts.to_pylist()]
         offsets = offsets_of([len(tokens) // 4 for tokens in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
@@ -85,25 +96,25 @@ class BytePairCodec:
         decoded = pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
         return pc.if_else(token_ids.is_valid(), decoded, None)
 
-    def _packed_tokens(self, text: str) -> bytes:
+    def _packed_tokens(self, text: str, cache: dict[str, bytes]) -> bytes:
         # Character classes that stay within the basic plane compile to much faster tables.
         is_basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
-        words_of, cached = re.compile(self.basic_word_pattern if is_basic else self.word_pattern).findall, self.cache.get
+        words_of = re.compile(self.basic_word_pattern if is_basic else self.word_pattern).findall
         present = sorted((token for token in self.added_tokens if token in text), key=len, reverse=True)
         packed = []
         for part in re.split(f"({'|'.join(map(re.escape, present))})", text) if present else [text]:
             if part in self.added_tokens:
                 packed.append(array("i", [self.added_tokens[part]]).tobytes())
             else:
-                packed += [cached(word) or self._remembered(word) for word in words_of(part)]
+                packed += [cache.get(word) or self._remembered(word, cache) for word in words_of(part)]
         return b"".join(packed)
 
-    def _remembered(self, word: str) -> bytes:
+    def _remembered(self, word: str, cache: dict[str, bytes]) -> bytes:
         tokens = array("i", self.merge(word.encode())).tobytes()
-        if len(self.cache) >= CACHED_WORDS:
-            self.cache.clear()
+        if len(cache) >= CACHED_WORDS:
+            cache.clear()
         if len(word) <= MAX_CACHED_WORD:
-            self.cache[word] = tokens
+            cache[word] = tokens
         return tokens
 
 
@@ -116,11 +127,14 @@ def load_codec(path: str | Path) -> BytePairCodec:
     added = {token["content"]: token["id"] for token in description["added_tokens"]}
     pieces = {token: bytes(map(byte_of.get, piece)) for piece, token in vocabulary.items() if piece not in added}
     pieces |= {token: content.encode() for content, token in added.items()}
+    ranks = [{} for _ in range(max(pieces) + 2)]
+    for rank, (left, right) in enumerate(merges):
+        ranks[vocabulary[left]][vocabulary[right]] = rank
     kinds = [_code_points(kind) for kind in (r"\p{L}", r"\p{N}", r"\s")]
     return BytePairCodec(
         pieces=pa.array([pieces.get(token, b"") for token in range(max(pieces) + 1)], pa.binary()),
         byte_tokens=[vocabulary[character] for character in sorted(byte_of, key=byte_of.get)],
-        ranks={(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)},
+        ranks=ranks,
         merged_tokens=[vocabulary[left + right] for left, right in merges],
         added_tokens=added,
         word_pattern=_word_pattern(*kinds),
@@ -132,8 +146,14 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``token_ids`` for the whole text, with nothing prepended or appended, and without a shuffle.
 
     A null or empty text has no tokens. The spelling of a special token in a text becomes that token.
+    Nothing is truncated. Repeated rows each get their result, and ids play no part.
+    An empty table gives an empty result. Other columns stay, except those that a result replaces.
     """
-    return documents.withColumn("token_ids", apply_to_texts(codec.encode, "array<int>"))
+    # A worker keeps its own copy of a broadcast value from task to task, and so its words.
+    cache = documents.sparkSession.sparkContext.broadcast({})
+    token_ids = apply_to_texts(lambda texts: codec.encode(texts, cache.value), "array<int>")
+    # Spark would otherwise repeat the encoding inside every Python function that reads the ids.
+    return documents.withColumn("token_ids", evaluated_once(token_ids))
 
 
 def decode_tokens(documents: DataFrame, codec: BytePairCodec) -> DataFrame:

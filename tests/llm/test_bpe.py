@@ -46,8 +46,8 @@ def test_any_ids_decode_like_the_library(codec, library, ids):
 def test_characters_of_all_planes_split_like_in_the_library(codec, library, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_WORDS", 100)
     text = "".join(f"{chr(point)}'s " for point in range(0, sys.maxunicode, 37) if not 0xD800 <= point < 0xE000)
-    assert codec.encode(pa.array([text.encode()])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
-    assert len(codec.cache) <= 100
+    encoded = codec.encode(pa.array([text.encode()]), cache := {})
+    assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids] and len(cache) <= 100
 
 
 def test_odd_rows_make_the_round_trip(spark, codec, library):
