@@ -53,7 +53,9 @@ class MllibClassifier:
     def fit(self, training: TrainingSet) -> MllibModel:
         """Train on rows of both classes. A classifier without row weights is given every copy of a row."""
         columns = {param: _COLUMNS[param.name] for param in self.estimator.params if param.name in _COLUMNS}
-        rows = training.rows if hasattr(self.estimator, "setWeightCol") else numbered_copies(training.rows)
+        rows = training.rows
+        if not hasattr(self.estimator, "setWeightCol"):
+            rows = numbered_copies(rows).withColumn("copies", F.lit(1))
         return MllibModel(self.estimator.fit(_with_vectors(rows), columns))
 
 
