@@ -43,20 +43,28 @@ def components(links: DataFrame) -> DataFrame:
     return final
 
 
-def spanning(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which links connect something that the links before them do not."""
-    parents: dict[int, int] = {}
+class Forest:
+    """The nodes that one task has connected so far."""
 
-    def root(node: int) -> int:
-        while (parent := parents.get(node, node)) != node:
-            parents[node], node = parents.get(parent, parent), parent
-        return node
+    def __init__(self):
+        self.parents: dict[int, int] = {}
+
+    def connect(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Add links in turn, and tell which of them connected something new."""
+        needed = np.zeros(len(ones), bool)
+        for index, ends in enumerate(zip(ones.tolist(), others.tolist(), strict=True)):
+            one, other = map(self._root, ends)
+            needed[index], self.parents[one] = one != other, other
+        return needed
 
-    needed = np.zeros(len(ones), bool)
-    for index, ends in enumerate(zip(ones.tolist(), others.tolist(), strict=True)):
-        one, other = map(root, ends)
-        needed[index], parents[one] = one != other, other
-    return needed
+    def roots(self, nodes: np.ndarray) -> np.ndarray:
+        """A name for each node that exactly the nodes connected with it share."""
+        return np.fromiter(map(self._root, nodes.tolist()), np.int64)
+
+    def _root(self, node: int) -> int:
+        while (parent := self.parents.get(node, node)) != node:
+            self.parents[node], node = self.parents.get(parent, parent), parent
+        return node
 
 
 def _merge_locally(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -61,7 +62,7 @@ class MinHashSettings:
 
 
 class MinHasher:
-    """Sketches batches of texts, and prunes pairs of sketches."""
+    """Sketches batches of texts, and knows how many matches a pair needs after each batch of signature values."""
 
     def __init__(self, settings: MinHashSettings):
         self.settings = settings
@@ -89,24 +90,6 @@ class MinHasher:
         packed = binary_array(sketches.ravel(), np.arange(len(texts) + 1) * sketches.shape[1])
         return pa.StructArray.from_arrays([np.diff(offsets), digests, packed], ["n_shingles", "digest", "sketch"])
 
-    def survivors(self, sketches: pa.Array, sizes: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The positions of the pairs of rows that may still be linked, the closest first.
-
-        After each batch of signature values, the pairs with too few matches so far are dropped. For those
-        that last, the differing parity bits are a certain lower bound on the shingles that they do not share.
-        """
-        table = flat_bytes(sketches)[0].reshape(len(sketches), -1)
-        alive, matches = np.arange(len(ones)), np.zeros(len(ones), np.int64)
-        for (start, stop), fewest in zip(self.batches, self.fewest_matches, strict=True):
-            matches += (table[ones[alive], start:stop] == table[others[alive], start:stop]).sum(1)
-            alive, matches = alive[matches >= fewest], matches[matches >= fewest]
-        flips = table[ones[alive], self.length :] ^ table[others[alive], self.length :]
-        one_size, other_size, threshold = sizes[ones[alive]], sizes[others[alive]], self.settings.exact_threshold
-        unshared = np.maximum(np.bitwise_count(flips).sum(1, dtype=np.int64), abs(one_size - other_size))
-        both = one_size + other_size
-        possible = (both - unshared) * threshold.denominator >= (both + unshared) * threshold.numerator
-        return alive[possible][np.argsort((unshared / both)[possible], kind="stable")]
-
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         shingles, _, offsets = distinct_in_runs(*Words.of(texts).shingles(self.settings.shingle_words))
         return shingles, offsets
@@ -121,6 +104,48 @@ class MinHasher:
         return scramble(minima).astype(np.uint8).T
 
 
+class Sketches:
+    """The sketches and set sizes of some rows, laid out for comparing pairs of those rows."""
+
+    def __init__(self, hasher: MinHasher, sketches: pa.Array, sizes: np.ndarray):
+        self.hasher, self.sizes = hasher, sizes
+        table = flat_bytes(sketches)[0].reshape(len(sketches), -1)
+        self.signatures, self.parities = table[:, : hasher.length], table[:, hasher.length :].copy().view(np.uint64)
+        self.batches = [self.signatures[:, start:stop].copy() for start, stop in hasher.batches]
+
+    @cached_property
+    def band_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each band, with the shape (band, row)."""
+        values = self.signatures.reshape(len(self.sizes), self.hasher.settings.bands, -1)
+        return (values @ scramble(np.arange(1, values.shape[2] + 1, dtype=np.uint64))).T.copy()
+
+    def first_met(self, ones: np.ndarray, others: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """The positions of the pairs that agree in no band before the given one, so that each is compared once."""
+        open_pairs, first = np.arange(len(ones)), []
+        for band, hashes in enumerate(self.band_hashes[: bands.max(initial=0) + 1]):
+            reached = bands[open_pairs] == band
+            first.append(open_pairs[reached])
+            open_pairs = open_pairs[~reached & (hashes[ones[open_pairs]] != hashes[others[open_pairs]])]
+        return np.concatenate(first)
+
+    def survivors(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The positions of the pairs that may still be linked, the closest first.
+
+        After each batch of signature values, the pairs with too few matches so far are dropped. For those
+        that last, the differing parity bits are a certain lower bound on the shingles that they do not share.
+        """
+        alive, matches = np.arange(len(ones)), np.zeros(len(ones), np.int64)
+        for values, fewest in zip(self.batches, self.hasher.fewest_matches, strict=True):
+            matches += (values.take(ones[alive], 0) == values.take(others[alive], 0)).sum(1, dtype=np.uint16)
+            alive, matches = alive[matches >= fewest], matches[matches >= fewest]
+        ones, others, threshold = ones[alive], others[alive], self.hasher.settings.exact_threshold
+        flips = np.bitwise_count(self.parities.take(ones, 0) ^ self.parities.take(others, 0)).sum(1, dtype=np.int64)
+        both = self.sizes[ones] + self.sizes[others]
+        unshared = np.maximum(flips, abs(self.sizes[ones] - self.sizes[others]))
+        possible = (both - unshared) * threshold.denominator >= (both + unshared) * threshold.numerator
+        return alive[possible][np.argsort((unshared / both)[possible], kind="stable")]
+
+
 def fewest_plausible_matches(compared: int, match_rate: float, risk: float) -> int:
     """The fewest matches for which a true rate of ``match_rate`` or more keeps the posterior probability ``risk``.
 

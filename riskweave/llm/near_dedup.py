@@ -1,13 +1,15 @@
 """Near-duplicate detection: banded MinHash candidates, sequential Bayesian pruning, exact verification.
 
 Equal shingle sets are collapsed first. The distinct sets that agree in a band share a bucket, and the
-pairs within buckets are the candidates. They are worked off in two sweeps, so that a group of a million
+pairs within buckets are the candidates. They are worked off in sweeps, so that a group of a million
 near copies never becomes a million squared pairs:
 
 1. Every set is compared with the best-connected set of each of its buckets, which joins most groups.
-2. The candidates that still lie in different groups are all compared, in tiles of bounded size.
+2. The candidates that still lie in different groups are all compared, in tiles of bounded size. Of those
+   that survive the pruning, a task hands on only a spanning forest.
+3. Where such a pair proves false, the survivors that were passed over for it are verified too.
 
-The second sweep leaves nothing out, so the groups are those that all candidate pairs would give.
+Nothing is left out, so the groups are those that all candidate pairs would give.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,15 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.batches import bounded_slices, group_offsets, offsets_of, owners, ranges, whole_groups
-from riskweave.llm.components import components, spanning
+from riskweave.llm.components import Forest, components
 from riskweave.llm.documents import apply_to_texts, document_key, join_narrow, unpack, with_findings
-from riskweave.llm.minhash import SKETCH_FIELDS, MinHasher, MinHashSettings
+from riskweave.llm.minhash import SKETCH_FIELDS, MinHasher, MinHashSettings, Sketches
 from riskweave.operators.joins import salted_join
 from riskweave.workspace import discard, materialize, materialize_outcome
 
 PAIR = "one long, other long"
 TILE = ["bucket", "low_block", "high_block"]
 
+# A bucket's number is its band above a hash of this many bits, so buckets sort by band.
+BUCKET_HASH_BITS = 52
+
 # A bucket is cut into blocks, and a tile compares two blocks. Fewer blocks mean fewer copies of each sketch.
 TARGET_BLOCKS = 6
 MIN_BLOCK_SETS = 256
@@ -72,14 +77,27 @@ def _groups(documents: DataFrame, settings: MinHashSettings) -> DataFrame:
         rows, sets = _distinct_sets(texts, hasher)
         members = materialize_outcome(lambda: _bucket_members(sets, settings))
         contenders = materialize(join_narrow(sets, materialize(members.select("node").distinct()), ["node"], "inner"))
-        near_hubs = _confirmed(_hub_survivors(members, contenders, hasher), contenders, texts, hasher)
-        unsettled = _unsettled(members, components(near_hubs))
-        others = _confirmed(_tile_survivors(unsettled, contenders, hasher), contenders, texts, hasher)
-        return _with_leaders(rows, sets, components(near_hubs.union(others)))
+        return _with_leaders(rows, sets, _linked_sets(members, contenders, texts, hasher))
 
     return materialize_outcome(search)
 
 
+def _linked_sets(members: DataFrame, sets: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """``node, component`` after the three sweeps."""
+    confirmed = partial(_confirmed, sets=sets, texts=texts, hasher=hasher)
+    near_hubs = confirmed(_hub_survivors(members, sets, hasher))
+    proposed = _tile_survivors(_unsettled(members, components(near_hubs)), sets, hasher, forest_only=True)
+    accepted, hoped_for = confirmed(proposed), components(near_hubs.union(proposed))
+    if accepted.count() == proposed.count():
+        return hoped_for
+
+    # Every survivor lies within one of the groups hoped for, so the buckets can be cut along those.
+    links = near_hubs.union(accepted)
+    doubtful = members.join(hoped_for, "node").select("node", _bucket(_band(), "bucket", "component"))
+    others = _tile_survivors(_unsettled(doubtful, components(links)), sets, hasher, forest_only=False)
+    return components(links.union(confirmed(others)))
+
+
 def _distinct_sets(texts: DataFrame, hasher: MinHasher) -> tuple[DataFrame, DataFrame]:
     """Each row's digest, and each distinct non-empty set as a ``node`` with its sketch and first document."""
     described = apply_to_texts(hasher.sketch, SKETCH_FIELDS).alias("set")
@@ -99,7 +117,7 @@ def _bucket_members(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """``bucket, node, hub`` for the buckets with several sets; of buckets with the same members, only one."""
     numbered = sets.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))).alias("band"))
     values = F.substring("sketch", F.col("band") * settings.band_length + 1, F.lit(settings.band_length))
-    bands = numbered.select("node", F.xxhash64("band", values).alias("bucket"))
+    bands = numbered.select("node", _bucket(F.col("band"), values))
     shared = materialize(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = salted_join(bands, shared, ["bucket"], "inner", rows_per_key="size")
     members = materialize(members.withColumn("reach", F.sum("size").over(Window.partitionBy("node"))))
@@ -110,20 +128,30 @@ def _bucket_members(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     return chosen.select("bucket", "node", "hub")
 
 
+def _bucket(band: Column, *content: Column | str) -> Column:
+    hashed = F.shiftrightunsigned(F.xxhash64(*content), 64 - BUCKET_HASH_BITS)
+    return (F.shiftleft(band.cast("long"), BUCKET_HASH_BITS) + hashed).alias("bucket")
+
+
+def _band() -> Column:
+    return F.shiftright("bucket", BUCKET_HASH_BITS)
+
+
 def _hub_survivors(members: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
     pairs = materialize(members.where("node != hub").select("node", "hub").distinct().toDF("one", "other"))
     one, other = (_as_end(sets, end, "n_shingles", "sketch") for end in pairs.columns)
     sketched = salted_join(pairs, other, ["other"], "inner").join(one, "one")
-    return sketched.mapInArrow(partial(_prune_pairs, hasher), PAIR)
+    return materialize(sketched.mapInArrow(partial(_prune_pairs, hasher), PAIR))
 
 
 def _prune_pairs(hasher: MinHasher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the surviving pairs. Should a pair of it prove false, the second sweep makes up for it."""
+    forest = Forest()
     for batch in filter(len, batches):
-        sketches = pa.concat_arrays([batch["one_sketch"], batch["other_sketch"]])
         sizes, rows = np.concatenate([batch["one_n_shingles"], batch["other_n_shingles"]]), np.arange(len(batch))
-        pairs = batch.select(["one", "other"]).take(hasher.survivors(sketches, sizes, rows, rows + len(batch)))
-        yield pairs.filter(spanning(pairs["one"].to_numpy(), pairs["other"].to_numpy()))
+        sketches = Sketches(hasher, pa.concat_arrays([batch["one_sketch"], batch["other_sketch"]]), sizes)
+        pairs = batch.select(["one", "other"]).take(sketches.survivors(rows, rows + len(batch)))
+        yield pairs.filter(forest.connect(pairs["one"].to_numpy(), pairs["other"].to_numpy()))
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -146,39 +174,47 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select("bucket", "node", "component", block.alias("block"), meets.alias("meets"))
 
 
-def _tile_survivors(unsettled: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
+def _tile_survivors(unsettled: DataFrame, sets: DataFrame, hasher: MinHasher, forest_only: bool) -> DataFrame:
     sketched = unsettled.join(sets.select("node", "n_shingles", "sketch"), "node")
     copies = sketched.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     tiles = copies.withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
-    ordered = tiles.drop("meets", "met").repartition(*TILE).sortWithinPartitions(*TILE, "block", "component")
-    return ordered.mapInArrow(partial(_prune_tiles, hasher), PAIR)
+    # A fixed number of tasks, because a tile is far more work than its size in bytes suggests.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = tiles.drop("meets", "met").repartition(tasks, *TILE).sortWithinPartitions(*TILE, "block", "component")
+    return materialize(ordered.mapInArrow(partial(_prune_tiles, hasher, forest_only), PAIR).distinct())
 
 
-def _prune_tiles(hasher: MinHasher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The surviving pairs across groups: between a tile's two blocks, or within its only one."""
+def _prune_tiles(hasher: MinHasher, forest_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The surviving pairs across groups. With ``forest_only``, groups that a pair has joined count as one."""
+    forest = Forest()
     for batch in whole_groups(batches, TILE):
-        names = (*TILE, "block", "component", "node", "n_shingles")
-        bucket, low, high, block, component, node, sizes = (batch[name].to_numpy() for name in names)
-        tiles = group_offsets(bucket, low, high)
-        sides = group_offsets(bucket, low, high, np.where(low == high, component, block))
-        first_partner = sides[1:][owners(sides)]
-        n_partners = tiles[1:][owners(tiles)] - first_partner
-        for rows in bounded_slices(offsets_of(n_partners), PAIRS_AT_ONCE):
-            ones = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
-            others = ranges(first_partner[rows], n_partners[rows])
-            ones, others = np.stack([ones, others])[:, component[ones] != component[others]]
-            alive = hasher.survivors(batch["sketch"], sizes, ones, others)
-            ends = np.sort([node[ones[alive]], node[others[alive]]], axis=0)
-            yield pa.record_batch(list(ends), ["one", "other"])
-
-
-def _confirmed(survivors: DataFrame, sets: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
+        sketches, nodes = Sketches(hasher, batch["sketch"], batch["n_shingles"].to_numpy()), batch["node"].to_numpy()
+        groups, bands = forest.roots(batch["component"].to_numpy()), batch["bucket"].to_numpy() >> BUCKET_HASH_BITS
+        for pairs in _tile_pairs(batch):
+            pairs = pairs.compress(groups[pairs[0]] != groups[pairs[1]], axis=1)
+            pairs = pairs.take(sketches.first_met(*pairs, bands[pairs[0]]), axis=1)
+            pairs = pairs.take(sketches.survivors(*pairs), axis=1)
+            if forest_only and pairs.size:
+                pairs, groups = pairs.compress(forest.connect(*groups[pairs]), axis=1), forest.roots(groups)
+            yield pa.record_batch(list(np.sort(nodes[pairs], axis=0)), ["one", "other"])
+
+
+def _tile_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Bounded lots of row pairs: between a tile's two blocks, or between the groups in its only one."""
+    bucket, low, high, block, component = (batch[name].to_numpy() for name in (*TILE, "block", "component"))
+    tiles = group_offsets(bucket, low, high)
+    sides = group_offsets(bucket, low, high, np.where(low == high, component, block))
+    first_partner = sides[1:][owners(sides)]
+    n_partners = tiles[1:][owners(tiles)] - first_partner
+    for rows in bounded_slices(offsets_of(n_partners), PAIRS_AT_ONCE):
+        ones = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
+        yield np.stack([ones, ranges(first_partner[rows], n_partners[rows])])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
     """A stored table of the pairs that reach the threshold on their whole sets, which only they are shingled for."""
 
     def verify() -> DataFrame:
-        pairs = materialize(survivors.distinct())
-        if pairs.isEmpty():
-            return pairs
         ends = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
         fetched = with_findings(texts, materialize(sets.select("node", "document").join(ends, "node")), "inner")
         shingles = apply_to_texts(hasher.shingle_sets, "array<bigint>").alias("shingles")
@@ -189,7 +225,7 @@ def _confirmed(survivors: DataFrame, sets: DataFrame, texts: DataFrame, hasher:
             joined = salted_join(joined, table, [end], "inner", keys_from=pairs, spread_by=pairs.columns)
         return joined.where(_is_similar(hasher.settings)).select("one", "other")
 
-    return materialize_outcome(verify)
+    return pairs if pairs.isEmpty() else materialize_outcome(verify)
 
 
 def _is_similar(settings: MinHashSettings) -> Column:

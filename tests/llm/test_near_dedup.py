@@ -2,15 +2,16 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from riskweave.llm import components as components_module
-from riskweave.llm import near_dedup
-from riskweave.llm.components import components, spanning
-from riskweave.llm.minhash import MinHasher, MinHashSettings, fewest_plausible_matches
+from riskweave.llm import minhash, near_dedup
+from riskweave.llm.components import Forest, components
+from riskweave.llm.minhash import MinHasher, MinHashSettings, Sketches, fewest_plausible_matches
 from riskweave.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import ODD_ROWS, assert_keeps_own_columns, edited, prose, table, with_clashing_columns, words_of
 from tests.support import assert_same_rows
@@ -52,6 +53,27 @@ def test_split_buckets_lose_no_link_even_if_the_first_sweep_finds_few(spark, as_
     assert_same_rows(find_near_duplicates(table(spark, enumerate(texts))), by_all_pairs(texts, 80))
 
 
+def test_links_that_were_passed_over_for_false_survivors_are_recovered(spark, texts, monkeypatch):
+    monkeypatch.setattr(minhash, "PARITY_WORDS", 1)
+    monkeypatch.setattr(near_dedup, "_confirmed", sweeps := mock.Mock(wraps=near_dedup._confirmed))
+    found = find_near_duplicates(table(spark, enumerate(texts)), MinHashSettings(0.85))
+    assert sweeps.call_count == 3
+    assert_same_rows(found, by_all_pairs(texts, 85))
+
+
+def test_a_crowd_of_near_copies_needs_few_verified_pairs(spark, monkeypatch):
+    crowd = [edited(prose("crowd", 150), at, 1 + at % 2) for at in range(1200)]
+    verify, n_pairs = near_dedup._confirmed, []
+
+    def counted(pairs, **rest):
+        n_pairs.append(pairs.count())
+        return verify(pairs, **rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    found = find_near_duplicates(table(spark, enumerate(crowd)), MinHashSettings(0.85))
+    assert set(found.select("component_id", "group_size").collect()) == {(0, 1200)} and sum(n_pairs) < 6 * 1200
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     text = prose("shared", 200)
     doomed = [(None, text), (12, edited(text, 0, 1)), (None, "A document WITHOUT an id")]
@@ -78,7 +100,8 @@ def test_pruning_keeps_links_at_the_chosen_risk_and_drops_distant_pairs(n_shared
     ends = [(0, 5_000 + n_shared // 2), (5_000 - n_shared // 2, 10_000)]
     texts = [" ".join(f"{pair}-{at}" for at in range(start, stop + 4)) for pair in range(40) for start, stop in ends]
     sizes, _, sketches = hasher.sketch(pa.array(texts).cast(pa.binary())).flatten()
-    assert lowest <= len(hasher.survivors(sketches, sizes.to_numpy(), 2 * pairs, 2 * pairs + 1)) / 40 <= highest
+    alive = Sketches(hasher, sketches, sizes.to_numpy()).survivors(2 * pairs, 2 * pairs + 1)
+    assert lowest <= len(alive) / 40 <= highest
 
 
 def test_components_of_a_chain_and_a_star_that_span_many_tasks(spark, monkeypatch):
@@ -90,4 +113,5 @@ def test_components_of_a_chain_and_a_star_that_span_many_tasks(spark, monkeypatc
 
 
 def test_a_spanning_forest_skips_only_links_that_close_a_cycle():
-    assert spanning(np.array([1, 2, 1, 4, 4, 5]), np.array([2, 3, 3, 5, 1, 2])).tolist() == [1, 1, 0, 1, 1, 0]
+    needed = Forest().connect(np.array([1, 2, 1, 4, 4, 5]), np.array([2, 3, 3, 5, 1, 2]))
+    assert needed.tolist() == [1, 1, 0, 1, 1, 0]
