@@ -7,6 +7,7 @@ from statistics import fmean
 
 import numpy as np
 
+from riskweave.learning.histograms import quantised
 from riskweave.learning.trees import BoostedTrees
 from riskweave.sources.schemas import ACCOUNT_LISTS, attributes
 from tests.support import read_rows
@@ -139,8 +140,11 @@ def logistic_minimum(values: np.ndarray, tags: np.ndarray, c: float) -> np.ndarr
 
 
 def boosted_probabilities(values: np.ndarray, tags: np.ndarray, learner: BoostedTrees) -> np.ndarray:
-    """Training-row probabilities of boosting that tries every split of every node, one tree after another."""
-    margins = np.full(len(tags), np.log(tags.mean() / (1 - tags.mean())))
+    """Training-row probabilities of boosting that tries every split of every node, one tree after another.
+
+    Gradients and leaf values are rounded as in the library, since that decides ties and limits that are just met.
+    """
+    margins = np.full(len(tags), quantised(np.log(tags.mean() / (1 - tags.mean()))))
 
     def pull(rows: np.ndarray) -> float:
         total = gradient[rows].sum()
@@ -153,16 +157,17 @@ def boosted_probabilities(values: np.ndarray, tags: np.ndarray, learner: Boosted
         return len(rows) >= learner.min_leaf and curvature[rows].sum() >= learner.min_child_weight
 
     def grow(rows: np.ndarray, levels: int) -> None:
-        splits = [(rows[column <= cut], rows[column > cut]) for column in values[rows].T for cut in np.unique(column)]
+        columns = values[rows].T if levels and len(rows) >= learner.min_split else []
+        splits = [(rows[column <= cut], rows[column > cut]) for column in columns for cut in np.unique(column)[:-1]]
         gains = [sum(map(fit, split)) - fit(rows) if all(map(is_large_enough, split)) else 0 for split in splits]
-        if levels and len(rows) >= learner.min_split and max(gains) > learner.min_gain + 1e-9:
+        if max(gains, default=0) > learner.min_gain + 1e-12 * fit(rows):
             for side in splits[int(np.argmax(gains))]:
                 grow(side, levels - 1)
         else:
-            margins[rows] += learner.rate * pull(rows) / (curvature[rows].sum() + learner.l2)
+            margins[rows] += quantised(learner.rate * (pull(rows) / (curvature[rows].sum() + learner.l2)))
 
     for _ in range(learner.trees):
         predicted = 1 / (1 + np.exp(-margins))
-        gradient, curvature = tags - predicted, predicted * (1 - predicted)
+        gradient, curvature = quantised(tags - predicted), quantised(predicted * (1 - predicted))
         grow(np.arange(len(tags)), learner.depth)
     return 1 / (1 + np.exp(-margins))

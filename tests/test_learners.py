@@ -76,7 +76,8 @@ def test_boosting_equals_exhaustive_search(spark):
 @pytest.mark.slow
 def test_the_standard_trees_and_every_searched_candidate_equal_exhaustive_search(spark):
     draw = np.random.default_rng(3)
-    values = draw.integers(0, 3, (1500, 3)).astype(float)
+    # Enough combinations of values that 1,000 trees do not run out of gains and start to split on rounding.
+    values = draw.integers(0, 4, (1500, 4)).astype(float)
     tags = (values[:, 0] * values[:, 1] - values[:, 2] + draw.normal(0, 4, 1500) > 0).astype(int)
     learners = {"standard": BEHAVIOUR_LEARNERS["boosted"]} | {
         f"{model} {setting} {candidate}": with_settings(SEARCH_SPACES[model].base, {setting: candidate})
@@ -89,7 +90,7 @@ def test_the_standard_trees_and_every_searched_candidate_equal_exhaustive_search
     for name, model in fit_models([as_matrix(spark, values, tags)], learners)[0].items():
         found = probability(model.base_margin + sum_leaves(concatenated(model.trees), values, model.depth))
         assert len(model.trees) == learners[name].trees
-        assert found == pytest.approx(expected[learners[name]], abs=1e-4), name
+        assert found == pytest.approx(expected[learners[name]], abs=1e-9), name
 
 
 def test_trees_keep_their_limits_and_take_exact_steps(spark):
