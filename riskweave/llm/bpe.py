@@ -12,16 +12,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from riskweave.llm.batches import binary_array, flat_bytes, group_offsets, offsets_of
-from riskweave.llm.documents import apply_to_texts
+from riskweave.llm.documents import apply_to_texts, with_fields
 from riskweave.operators.reshape import evaluated_once
 
 # A worker remembers the tokens of this many words, each of at most this many characters.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 MAX_CACHED_WORD = 48
 
 # A queue entry is one integer, which compares faster than a pair: a merge's rank above its position.
@@ -149,8 +150,7 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     Nothing is truncated. Repeated rows each get their result, and ids play no part.
     An empty table gives an empty result. Other columns stay, except those that a result replaces.
     """
-    # A worker keeps its own copy of a broadcast value from task to task, and so its words.
-    cache = documents.sparkSession.sparkContext.broadcast({})
+    cache = _worker_cache(documents)
     token_ids = apply_to_texts(lambda texts: codec.encode(texts, cache.value), "array<int>")
     # Spark would otherwise repeat the encoding inside every Python function that reads the ids.
     return documents.withColumn("token_ids", evaluated_once(token_ids))
@@ -168,6 +168,22 @@ def decode_tokens(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     return documents.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
+def encode_and_decode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``encode_texts`` followed by ``decode_tokens``, with one Python worker per task instead of two."""
+    cache = _worker_cache(documents)
+
+    def both(texts: pa.Array) -> pa.Array:
+        token_ids = codec.encode(texts, cache.value)
+        return pa.StructArray.from_arrays([token_ids, codec.decode(token_ids)], ["token_ids", "decoded"])
+
+    return with_fields(documents, apply_to_texts(both, "struct<token_ids: array<int>, decoded: string>"))
+
+
+def _worker_cache(documents: DataFrame) -> Broadcast:
+    """A worker keeps its own copy of a broadcast value from task to task, and so the words that it put there."""
+    return documents.sparkSession.sparkContext.broadcast({})
+
+
 def _require_plain_byte_level(description: dict) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     if (

@@ -4,7 +4,7 @@ A word stands for all its character n-grams, so a misspelling that training neve
 most of its vectors with the word that it imitates.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.batches import Words, distinct_in_runs, flat_bytes, offsets_of, run_sums
+from riskweave.llm.batches import Words, bounded_slices, distinct_in_runs, flat_bytes, offsets_of, run_sums
 from riskweave.llm.documents import apply_to_texts
-from riskweave.llm.training import Adam, Sample, draw_sample, softmax
+from riskweave.llm.training import Adam, Sample, draw_sample, on_an_executor, softmax
 
 # N-grams are taken from a word's UTF-8 bytes between "<" and ">", and hashed into buckets.
 NGRAM_BYTES = (3, 4, 5, 6)
 BUCKET_BITS = 21
 
+# Words are worked on in lots of this many bytes or subwords, which keeps the temporary arrays small.
+LOT_SIZE = 2**18
+
 TOXIC_FROM = 0.7
 
 
@@ -44,13 +47,13 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class SubwordBags:
-    """The subwords of a batch in two steps: each text's distinct words, and each word's subwords."""
+    """The subwords of a batch in two steps: each text's distinct words, and lots of those words' subwords."""
 
     words: np.ndarray
     word_counts: np.ndarray
     text_offsets: np.ndarray
-    subwords: np.ndarray
-    word_offsets: np.ndarray
+    lots: list[tuple[np.ndarray, np.ndarray]]
+    n_subwords: int
     sizes: np.ndarray
 
     @classmethod
@@ -58,21 +61,23 @@ class SubwordBags:
         """The bags of a batch, with subwords numbered by their hash bucket."""
         found = Words.of(texts)
         words, counts, text_offsets = distinct_in_runs(found.codes, found.offsets)
-        subwords, word_offsets = ngram_buckets(found.vocabulary)
-        sizes = run_sums(counts * np.diff(word_offsets)[words], text_offsets)
-        return cls(words, counts, text_offsets, subwords, word_offsets, np.maximum(sizes, 1))
+        slices = bounded_slices(flat_bytes(found.vocabulary)[1], LOT_SIZE)
+        lots = [ngram_buckets(found.vocabulary[lot]) for lot in slices]
+        per_word = np.concatenate([[], *[np.diff(word_offsets) for _, word_offsets in lots]])
+        sizes = np.maximum(run_sums(counts * per_word[words], text_offsets), 1)
+        return cls(words, counts, text_offsets, lots, 1 << BUCKET_BITS, sizes)
 
     def restricted_to(self, buckets: np.ndarray) -> "SubwordBags":
         """Renumber subwords by their place in ``buckets``. The others count as zero vectors."""
-        places = np.full(1 << BUCKET_BITS, -1, np.int32)
+        places = np.full(self.n_subwords, -1, np.int32)
         places[buckets] = np.arange(len(buckets))
-        subwords = places[self.subwords].astype(np.intp)
-        known = subwords >= 0
-        return replace(self, subwords=subwords[known], word_offsets=offsets_of(known)[self.word_offsets])
+        renumbered = ((places[subwords], word_offsets) for subwords, word_offsets in self.lots)
+        lots = [(own[own >= 0], offsets_of(own >= 0)[word_offsets]) for own, word_offsets in renumbered]
+        return replace(self, lots=lots, n_subwords=len(buckets))
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """Each text's mean of a value per subword."""
-        word_sums = run_sums(values[self.subwords], self.word_offsets)
+        word_sums = np.concatenate([[], *[run_sums(values.take(own), offsets) for own, offsets in self.lots]])
         return run_sums(word_sums[self.words] * self.word_counts, self.text_offsets) / self.sizes
 
     def spread(self, values: np.ndarray) -> np.ndarray:
@@ -81,7 +86,11 @@ class SubwordBags:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Each subword's sum of a value per text and distinct word."""
-        return np.bincount(self.subwords, np.repeat(np.bincount(self.words, values), np.diff(self.word_offsets)))
+        totals, remaining = np.zeros(self.n_subwords), np.bincount(self.words, values)
+        for subwords, word_offsets in self.lots:
+            per_word, remaining = np.split(remaining, [len(word_offsets) - 1])
+            np.add.at(totals, subwords, np.repeat(per_word, np.diff(word_offsets)))
+        return totals
 
 
 @dataclass(frozen=True)
@@ -119,7 +128,7 @@ def ngram_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     fits = remaining[:, None] >= np.array(NGRAM_BYTES)
     hashes = (next_eight[:, None] & masks)[fits] * np.uint64(0x9E3779B97F4A7C15)
     n_ngrams = sum(np.maximum(np.diff(offsets) - size + 1, 0) for size in NGRAM_BYTES)
-    return (hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64), offsets_of(n_ngrams)
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), offsets_of(n_ngrams)
 
 
 def fit_toxicity_model(
@@ -131,7 +140,8 @@ def fit_toxicity_model(
     Unless the sample has words of both classes, nothing is learnt and every text with words scores 0.5.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
-    return train_on(draw_sample(documents, known, settings.max_texts, settings.max_bytes), settings)
+    sample = draw_sample(documents, known, settings.max_texts, settings.max_bytes)
+    return ToxicityModel(*on_an_executor(documents.sparkSession, lambda: astuple(train_on(sample, settings))))
 
 
 def train_on(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:

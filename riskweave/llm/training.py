@@ -1,12 +1,13 @@
-"""What the text classifiers share: a bounded sample of labelled texts, and the optimiser."""
+"""What the text classifiers share: a bounded sample of labelled texts, a task to train in, and the optimiser."""
 
+import pickle
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.literals import array_literal
@@ -68,6 +69,16 @@ def _within(entries: Sequence, max_bytes: int) -> list:
     return chosen
 
 
+def on_an_executor(spark: SparkSession, train: Callable[[], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
+    """Train on a sample in a task, which leaves the application's own process small, and return the weights."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"weights": [pickle.dumps(train())]})
+
+    return pickle.loads(spark.range(1, numPartitions=1).mapInArrow(task, "weights binary").collect()[0].weights)
+
+
 class Adam:
     """The Adam optimiser, which changes its parameter arrays in place."""
 

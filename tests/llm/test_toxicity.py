@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskweave.llm import toxicity
 from riskweave.llm.toxicity import SubwordBags, drop_toxic, fit_toxicity_model, ngram_buckets, score_toxicity
 from riskweave.llm.training import softmax
 from tests.llm.corpus import ODD_ROWS, assert_keeps_own_columns, prose, table, with_clashing_columns, words_of
@@ -44,9 +45,10 @@ def test_the_score_is_the_softmax_of_the_mean_embedding(model):
     assert model.score(pa.array([text.encode()])).to_pylist() == pytest.approx([expected], abs=1e-5)
 
 
-def test_spreading_is_the_transpose_of_averaging():
+def test_spreading_is_the_transpose_of_averaging(monkeypatch):
+    monkeypatch.setattr(toxicity, "LOT_SIZE", 4)
     draw, bags = np.random.default_rng(0), SubwordBags.of(pa.array([b"aa bb aa", b"", b"bb cccc"]))
-    per_text, per_subword = draw.normal(size=3), draw.normal(size=bags.subwords.max() + 1)
+    per_text, per_subword = draw.normal(size=3), draw.normal(size=bags.n_subwords)
     assert per_text @ bags.average(per_subword) == pytest.approx(bags.spread(per_text) @ per_subword)
 
 
