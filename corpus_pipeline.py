@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.bpe import decode_tokens, encode_texts
+from riskweave.llm.bpe import encode_and_decode
 from riskweave.llm.decontamination import drop_contaminated
 from riskweave.llm.documents import pack, unpack
 from riskweave.llm.expressions import stripped
@@ -54,8 +54,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text: ``doc_id, token_ids, n_tokens``, and ``round_trip``, whether decoding restores it."""
     limit_batches(spark)
-    codec = standard_codec()
-    restored = decode_tokens(encode_texts(docs, codec), codec)
+    restored = encode_and_decode(docs, standard_codec())
     round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
     return restored.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), round_trip.alias("round_trip"))
 
