@@ -22,7 +22,7 @@ from riskweave.llm.documents import apply_to_texts, with_fields
 from riskweave.operators.reshape import evaluated_once
 
 # A worker remembers the tokens of this many words, each of at most this many characters.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 170_000
 MAX_CACHED_WORD = 48
 
 # A queue entry is one integer, which compares faster than a pair: a merge's rank above its position.
@@ -113,7 +113,9 @@ class BytePairCodec:
     def _remembered(self, word: str, cache: dict[str, bytes]) -> bytes:
         tokens = array("i", self.merge(word.encode())).tobytes()
         if len(cache) >= CACHED_WORDS:
-            cache.clear()
+            # Frequent words turn up early, so it is the newer half that goes.
+            for _ in range(len(cache) // 2):
+                cache.popitem()
         if len(word) <= MAX_CACHED_WORD:
             cache[word] = tokens
         return tokens

@@ -42,6 +42,8 @@ def apply_to_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Co
     """The column that ``function`` computes from chunks of ``text_bytes``, one value per text."""
 
     def on_texts(texts: pa.Array) -> pa.Array:
+        # Arrow would keep the buffers of earlier batches for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts)])
 
     return F.arrow_udf(on_texts, returns)(text_bytes())
