@@ -177,10 +177,11 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _tile_survivors(unsettled: DataFrame, sets: DataFrame, hasher: MinHasher, forest_only: bool) -> DataFrame:
     sketched = unsettled.join(sets.select("node", "n_shingles", "sketch"), "node")
     copies = sketched.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
-    tiles = copies.withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
+    ends = {"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")}
+    tiles = copies.withColumns(ends).drop("meets", "met")
     # A fixed number of tasks, because a tile is far more work than its size in bytes suggests.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tiles.drop("meets", "met").repartition(tasks, *TILE).sortWithinPartitions(*TILE, "block", "component")
+    ordered = tiles.repartitionByRange(tasks, *TILE).sortWithinPartitions(*TILE, "block", "component")
     return materialize(ordered.mapInArrow(partial(_prune_tiles, hasher, forest_only), PAIR).distinct())
 
 
