@@ -22,7 +22,7 @@ from riskweave.llm.documents import apply_to_texts, with_fields
 from riskweave.operators.reshape import evaluated_once
 
 # A worker remembers the tokens of this many words, each of at most this many characters.
-CACHED_WORDS = 170_000
+CACHED_WORDS = 340_000
 MAX_CACHED_WORD = 48
 
 # A queue entry is one integer, which compares faster than a pair: a merge's rank above its position.
