@@ -5,6 +5,7 @@ import re
 import sys
 from array import array
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -38,26 +39,34 @@ UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """The bytes of each token, the token of each byte, ``ranks[left][right]`` of each merge, and each rank's result.
-
-    ``ranks`` ends with an empty entry for ``NO_SYMBOL``.
-    """
+    """The bytes of each token, the token of each byte, and each rank's left, right and merged token."""
 
     pieces: pa.Array
     byte_tokens: list[int]
-    ranks: list[dict[int, int]]
-    merged_tokens: list[int]
+    merges: np.ndarray
     added_tokens: dict[str, int]
     word_pattern: str
     basic_word_pattern: str
 
+    @cached_property
+    def _merge_tables(self) -> tuple[list[dict[int, int]], list[int]]:
+        """``ranks[left][right]``, ending with an empty entry for ``NO_SYMBOL``, and each rank's merged token.
+
+        They are many times the size of ``merges``, so only a process that encodes builds them.
+        """
+        lefts, rights, merged_tokens = self.merges.T.tolist()
+        ranks = [{} for _ in range(len(self.pieces) + 1)]
+        for rank, (left, right) in enumerate(zip(lefts, rights, strict=True)):
+            ranks[left][right] = rank
+        return ranks, merged_tokens
+
     def merge(self, word: bytes) -> list[int]:
         """Apply the merges to one word, lowest rank first and leftmost among equals, in O(n log n).
 
         The symbols form a doubly linked list, and a priority queue holds the possible merges. A merge
         leaves the entries of its neighbours in the queue; they are skipped when they no longer apply.
         """
-        ranks, merged_tokens, position_mask = self.ranks, self.merged_tokens, (1 << POSITION_BITS) - 1
+        (ranks, merged_tokens), position_mask = self._merge_tables, (1 << POSITION_BITS) - 1
         # The closing marker also serves as the symbol before the first, at index -1.
         symbols = [*map(self.byte_tokens.__getitem__, word), NO_SYMBOL]
         preceding, following = [*range(-1, len(word))], [*range(1, len(word) + 1)]
@@ -126,19 +135,16 @@ def load_codec(path: str | Path) -> BytePairCodec:
     description = json.loads(Path(path).read_text(encoding="utf-8"))
     _require_plain_byte_level(description)
     vocabulary, byte_of = description["model"]["vocab"], _byte_alphabet()
-    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"]]
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"])
+    merges = (vocabulary[piece] for left, right in pairs for piece in (left, right, left + right))
     added = {token["content"]: token["id"] for token in description["added_tokens"]}
     pieces = {token: bytes(map(byte_of.get, piece)) for piece, token in vocabulary.items() if piece not in added}
     pieces |= {token: content.encode() for content, token in added.items()}
-    ranks = [{} for _ in range(max(pieces) + 2)]
-    for rank, (left, right) in enumerate(merges):
-        ranks[vocabulary[left]][vocabulary[right]] = rank
     kinds = [_code_points(kind) for kind in (r"\p{L}", r"\p{N}", r"\s")]
     return BytePairCodec(
         pieces=pa.array([pieces.get(token, b"") for token in range(max(pieces) + 1)], pa.binary()),
         byte_tokens=[vocabulary[character] for character in sorted(byte_of, key=byte_of.get)],
-        ranks=ranks,
-        merged_tokens=[vocabulary[left + right] for left, right in merges],
+        merges=np.fromiter(merges, np.int32).reshape(-1, 3),
         added_tokens=added,
         word_pattern=_word_pattern(*kinds),
         basic_word_pattern=_word_pattern(*[points[points <= LAST_BASIC_CHARACTER] for points in kinds]),
@@ -208,7 +214,9 @@ def _byte_alphabet() -> dict[str, int]:
 def _code_points(kind: str) -> np.ndarray:
     """The characters of a class by the Unicode version of the tokenizers library, which differs from Python's."""
     points = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
-    members = normalizers.Replace(Regex(f"[^{kind}]+"), "").normalize_str(points.tobytes().decode("utf-32-le"))
+    keep_members = normalizers.Replace(Regex(f"[^{kind}]+"), "").normalize_str
+    # A normalizer needs over a hundred bytes per character, so it gets a few thousand at a time.
+    members = "".join(keep_members(lot.tobytes().decode("utf-32-le")) for lot in np.array_split(points, 256))
     return np.frombuffer(members.encode("utf-32-le"), "<u4")
 
 
