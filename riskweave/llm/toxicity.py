@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.batches import Words, bounded_slices, distinct_in_runs, flat_bytes, offsets_of, run_sums
 from riskweave.llm.documents import apply_to_texts
-from riskweave.llm.training import Adam, Sample, draw_sample, on_an_executor, softmax
+from riskweave.llm.training import Adam, Sample, softmax, train_on_an_executor
 
 # N-grams are taken from a word's UTF-8 bytes between "<" and ">", and hashed into buckets.
 NGRAM_BYTES = (3, 4, 5, 6)
@@ -140,8 +140,10 @@ def fit_toxicity_model(
     Unless the sample has words of both classes, nothing is learnt and every text with words scores 0.5.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
-    sample = draw_sample(documents, known, settings.max_texts, settings.max_bytes)
-    return ToxicityModel(*on_an_executor(documents.sparkSession, lambda: astuple(train_on(sample, settings))))
+    weights = train_on_an_executor(
+        documents, known, settings.max_texts, settings.max_bytes, lambda sample: astuple(train_on(sample, settings))
+    )
+    return ToxicityModel(*weights)
 
 
 def train_on(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:

@@ -2,12 +2,12 @@
 
 import pickle
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.literals import array_literal
@@ -25,6 +25,14 @@ class Sample:
     targets: np.ndarray
     classes: list
 
+    @classmethod
+    def of(cls, entries: Sequence[tuple], text_of: Mapping[int, bytes]) -> "Sample":
+        """The sample for pairs of a ticket and a label, in their order, given each ticket's text."""
+        classes = sorted({label for _, label in entries})
+        target_of = {label: target for target, label in enumerate(classes)}
+        texts = pa.array([text_of[ticket] for ticket, _ in entries], pa.binary())
+        return cls(texts, np.array([target_of[label] for _, label in entries], np.int64), classes)
+
 
 def draw_sample(documents: DataFrame, labels: DataFrame | str, max_texts: int, max_bytes: int) -> Sample:
     """Draw at most ``max_texts`` distinct non-empty texts, of at most ``max_bytes`` in all, to train on.
@@ -33,6 +41,31 @@ def draw_sample(documents: DataFrame, labels: DataFrame | str, max_texts: int, m
     a text with several labels counts once for each. The labels take turns, so rare ones are drawn in
     full. Texts are chosen by their hash: ids, copies and partitioning have no influence.
     """
+    entries, texts = _draw(documents, labels, max_texts, max_bytes)
+    return Sample.of(entries, dict(texts.toLocalIterator()))
+
+
+def train_on_an_executor(
+    documents: DataFrame,
+    labels: DataFrame | str,
+    max_texts: int,
+    max_bytes: int,
+    train: Callable[[Sample], Sequence[np.ndarray]],
+) -> Sequence[np.ndarray]:
+    """``train(draw_sample(...))`` in a task. The bounded sample goes straight there, and only the weights return."""
+    entries, texts = _draw(documents, labels, max_texts, max_bytes)
+    if not entries:
+        return train(Sample.of([], {}))
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = Sample.of(entries, {row["ticket"]: row["text"] for batch in batches for row in batch.to_pylist()})
+        yield pa.record_batch({"weights": [pickle.dumps(train(sample))]})
+
+    return pickle.loads(texts.coalesce(1).mapInArrow(task, "weights binary").collect()[0].weights)
+
+
+def _draw(documents: DataFrame, labels: DataFrame | str, max_texts: int, max_bytes: int) -> tuple[list, DataFrame]:
+    """The ticket and label of each drawn text, and a table ``ticket, text`` of those texts."""
     texts = documents.where(F.octet_length("text") > 0)
     ticket, n_bytes = F.xxhash64("text").alias("ticket"), F.octet_length("text").alias("n_bytes")
     with disposable_stages():
@@ -48,14 +81,7 @@ def draw_sample(documents: DataFrame, labels: DataFrame | str, max_texts: int, m
     tickets = array_literal(sorted({entry.ticket for entry in chosen}), "bigint")
     wanted = documents.sparkSession.range(1, numPartitions=1).select(F.explode(tickets).alias("ticket"))
     found = texts.select(ticket, text_bytes()).join(F.broadcast(wanted), "ticket").dropDuplicates(["ticket"])
-    text_of = dict(found.toLocalIterator())
-    classes = sorted({entry.label for entry in chosen})
-    target_of = {label: target for target, label in enumerate(classes)}
-    return Sample(
-        pa.array([text_of[entry.ticket] for entry in chosen], pa.binary()),
-        np.array([target_of[entry.label] for entry in chosen], np.int64),
-        classes,
-    )
+    return [(entry.ticket, entry.label) for entry in chosen], found
 
 
 def _within(entries: Sequence, max_bytes: int) -> list:
@@ -69,16 +95,6 @@ def _within(entries: Sequence, max_bytes: int) -> list:
     return chosen
 
 
-def on_an_executor(spark: SparkSession, train: Callable[[], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
-    """Train on a sample in a task, which leaves the application's own process small, and return the weights."""
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield pa.record_batch({"weights": [pickle.dumps(train())]})
-
-    return pickle.loads(spark.range(1, numPartitions=1).mapInArrow(task, "weights binary").collect()[0].weights)
-
-
 class Adam:
     """The Adam optimiser, which changes its parameter arrays in place."""
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from riskweave.llm import documents
 from riskweave.llm.batches import Words, distinct_in_runs, whole_groups
-from riskweave.llm.training import draw_sample
+from riskweave.llm.training import draw_sample, train_on_an_executor
 from tests.llm.corpus import prose, table, words_of
 
 
@@ -44,3 +44,14 @@ def test_a_sample_is_bounded_balanced_and_blind_to_copies(spark):
     flooded = table(spark, [*rows[::-1], *[rows[5]] * 50, (70, None, "rare"), (71, "no label", None)], schema)
     assert draw_sample(flooded, "kind", max_texts=20, max_bytes=10**6).texts == sample.texts
     assert 0 < sum(map(len, draw_sample(flooded, "kind", max_texts=20, max_bytes=300).texts.to_pylist())) <= 300
+
+
+def test_an_executor_trains_on_the_same_sample(spark):
+    def contents(sample):
+        return [np.array(sample.texts.to_pylist(), object), sample.targets]
+
+    rows = [(at, prose(at % 25, 10), "rare" if at < 3 else "common") for at in range(60)]
+    for given in (rows, []):
+        documents = table(spark, given, "doc_id bigint, text string, kind string").repartition(5)
+        seen = train_on_an_executor(documents, "kind", 20, 10**6, contents)
+        assert all(map(np.array_equal, seen, contents(draw_sample(documents, "kind", 20, 10**6))))
