@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import NumericType
 
 from riskweave.concurrency import run_together
 from riskweave.functions.clock import seconds_of_day
-from riskweave.operators.joins import lookup_values
+from riskweave.operators.joins import attributes_by_size, salted_join
 from riskweave.operators.ordering import rank_rows
 from riskweave.operators.reshape import melt
 from riskweave.sources.files import read_document, write_document, write_table
@@ -88,14 +89,30 @@ class EventEncoder:
     def transform(self, events: DataFrame) -> DataFrame:
         """Fill the gaps, turn ``time`` into seconds and categories into codes; other columns pass through.
 
-        The categories of all events are looked up in a single join, whatever their number.
+        Categories whose codes are measured to fit a broadcast are encoded where the events lie. The others
+        are looked up in a single join, whatever their number.
         """
+        nearby = [name for name in self.categories if name not in self._large_categories]
+        encoded = reduce(self._encode_in_place, nearby, fill_nulls(events, self.fills))
+        if self._large_categories:
+            encoded = self._encode_by_shuffle(encoded, self._large_categories)
+        return encoded.fillna(UNSEEN, self.categories).withColumn("time", seconds_of_day()).select(*events.columns)
+
+    @cached_property
+    def _large_categories(self) -> list[str]:
+        return attributes_by_size(self.codes)[1]
+
+    def _encode_in_place(self, events: DataFrame, name: str) -> DataFrame:
+        codes = self.codes.where(F.col("attribute") == name).selectExpr("value AS _value", "code AS _code")
+        joined = events.join(F.broadcast(codes), F.col(name).cast("string") == F.col("_value"), "left")
+        return joined.drop(name, "_value").withColumnRenamed("_code", name)
+
+    def _encode_by_shuffle(self, events: DataFrame, names: Sequence[str]) -> DataFrame:
         # Stored, so that both readers and any retried task see the same row numbers.
-        numbered = materialize(fill_nulls(events, self.fills).withColumn("_row", F.monotonically_increasing_id()))
-        cells = lookup_values(melt(numbered, self.categories, keep=["_row"]), self.codes)
-        coded = cells.groupBy("_row").agg(*map(_code_of, self.categories))
-        encoded = numbered.drop(*self.categories).join(coded, "_row", "left").fillna(UNSEEN, self.categories)
-        return encoded.withColumn("time", seconds_of_day()).select(*events.columns)
+        numbered = materialize(events.withColumn("_row", F.monotonically_increasing_id()))
+        codes = self.codes.where(F.col("attribute").isin(*names))
+        cells = salted_join(melt(numbered, names, keep=["_row"]), codes, ["attribute", "value"], "inner")
+        return numbered.drop(*names).join(cells.groupBy("_row").agg(*map(_code_of, names)), "_row", "left")
 
 
 def _code_of(attribute: str) -> Column:

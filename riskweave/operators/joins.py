@@ -63,15 +63,21 @@ def lookup_values(cells: DataFrame, table: DataFrame) -> DataFrame:
     on = ["attribute", "value"]
     if fits_broadcast(table):
         return cells.join(F.broadcast(table), on)
-    row_bytes = F.octet_length(F.col("value").cast("string")) + 8 * len(table.columns)
-    sizes = dict(table.groupBy("attribute").agg(F.sum(row_bytes)).collect())
-    names, budget = sorted(sizes, key=sizes.get), broadcast_threshold(table.sparkSession)
-    small = [name for name, used in zip(names, accumulate(map(sizes.get, names)), strict=True) if used <= budget]
+    small, _ = attributes_by_size(table)
     is_small = F.col("attribute").isin(small)
     nearby = cells.where(is_small).join(F.broadcast(table.where(is_small)), on)
     return nearby.unionByName(salted_join(cells.where(~is_small), table.where(~is_small), on, "inner"))
 
 
+def attributes_by_size(table: DataFrame) -> tuple[list, list]:
+    """The smallest attributes of a ``lookup_values`` table that together fit a broadcast, and the others."""
+    row_bytes = F.octet_length(F.col("value").cast("string")) + 8 * len(table.columns)
+    sizes = dict(table.groupBy("attribute").agg(F.sum(row_bytes)).collect())
+    names, budget = sorted(sizes, key=sizes.get), broadcast_threshold(table.sparkSession)
+    n_small = sum(used <= budget for used in accumulate(map(sizes.get, names)))
+    return names[:n_small], names[n_small:]
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
