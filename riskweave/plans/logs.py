@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.operators.cleaning import Accounts, clean, exclude_accounts
 from riskweave.presets import EXCLUDED_ACCOUNTS
 from riskweave.sources.inputs import Inputs
+from riskweave.sources.schemas import LOG_NAMES
 
 
 def cleaned_log(spark: SparkSession, data_dir: str, table: str, excluded: Accounts = EXCLUDED_ACCOUNTS) -> DataFrame:
@@ -19,9 +20,9 @@ def cleaned_logs(inputs: Inputs, split: str, excluded: Accounts = EXCLUDED_ACCOU
 
 def log_without_excluded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One log with its repeats left in, for operators that ignore or drop them on their own."""
-    return exclude_accounts(Inputs(spark, data_dir).table(table), EXCLUDED_ACCOUNTS)
+    return exclude_accounts(Inputs(spark, data_dir).columnar_table(table), EXCLUDED_ACCOUNTS)
 
 
 def logs_without_excluded(inputs: Inputs, split: str, excluded: Accounts = EXCLUDED_ACCOUNTS) -> dict[str, DataFrame]:
     """Both logs of a split with their repeats left in, by log name."""
-    return {log_name: exclude_accounts(events, excluded) for log_name, events in inputs.logs(split).items()}
+    return {name: exclude_accounts(inputs.columnar_table(f"{name}_{split}"), excluded) for name in LOG_NAMES}

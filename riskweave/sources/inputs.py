@@ -11,6 +11,7 @@ from riskweave.concurrency import in_parallel
 from riskweave.functions.csv_fields import without_null_words
 from riskweave.sources import files
 from riskweave.sources.schemas import ACCOUNT_LISTS, LOG_NAMES, SPLITS, TABLE_SCHEMAS
+from riskweave.workspace import materialize
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
@@ -40,6 +41,11 @@ class Inputs:
             return reader.schema(TABLE_SCHEMAS[name]).parquet(*sources).select(*TABLE_SCHEMAS[name].names)
         return _csv_text(reader, name, sources).select(*[_typed(column) for column in TABLE_SCHEMAS[name]])
 
+    def columnar_table(self, name: str) -> DataFrame:
+        """``table`` for plans that scan it several times: CSV text is parsed once, into a stored table."""
+        table = self.table(name)
+        return materialize(table) if self._path(name).endswith(".csv") else table
+
     def files(self, name: str) -> DataFrame:
         """``path, size, changed`` for each file of a table, without opening any."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._path(name))

@@ -6,9 +6,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators.cleaning import distinct_by_account
 from riskweave.operators.encoding import EventEncoder
 from riskweave.plans.evaluation.blends import blend_and_submit, pool_event_scores
 from riskweave.plans.evaluation.folds import ensemble_fold_metrics, evaluate_and_record
+from riskweave.plans.logs import log_without_excluded
 from riskweave.plans.preparation.cleaning import clean_operations, input_coverage_check
 from riskweave.plans.preparation.encoding import encoded_events
 from riskweave.plans.preparation.ingest import ingest_operation_csv
@@ -21,6 +23,7 @@ from riskweave.sources.submissions import read_submission, submission_path
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    physical_plan,
     read_rows,
     run_sql,
     spark_settings,
@@ -42,6 +45,14 @@ def test_csv_inputs_read_like_tables(spark, small_dir, tmp_path):
         assert_same_rows(from_csv.table(table), stored)
 
 
+def test_work_per_account_does_not_parse_a_csv_log_again(spark, small_dir, tmp_path):
+    csv_dir = write_csv_inputs(small_dir, tmp_path, {"transaction_train": "transaction_train.csv"})
+    parsed, stored = (log_without_excluded(spark, folder, "transaction_train") for folder in (csv_dir, small_dir))
+    assert "FileScan csv" not in physical_plan(distinct_by_account(parsed))
+    assert all("transaction_train.parquet" in path for path in stored.inputFiles())
+    assert_same_rows(distinct_by_account(parsed), stored.distinct())
+
+
 def test_a_bad_number_in_a_csv_input_names_its_column(spark, tmp_path):
     (tmp_path / "tag_train.csv").write_text("UID,Tag\n1,0\n2,1.5\n")
     with pytest.raises(Exception, match="column tag is not int: 1.5"):
@@ -121,6 +132,15 @@ def test_cleaning_again_replaces_the_table_and_takes_exclusions_as_a_table(spark
     assert Path(out_dir, "clean_operation", "split=test", "day=7").is_dir()
 
 
+@pytest.mark.parametrize(("threshold", "shuffled"), [("10MB", False), ("2000", True)])
+def test_only_categories_too_large_to_broadcast_are_shuffled(spark, small_dir, threshold, shuffled):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        encoded = encoded_events(spark, small_dir)
+        assert ("Exchange hashpartitioning" in physical_plan(encoded)) == shuffled
+        assert "Exchange hashpartitioning" not in physical_plan(encoded.select("uid", "channel"))
+        assert_matches_sql(encoded, encoded_events, small_dir)
+
+
 def test_a_saved_encoder_encodes_alike(spark, awkward_dir, out_dir):
     encoded_events(spark, awkward_dir, out_dir)
     encoder = EventEncoder.load(spark, f"{out_dir}/transaction_encoder")
