@@ -113,6 +113,11 @@ class ToxicityModel:
         """The direction in which a text's mean embedding favours the toxic class."""
         return self.weights[:, 1] - self.weights[:, 0]
 
+    def projected(self) -> "ToxicityModel":
+        """The same scores from one number per subword, since the softmax reads embeddings only along ``direction``."""
+        embeddings = (self.embeddings @ self.direction)[:, None]
+        return ToxicityModel(self.buckets.astype(np.int32), embeddings, np.array([[0, 1]], np.float32), self.bias)
+
     def score(self, texts: pa.Array) -> pa.Array:
         """The probabilities of a batch; 0 for a text without words."""
         bags = SubwordBags.of(texts).restricted_to(self.buckets)
@@ -138,12 +143,14 @@ def fit_toxicity_model(
 
     Null and other labels are ignored, repeated ones count once, and a text with both counts for both.
     Unless the sample has words of both classes, nothing is learnt and every text with words scores 0.5.
+    The trained model is ``projected`` before it leaves its task, because every scoring task gets a copy.
     """
+
+    def train(sample: Sample) -> tuple[np.ndarray, ...]:
+        return astuple(train_on(sample, settings).projected())
+
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
-    weights = train_on_an_executor(
-        documents, known, settings.max_texts, settings.max_bytes, lambda sample: astuple(train_on(sample, settings))
-    )
-    return ToxicityModel(*weights)
+    return ToxicityModel(*train_on_an_executor(documents, known, settings.max_texts, settings.max_bytes, train))
 
 
 def train_on(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:

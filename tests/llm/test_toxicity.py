@@ -8,7 +8,7 @@ import pytest
 
 from riskweave.llm import toxicity
 from riskweave.llm.toxicity import SubwordBags, drop_toxic, fit_toxicity_model, ngram_buckets, score_toxicity
-from riskweave.llm.training import softmax
+from riskweave.llm.training import Sample, softmax
 from tests.llm.corpus import ODD_ROWS, assert_keeps_own_columns, prose, table, with_clashing_columns, words_of
 
 HARMLESS = prose("harmless", 300).split()
@@ -29,14 +29,20 @@ def model(spark):
     return fit_toxicity_model(with_clashing_columns(table(spark, rows + ODD_ROWS)), table(spark, labels, LABELS))
 
 
+@pytest.fixture(scope="module")
+def unprojected():
+    texts = {at: message(at, *[INSULTS[at % 3]] * (at % 4 == 0)).encode() for at in range(240)}
+    return toxicity.train_on(Sample.of([(at, int(at % 4 == 0)) for at in texts], texts), toxicity.ToxicitySettings())
+
+
 def test_unseen_misspellings_are_caught_and_clean_texts_stay(spark, model):
     misspelt = [("grumblew0rm", "SNARKFACES!"), ("doltheaad", "snarkfase"), ("grummbleworm", "d0lthead")]
     rows = [(at, message(1000 + at, *words)) for at, words in enumerate([*misspelt, *[()] * 40])]
     assert [row.doc_id for row in drop_toxic(table(spark, rows), model).collect()] == list(range(3, 43))
 
 
-def test_the_score_is_the_softmax_of_the_mean_embedding(model):
-    text = message(7, "doltheads", "é")
+def test_the_score_is_the_softmax_of_the_mean_embedding(unprojected):
+    model, text = unprojected, message(7, "doltheads", "é")
     buckets, _ = ngram_buckets(pa.array([word.encode() for word in words_of(text)]))
     assert len(buckets) == sum(max(len(word.encode()) + 3 - size, 0) for word in words_of(text) for size in range(3, 7))
     vectors = dict(zip(model.buckets, model.embeddings, strict=True))
@@ -45,6 +51,13 @@ def test_the_score_is_the_softmax_of_the_mean_embedding(model):
     assert model.score(pa.array([text.encode()])).to_pylist() == pytest.approx([expected], abs=1e-5)
 
 
+def test_projecting_the_embeddings_changes_no_score(unprojected):
+    texts = pa.array([b"", *[message(500 + at, *INSULTS[: at % 4]).encode() for at in range(20)]])
+    projected = unprojected.projected()
+    assert (unprojected.embeddings.shape[1], projected.embeddings.shape[1]) == (8, 1)
+    assert projected.score(texts) == unprojected.score(texts)
+
+
 def test_spreading_is_the_transpose_of_averaging(monkeypatch):
     monkeypatch.setattr(toxicity, "LOT_SIZE", 4)
     draw, bags = np.random.default_rng(0), SubwordBags.of(pa.array([b"aa bb aa", b"", b"bb cccc"]))
