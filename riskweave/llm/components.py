@@ -22,24 +22,24 @@ def components(links: DataFrame) -> DataFrame:
     Each task merges the nodes that its own share of the links connects. The merged nodes that overlap
     form a graph that is smaller by a constant factor, so even a chain takes logarithmically many steps.
     """
-    merges, remaining, n_links = [], links, links.count()
-    while n_links or not merges:
-        shares = remaining.repartition(max(math.ceil(n_links / LINKS_PER_TASK), 1))
-        local = materialize(shares.mapInArrow(partial(_merge_locally, len(merges)), "node long, root long, rank long"))
+    merges, remaining = [], links
+    while (tasks := math.ceil(remaining.count() / LINKS_PER_TASK)) > 1:
+        local = materialize(_local_roots(remaining, tasks, len(merges)))
         merges.append(materialize(local.groupBy("node").agg(F.min_by("root", "rank").alias("component"))))
         overlaps = local.join(merges[-1], "node").where("root != component").select("root", "component")
         finished = [local] if remaining is links else [local, remaining]
         remaining = materialize(overlaps.toDF("one", "other").distinct())
-        n_links = remaining.count()
         discard(*finished)
 
-    final = merges.pop()
+    # The last share has no other to overlap with, so its roots are final.
+    final = materialize(_local_roots(remaining, 1, len(merges)).select("node", F.col("root").alias("component")))
+    if remaining is not links:
+        discard(remaining)
     for merged in reversed(merges):
         followed = salted_join(merged, final.toDF("component", "further"), ["component"])
         finished = [merged, final]
         final = materialize(followed.select("node", F.coalesce("further", "component").alias("component")))
         discard(*finished)
-    discard(remaining)
     return final
 
 
@@ -67,6 +67,10 @@ class Forest:
         return node
 
 
+def _local_roots(links: DataFrame, tasks: int, step: int) -> DataFrame:
+    return links.repartition(tasks).mapInArrow(partial(_merge_locally, step), "node long, root long, rank long")
+
+
 def _merge_locally(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give every node the first node of its local component, in a hash order that changes with the step."""
     ends = np.hstack([np.zeros((2, 0), np.int64), *[np.stack([batch["one"], batch["other"]]) for batch in batches]])
