@@ -181,7 +181,8 @@ def _tile_survivors(unsettled: DataFrame, sets: DataFrame, hasher: MinHasher, fo
     tiles = copies.withColumns(ends).drop("meets", "met")
     # A fixed number of tasks, because a tile is far more work than its size in bytes suggests.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tiles.repartitionByRange(tasks, *TILE).sortWithinPartitions(*TILE, "block", "component")
+    # By hash: sampling for ranges would join and copy all sketches a second time.
+    ordered = tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "block", "component")
     return materialize(ordered.mapInArrow(partial(_prune_tiles, hasher, forest_only), PAIR).distinct())
 
 
