@@ -4,24 +4,24 @@ The probability of a word is that of its class after the class before, times tha
 its class. Tokens are a text's words, with A-Z in lower case, and one end token.
 
 Every word of the corpus is counted and has its own emission probability; those counts stay in a
-table. For the clustering, a frequent word moves alone, while rarer words, which have too few contexts
+table. For the clustering, every frequent word moves alone, while rarer words, which have too few contexts
 to be placed alone, move together with those of the same ending. That also gives unseen words a class.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.batches import Words, distinct_in_runs, flat_bytes, offsets_of, run_sums, scramble
+from riskweave.llm.batches import Words, binary_array, flat_bytes, owners, run_sums, scramble
 from riskweave.llm.documents import apply_to_texts, text_bytes, text_chunks
-from riskweave.llm.word_classes import BOUNDARY, MAX_UNITS, contexts_under, count_neighbours, exchange
+from riskweave.llm.word_classes import BOUNDARY, count_bigrams, exchange, sum_neighbours
+from riskweave.operators.ordering import rank_rows
 from riskweave.workspace import disposable_stages, materialize, materialize_outcome
 
 ENDING_BYTES = 3
@@ -29,22 +29,20 @@ ENDING_BYTES = 3
 # Longer words are never sent to the tasks, so that the lexicon has a bounded size.
 MAX_LEXICON_WORD_BYTES = 48
 
-PARTIAL_SCORE = (
-    "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_classes: double,"
-    " rare: array<struct<word: binary, uses: bigint>>>"
-)
+# What a text leaves open: its distinct words outside the lexicon, their endings' units, and the bigrams they are in.
+OPEN_FIELDS = "rare: array<struct<word: binary, uses: bigint>>, endings: binary, pairs: binary"
+PARTIAL_SCORE = f"struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_classes: double, {OPEN_FIELDS}>"
 
 
 @dataclass(frozen=True)
 class ClassModelSettings:
-    """The ``single_words`` commonest words move alone if they have ``min_count``, the rest in ``endings`` groups.
+    """Every word that has ``min_count`` moves alone, and rarer ones move in ``endings`` groups.
 
-    Tasks know the counts of at most ``lexicon_words`` words and look the others up by a join; once
-    it exceeds ``single_words``, that number has no effect on the scores.
+    Tasks know at most ``lexicon_words`` words and look the others up by a join; that number has no
+    effect on the classes or the scores.
     """
 
     classes: int = 32
-    single_words: int = 10_000
     min_count: int = 10
     endings: int = 1_024
     exchange_steps: int = 10
@@ -52,16 +50,47 @@ class ClassModelSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if self.classes < 2 or self.endings < 1 or self.single_words + self.endings >= MAX_UNITS:
+        if self.classes < 2 or self.endings < 1:
             raise ValueError(f"settings out of range: {self}")
 
 
+@dataclass(frozen=True)
+class TextBigrams:
+    """The bigrams of some texts as pairs of units: those of text ``i`` are ``pairs[offsets[i]:offsets[i + 1]]``.
+
+    A word outside the lexicon stands as ``~place``, from its place in its text's list in ``rare``, and leaves
+    its bigrams open. ``counts`` has the lexicon's count, or else 0, for each word of the texts.
+    """
+
+    pairs: np.ndarray
+    offsets: np.ndarray
+    counts: np.ndarray
+    rare: pa.Array
+    endings: pa.Array
+
+    @property
+    def settled(self) -> np.ndarray:
+        """Whether both units of each bigram are known."""
+        return (self.pairs[:, 0] >= 0) & (self.pairs[:, 1] >= 0)
+
+    def open_fields(self, **leading: np.ndarray) -> pa.Array:
+        """A struct per text, of the given fields and ``OPEN_FIELDS``."""
+        pending = np.flatnonzero(~self.settled)
+        pairs = binary_array(self.pairs[pending].ravel(), 2 * np.searchsorted(pending, self.offsets))
+        fields = leading | {"rare": self.rare, "endings": self.endings, "pairs": pairs}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words by falling count. The first ``n_single`` are units of their own, from 1 on."""
+    """The commonest words, with their counts and their own units, or 0 for those that move with their ending.
+
+    The units from 1 to ``n_single`` are single words, whether the lexicon holds them or not.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    units: np.ndarray
     n_single: int
     n_endings: int
 
@@ -70,20 +99,38 @@ class Lexicon:
         """The boundary, the single words and the endings."""
         return 1 + self.n_single + self.n_endings
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count or else 0 if it is not in the lexicon."""
-        places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy().astype(np.int64)
+    def ending_units(self, words: pa.Array) -> np.ndarray:
+        """The unit of each word's ending."""
         data, offsets = flat_bytes(words)
         endings = np.zeros(len(words), np.uint64)
         for back in range(1, ENDING_BYTES + 1):
             endings = endings * np.uint64(256) + data[np.maximum(offsets[1:] - back, offsets[:-1])]
-        groups = (scramble(endings) % np.uint64(self.n_endings)).view(np.int64)
-        return 1 + np.where(places < self.n_single, places, self.n_single + groups), np.append(self.counts, 0)[places]
+        return 1 + self.n_single + (scramble(endings) % np.uint64(self.n_endings)).view(np.int64)
 
-    def units(self, texts: pa.Array) -> np.ndarray:
-        """The units of all the texts' words, with a boundary before, between and after the texts."""
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's unit and count. Outside the lexicon, its ending and 0 stand in for what the vocabulary has."""
+        places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy().astype(np.int64)
+        own = np.append(self.units, 0)[places]
+        return np.where(own > 0, own, self.ending_units(words)).astype(np.int32), np.append(self.counts, 0)[places]
+
+    def read(self, texts: pa.Array) -> TextBigrams:
+        """All bigrams of the texts, with a boundary before and after each text."""
         found = Words.of(texts)
-        return np.insert(self.look_up(found.vocabulary)[0][found.codes], found.offsets, BOUNDARY)
+        units, counts = self.look_up(found.vocabulary)
+        sequence, outside = units[found.codes], np.flatnonzero((counts == 0)[found.codes])
+        rows = np.searchsorted(found.offsets, outside, side="right") - 1
+        keys, places, uses = np.unique(rows << 32 | found.codes[outside], return_inverse=True, return_counts=True)
+        words, offsets = keys & 0xFFFFFFFF, np.searchsorted(keys >> 32, np.arange(len(texts) + 1))
+        sequence[outside] = ~(places - offsets[rows])
+        sequence = np.insert(sequence, found.offsets, BOUNDARY)
+        lookups = pa.StructArray.from_arrays([found.vocabulary.take(words), uses], ["word", "uses"])
+        return TextBigrams(
+            np.stack([sequence[:-1], sequence[1:]], 1),
+            found.offsets + np.arange(len(texts) + 1),
+            counts[found.codes],
+            pa.ListArray.from_arrays(offsets, lookups),
+            binary_array(units[words], offsets),
+        )
 
 
 @dataclass(frozen=True)
@@ -97,28 +144,31 @@ class ClassBigrams:
     n_texts: int
 
     def partial_scores(self, texts: pa.Array) -> pa.Array:
-        """``PARTIAL_SCORE``: all of each text's score but the counts of its words outside the lexicon."""
-        found = Words.of(texts)
-        units, counts = self.lexicon.look_up(found.vocabulary)
-        sequence = np.insert(self.classes[units][found.codes], found.offsets, BOUNDARY)
-        token_offsets = found.offsets + np.arange(len(texts) + 1)
-        steps = np.log10(self.transitions / self.class_totals)[sequence[:-1], sequence[1:]]
-        words, uses, offsets = distinct_in_runs(found.codes, found.offsets)
-        rare = counts[words] == 0
-        lookups = pa.StructArray.from_arrays([found.vocabulary.take(words[rare]), uses[rare]], ["word", "uses"])
-        fields = {
-            "n_tokens": np.diff(token_offsets),
-            "n_known": run_sums(uses * ~rare, offsets).astype(np.int64) + (self.n_texts > 0),
-            "log_counts": run_sums(uses * np.log10(counts + 1)[words], offsets) + math.log10(self.n_texts + 1),
-            "log_classes": run_sums(steps, token_offsets),
-            "rare": pa.ListArray.from_arrays(offsets_of(rare)[offsets], lookups),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        """``PARTIAL_SCORE``: all of each text's score but the counts and bigrams of its words outside the lexicon."""
+        found = self.lexicon.read(texts)
+        word_offsets = found.offsets - np.arange(len(texts) + 1)
+        return found.open_fields(
+            n_tokens=np.diff(found.offsets),
+            n_known=run_sums(found.counts > 0, word_offsets).astype(np.int64) + (self.n_texts > 0),
+            log_counts=run_sums(np.log10(found.counts + 1), word_offsets) + math.log10(self.n_texts + 1),
+            log_classes=run_sums(self._log_steps(np.maximum(found.pairs, 0)) * found.settled, found.offsets),
+        )
+
+    def open_scores(self, pairs: pa.Array, endings: pa.Array, singles: pa.Array) -> pa.Array:
+        """What the open bigrams of each text add to its ``log_classes``."""
+        units, offsets = _settle(pairs, endings, singles)
+        return pa.array(run_sums(self._log_steps(units), offsets))
+
+    def _log_steps(self, pairs: np.ndarray) -> np.ndarray:
+        return np.log10(self.transitions / self.class_totals)[self.classes[pairs[:, 0]], self.classes[pairs[:, 1]]]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The class bigrams, a stored table ``word, count``, and the numbers of all and of distinct training tokens."""
+    """The class bigrams, a stored table ``word, count, unit``, and the numbers of all and of distinct training tokens.
+
+    ``unit`` is null for a word that is too rare to move alone.
+    """
 
     bigrams: ClassBigrams
     vocabulary: DataFrame
@@ -133,19 +183,18 @@ def fit_class_model(documents: DataFrame, settings: ClassModelSettings = ClassMo
     smoothed towards the classes' overall shares.
     """
     texts = documents.select(text_bytes())
-    counted = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word")
-    vocabulary = materialize(counted.agg(F.sum("count").alias("count")))
+    vocabulary = materialize_outcome(lambda: _vocabulary(texts, settings.min_count))
     lexicon = _lexicon(vocabulary, settings)
+    types = _words_per_unit(vocabulary, lexicon)
     with disposable_stages():
-        measure = partial(contexts_under, count_neighbours(texts, lexicon.units), settings.classes)
-        contexts = exchange(measure, lexicon.n_units, settings.classes, settings.exchange_steps, settings.seed)
+        neighbours = _neighbours(texts, vocabulary, lexicon)
+        classes, counts = exchange(neighbours, types > 0, settings.classes, settings.exchange_steps, settings.seed)
 
-    counts, types = contexts.transitions, _words_per_unit(vocabulary, lexicon)
     n_texts = int(counts[BOUNDARY].sum())
     symbols = types + np.repeat([1, 0, 1], [1, lexicon.n_single, lexicon.n_endings])
-    totals = np.maximum(counts.sum(1) + np.bincount(contexts.classes, symbols, settings.classes), 1)
+    totals = np.maximum(counts.sum(1) + np.bincount(classes, symbols, settings.classes), 1)
     smoothed = counts + settings.classes * totals / totals.sum()
-    bigrams = ClassBigrams(lexicon, contexts.classes, smoothed / smoothed.sum(1, keepdims=True), totals, n_texts)
+    bigrams = ClassBigrams(lexicon, classes, smoothed / smoothed.sum(1, keepdims=True), totals, n_texts)
     return ClassModel(bigrams, vocabulary, int(counts.sum()), int(types.sum()) + (n_texts > 0))
 
 
@@ -161,14 +210,12 @@ def score_likelihood(documents: DataFrame, model: ClassModel) -> DataFrame:
     def score() -> DataFrame:
         known = apply_to_texts(model.bigrams.partial_scores, PARTIAL_SCORE).alias("known")
         partial_scores = documents.select("doc_id", known).select("doc_id", "known.*")
-        rows = materialize(partial_scores.withColumn("row", F.monotonically_increasing_id()))
-        # Words outside the lexicon are rare in training; one that is frequent only here is left to skew-join splitting.
-        rare = rows.select("row", F.inline("rare")).join(model.vocabulary, "word")
-        log_rare = F.sum(F.col("uses") * F.log10(F.col("count") + 1))
-        looked_up = rare.groupBy("row").agg(F.sum("uses").alias("n_rare"), log_rare.alias("log_rare"))
+        log_rare = F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("log_rare")
+        rows = _look_up_rare(partial_scores, model.vocabulary, F.sum("uses").alias("n_rare"), log_rare)
+        log_open = F.arrow_udf(model.bigrams.open_scores, "double")
         log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-        log_probability = log_counts + F.col("log_classes")
-        return rows.join(looked_up, "row", "left").select(
+        log_probability = log_counts + F.col("log_classes") + F.col("log_open")
+        return rows.withColumn("log_open", log_open("pairs", "endings", "singles")).select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
@@ -186,6 +233,15 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": found.vocabulary, "count": np.bincount(found.codes)})
 
 
+def _vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
+    """All words with their counts. Those that have ``min_count`` are numbered as units, by falling count."""
+    counted = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word")
+    words, frequent = materialize(counted.agg(F.sum("count").alias("count"))), F.col("count") >= min_count
+    ranked = rank_rows(words.where(frequent), [F.desc("count"), "word"])
+    singles = ranked.select("word", "count", F.col("place").cast("int").alias("unit"))
+    return singles.unionByName(words.where(~frequent), allowMissingColumns=True)
+
+
 def _lexicon(vocabulary: DataFrame, settings: ClassModelSettings) -> Lexicon:
     short = vocabulary.where(F.length("word") <= MAX_LEXICON_WORD_BYTES)
     # Counts are grouped in sixteenths of a doubling, so at most about a thousand groups are collected.
@@ -193,13 +249,51 @@ def _lexicon(vocabulary: DataFrame, settings: ClassModelSettings) -> Lexicon:
     for candidate, n_words in sorted(short.groupBy(level).count().collect(), reverse=True):
         if (room := room - n_words) >= 0:
             lowest = candidate
-    head = short.where(level >= lowest).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    counts = head["count"].to_numpy()
-    n_single = min(settings.single_words, int((counts >= settings.min_count).sum()))
-    return Lexicon(head["word"].combine_chunks(), counts, n_single, settings.endings)
+    head, n_single = short.where(level >= lowest).toArrow(), vocabulary.agg(F.count("unit")).first()[0]
+    counts, units = head["count"].to_numpy(), head["unit"].fill_null(0).to_numpy()
+    return Lexicon(head["word"].combine_chunks(), counts, units, n_single, settings.endings)
 
 
 def _words_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    unit = apply_to_texts(lambda words: pa.array(lexicon.look_up(words)[0]), "long").alias("unit")
-    counted = vocabulary.select(F.col("word").alias("text")).select(unit).groupBy("unit").count().toArrow()
-    return np.bincount(counted["unit"].to_numpy(), counted["count"].to_numpy(), lexicon.n_units)
+    unit = apply_to_texts(lambda words: pa.array(lexicon.ending_units(words)), "long").alias("unit")
+    pooled = vocabulary.where(F.col("unit").isNull()).select(F.col("word").alias("text"))
+    counted = pooled.select(unit).groupBy("unit").count().toArrow()
+    singles = np.repeat([0, 1, 0], [1, lexicon.n_single, lexicon.n_endings])
+    return singles + np.bincount(counted["unit"].to_numpy(), counted["count"].to_numpy(), lexicon.n_units)
+
+
+def _neighbours(texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Count the bigrams within the lexicon where they are read, and the others once a join has given their units."""
+
+    def within_lexicon(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for found in map(lexicon.read, text_chunks(batch["text"])):
+            yield found.pairs.compress(found.settled, axis=0)
+
+    def beyond_lexicon(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield _settle(*batch.columns)[0]
+
+    left_open = apply_to_texts(lambda chunk: lexicon.read(chunk).open_fields(), f"struct<{OPEN_FIELDS}>").alias("open")
+    rows = _look_up_rare(texts.select(left_open).select("open.*"), vocabulary.where(F.col("unit").isNotNull()))
+    joined_counts = count_bigrams(rows.select("pairs", "endings", "singles"), beyond_lexicon)
+    return sum_neighbours(count_bigrams(texts, within_lexicon).unionByName(joined_counts))
+
+
+def _look_up_rare(left_open: DataFrame, vocabulary: DataFrame, *sums: Column) -> DataFrame:
+    """Add ``singles``, the place and unit of each word in ``rare`` that moves alone, and sums over the words found."""
+    rows = materialize(left_open.withColumn("row", F.monotonically_increasing_id()))
+    # Words outside the lexicon are seldom common; one that is, is left to skew-join splitting.
+    listed = rows.select("row", F.posexplode("rare").alias("place", "entry")).select("row", "place", "entry.*")
+    singles = F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "unit"))).alias("singles")
+    return rows.join(listed.join(vocabulary, "word").groupBy("row").agg(singles, *sums), "row", "left")
+
+
+def _settle(pairs: pa.Array, endings: pa.Array, singles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The open bigrams of some texts as pairs of units, and their offsets per text."""
+    (pair_bytes, pair_offsets), (ending_bytes, ending_offsets) = flat_bytes(pairs), flat_bytes(endings)
+    units, starts, own = ending_bytes.view(np.int32).copy(), ending_offsets // 4, singles.flatten()
+    rows = pc.list_parent_indices(singles).to_numpy()
+    units[starts[rows] + own.field("place").to_numpy()] = own.field("unit").to_numpy()
+    settled = pair_bytes.view(np.int32).copy()
+    pending = np.flatnonzero(settled < 0)
+    settled[pending] = units[starts[owners(pair_offsets // 4)[pending]] + ~settled[pending]]
+    return settled.reshape(-1, 2), pair_offsets // 8

@@ -1,32 +1,31 @@
 """Exchange clustering: words move between classes as long as that makes a class bigram model likelier.
 
 The things that move are units, numbered from 0. Unit 0 is the boundary between texts and has class 0 to itself.
+Bigram counts stay in a table, and tasks choose the moves from the class transitions and each unit's class number.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskweave.llm.batches import binary_array, flat_bytes, group_offsets, owners
-from riskweave.llm.documents import text_chunks
+from riskweave.llm.batches import binary_array, bounded_slices, flat_bytes, group_offsets, offsets_of, owners
 from riskweave.workspace import materialize
 
 BOUNDARY = 0
 
-# A unit's row lists its neighbours as 64-bit entries: the count, above twice the neighbour plus one if it precedes.
-NEIGHBOURS = "unit long, entries binary"
-SLOT_BITS = 18
-MAX_UNITS = 1 << (SLOT_BITS - 1)
+# A unit's row lists the neighbours on either side in rising order: the gap to the last one and the count, as varints.
+NEIGHBOURS = "unit long, after binary, before binary"
+SIDES = ("after", "before")
 
 # A task counts this many bigrams before it hands the counts on.
 BIGRAMS_AT_ONCE = 4_000_000
-UNITS_AT_ONCE = 128
+ENTRIES_AT_ONCE = 250_000
+UNITS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -48,8 +47,7 @@ class Contexts:
     @property
     def likelihood(self) -> float:
         """The corpus's log likelihood under the class bigram model, up to a constant."""
-        counts = self.transitions
-        return _n_log_n(counts).sum() - 2 * _n_log_n(counts.sum(1)).sum()
+        return _likelihood(self.transitions)
 
     def gains(self, units: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """For each of the units, what the likelihood gains if it is taken out and put into each class."""
@@ -72,55 +70,87 @@ class Contexts:
         return leaving + entering + staying - 2 * (_n_log_n(sizes + tokens) - _n_log_n(sizes))
 
 
-def count_neighbours(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """A stored table with the exact bigram counts of all texts, in one row per unit.
+def count_bigrams(rows: DataFrame, pairs_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> DataFrame:
+    """Each task's own ``NEIGHBOURS``. ``pairs_of`` turns a batch into arrays with a row of two units per bigram."""
+    return rows.mapInArrow(partial(_count_bigrams, pairs_of), NEIGHBOURS)
 
-    ``units_of`` turns a chunk of texts into units, with a boundary before, between and after them. A row
-    has at most two entries per unit, so the commonest word is no larger a task than many others.
-    """
-    partial_counts = texts.mapInArrow(partial(_count_bigrams, units_of), NEIGHBOURS)
-    return materialize(partial_counts.repartition("unit").sortWithinPartitions("unit").mapInArrow(_add_up, NEIGHBOURS))
 
+def sum_neighbours(partial_counts: DataFrame) -> DataFrame:
+    """A stored table with the exact bigram counts of all tasks, in one row per unit.
 
-def contexts_under(neighbours: DataFrame, n_classes: int, classes: np.ndarray) -> Contexts:
-    """Sum each unit's neighbours by class. Only that summary, whose size the model fixes, is collected."""
-    summed = neighbours.mapInArrow(partial(_sum_by_class, n_classes, classes), NEIGHBOURS).toArrow()
-    table = np.zeros((len(classes), 2 * n_classes + 1))
-    sums = flat_bytes(summed["entries"].combine_chunks())[0].view(np.float64)
-    table[summed["unit"].to_numpy()] = sums.reshape(-1, table.shape[1])
-    return Contexts(classes, table[:, 0:-1:2], table[:, 1:-1:2], table[:, -1])
+    A row has at most two entries per unit, however often its word occurs.
+    """
+    return materialize(partial_counts.repartition("unit").sortWithinPartitions("unit").mapInArrow(_add_up, NEIGHBOURS))
 
 
 def exchange(
-    measure: Callable[[np.ndarray], Contexts], n_units: int, n_classes: int, steps: int, seed: int
-) -> Contexts:
-    """Start from classes dealt in turn, and return the contexts under the best classes found.
+    neighbours: DataFrame, occurs: np.ndarray, n_classes: int, steps: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start from classes dealt in turn, and return the best classes found with their transition counts.
 
-    In each step a random share of the units move to their best class. They move at once, and so may
-    get in each other's way: a step that lowers the likelihood is undone, and the share is halved.
+    In each step a random share of the units that occur move to their best class. They move at once, and so
+    may get in each other's way: a step that lowers the likelihood is undone, and the share is halved.
     """
-    random, share = np.random.default_rng(seed), 0.6
-    best = measure(np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1)))
-    movable = 1 + np.flatnonzero(best.after[1:].any(1))
+    random, share, movable = np.random.default_rng(seed), 0.6, 1 + np.flatnonzero(occurs[1:])
+    best = np.append(BOUNDARY, 1 + np.arange(len(occurs) - 1) % (n_classes - 1)).astype(np.min_scalar_type(n_classes))
+    transitions = _transitions_under(neighbours, n_classes, best)
     for _ in range(steps):
-        classes, transitions = best.classes.copy(), best.transitions
-        moving = movable[random.random(len(movable)) < share]
-        for units in np.split(moving, range(UNITS_AT_ONCE, len(moving), UNITS_AT_ONCE)):
-            classes[units] = 1 + best.gains(units, transitions)[:, 1:].argmax(1)
-        if np.array_equal(classes, best.classes):
+        classes, moving = best.copy(), np.zeros(len(best), bool)
+        moving[movable] = random.random(len(movable)) < share
+        moves = neighbours.mapInArrow(partial(_best_moves, best, transitions, moving), "unit int, class int").toArrow()
+        classes[moves["unit"].to_numpy()] = moves["class"].to_numpy()
+        if np.array_equal(classes, best):
             continue
-        trial = measure(classes)
-        best, share = (trial, share) if trial.likelihood > best.likelihood else (best, share / 2)
-    return best
+        trial = _transitions_under(neighbours, n_classes, classes)
+        if _likelihood(trial) > _likelihood(transitions):
+            best, transitions = classes, trial
+        else:
+            share /= 2
+    return best, transitions
+
+
+def _transitions_under(neighbours: DataFrame, n_classes: int, classes: np.ndarray) -> np.ndarray:
+    def sum_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_classes**2)
+        for batch in batches:
+            rows, others, counts = _unpacked(batch["after"])
+            first_cells = n_classes * classes[batch["unit"].to_numpy()].astype(np.int64)
+            sums += np.bincount(first_cells[rows] + classes[others], counts, len(sums))
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
+
+    cells = neighbours.select("unit", "after").mapInArrow(sum_by_class, "cell long, count double")
+    summed, transitions = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow(), np.zeros(n_classes**2)
+    transitions[summed["cell"].to_numpy()] = summed["count"].to_numpy()
+    return transitions.reshape(n_classes, n_classes)
+
+
+def _best_moves(
+    classes: np.ndarray, transitions: np.ndarray, moving: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, (batch.filter(moving[batch["unit"].to_numpy()]) for batch in batches)):
+        contexts, units = _contexts_of(batch, len(transitions), classes), batch["unit"].to_numpy().astype(np.int32)
+        groups = np.split(np.arange(len(units)), range(UNITS_AT_ONCE, len(units), UNITS_AT_ONCE))
+        targets = np.concatenate([1 + contexts.gains(rows, transitions)[:, 1:].argmax(1) for rows in groups])
+        changed = targets != contexts.classes
+        yield pa.record_batch({"unit": units[changed], "class": targets[changed].astype(np.int32)})
+
+
+def _contexts_of(batch: pa.RecordBatch, n_classes: int, classes: np.ndarray) -> Contexts:
+    units, sums = batch["unit"].to_numpy(), []
+    for side in SIDES:
+        rows, others, counts = _unpacked(batch[side])
+        by_class = np.bincount(rows * n_classes + classes[others], counts, len(units) * n_classes)
+        sums.append(by_class.reshape(-1, n_classes))
+    # A unit that follows itself also precedes itself, so either side has that count.
+    return Contexts(classes[units], *sums, np.bincount(rows, counts * (others == units[rows]), len(units)))
 
 
 def _count_bigrams(
-    units_of: Callable[[pa.Array], np.ndarray], batches: Iterable[pa.RecordBatch]
+    pairs_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     waiting = []
-    for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
-        units = units_of(chunk)
-        waiting.append(units[:-1] * MAX_UNITS + units[1:])
+    for pairs in (pairs for batch in batches for pairs in pairs_of(batch)):
+        waiting.append(pairs)
         if sum(map(len, waiting)) >= BIGRAMS_AT_ONCE:
             yield from _neighbour_rows(np.concatenate(waiting))
             waiting = []
@@ -128,46 +158,90 @@ def _count_bigrams(
         yield from _neighbour_rows(np.concatenate(waiting))
 
 
-def _neighbour_rows(bigrams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    bigrams.sort()
-    runs = group_offsets(bigrams)
-    (firsts, seconds), counts = np.divmod(bigrams[runs[:-1]], MAX_UNITS), np.diff(runs)
-    for precedes, (units, neighbours) in enumerate([(firsts, seconds), (seconds, firsts)]):
-        order = np.argsort(units, kind="stable")
-        rows, entries = group_offsets(units[order]), (counts << SLOT_BITS) + 2 * neighbours + precedes
-        yield pa.record_batch({"unit": units[order[rows[:-1]]], "entries": binary_array(entries[order], rows)})
+def _neighbour_rows(pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    sides = [np.sort(_keys(*pairs.T)), np.sort(_keys(*pairs.T[::-1]))]
+    units = np.union1d(*[keys[group_offsets(keys >> 32)[:-1]] >> 32 for keys in sides])
+    offsets = [_unit_offsets(units, keys) for keys in sides]
+    for rows in bounded_slices(sum(offsets), ENTRIES_AT_ONCE):
+        parts = [keys[at[rows.start] : at[rows.stop]] for keys, at in zip(sides, offsets, strict=True)]
+        lists = [_packed(units[rows], keys, np.ones_like(keys)) for keys in parts]
+        yield pa.record_batch([units[rows], *lists], ["unit", *SIDES])
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    totals = np.zeros(1 << SLOT_BITS, np.int64)
-    for unit, parts in groupby(rows, itemgetter(0)):
-        reach = 0
-        for _, entries in parts:
-            counts, slots = _unpacked(np.frombuffer(entries, np.int64))
-            totals[slots] += counts
-            reach = max(reach, slots[-1] + 1)
-        slots = np.flatnonzero(totals[:reach])
-        yield pa.record_batch({"unit": [unit], "entries": [((totals[slots] << SLOT_BITS) + slots).tobytes()]})
-        totals[slots] = 0
-
-
-def _sum_by_class(n_classes: int, classes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width, column_of = 2 * n_classes + 1, (2 * classes[:, None] + (0, 1)).ravel()
-    for batch in batches:
-        units, done = batch["unit"].to_numpy(), 0
-        for chunk in text_chunks(batch["entries"]):
-            data, offsets = flat_bytes(chunk)
-            (counts, slots), rows = _unpacked(data.view(np.int64)), owners(offsets // 8)
-            own, done = units[done : done + len(chunk)], done + len(chunk)
-            sums = np.bincount(rows * width + column_of[slots], counts, len(chunk) * width)
-            doubled = np.flatnonzero(slots == 2 * own[rows])
-            sums[(rows[doubled] + 1) * width - 1] = counts[doubled]
-            yield pa.record_batch({"unit": own, "entries": binary_array(sums, np.arange(len(chunk) + 1) * width)})
-
-
-def _unpacked(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return entries >> SLOT_BITS, entries & ((1 << SLOT_BITS) - 1)
+    unfinished = []
+    for batch in filter(len, batches):
+        parts = pa.concat_batches([*unfinished, batch])
+        part_units, lists = parts["unit"].to_numpy(), []
+        units = np.unique(part_units)
+        for side in SIDES:
+            rows, others, counts = _unpacked(parts[side])
+            keys = _keys(part_units[rows], others)
+            order = np.argsort(keys, kind="stable")
+            lists.append(_packed(units, keys[order], counts[order]))
+        summed = pa.record_batch([units, *lists], schema=batch.schema)
+        if len(summed) > 1:
+            yield summed[:-1]
+        unfinished = [summed[-1:]]
+    yield from unfinished
+
+
+def _keys(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return units.astype(np.int64) << 32 | others
+
+
+def _unit_offsets(units: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return np.append(np.searchsorted(keys, units << 32), len(keys))
+
+
+def _packed(units: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each unit's list of neighbours, from sorted keys. The counts of equal keys are added."""
+    distinct = group_offsets(keys)[:-1]
+    keys, counts = keys[distinct], np.add.reduceat(counts, distinct)
+    # Only at the start of a list is the neighbour itself smaller than the gap between the keys.
+    gaps = np.minimum(np.diff(keys, prepend=0), keys & 0xFFFFFFFF)
+    data, starts = _to_varints(np.stack([gaps, counts], 1).ravel())
+    return binary_array(data, starts[2 * _unit_offsets(units, keys)])
+
+
+def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the neighbour and the count of every entry."""
+    data, byte_offsets = flat_bytes(lists)
+    numbers, ends = _from_varints(data)
+    offsets, reached = np.searchsorted(ends, byte_offsets) // 2, offsets_of(numbers[::2])
+    rows = owners(offsets)
+    return rows, reached[1:] - reached[offsets][rows], numbers[1::2]
+
+
+def _to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seven bits a byte, the lowest first and the top bit set if more follow; and the numbers' offsets."""
+    lengths = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        lengths += numbers >= 1 << bits
+    offsets = offsets_of(lengths)
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(numbers):
+        data[at] = numbers.astype(np.uint8) | 128
+        longer = np.flatnonzero(numbers > 127)
+        numbers, at = numbers[longer] >> 7, at[longer] + 1
+    data[offsets[1:] - 1] &= 127
+    return data, offsets
+
+
+def _from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers, and the position of each one's last byte."""
+    ends = np.flatnonzero(data < 128)
+    numbers, longer = data[ends].astype(np.int64), np.flatnonzero(data[ends - 1] > 127)
+    at = ends[longer] - 1
+    while len(longer):
+        numbers[longer] = numbers[longer] << 7 | data[at] & 127
+        more = np.flatnonzero(data[at - 1] > 127)
+        longer, at = longer[more], at[more] - 1
+    return numbers, ends
+
+
+def _likelihood(transitions: np.ndarray) -> float:
+    return _n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(1)).sum()
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

@@ -92,6 +92,36 @@ def test_word_order_matters_but_the_lexicon_size_and_the_partitions_do_not(spark
     assert_same_rows(score_likelihood(documents, other), [fluent, shuffled])
 
 
+@pytest.mark.parametrize("lexicon_words", [0, 8])
+def test_frequent_words_outside_the_lexicon_keep_their_own_classes(spark, model, as_if_large, lexicon_words):
+    other = fit_class_model(table(spark, TRAINING), replace(SETTINGS, lexicon_words=lexicon_words))
+    assert other.bigrams.classes.tolist() == model.bigrams.classes.tolist()
+    documents = table(spark, TRAINING + ODD_ROWS)
+    assert_same_rows(score_likelihood(documents, other), score_likelihood(documents, model).collect())
+
+
+def test_long_words_with_one_ending_are_placed_by_their_own_contexts(spark, model):
+    long_words = {word: word + "!" * 60 for part in PARTS for word in part}
+    rows = [(doc_id, " ".join(long_words.get(word, word) for word in words_of(text))) for doc_id, text in TRAINING]
+    found = score_likelihood(table(spark, rows), fit_class_model(table(spark, rows), SETTINGS))
+    assert_same_rows(found, score_likelihood(table(spark, TRAINING), model).collect())
+
+
+def test_every_frequent_word_moves_alone_however_many_there_are(spark):
+    n_words = 140_000
+    texts = [" ".join(f"{number}ing" for number in range(start, start + 100)) for start in range(0, n_words, 100)] * 2
+    fitted = fit_class_model(table(spark, enumerate(texts)), ClassModelSettings(6, min_count=2, exchange_steps=1))
+    assert fitted.bigrams.lexicon.n_single == n_words
+
+    units, moves = {row.word.decode(): row.unit for row in fitted.vocabulary.collect()}, np.zeros((6, 6))
+    assert sorted(units.values()) == list(range(1, n_words + 1))
+    for text in texts:
+        path = fitted.bigrams.classes[[0, *map(units.get, text.split()), 0]]
+        np.add.at(moves, (path[:-1], path[1:]), 1)
+    shares = fitted.bigrams.class_totals / fitted.bigrams.class_totals.sum()
+    assert fitted.bigrams.transitions == pytest.approx((moves + 6 * shares) / (moves.sum(1, keepdims=True) + 6))
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     row = score_likelihood(table(spark, [(1, "two words")]), fit_class_model(table(spark, []))).first()
     assert row[:4] == (1, 3, 0, 0.0) and -math.inf < row.score < 0
