@@ -68,6 +68,15 @@ def test_heavy_accounts_are_spread_and_all_others_stay_together(spark, as_if_lar
     assert set(tasks[is_heavy]) == {8} and set(tasks[~is_heavy]) == {1}
 
 
+@pytest.mark.parametrize("n_events", [2000, 8000])
+def test_the_events_of_a_task_do_not_grow_with_the_log(spark, monkeypatch, n_events):
+    monkeypatch.setattr(partitioning, "EVENTS_PER_TASK", 200)
+    events = spark.range(n_events).select((F.col("id") % (n_events // 2)).alias("uid"))
+    placed = partitioning.per_account(events, lambda own: own.withColumn("task", F.spark_partition_id()))
+    sizes = placed.toPandas().task.value_counts()
+    assert sizes.sum() == n_events and sizes.max() < 300
+
+
 def test_shuffles_do_not_grow_with_the_attributes(spark, small_dir):
     events = Inputs(spark, small_dir).table("transaction_train")
     plans = [physical_plan(value_stats(value_usage(events, names))) for names in (["ip1"], attributes("transaction"))]
