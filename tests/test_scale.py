@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators import partitioning
+from riskweave.operators import pairs, partitioning
 from riskweave.operators.joins import broadcast_threshold, fits_broadcast, lookup, lookup_values, salted_join
 from riskweave.operators.ordering import rank_rows, top_per_group
 from riskweave.operators.sharing import value_stats
@@ -77,6 +77,12 @@ def test_the_events_of_a_task_do_not_grow_with_the_log(spark, monkeypatch, n_eve
     assert sizes.sum() == n_events and sizes.max() < 300
 
 
+def test_a_cell_carries_no_values_that_come_before_its_partners(spark):
+    events = spark.createDataFrame([(1, "x", "y", "z")], "uid bigint, a string, b string, c string")
+    cells = pairs._PairLayout([("a", "b"), ("a", "c"), ("b", "c")]).cells(events)
+    assert_same_rows(cells.select("value", "texts"), [("x", ["y", "z"]), ("y", ["z"])])
+
+
 def test_shuffles_do_not_grow_with_the_attributes(spark, small_dir):
     events = Inputs(spark, small_dir).table("transaction_train")
     plans = [physical_plan(value_stats(value_usage(events, names))) for names in (["ip1"], attributes("transaction"))]
