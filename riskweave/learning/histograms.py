@@ -60,6 +60,37 @@ def sum_leaves(trees: tuple[np.ndarray, np.ndarray], rows: np.ndarray, depth: in
     return sums
 
 
+def leaf_changes(trees: tuple[np.ndarray, np.ndarray], rows: np.ndarray, depth: int, typical: np.ndarray) -> np.ndarray:
+    """Per row and feature, what ``sum_leaves`` gains when that feature alone is set to its typical value."""
+    changes, step = np.zeros(rows.shape), CELLS_AT_ONCE // (len(trees[1]) + 1) + 1
+    for start in range(0, len(rows), step):
+        for cells, gains in _detours(trees, rows[start : start + step], depth, typical):
+            np.add.at(changes[start : start + step].ravel(), cells, gains)
+    return changes
+
+
+def _detours(trees: tuple[np.ndarray, np.ndarray], rows: np.ndarray, depth: int, typical: np.ndarray) -> list[tuple]:
+    """Per level, the cells of ``rows`` whose typical value first leaves the row's path there, and the leaves' gains."""
+    nodes, roots = trees
+    features, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
+    thresholds, values, cells = nodes["threshold"].copy(), nodes["value"], rows.ravel()
+    starts, reached = np.tile(np.arange(len(rows)) * rows.shape[1], len(roots)), roots.repeat(len(rows))
+    typical_sides, turned, detours = typical[features] > thresholds, np.full((depth, len(reached)), -1, np.int32), []
+    for level in range(depth):
+        tested = features.take(reached)
+        sides = cells.take(starts + tested) > thresholds.take(reached)
+        turns = np.flatnonzero(sides != typical_sides.take(reached))
+        turns = turns[(turned[:level, turns] != tested[turns]).all(axis=0)]
+        turned[level, turns] = changed = tested[turns]
+        own_starts, other = starts[turns], left[reached[turns]] + ~sides[turns]
+        for _ in range(level + 1, depth):
+            own_sides = cells[own_starts + features[other]] > thresholds[other]
+            other = left[other] + np.where(features[other] == changed, typical_sides[other], own_sides)
+        detours.append((own_starts + changed, turns, other))
+        reached = left.take(reached) + sides
+    return [(changed, values[other] - values[reached[turns]]) for changed, turns, other in detours]
+
+
 def probability(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0.0, -margins))

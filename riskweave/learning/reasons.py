@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.features.matrix import MISSING, FeatureMatrix
 from riskweave.functions.literals import array_literal
 from riskweave.learning.models import Model, add_scores
+from riskweave.learning.trees import BoostedModel
 from riskweave.operators.blending import ensemble_mean
 from riskweave.operators.ordering import running_totals
 from riskweave.workspace import disposable_stages, materialize
@@ -29,17 +30,24 @@ def feature_effects(matrix: FeatureMatrix, models: Mapping[str, Model], typical:
     A model's effect is its probability minus its probability with that feature alone set to the typical
     value. ``effect`` is their mean, and ``place`` ranks an account's features by it, then by name.
     """
-    actual = add_scores(matrix.rows.select("uid", "features", F.col("features").alias("own")), models)
+    # Trees try all of a row's features in one walk. Other models score a changed copy of the row per feature.
+    boosted = {name: model for name, model in models.items() if isinstance(model, BoostedModel)}
+    others = {f"{name}_varied": model for name, model in models.items() if name not in boosted}
+    rows = matrix.rows.select("uid", "features", F.col("features").alias("own"))
+    for name, model in boosted.items():
+        rows = model.score_variants(rows, typical, f"{name}_varied")
+    actual = add_scores(rows, models)
     # Every row turns into one per feature, so the rows are spread wider than their size alone would call for.
     cells = materialize(actual).repartition(_shuffle_partitions(actual), "uid")
     cells = cells.select("*", F.posexplode("own").alias("position", "value"))
     position, is_typical = F.col("position"), F.col("value") == F.col("typical")
     changed = F.transform("own", lambda value, index: F.when(index == position, F.col("typical")).otherwise(value))
     varied = cells.withColumn("typical", array_literal(typical, "double")[position]).withColumn("features", changed)
+    varied = varied.withColumns({f"{name}_varied": F.col(f"{name}_varied")[position] for name in boosted})
     effects = {
         f"{name}_effect": F.when(is_typical, 0.0).otherwise(F.col(name) - F.col(f"{name}_varied")) for name in models
     }
-    explained = add_scores(varied, {f"{name}_varied": model for name, model in models.items()}).withColumns(effects)
+    explained = add_scores(varied, others).withColumns(effects)
     return explained.select(
         "uid",
         array_literal(matrix.names, "string")[position].alias("feature"),

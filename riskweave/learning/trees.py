@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.learning.growth import FEATURES_PER_SPLIT
-from riskweave.learning.histograms import NODE, concatenated, probability, sum_leaves
+from riskweave.learning.histograms import NODE, concatenated, leaf_changes, probability, sum_leaves
 from riskweave.session import limit_feature_batches
 from riskweave.sources.files import read_document, write_document
 
@@ -82,6 +82,20 @@ class BoostedModel:
 
         return rows.withColumn(output, boosted_probability("features"))
 
+    def score_variants(self, rows: DataFrame, typical: Sequence[float], output: str) -> DataFrame:
+        """Add an array that has, for each feature, the row's score with that feature alone set to its typical value."""
+        limit_feature_batches(rows.sparkSession)
+        trees, depth, base_margin, typical = concatenated(self.trees), self.depth, self.base_margin, np.array(typical)
+
+        @F.arrow_udf("array<double>")
+        def varied_probabilities(features: pa.Array) -> pa.Array:
+            values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+            sums = sum_leaves(trees, values, depth)[:, None] + leaf_changes(trees, values, depth, typical)
+            offsets = np.arange(len(values) + 1, dtype=np.int32) * len(typical)
+            return pa.ListArray.from_arrays(offsets, probability(base_margin + sums).ravel())
+
+        return rows.withColumn(output, varied_probabilities("features"))
+
     def strengths(self, width: int) -> np.ndarray:
         """The total gain of each feature's splits."""
         nodes, _ = concatenated(self.trees)
