@@ -2,6 +2,7 @@
 
 import pickle
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -70,3 +71,21 @@ def test_histograms_equal_plain_sums(n_rows, filled, leaves, row_share):
 def test_features_that_few_rows_have_take_little_room():
     bins = (np.random.default_rng(0).random((200, 5000)) < 0.02).astype(np.uint8)
     assert len(pickle.dumps(blocks.packed_bins(bins, np.arange(201) * 2))) < bins.nbytes / 8
+
+
+def random_block(n_rows, width=6):
+    draw, offsets = np.random.default_rng(0), np.arange(width + 1) * 8
+    rows = {"key": draw.integers(2**64, size=n_rows, dtype="u8"), "tag": draw.integers(0, 2, n_rows)}
+    layout = {"bin_offsets": offsets, "base_margin": 0.0, "copies": np.ones(n_rows, "u1")}
+    return blocks.packed_bins(draw.integers(0, 8, (width, n_rows), "u1"), offsets) | rows | layout
+
+
+@pytest.mark.parametrize(("n_rows", "additions"), [(23_160, 1), (23_180, 2)])
+def test_rows_are_counted_in_the_same_addition_while_that_is_exact(monkeypatch, n_rows, additions):
+    block, margins = random_block(n_rows), np.full(n_rows, 0.0005)
+    root = SimpleNamespace(tree=np.array([(0, 0, np.inf, 0, 0)], NODE), leaves=np.array([0]), row_share=1)
+    monkeypatch.setattr(blocks, "_add_bundled", added := mock.Mock(wraps=blocks._add_bundled))
+    _, (curvatures,), (counts,) = blocks.leaf_histogram(block, margins, root)
+    assert len(added.call_args.args[1]) == additions
+    assert np.array_equal(counts, np.concatenate([np.bincount(bins) for bins in block["dense"]]))
+    assert np.array_equal(curvatures, counts * (0.25 - 2.0**-26))
