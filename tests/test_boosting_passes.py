@@ -7,7 +7,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from riskweave.learning import blocks, boosting, passes, training_set
+from riskweave.learning import blocks, boosting, growth, passes, training_set
 from riskweave.learning.histograms import NODE, probability, quantised, route
 from riskweave.learning.models import fit_models
 from riskweave.learning.trees import BoostedTrees
@@ -89,3 +89,10 @@ def test_rows_are_counted_in_the_same_addition_while_that_is_exact(monkeypatch,
     assert len(added.call_args.args[1]) == additions
     assert np.array_equal(counts, np.concatenate([np.bincount(bins) for bins in block["dense"]]))
     assert np.array_equal(curvatures, counts * (0.25 - 2.0**-26))
+
+
+@pytest.mark.parametrize("limit", [{"min_split": 1000}, {"min_leaf": 400}, {"min_child_weight": 100}])
+def test_leaves_too_small_to_split_are_not_measured(monkeypatch, limit):
+    monkeypatch.setattr(growth, "leaf_histogram", measured := mock.Mock(wraps=blocks.leaf_histogram))
+    (tree,) = growth.grow_on_block(random_block(1000), BoostedTrees(trees=1, depth=9, **limit))
+    assert len(tree) == 3 and measured.call_count == 1
