@@ -7,12 +7,13 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from riskweave.learning import blocks, boosting, growth, passes, training_set
+from riskweave.learning import binning, blocks, boosting, growth, passes, training_set
 from riskweave.learning.histograms import NODE, probability, quantised, route
 from riskweave.learning.models import fit_models
 from riskweave.learning.trees import BoostedTrees
-from tests.support import spark_settings
-from tests.test_learners import as_matrix, planted
+from riskweave.learning.validation import cross_fit
+from tests.support import physical_plan, spark_settings
+from tests.test_learners import as_matrix, planted, scores
 
 
 def test_a_tree_level_is_one_stage_of_at_most_one_task_per_core(spark, monkeypatch):
@@ -96,3 +97,16 @@ def test_leaves_too_small_to_split_are_not_measured(monkeypatch, limit):
     monkeypatch.setattr(growth, "leaf_histogram", measured := mock.Mock(wraps=blocks.leaf_histogram))
     (tree,) = growth.grow_on_block(random_block(1000), BoostedTrees(trees=1, depth=9, **limit))
     assert len(tree) == 3 and measured.call_count == 1
+
+
+def test_all_folds_are_binned_in_one_scan_and_each_by_its_own_rows(spark, monkeypatch):
+    values, tags = planted(600, width=4)
+    values[:, 0] += np.linspace(0, 5, 600)
+    matrix, learners = as_matrix(spark, values, tags), {"score": BoostedTrees(trees=3, bins=16, row_share=0.8)}
+    apart = fit_models([matrix.where(f"fold <> {fold}") for fold in range(3)], learners)
+    monkeypatch.setattr(binning, "materialize", counted := mock.Mock(wraps=binning.materialize))
+    monkeypatch.setattr(boosting, "_binned_rows", binned := mock.Mock(wraps=boosting._binned_rows))
+    held_out = cross_fit(matrix, learners, fit_all=True).held_out.orderBy("uid").toPandas()
+    assert physical_plan(counted.call_args.args[0]).count("FileScan") == binned.call_count == 1
+    expected = np.choose(held_out.fold, [scores(models["score"], matrix) for models in apart])
+    assert held_out.score.tolist() == expected.tolist()
