@@ -110,3 +110,13 @@ def test_all_folds_are_binned_in_one_scan_and_each_by_its_own_rows(spark, monkey
     assert physical_plan(counted.call_args.args[0]).count("FileScan") == binned.call_count == 1
     expected = np.choose(held_out.fold, [scores(models["score"], matrix) for models in apart])
     assert held_out.score.tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("n_rows", [500, 20_000])
+def test_a_tree_sums_only_the_features_that_it_drew(monkeypatch, n_rows):
+    block, learner = random_block(n_rows), BoostedTrees(trees=6, depth=4, row_share=0.8, feature_share=0.5)
+    monkeypatch.setattr(growth, "leaf_histogram", measured := mock.Mock(wraps=blocks.leaf_histogram))
+    trees = growth.grow_on_block(block, learner)
+    assert {(call.args[0]["dense_place"] >= 0).sum() for call in measured.call_args_list} == {3}
+    monkeypatch.setattr(growth, "with_features", lambda whole, _: whole)
+    assert [tree.tolist() for tree in trees] == [tree.tolist() for tree in growth.grow_on_block(block, learner)]
