@@ -191,7 +191,7 @@ def _grow_in_place(blocks: RDD, settings: SimpleNamespace) -> dict[int, list[np.
 
 
 class _SharedPasses:
-    """Grows all models on sets of many blocks. Each block is cached beside its rows' margins under every model."""
+    """Grows all models on sets of many blocks. Each block is cached beside the margins of every unfinished model."""
 
     def __init__(
         self, blocks: RDD, sets: Mapping[int, TrainingSet], layouts: Mapping[int, dict], models: list[SimpleNamespace]
@@ -204,7 +204,9 @@ class _SharedPasses:
         # Pickling its code anew would hold up each of the thousands of passes.
         self.task_code = cloudpickle.dumps(measure_block)
         self.margins = blocks.context.emptyRDD()
-        self.state = blocks.map(lambda block: (block, np.full((len(models), len(block["tag"])), block["base_margin"])))
+        self.state = blocks.map(
+            lambda block: (block, dict.fromkeys(range(len(models)), np.full(len(block["tag"]), block["base_margin"])))
+        )
 
     def grow(self) -> dict[Fit, list[np.ndarray]]:
         """The trees of every set and model."""
@@ -221,10 +223,10 @@ class _SharedPasses:
     def _histograms(self, requests: dict[Fit, SimpleNamespace]) -> dict[Fit, np.ndarray]:
         self.passes += 1
         if self.passes % PASSES_PER_CHECKPOINT == 0:
-            self._checkpoint_margins()
-        recent, task_code = self._recent_trees(), self.task_code
+            self._checkpoint_margins(requests)
+        recent, task_code = self._recent_trees(requests), self.task_code
 
-        def measure(partition: Iterable[tuple[dict, np.ndarray]]) -> Iterator[tuple[Fit, np.ndarray]]:
+        def measure(partition: Iterable[tuple[dict, dict]]) -> Iterator[tuple[Fit, np.ndarray]]:
             histogram_of, totals = pickle.loads(task_code), {}
             for block, margins in partition:
                 for fit, request in requests.items():
@@ -236,16 +238,17 @@ class _SharedPasses:
         cells = sum(len(request.leaves) * self.layouts[fit[0]]["bin_offsets"][-1] for fit, request in requests.items())
         return add_up(self.state.mapPartitions(measure), len(requests), self.parts_per_set, 3 * 8 * int(cells))
 
-    def _recent_trees(self) -> dict[Fit, list[np.ndarray]]:
+    def _recent_trees(self, fits: Iterable[Fit]) -> dict[Fit, list[np.ndarray]]:
         """Per fit, the trees that the stored margins do not include yet."""
-        return {fit: trees[self.applied[fit] :] for fit, trees in self.trees.items()}
+        return {fit: self.trees[fit][self.applied[fit] :] for fit in fits}
 
-    def _checkpoint_margins(self) -> None:
-        recent = self._recent_trees()
+    def _checkpoint_margins(self, unfinished: Iterable[Fit]) -> None:
+        recent = self._recent_trees(unfinished)
 
-        def advance(state: tuple[dict, np.ndarray]) -> np.ndarray:
+        def advance(state: tuple[dict, dict]) -> dict[int, np.ndarray]:
             block, margins = state
-            return np.stack([with_trees(block, own, recent[block["set"], model]) for model, own in enumerate(margins)])
+            own = {model: trees for (index, model), trees in recent.items() if index == block["set"]}
+            return {model: with_trees(block, margins[model], trees) for model, trees in own.items()}
 
         outdated, self.margins = self.margins, _checkpointed(self.state.map(advance))
         outdated.unpersist()

@@ -120,3 +120,21 @@ def test_a_tree_sums_only_the_features_that_it_drew(monkeypatch, n_rows):
     assert {(call.args[0]["dense_place"] >= 0).sum() for call in measured.call_args_list} == {3}
     monkeypatch.setattr(growth, "with_features", lambda whole, _: whole)
     assert [tree.tolist() for tree in trees] == [tree.tolist() for tree in growth.grow_on_block(block, learner)]
+
+
+def test_tasks_stop_carrying_the_margins_of_finished_models(spark, monkeypatch):
+    matrix, measure, carried = as_matrix(spark, *planted(900)), boosting._SharedPasses._histograms, []
+    learners = {f"{rate}": BoostedTrees(trees, rate, depth=1) for trees, rate in [(1, 0.1), (4, 0.2), (2, 0.3)]}
+    expected = fit_models([matrix], learners)[0]
+
+    def watched(self, requests):
+        sums = measure(self, requests)
+        carried.append(self.state.map(lambda state: len(state[1])).max())
+        return sums
+
+    monkeypatch.setattr(boosting._SharedPasses, "_histograms", watched)
+    monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 9000)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    for name, model in fit_models([matrix], learners)[0].items():
+        assert [tree.tolist() for tree in model.trees] == [tree.tolist() for tree in expected[name].trees]
+    assert carried == [3, 2, 2, 1]
