@@ -11,6 +11,7 @@ from riskweave.learning.models import Model, add_scores
 from riskweave.learning.trees import BoostedModel
 from riskweave.operators.blending import ensemble_mean
 from riskweave.operators.ordering import running_totals
+from riskweave.session import shuffle_partitions
 from riskweave.workspace import disposable_stages, materialize
 
 
@@ -38,7 +39,7 @@ def feature_effects(matrix: FeatureMatrix, models: Mapping[str, Model], typical:
         rows = model.score_variants(rows, typical, f"{name}_varied")
     actual = add_scores(rows, models)
     # Every row turns into one per feature, so the rows are spread wider than their size alone would call for.
-    cells = materialize(actual).repartition(_shuffle_partitions(actual), "uid")
+    cells = materialize(actual).repartition(shuffle_partitions(actual.sparkSession), "uid")
     cells = cells.select("*", F.posexplode("own").alias("position", "value"))
     position, is_typical = F.col("position"), F.col("value") == F.col("typical")
     changed = F.transform("own", lambda value, index: F.when(index == position, F.col("typical")).otherwise(value))
@@ -57,7 +58,3 @@ def feature_effects(matrix: FeatureMatrix, models: Mapping[str, Model], typical:
         *effects,
         ensemble_mean(list(effects)).alias("effect"),
     ).withColumn("place", F.row_number().over(Window.partitionBy("uid").orderBy(F.desc("effect"), "feature")))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ from riskweave.plans.evaluation.metrics import event_score_metrics, roc_points
 from riskweave.plans.features.behaviour import feature_matrix
 from riskweave.plans.preparation.cleaning import scoring_universe
 from riskweave.plans.profiling.values import most_shared_values
+from riskweave.session import size_setting
 from riskweave.sources.files import exists
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import attributes
@@ -77,6 +78,25 @@ def test_the_events_of_a_task_do_not_grow_with_the_log(spark, monkeypatch, n_eve
     assert sizes.sum() == n_events and sizes.max() < 300
 
 
+@pytest.mark.parametrize("n_events", [600_000, 1_800_000])
+def test_the_tasks_of_later_groupings_do_not_grow_with_the_log(spark, n_events):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    events = session.range(n_events).selectExpr("id DIV 4 AS uid", "id AS device")
+    sizes = value_stats(distinct_event_usage(events, ["device"])).groupBy(F.spark_partition_id()).count().toPandas()
+    assert sizes["count"].sum() == n_events and sizes["count"].max() < 60_000
+
+
+@pytest.mark.parametrize(("n_events", "given", "used"), [(600_000, 2**27, 2**24), (600_000, 99, 99), (9, 2**27, 2**27)])
+def test_only_a_large_log_lowers_the_bytes_that_a_task_reads(spark, n_events, given, used):
+    session = spark.newSession()
+    keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    with spark_settings(session, dict.fromkeys(keys, str(given))):
+        partitioning.per_account(session.range(n_events).toDF("uid"), lambda own: own)
+        assert [size_setting(session, key) for key in keys] == [used, used]
+
+
 def test_a_cell_carries_no_values_that_come_before_its_partners(spark):
     events = spark.createDataFrame([(1, "x", "y", "z")], "uid bigint, a string, b string, c string")
     cells = pairs._PairLayout([("a", "b"), ("a", "c"), ("b", "c")]).cells(events)
