@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark import cloudpickle
 
-from riskweave.learning.histograms import CELLS_AT_ONCE, LARGEST_EXACT_SUM, probability, quantised
+from riskweave.learning.histograms import CELLS_AT_ONCE, LARGEST_EXACT_SUM, quantised
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -22,6 +22,9 @@ SPARSE_SHARE = 0.25
 BUNDLED_ROWS = 2**12
 BUNDLE_CELLS = 2**13
 
+# Lower margins could overflow, and round to the same gradients.
+LOWEST_MARGIN = -50.0
+
 
 def packed_bins(bins: np.ndarray, bin_offsets: np.ndarray) -> dict:
     """A block's entries for a features by rows array of bins. A *cell* is a bin's place in a histogram."""
@@ -65,10 +68,12 @@ def leaf_histogram(block: dict, margins: np.ndarray, request: SimpleNamespace) -
     if request.row_share < 1:
         # Multiply-shift hashing of the row's key is a repeatable draw for this tree.
         rows = rows[block["key"][rows] * request.row_draw / 2.0**64 < request.row_share]
-    slots, predicted, copies = slots[rows], probability(margins[rows]), block["copies"][rows].astype(float)
+    own = rows if len(rows) < len(slots) else slice(None)
+    slots, copies = slots[own], block["copies"][own].astype(float)
+    predicted = 1 / (1 + np.exp(-np.maximum(margins[own], LOWEST_MARGIN)))
     # As the two parts of a complex number, gradient and curvature are added in one step.
     slopes = np.empty(len(rows), complex)
-    slopes.real = quantised(block["tag"][rows] - predicted) * copies
+    slopes.real = quantised(block["tag"][own] - predicted) * copies
     slopes.imag = quantised(predicted * (1 - predicted)) * copies
 
     # Counted in a unit above all curvature, the rows fit into the same number, as long as its sums stay exact.

@@ -58,7 +58,11 @@ def fit_boosted(
     cuts = find_cuts(sets, learners[0].bins)
     layouts = {index: _layout(training, cuts[index]) for index, training in sets.items()}
 
-    blocks = _checkpointed(_binned_blocks(sets, cuts, layouts))
+    blocks = _binned_blocks(sets, cuts, layouts)
+    if all(learner.row_share == 1 for learner in learners):
+        # Keys only serve to draw rows, and every pass would read them.
+        blocks = blocks.map(lambda block: {name: entry for name, entry in block.items() if name != "key"})
+    blocks = _checkpointed(blocks)
     try:
         if _are_single_partitions(sets):
             grown = in_parallel(spark, lambda model: _grow_in_place(blocks, models[model]), range(len(models)))

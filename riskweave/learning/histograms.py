@@ -48,7 +48,7 @@ def route(trees: tuple[np.ndarray, np.ndarray], rows: np.ndarray, depth: int) ->
     thresholds, cells, starts = nodes["threshold"].copy(), rows.ravel(), np.arange(len(rows)) * rows.shape[1]
     reached = np.repeat(roots[:, None], len(rows), axis=1)
     for _ in range(depth):
-        reached = left[reached] + (cells[starts + features[reached]] > thresholds[reached])
+        reached = left.take(reached) + (cells.take(starts + features.take(reached)) > thresholds.take(reached))
     return reached
 
 

@@ -138,3 +138,16 @@ def test_tasks_stop_carrying_the_margins_of_finished_models(spark, monkeypatch):
     for name, model in fit_models([matrix], learners)[0].items():
         assert [tree.tolist() for tree in model.trees] == [tree.tolist() for tree in expected[name].trees]
     assert carried == [3, 2, 2, 1]
+
+
+@pytest.mark.parametrize("row_share", [1, 0.5])
+def test_blocks_keep_row_keys_only_for_trees_that_draw_rows(spark, monkeypatch, row_share):
+    grow, has_keys = boosting._grow_in_place, []
+
+    def watched(stored, settings):
+        has_keys.append("key" in stored.first())
+        return grow(stored, settings)
+
+    monkeypatch.setattr(boosting, "_grow_in_place", watched)
+    fit_models([as_matrix(spark, *planted(100))], {"trees": BoostedTrees(trees=1, row_share=row_share)})
+    assert has_keys == [row_share < 1]
