@@ -13,6 +13,7 @@ from riskweave.operators.sharing import value_stats
 from riskweave.operators.usage import distinct_event_usage, value_usage
 from riskweave.plans.evaluation.metrics import event_score_metrics, roc_points
 from riskweave.plans.features.behaviour import feature_matrix
+from riskweave.plans.features.pairs import pair_stats
 from riskweave.plans.preparation.cleaning import scoring_universe
 from riskweave.plans.profiling.values import most_shared_values
 from riskweave.session import size_setting
@@ -20,7 +21,7 @@ from riskweave.sources.files import exists
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import attributes
 from riskweave.workspace import discard, disposable_stages, materialize, materialize_outcome, shared_dir
-from tests.support import assert_same_rows, physical_plan, spark_settings
+from tests.support import assert_same_rows, physical_plan, spark_settings, write_tables
 
 
 @pytest.fixture
@@ -97,6 +98,16 @@ def test_only_a_large_log_lowers_the_bytes_that_a_task_reads(spark, n_events, gi
         assert [size_setting(session, key) for key in keys] == [used, used]
 
 
+@pytest.mark.parametrize("job", [pair_stats])
+def test_jobs_shuffle_a_longer_log_into_more_partitions(spark, monkeypatch, tmp_path, job):
+    monkeypatch.setattr(partitioning, "EVENTS_PER_TASK", 10)
+    monkeypatch.setattr(partitioning, "SMALL_LOG_EVENTS", 50)
+    events = [{"uid": uid, "time": "10:00:00", "ip1": str(uid % 7)} for uid in range(90)]
+    data_dir = write_tables(tmp_path, operation_train=events, tag_train=[{"uid": 0, "tag": 0}, {"uid": 1, "tag": 1}])
+    plan = physical_plan(job(spark.newSession(), data_dir))
+    assert set(re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan)) == {"18"}
+
+
 def test_a_cell_carries_no_values_that_come_before_its_partners(spark):
     events = spark.createDataFrame([(1, "x", "y", "z")], "uid bigint, a string, b string, c string")
     cells = pairs._PairLayout([("a", "b"), ("a", "c"), ("b", "c")]).cells(events)
