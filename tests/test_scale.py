@@ -12,7 +12,7 @@ from riskweave.operators.ordering import rank_rows, top_per_group
 from riskweave.operators.sharing import value_stats
 from riskweave.operators.usage import distinct_event_usage, value_usage
 from riskweave.plans.evaluation.metrics import event_score_metrics, roc_points
-from riskweave.plans.features.behaviour import feature_matrix
+from riskweave.plans.features.behaviour import approx_sharing_features, feature_matrix
 from riskweave.plans.features.pairs import pair_stats
 from riskweave.plans.modelling.selection import feature_separation
 from riskweave.plans.preparation.cleaning import scoring_universe
@@ -99,7 +99,7 @@ def test_only_a_large_log_lowers_the_bytes_that_a_task_reads(spark, n_events, gi
         assert [size_setting(session, key) for key in keys] == [used, used]
 
 
-@pytest.mark.parametrize("job", [pair_stats, feature_separation])
+@pytest.mark.parametrize("job", [pair_stats, feature_separation, approx_sharing_features])
 def test_jobs_shuffle_a_longer_log_into_more_partitions(spark, monkeypatch, tmp_path, job):
     monkeypatch.setattr(partitioning, "EVENTS_PER_TASK", 10)
     monkeypatch.setattr(partitioning, "SMALL_LOG_EVENTS", 50)
