@@ -151,3 +151,20 @@ def test_blocks_keep_row_keys_only_for_trees_that_draw_rows(spark, monkeypatch,
     monkeypatch.setattr(boosting, "_grow_in_place", watched)
     fit_models([as_matrix(spark, *planted(100))], {"trees": BoostedTrees(trees=1, row_share=row_share)})
     assert has_keys == [row_share < 1]
+
+
+def test_a_task_answers_before_it_looks_for_the_end_of_its_input(spark):
+    def failing_at_the_end(partition):
+        yield from partition
+        raise EOFError
+
+    rows = spark.sparkContext.parallelize(range(6), 2)
+    sums = passes.prompt_sums(rows.mapPartitions(failing_at_the_end), [3, 3], lambda own: [("all", sum(own))])
+    assert passes.partition_sizes(rows) == [3, 3]
+    assert sums.mapPartitions(lambda answers: [next(answers)]).collect() == [("all", 3), ("all", 12)]
+
+
+@pytest.mark.parametrize("sizes", [[3, 3], [0, 1], [9, 9]])
+def test_every_element_is_summed_whatever_sizes_a_task_expects(spark, sizes):
+    sums = passes.prompt_sums(spark.sparkContext.parallelize(range(6), 2), sizes, lambda own: [("all", sum(own))])
+    assert passes.add_up(sums, 1, 2, 8) == {"all": 15}
