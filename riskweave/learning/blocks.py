@@ -30,17 +30,25 @@ def packed_bins(bins: np.ndarray, bin_offsets: np.ndarray) -> dict:
     """A block's entries for a features by rows array of bins. A *cell* is a bin's place in a histogram."""
     sizes = [np.bincount(column) for column in bins]
     usual = np.array([size.argmax() for size in sizes], np.uint8)
-    is_dense = np.array([size.max() for size in sizes]) < (1 - SPARSE_SHARE) * bins.shape[1]
-    sparse = np.flatnonzero(~is_dense)
-    listed, rows = np.nonzero(bins[sparse] != usual[sparse, None])
-    features = sparse[listed]
+    n_usual = np.array([size.max() for size in sizes])
+    is_dense = n_usual < (1 - SPARSE_SHARE) * bins.shape[1]
+    starts = np.append(0, np.cumsum(np.where(is_dense, 0, bins.shape[1] - n_usual)))
+    dense, dense_place = np.empty((is_dense.sum(), bins.shape[1]), np.uint8), np.cumsum(is_dense) - 1
+    rows = np.empty(starts[-1], np.min_scalar_type(bins.shape[1]))
+    cells = np.empty(starts[-1], np.min_scalar_type(bin_offsets[-1]))
+    for feature, column in enumerate(bins):
+        if is_dense[feature]:
+            dense[dense_place[feature]] = column
+        else:
+            own, listed = slice(*starts[feature : feature + 2]), np.flatnonzero(column != usual[feature])
+            rows[own], cells[own] = listed, bin_offsets[feature] + column[listed]
     return {
-        "dense": bins[is_dense],
-        "dense_place": np.where(is_dense, np.cumsum(is_dense) - 1, -1),
+        "dense": dense,
+        "dense_place": np.where(is_dense, dense_place, -1),
         "usual": usual,
-        "sparse_starts": np.searchsorted(features, np.arange(len(bins) + 1)),
-        "sparse_rows": rows.astype(np.min_scalar_type(bins.shape[1])),
-        "sparse_cells": (bin_offsets[features] + bins[features, rows]).astype(np.min_scalar_type(bin_offsets[-1])),
+        "sparse_starts": starts,
+        "sparse_rows": rows,
+        "sparse_cells": cells,
     }
 
 

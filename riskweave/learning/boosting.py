@@ -11,11 +11,10 @@ only a reread of its partitions.
 
 import math
 import pickle
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
-from itertools import starmap
-from operator import iadd
+from itertools import groupby
+from operator import iadd, itemgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -120,31 +119,41 @@ def _task_spans(sets: Mapping[int, TrainingSet]) -> tuple[int, dict[int, tuple[f
     return n_tasks, dict(zip(sets, spans, strict=True))
 
 
-def _binned_rows(rows: DataFrame, cuts: Mapping[int, Sequence[np.ndarray]]) -> DataFrame:
-    """``key, tag, copies, set`` and a byte per feature in ``bins``, for each set that a row is in."""
+def _record_type(width: int) -> np.dtype:
+    return np.dtype([("key", "u8"), ("copies", "i8"), ("tag", "i1"), ("bins", "u1", (width,))])
+
+
+def _binned_rows(
+    rows: DataFrame, cuts: Mapping[int, Sequence[np.ndarray]], spans: Mapping[int, tuple[float, float]]
+) -> DataFrame:
+    """Per batch of rows, ``set`` and ``task``: the ``records`` of that task's rows, with a byte per feature."""
     # A value is placed once among the cuts of all sets. A table per set turns that place into its own bin.
     merged = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*cuts.values(), strict=True)]
-    starts = np.cumsum([0, *[len(every) + 1 for every in merged]])[:-1]
+    starts = np.cumsum([0, *[len(every) + 1 for every in merged]], dtype=np.int32)[:-1]
     tables = {index: np.concatenate(list(map(_bins_by_place, own, merged))) for index, own in cuts.items()}
+    record_type = _record_type(len(merged))
 
     def to_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         varying = [(feature, every) for feature, every in enumerate(merged) if len(every)]
         for batch in batches:
             values = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-            places = np.zeros(values.shape, np.int32)
+            places = np.tile(starts, (len(batch), 1))
             for feature, every in varying:
-                places[:, feature] = every.searchsorted(values[:, feature])
+                places[:, feature] += every.searchsorted(values[:, feature])
             for index, table in tables.items():
                 members = np.flatnonzero(batch[f"in_{index}"].to_numpy(zero_copy_only=False))
-                if len(members):
-                    own, bins = batch.select(["key", "tag", "copies"]).take(members), table[places[members] + starts]
-                    packed = pa.Array.from_buffers(pa.binary(len(merged)), len(own), [None, pa.py_buffer(bins)])
-                    own = own.append_column("set", pa.array(np.full(len(own), index, np.int32)))
-                    yield own.append_column("bins", packed.cast(pa.binary()))
+                records, (start, length) = np.empty(len(members), record_type), spans[index]
+                records["bins"] = table[places[members]]
+                for name in ("key", "copies", "tag"):
+                    records[name] = batch[name].to_numpy(zero_copy_only=False)[members]
+                tasks = (start + length * (records["key"] % 2**20) / 2**20).astype(int)
+                for task in np.unique(tasks).tolist():
+                    own = records[tasks == task].tobytes()
+                    yield pa.record_batch({"set": [index], "task": [task], "records": [own]})
 
     key, tag, copies = F.xxhash64("uid", "features"), F.col("tag").cast("tinyint"), F.col("copies").cast("bigint")
     keyed = rows.withColumns({"key": key, "tag": tag, "copies": copies}).drop("uid")
-    return keyed.mapInArrow(to_bins, "key bigint, tag tinyint, copies bigint, set int, bins binary")
+    return keyed.mapInArrow(to_bins, "set bigint, task bigint, records binary")
 
 
 def _bins_by_place(own_cuts: np.ndarray, all_cuts: np.ndarray) -> np.ndarray:
@@ -154,40 +163,35 @@ def _bins_by_place(own_cuts: np.ndarray, all_cuts: np.ndarray) -> np.ndarray:
 def _binned_blocks(sets: Mapping[int, TrainingSet], cuts: Mapping[int, list], layouts: Mapping[int, dict]) -> RDD:
     """The rows of all sets as blocks. Sums over them are exact, so the order of the rows does not matter."""
     (n_tasks, spans), in_one_block = _task_spans(sets), _are_single_partitions(sets)
-    block_rows = {
-        index: math.inf if in_one_block else min(BLOCK_ROWS, BLOCK_VALUES // training.width)
+    record_types = {index: _record_type(training.width) for index, training in sets.items()}
+    block_bytes = {
+        index: min(BLOCK_ROWS, BLOCK_VALUES // training.width) * record_types[index].itemsize
         for index, training in sets.items()
     }
 
-    def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in batch["set"].unique().to_pylist():
-                own = batch.filter(batch["set"].to_numpy() == index)
-                chunk = {name: own[name].to_numpy() for name in ("key", "tag", "copies")}
-                chunk["bins"] = np.frombuffer(b"".join(own["bins"].to_pylist()), np.uint8).reshape(len(own), -1)
-                yield pa.record_batch({"chunk": [pickle.dumps((index, chunk))]})
-
-    def to_block(index: int, chunks: list[dict]) -> dict:
-        keys, tags, copies, bins = (np.concatenate([chunk.pop(name) for chunk in chunks]) for name in list(chunks[0]))
-        block = {"key": keys.view(np.uint64), "tag": tags, "copies": copies.astype(np.min_scalar_type(copies.max()))}
-        return block | packed_bins(bins.T.copy(), layouts[index]["bin_offsets"]) | layouts[index] | {"set": index}
-
-    def to_blocks(partition: Iterable[tuple[int, dict]]) -> Iterator[dict]:
-        waiting = defaultdict(list)
-        for index, chunk in partition:
-            waiting[index].append(chunk)
-            if sum(len(each["tag"]) for each in waiting[index]) >= block_rows[index]:
-                yield to_block(index, waiting.pop(index))
-        yield from starmap(to_block, waiting.items())
-
-    binned = [_binned_rows(rows, {index: cuts[index] for index in numbers}) for rows, numbers in shared_scans(sets)]
-    share = F.pmod("key", F.lit(2**20)) / 2**20
-    tasks = [F.when(F.col("set") == index, start + length * share) for index, (start, length) in spans.items()]
-    placed = union_all(binned).withColumn("task", F.floor(F.coalesce(*tasks)).cast("int"))
+    def to_block(index: int, content: bytearray) -> dict:
+        records = np.frombuffer(content, record_types[index])
+        copies = records["copies"].astype(np.min_scalar_type(records["copies"].max()))
+        block = {"key": records["key"].copy(), "tag": records["tag"].copy(), "copies": copies}
+        return block | packed_bins(records["bins"].T, layouts[index]["bin_offsets"]) | layouts[index] | {"set": index}
+
+    def to_blocks(partition: Iterable[tuple[int, bytes]]) -> Iterator[dict]:
+        for index, chunks in groupby(partition, itemgetter(0)):
+            waiting = bytearray()
+            for _, records in chunks:
+                waiting += records
+                if len(waiting) >= block_bytes[index] and not in_one_block:
+                    yield to_block(index, waiting)
+                    waiting = bytearray()
+            if waiting:
+                yield to_block(index, waiting)
+
+    binned = union_all(
+        _binned_rows(rows, {index: cuts[index] for index in numbers}, spans) for rows, numbers in shared_scans(sets)
+    )
     # A fixed order lets a block that is computed again line up with its margins.
-    dealt = placed.repartitionById(n_tasks, "task").sortWithinPartitions("key", "tag", "copies", "set")
-    pickled = dealt.mapInArrow(to_chunks, "chunk binary").rdd
-    return pickled.map(lambda row: pickle.loads(row.chunk)).mapPartitions(to_blocks)
+    dealt = binned.repartitionById(n_tasks, F.col("task").cast("int")).sortWithinPartitions("set", "records")
+    return dealt.select("set", "records").rdd.mapPartitions(to_blocks)
 
 
 def _grow_in_place(blocks: RDD, settings: SimpleNamespace) -> dict[int, list[np.ndarray]]:

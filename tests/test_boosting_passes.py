@@ -1,6 +1,7 @@
 """What a pass of boosting costs, and that its shortcuts change no sum."""
 
 import pickle
+import tracemalloc
 from types import SimpleNamespace
 from unittest import mock
 
@@ -168,3 +169,31 @@ def test_a_task_answers_before_it_looks_for_the_end_of_its_input(spark):
 def test_every_element_is_summed_whatever_sizes_a_task_expects(spark, sizes):
     sums = passes.prompt_sums(spark.sparkContext.parallelize(range(6), 2), sizes, lambda own: [("all", sum(own))])
     assert passes.add_up(sums, 1, 2, 8) == {"all": 15}
+
+
+def test_packing_a_block_takes_little_more_room_than_the_block():
+    bins = (np.random.default_rng(0).random((200, 5000)) < 0.2).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        blocks.packed_bins(bins, np.arange(201) * 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * bins.nbytes
+
+
+def test_blocks_hold_every_row_and_take_one_trip_through_arrow(spark, monkeypatch):
+    matrix = as_matrix(spark, *planted(900))
+    monkeypatch.setattr(training_set, "MAX_PARTITION_VALUES", 9000)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
+    sets = {0: training_set.TrainingSet.of(matrix)}
+    cuts = binning.find_cuts(sets, 64)
+    frame = type(matrix.rows)
+    with (
+        spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}),
+        mock.patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as trips,
+    ):
+        binned = boosting._binned_blocks(sets, cuts, {0: boosting._layout(sets[0], cuts[0])})
+        sizes = binned.map(lambda block: len(block["tag"])).collect()
+    assert sum(sizes) == 900 and max(sizes) < 40 + 30
+    assert trips.call_count == 1
