@@ -4,6 +4,10 @@ from unittest import mock
 
 from riskweave.features import counts
 from riskweave.features.counts import CountFeatures
+from riskweave.operators.usage import ANY_EVENT
+from riskweave.plans.modelling.matrices import CountMatrices
+from riskweave.sources.inputs import Inputs
+from tests.support import assert_same_rows, write_tables
 
 
 def test_values_of_a_large_attribute_are_not_gathered_to_find_the_small_ones(spark, monkeypatch):
@@ -12,3 +16,16 @@ def test_values_of_a_large_attribute_are_not_gathered_to_find_the_small_ones(spa
     monkeypatch.setattr(counts, "few_valued", gathered := mock.Mock(wraps=counts.few_valued))
     assert CountFeatures.fit(usage).values == sorted(row for row in rows if row[1] in ("of_1", "of_49"))
     assert gathered.call_args.args[0].where("attribute = 'of_3000'").isEmpty()
+
+
+def test_accounts_to_score_get_the_same_features_from_only_the_needed_attributes(spark, monkeypatch, tmp_path):
+    operations = [{"uid": n % 4, "time": f"10:00:0{n}", "os": 101 + n % 3, "wifi": str(n)} for n in range(9)] * 2
+    payments = [{"uid": uid, "time": "11:00:00", "merchant": "shop"} for uid in (3, 7)]
+    logs = {"operation": operations, "transaction": payments}
+    tables = {f"{log_name}_{split}": events for log_name, events in logs.items() for split in ("train", "test")}
+    matrices = CountMatrices(Inputs(spark, write_tables(tmp_path, **tables)))
+    features, names = matrices.features, ["wifi_nunique", "os_102_count", "uid_count_y", "unknown"]
+    expected = features.matrix(features.cells(CountFeatures.usage(matrices.inputs.logs("test")))).select(names)
+    monkeypatch.setattr(counts, "distinct_event_usage", counted := mock.Mock(wraps=counts.distinct_event_usage))
+    assert_same_rows(matrices.scoring(names).rows, expected.rows)
+    assert [call.args[1] for call in counted.call_args_list] == [["os", "wifi", ANY_EVENT], [ANY_EVENT]]
