@@ -75,7 +75,8 @@ class CountMatrices:
         """All features of the labelled accounts."""
         labels = self.inputs.labels()
         matrix = self.features.matrix(self.features.cells(self._training_usage, labels))
-        return matrix.for_accounts(assign_folds(labels, folds)).stored()
+        # Judged by its compressed cells, the whole matrix could be broadcast to the task that has the accounts.
+        return matrix.for_accounts(assign_folds(labels, folds).hint("merge")).stored()
 
     def scoring(self, names: Sequence[str]) -> FeatureMatrix:
         """The named features of every account in the test logs; attributes that none of them needs are skipped."""

@@ -2,12 +2,12 @@
 
 from unittest import mock
 
-from riskweave.features import counts
+from riskweave.features import counts, matrix
 from riskweave.features.counts import CountFeatures
 from riskweave.operators.usage import ANY_EVENT
 from riskweave.plans.modelling.matrices import CountMatrices
 from riskweave.sources.inputs import Inputs
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, physical_plan, write_tables
 
 
 def test_values_of_a_large_attribute_are_not_gathered_to_find_the_small_ones(spark, monkeypatch):
@@ -29,3 +29,11 @@ def test_accounts_to_score_get_the_same_features_from_only_the_needed_attributes
     monkeypatch.setattr(counts, "distinct_event_usage", counted := mock.Mock(wraps=counts.distinct_event_usage))
     assert_same_rows(matrices.scoring(names).rows, expected.rows)
     assert [call.args[1] for call in counted.call_args_list] == [["os", "wifi", ANY_EVENT], [ANY_EVENT]]
+
+
+def test_the_training_matrix_is_not_broadcast_to_its_accounts(spark, monkeypatch, tmp_path):
+    events = [{"uid": uid, "time": "10:00:00"} for uid in range(4)]
+    data_dir = write_tables(tmp_path, operation_train=events, tag_train=[{"uid": 0, "tag": 0}, {"uid": 9, "tag": 1}])
+    monkeypatch.setattr(matrix, "materialize", stored := mock.Mock(wraps=matrix.materialize))
+    assert_same_rows(CountMatrices(Inputs(spark, data_dir)).training().rows.select("uid"), [(0,), (9,)])
+    assert "BroadcastHashJoin [uid" not in physical_plan(stored.call_args.args[0])
