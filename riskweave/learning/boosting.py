@@ -33,7 +33,7 @@ from riskweave.learning.passes import Fit, add_up, partition_sizes, prompt_sums,
 from riskweave.learning.training_set import TrainingSet, shared_scans
 from riskweave.learning.trees import BoostedModel, BoostedTrees, with_real_thresholds
 from riskweave.operators.reshape import union_all
-from riskweave.workspace import shared_dir
+from riskweave.workspace import disposable_stages, materialize, shared_dir
 
 # Passes between two checkpoints of the margins apply the newer trees anew.
 PASSES_PER_CHECKPOINT = 24
@@ -42,6 +42,9 @@ PASSES_PER_CHECKPOINT = 24
 BLOCK_ROWS = 30_000
 BLOCK_VALUES = 2**23
 
+# A reader holds a whole row group, and each chunk in it can be as large as a batch.
+CHUNKS_PER_GROUP = 32
+
 
 def fit_boosted(
     sets: Mapping[int, TrainingSet], learners: Sequence[BoostedTrees]
@@ -57,11 +60,12 @@ def fit_boosted(
     cuts = find_cuts(sets, learners[0].bins)
     layouts = {index: _layout(training, cuts[index]) for index, training in sets.items()}
 
-    blocks = _binned_blocks(sets, cuts, layouts)
-    if all(learner.row_share == 1 for learner in learners):
-        # Keys only serve to draw rows, and every pass would read them.
-        blocks = blocks.map(lambda block: {name: entry for name, entry in block.items() if name != "key"})
-    blocks = _checkpointed(blocks)
+    with disposable_stages():
+        blocks = _binned_blocks(sets, cuts, layouts)
+        if all(learner.row_share == 1 for learner in learners):
+            # Keys only serve to draw rows, and every pass would read them.
+            blocks = blocks.map(lambda block: {name: entry for name, entry in block.items() if name != "key"})
+        blocks = _checkpointed(blocks)
     try:
         if _are_single_partitions(sets):
             grown = in_parallel(spark, lambda model: _grow_in_place(blocks, models[model]), range(len(models)))
@@ -189,6 +193,8 @@ def _binned_blocks(sets: Mapping[int, TrainingSet], cuts: Mapping[int, list], la
     binned = union_all(
         _binned_rows(rows, {index: cuts[index] for index in numbers}, spans) for rows, numbers in shared_scans(sets)
     )
+    # Steps before a shuffle that feeds an RDD ignore the session's limit on batches. A write respects it.
+    binned = materialize(binned, group_rows=CHUNKS_PER_GROUP)
     # A fixed order lets a block that is computed again line up with its margins.
     dealt = binned.repartitionById(n_tasks, F.col("task").cast("int")).sortWithinPartitions("set", "records")
     return dealt.select("set", "records").rdd.mapPartitions(to_blocks)
