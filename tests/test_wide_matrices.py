@@ -1,5 +1,6 @@
 """What a task holds of a matrix at once does not grow with its rows or its features."""
 
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -31,3 +32,15 @@ def test_learners_get_all_rows_in_small_batches(spark, wide, setting, most):
     with spark_settings(spark, {BATCH_BYTES: setting}):
         sizes = row_chunks({0: TrainingSet.of(wide)}).map(lambda chunk: chunk["values"].nbytes).collect()
     assert sum(sizes) == 1500 * 3000 * 8 and max(sizes) <= 1.05 * most
+
+
+def test_chunks_hold_every_row_and_need_no_second_worker_for_arrow(spark):
+    columns = ["id AS uid", "int(id % 2) AS tag", "id % 3 + 1 AS copies", "array(double(id), id / 7) AS features"]
+    matrix = FeatureMatrix(spark.range(12_000).selectExpr(*columns), ["whole", "seventh"]).stored()
+    frame = type(matrix.rows)
+    with mock.patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as trips:
+        chunks = row_chunks({0: TrainingSet.of(matrix)}).collect()
+    rows = [row for each in chunks for row in zip(each["values"].tolist(), each["tag"], each["copies"], strict=True)]
+    assert sorted(rows) == [([uid, uid / 7], uid % 2, uid % 3 + 1) for uid in range(12_000)]
+    assert [len(chunk["tag"]) for chunk in chunks] == [10_000, 2000]
+    assert trips.call_count == 0
